@@ -1,0 +1 @@
+"""Queries on the air-quality feed."""

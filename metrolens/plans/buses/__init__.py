@@ -1,0 +1 @@
+"""Queries on the movements of buses."""

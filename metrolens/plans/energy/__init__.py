@@ -1,0 +1 @@
+"""Queries on the smart-meter feed."""

@@ -1,0 +1 @@
+"""Queries that fit a model on the earlier days and apply it to the last one."""

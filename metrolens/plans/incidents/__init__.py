@@ -1,0 +1 @@
+"""Queries that detect incidents or report on them."""

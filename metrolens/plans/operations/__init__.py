@@ -1,0 +1 @@
+"""Queries on the readers and jobs of the platform."""
