@@ -1 +1 @@
-"""Queries that fit a model on the earlier days and apply it to the last one."""
+"""Queries that learn a model from the feeds and apply it."""

@@ -1,0 +1,55 @@
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metrolens.models import air, buses, energy, traffic
+from metrolens.operators.readings import air_readings, bus_pings, meter_readings, signal_readings
+from metrolens.sources.dataset import Dataset
+from metrolens.sources.scratch import scratch_path
+from metrolens.sources.tables import store
+
+
+def aqi_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the air-quality index from the pollutants, and estimate it for records that lack only the index."""
+    return air.impute_index(Dataset(spark, data_dir).topic("air_quality"), scratch_path(spark, "index-model"))
+
+
+def zone_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each zone's air quality one hour ahead."""
+    data = Dataset(spark, data_dir)
+    readings = air_readings(data.topic("air_quality")), signal_readings(data.topic("traffic_signals"))
+    return air.forecast_next_hour(*readings, scratch_path(spark, "air-forecast-model"))
+
+
+def ward_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each ward's hourly energy use a day ahead."""
+    return energy.forecast_ward_load(meter_readings(Dataset(spark, data_dir).topic("smart_meters")))
+
+
+def gridlock_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict whether a junction will raise a gridlock alert within its next five cycles."""
+    readings = signal_readings(Dataset(spark, data_dir).topic("traffic_signals"))
+    return traffic.gridlock_risk(readings, scratch_path(spark, "gridlock-model"))
+
+
+def bus_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict how long a bus will need for its next kilometre."""
+    return buses.time_for_next(bus_pings(Dataset(spark, data_dir).topic("bus_gps")), scratch_path(spark, "eta-model"))
+
+
+def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct each route's path and its order of stops from noisy bus tracks."""
+    return buses.route_shapes(bus_pings(Dataset(spark, data_dir).topic("bus_gps")))
+
+
+def meter_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group meters by the shape of their daily load, and store each group's mean profile and size."""
+    profiles = energy.load_profiles(meter_readings(Dataset(spark, data_dir).topic("smart_meters")))
+    clustered = energy.cluster_profiles(profiles)
+    store(energy.cluster_summaries(clustered), scratch_path(spark, "load-shapes"))
+    return clustered
+
+
+def meter_tamper_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank meters for inspection by how far they behave unlike normal ones."""
+    return energy.inspection_ranking(meter_readings(Dataset(spark, data_dir).topic("smart_meters")))
