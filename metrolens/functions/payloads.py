@@ -52,6 +52,11 @@ def members(document: Column) -> Column:
     return document.try_cast("map<string, variant>")
 
 
+def text_of(member: Column) -> Column:
+    """A VARIANT's value if it is a JSON string."""
+    return member.try_cast("binary").cast("string")
+
+
 def json_type(member: Column) -> Column:
     """The JSON name of a member's type."""
     name = F.coalesce(F.schema_of_variant(member), F.lit("VOID"))

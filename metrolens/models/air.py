@@ -71,7 +71,7 @@ def forecast_next_hour(air_readings: DataFrame, signal_readings: DataFrame, mode
         earlier(F.avg("wait_level"), 48, 1).alias("usual_wait_level"),
     )
     staged = stage(hours.where("aqi IS NOT NULL"), day=latest_day("hour_start"))
-    examples = staged.rows.where("last_hour.aqi IS NOT NULL")
+    examples = staged.rows.where("zone IS NOT NULL AND last_hour.aqi IS NOT NULL")
     for_training = F.col("hour_start") < day_start(staged.measures["day"])
     NEXT_HOUR_CHANGE.fit(examples.where(for_training), model_folder)
     return NEXT_HOUR_CHANGE.predict(examples.where(~for_training), model_folder).select(
@@ -97,7 +97,6 @@ def _zone_hours(air_readings: DataFrame, signal_readings: DataFrame) -> DataFram
     waits = signal_readings.where(F.col("avg_wait_sec").between(0, HOUR)).groupBy(*zone_hour)
     return (
         union_all([sensors, waits.agg(F.avg("avg_wait_sec").alias("wait"))])
-        .where("zone IS NOT NULL")
         .groupBy("zone", "hour")
         .agg(
             F.expr("sum(aqi_sum) / sum(readings) AS aqi"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.feeds import VALIDATED_FEEDS, Feed
-from metrolens.functions.payloads import members, members_json, strict_object, text_sql
+from metrolens.functions.payloads import members, members_json, strict_object, text_of, text_sql
 from metrolens.functions.times import period_start, plus_seconds
 from metrolens.operators.decoding import computed_once, decode
 from metrolens.operators.relational import union_all
@@ -94,14 +94,11 @@ def recovered_events(dead_letters: DataFrame, feed: Feed) -> DataFrame:
     Takes the result of ``envelopes``. Each row is a decoded record under its original key, with ``repaired_fields``.
     """
 
-    def as_text(member: Column) -> Column:
-        return member.try_cast("binary").cast("string")
-
     def repairable(name: Column, member: Column) -> Column:
-        return name.isin(feed.numbers) & as_text(member).rlike(_NUMBER_AS_TEXT)
+        return name.isin(feed.numbers) & text_of(member).rlike(_NUMBER_AS_TEXT)
 
     def repaired(name: Column, member: Column) -> Column:
-        return F.when(repairable(name, member), as_text(member).try_cast("double").cast("variant")).otherwise(member)
+        return F.when(repairable(name, member), text_of(member).try_cast("double").cast("variant")).otherwise(member)
 
     fields = members(F.col("event"))
     candidates = computed_once(

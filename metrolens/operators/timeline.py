@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from metrolens.sources.scratch import Staged, stage
 
 MIN_SLICE_ROWS_SETTING = "spark.metrolens.minSliceRows"
+MAX_SLICES_SETTING = "spark.metrolens.maxSlices"
 _DEFAULT_MIN_SLICE_ROWS = 65_536
 _SAMPLES_PER_SLICE = 64
 _SLICE = ["_hot_key", "_slice"]
@@ -147,9 +148,12 @@ class Timeline:
             f"_other_{name}": _windowed(replace(fold, value=F.col(name)), side, ["_hot_key"], ["_slice"])
             for name, fold in folds.items()
         }
-        # One row per slice, and there are at most about twice as many slices as shuffle partitions.
+        # One row per slice, and the number of slices is bounded by a setting and not by the data.
         carried = F.broadcast(summaries.withColumns(others).select(*_SLICE, *others))
-        combined = {name: fold.combine(F.col(name), F.col(f"_other_{name}")) for name, fold in folds.items()}
+        if side == "overall":
+            combined = {name: F.coalesce(f"_other_{name}", name) for name in folds}
+        else:
+            combined = {name: fold.combine(F.col(name), F.col(f"_other_{name}")) for name, fold in folds.items()}
         return replace(self, _rows=rows.join(carried, _SLICE, "left").withColumns(combined).drop(*others))
 
 
@@ -174,7 +178,8 @@ def _summary(fold: Fold, side: str, order: Sequence[str]) -> Column:
 
 def _slice_rows(spark: SparkSession, rows: int) -> int:
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    return max(smallest, rows // (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(smallest, rows // int(spark.conf.get(MAX_SLICES_SETTING, str(2 * tasks))))
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:

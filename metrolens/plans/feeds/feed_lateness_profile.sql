@@ -1,7 +1,7 @@
 WITH arrivals AS (
     SELECT topic AS feed, topic_partition,
-           max(epoch_us(event_time) // 1000) OVER (PARTITION BY topic, topic_partition ORDER BY seq)
-           - epoch_us(event_time) // 1000 AS disorder
+           epoch_ms(date_trunc('millisecond', event_time)) AS ms,
+           max(ms) OVER (PARTITION BY topic, topic_partition ORDER BY seq) - ms AS disorder
     FROM decoded_records
     WHERE event_time IS NOT NULL AND topic NOT IN ('route_changes', 'dead_letters')
 )

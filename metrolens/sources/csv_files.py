@@ -5,9 +5,11 @@ An unquoted empty cell is null and a quoted one is empty text. Commas, quotes, l
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from metrolens.functions.times import ISO_SECONDS
 from metrolens.sources.filesystem import escape_glob
@@ -26,8 +28,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_WRITING).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or folder. Without a schema, the header names the columns and all of them are text."""
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV file or folder whose columns are in the schema's order."""
     return spark.read.options(**_READING).csv(escape_glob(path), schema=schema)
 
 
@@ -43,7 +45,11 @@ def read_zone_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_lines(spark: SparkSession, path: str, fields: str) -> DataFrame:
     """Pick the fields by their header names. Lines count from 1 unless the file numbers them in ``line_no``."""
-    cells = read_csv(spark, path)
+    header = spark.read.text(escape_glob(path)).first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    names = next(csv.reader([header.value]))
+    cells = read_csv(spark, path, StructType([StructField(name, StringType()) for name in names]))
     if "line_no" not in cells.columns:
         if len(cells.inputFiles()) > 1:
             raise ValueError(f"{path} holds several files, so it needs a line_no column to order their lines")

@@ -28,9 +28,15 @@ def append_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Everything that ``append_once`` added to the folder; no rows if nothing has been added yet."""
-    paths = [escape_glob(folder)] if Location(spark, folder).exists() else []
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    """Everything that ``append_once`` added to the folder."""
+    return read_parquet(spark, folder, schema, recursiveFileLookup=True)
+
+
+def read_parquet(spark: SparkSession, folder: str, schema: StructType | str, **options: object) -> DataFrame:
+    """A job's Parquet output; no rows if it has not written any yet."""
+    if not Location(spark, folder).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).options(**options).parquet(escape_glob(folder))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -54,9 +60,7 @@ class AppendOnlyTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or the partitions with the given values."""
-        if not self.folder.exists():
-            return no_rows(self.folder.spark, self.schema)
-        rows = self.folder.spark.read.schema(self.schema).parquet(escape_glob(self.folder.path))
+        rows = read_parquet(self.folder.spark, self.folder.path, self.schema)
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def add(self, rows: DataFrame, partitions: Collection) -> None:

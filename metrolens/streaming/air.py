@@ -11,8 +11,7 @@ from metrolens.operators.air import POLLUTANTS, WINDOW_MINUTES, advisories
 from metrolens.operators.readings import air_readings
 from metrolens.operators.relational import keep_last
 from metrolens.sources.csv_files import read_zone_profile
-from metrolens.sources.filesystem import escape_glob
-from metrolens.sources.folders import read_folder
+from metrolens.sources.folders import read_folder, read_parquet
 from metrolens.sources.topics import RECORD_SCHEMA, as_records, create_topic, publish, stream_topic
 from metrolens.streaming.runner import (
     ROCKSDB_STATE,
@@ -22,6 +21,7 @@ from metrolens.streaming.runner import (
     start_query,
     state_per_core,
 )
+from metrolens.streaming.watermarks import true_times, with_lateness
 
 LATENESS = "20 minutes"
 ADVISORY_FIELDS = {
@@ -50,11 +50,10 @@ def start_advisories(
 ) -> StreamingQuery:
     """Publish a zone's window, keyed by zone, whenever it changes and its mean is unhealthy. Nothing is retracted."""
     create_topic(spark, topic)
+    zone_profile = read_zone_profile(spark, zone_profile_csv)
+    readings = air_readings(stream_topic(spark, source)).where("zone IS NOT NULL")
     windows = (
-        air_readings(stream_topic(spark, source))
-        .where("zone IS NOT NULL")
-        .select("zone", "event_time", "aqi", "arrived_at")
-        .withWatermark("event_time", lateness)
+        with_lateness(readings.select("zone", "event_time", "aqi", "arrived_at"), lateness)
         .groupBy("zone", F.window("event_time", f"{WINDOW_MINUTES} minutes", "1 minute"))
         .agg(
             F.avg("aqi").alias("rolling_avg_aqi"),
@@ -62,16 +61,17 @@ def start_advisories(
             F.max("arrived_at").alias("last_arrival"),
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .transform(true_times, "window_start", "window_end")
     )
 
     def send(batch: MicroBatch) -> None:
         payload = F.to_json(F.struct(*ADVISORY_FIELDS), {"timestampFormat": ISO_MILLIS, "timeZone": "UTC"})
-        records = as_records(batch.rows, F.lit(batch.number), F.col("zone"), payload, "last_arrival")
+        unhealthy = advisories(batch.rows, zone_profile)
+        records = as_records(unhealthy, F.lit(batch.number), F.col("zone"), payload, "last_arrival")
         if not publish(records, topic, batch.name):
             run_without_output(batch)
 
-    unhealthy = advisories(windows, read_zone_profile(spark, zone_profile_csv))
-    return start_job(unhealthy, send, "health_advisories", progress, every, "update", state_per_core(spark))
+    return start_job(windows, send, "health_advisories", progress, every, "update", state_per_core(spark))
 
 
 def read_advisory_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,10 +96,12 @@ def start_deduplication(
     """
     readings = air_readings(stream_topic(spark, source)).select("sensor_id", "zone", "event_time", *POLLUTANTS, "aqi")
     if lateness:
-        readings = readings.withWatermark("event_time", lateness)
-    writer = readings.dropDuplicates().writeStream.format("parquet").option("path", folder)
+        distinct = true_times(with_lateness(readings, lateness).dropDuplicates(), "event_time")
+    else:
+        distinct = readings.dropDuplicates()
+    writer = distinct.writeStream.format("parquet").option("path", folder)
     return start_query(spark, writer, "air_deduplication", progress, every, {**ROCKSDB_STATE, **state_per_core(spark)})
 
 
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_READING_SCHEMA).parquet(escape_glob(folder))
+    return read_parquet(spark, folder, _READING_SCHEMA)

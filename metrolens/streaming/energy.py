@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metrolens.functions.times import ISO_SECONDS
+from metrolens.functions.times import ISO_SECONDS, utc_date
 from metrolens.operators.energy import ward_windows
 from metrolens.operators.readings import METER_READING_FIELDS, meter_readings
 from metrolens.operators.relational import keep_last
-from metrolens.sources.filesystem import escape_glob
-from metrolens.sources.folders import restore_empty_text
+from metrolens.sources.folders import read_parquet, restore_empty_text
 from metrolens.sources.topics import as_records, create_topic, publish, read_topic, stream_topic
 from metrolens.streaming.runner import (
     MicroBatch,
@@ -21,6 +20,7 @@ from metrolens.streaming.runner import (
     start_together,
     state_per_core,
 )
+from metrolens.streaming.watermarks import true_times, with_lateness
 
 LATENESS = "45 minutes"
 SUMMARY_FIELDS = {
@@ -73,7 +73,8 @@ def start_archiving(
 
 def _windows(spark: SparkSession, source: str, lateness: str) -> DataFrame:
     readings = meter_readings(stream_topic(spark, source)).select(*METER_READING_FIELDS)
-    return ward_windows(readings.withWatermark("event_time", lateness))
+    windows = true_times(ward_windows(with_lateness(readings, lateness)), "window_start", "window_end")
+    return windows.withColumn("date", utc_date("window_start"))
 
 
 def summary_json() -> Column:
@@ -90,5 +91,5 @@ def read_summaries(spark: SparkSession, summaries: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The closed windows. Spark's log of committed files hides what a failed batch left behind."""
-    windows = spark.read.schema(f"{_SUMMARY_SCHEMA}, readings BIGINT, date DATE").parquet(escape_glob(archive))
+    windows = read_parquet(spark, archive, f"{_SUMMARY_SCHEMA}, readings BIGINT, date DATE")
     return restore_empty_text(windows, ARCHIVE_PARTITIONS).select(*SUMMARY_FIELDS, "readings", "date")

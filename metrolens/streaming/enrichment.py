@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metrolens.feeds import BUS_GPS
+from metrolens.functions.payloads import text_of
 from metrolens.functions.times import parse_event_time
 from metrolens.operators import routes
 from metrolens.operators.validation import valid_records
@@ -81,9 +82,12 @@ def _publish_enriched(rows: DataFrame, topic: str, batch: MicroBatch) -> None:
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the enriched topic. ``change_seq`` is the route change that a record was enriched from, if any."""
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in _ENRICHED_FIELDS.items())
+    # An id of another JSON type passes validation and is null; read as a string it would come back as its JSON text.
+    ids = ("bus_id", "route_id")
+    schema = ", ".join(f"`{name}` {'variant' if name in ids else kind}" for name, kind in _ENRICHED_FIELDS.items())
     return (
         read_folder(spark, folder, f"{RECORD_SCHEMA}, change_seq BIGINT")
         .select("seq", F.expr("record_key AS lookup_key"), "change_seq", F.inline(F.array(F.from_json("payload", schema))))
+        .withColumns({name: text_of(F.col(name)) for name in ids})
         .withColumn("event_time", parse_event_time(F.col("timestamp")))
     )

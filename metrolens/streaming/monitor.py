@@ -18,6 +18,7 @@ from metrolens.operators.relational import union_all
 from metrolens.sources.folders import append_once
 from metrolens.sources.scratch import scratch_scope, stage
 from metrolens.sources.topics import read_topic
+from metrolens.streaming.runner import job_name
 
 _LOG = logging.getLogger(__name__)
 _POSITION_SCHEMA = pa.schema(
@@ -113,7 +114,7 @@ class JobMonitor:
                 }
                 for source, reads in batches.items()
             ]
-        state = {"job": query.name, "failed": query.exception() is not None}
+        state = {"job": job_name(query), "failed": query.exception() is not None}
         return [{**state, **position} for position in self._positions[query.name]]
 
     def _volume(self, position: dict) -> DataFrame:

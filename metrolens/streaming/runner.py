@@ -6,6 +6,7 @@ waiting and stop.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -71,8 +72,14 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query that saves its progress. ``defaults`` are settings for it that the session may override."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    # Spark wants running queries' names to be unique, and one session may run a job for several sets of topics.
+    named = writer.queryName(f"{name}@{zlib.crc32(progress.encode()):08x}")
     with _session_defaults(spark, defaults or {}):
-        return writer.queryName(name).option("checkpointLocation", f"{progress}/checkpoint").trigger(**trigger).start()
+        return named.option("checkpointLocation", f"{progress}/checkpoint").trigger(**trigger).start()
+
+
+def job_name(query: StreamingQuery) -> str:
+    return query.name.rpartition("@")[0]
 
 
 def start_job(
