@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metrolens.feeds import DEVICE_FEEDS, VALIDATED_FEEDS
+from metrolens.feeds import DEVICE_FEEDS, VALIDATED_FEEDS, Feed
 from metrolens.functions.times import DAY, period_start
 from metrolens.jobs import meters, reports, routes
 from metrolens.jobs.archive import TopicArchive
@@ -155,7 +155,7 @@ def _utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def _validated_feed(name: str) -> object:
+def _validated_feed(name: str) -> Feed:
     feeds = {feed.name: feed for feed in VALIDATED_FEEDS}
     if name not in feeds:
         raise argparse.ArgumentTypeError(f"choose from {', '.join(feeds)}")
@@ -178,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
         "priority": readers.PRIORITIES,
         "feed_name": [feed.name for feed in DEVICE_FEEDS],
     }
+    commands.add_parser("queries", help="List the ready-made queries.")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -197,6 +198,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
+    if command == "queries":
+        print("\n".join(f"{name:30}{inspect.getdoc(query)}" for name, query in all_queries().items()))
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     result = COMMANDS[command](build_session(f"metrolens {command}"), **options)
     if isinstance(result, DataFrame):

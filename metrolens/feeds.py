@@ -20,12 +20,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class Feed:
-    """A topic of JSON objects. Every field that is not ``optional`` must be present in a valid record."""
+    """A topic of JSON objects. Every field that is not ``optional`` must be present in a valid record.
+
+    For a ``nullable`` field, rules can tell a JSON null from a value of the wrong type through ``<field>_is_null``.
+    """
 
     name: str
     fields: Mapping[str, str]
     device: str | None = None
     optional: tuple[str, ...] = ()
+    nullable: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
 
     @property
@@ -44,13 +48,10 @@ AIR_QUALITY = Feed(
     "air_quality",
     {"sensor_id": TEXT, "zone": TEXT, "pm25": NUMBER, "pm10": NUMBER, "no2": NUMBER, "aqi": NUMBER, "timestamp": TEXT},
     device="sensor_id",
+    nullable=("aqi",),
     rules=(
-        Rule("NULL_AQI", "AQI value is null", "NOT array_contains(null_fields, 'aqi')"),
-        Rule(
-            "AQI_OUT_OF_RANGE",
-            "AQI must be between 0 and 500",
-            "aqi BETWEEN 0 AND 500 OR array_contains(null_fields, 'aqi')",
-        ),
+        Rule("NULL_AQI", "AQI value is null", "NOT aqi_is_null"),
+        Rule("AQI_OUT_OF_RANGE", "AQI must be between 0 and 500", "aqi BETWEEN 0 AND 500 OR aqi_is_null"),
         Rule("POLLUTANT_OUT_OF_RANGE", "pm25 must be non-negative", "pm25 >= 0"),
         Rule("POLLUTANT_OUT_OF_RANGE", "pm10 must be non-negative", "pm10 >= 0"),
         Rule("POLLUTANT_OUT_OF_RANGE", "no2 must be non-negative", "no2 >= 0"),

@@ -1,8 +1,7 @@
 """Strict reading and exact writing of JSON payloads.
 
 ``from_json`` gives null alike for an absent, a null and a mistyped field, and it forgives repeated keys and trailing
-text. Validation has to tell these apart, so payloads are read through Spark's VARIANT type. The readers here return
-SQL text: a feed's decoder is then handed to Spark in one call and not in hundreds.
+text. Validation has to tell these apart, so payloads are read through Spark's VARIANT type.
 """
 
 from __future__ import annotations
@@ -19,32 +18,20 @@ def framed_sql(text: str) -> str:
     return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
 
 
-def object_sql(framed: str, text: str) -> str:
-    """The text as a VARIANT if it is exactly one strict JSON object without repeated keys, else null."""
+def unframed_sql(framed: str, text: str, sql_type: str) -> str:
+    """The framed value, cast to that type, if the text is exactly one strict JSON value without repeated keys."""
     whole = f"try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text})"
-    return rf"CASE WHEN {whole} AND {text} RLIKE r'\A\s*\{{' THEN variant_get({framed}, '$[0]') END"
-
-
-def type_sql(document: str, field: str) -> str:
-    """Spark's name for the field's type: ``VOID`` for a JSON null, and null if the key is absent."""
-    return f"schema_of_variant(variant_get({document}, '$.{field}'))"
+    return f"if({whole}, try_variant_get({framed}, '$[0]', '{sql_type}'), NULL)"
 
 
 def text_sql(document: str, field: str) -> str:
-    """The field if it is a JSON string. Only strings can be cast to binary."""
+    """A VARIANT object's field if it is a JSON string. Only strings can be cast to binary."""
     return f"string(try_variant_get({document}, '$.{field}', 'binary'))"
 
 
-def number_sql(document: str, field: str) -> str:
-    """The field if it is a finite JSON number; ``"12"`` and ``true`` are not."""
-    value = f"try_variant_get({document}, '$.{field}', 'double')"
-    numeric = f"{type_sql(document, field)} NOT IN ('STRING', 'BOOLEAN')"
-    return f"CASE WHEN {numeric} AND abs({value}) < double('inf') THEN {value} END"
-
-
 def strict_object(text: str) -> Column:
     """The named column as a VARIANT object, or null if it is malformed."""
-    return F.expr(object_sql(framed_sql(text), text))
+    return F.when(F.col(text).rlike(r"\A\s*\{"), F.expr(unframed_sql(framed_sql(text), text, "variant")))
 
 
 def members(document: Column) -> Column:
@@ -80,10 +67,14 @@ def sorted_json(**fields: Column) -> Column:
     return F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "false"})
 
 
+def inner_json(json_object: Column) -> Column:
+    """A compactly printed object without its braces."""
+    return F.regexp_extract(json_object, r"(?s)\A\{(.*)\}\z", 1)
+
+
 def merge_json(*objects: Column) -> Column:
     """Join the members of non-empty, compactly printed objects into one object, without parsing them again."""
-    bodies = [text.substr(F.lit(2), F.length(text) - 2) for text in objects]
-    return F.concat(F.lit("{"), F.concat_ws(",", *bodies), F.lit("}"))
+    return F.concat(F.lit("{"), F.concat_ws(",", *map(inner_json, objects)), F.lit("}"))
 
 
 def raw_member(name: str, json_text: Column) -> Column:

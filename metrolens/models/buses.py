@@ -54,14 +54,19 @@ def time_for_next(pings: DataFrame, model_folder: str, metres: float = 1000) ->
             earlier=neighbour("speed_kmh"),
         )
     )
+    measured = stage(
+        along_runs.rows.selectExpr(
+            *_RUN,
+            *("seq", "event_time", "speed_kmh", "occupancy_pct", "earlier_kmh", "earlier_moving", "earlier_pings"),
+            "coalesce(earlier.speed_kmh, 0) AS previous_kmh",
+            "earlier_metres + step_metres AS mileage",
+        )
+    )
     # Each ping appears at its own mileage and, as a goal, further on. The goal is met by the next ping in that order.
-    marks = along_runs.rows.selectExpr(
-        *(*_RUN, "seq", "event_time", "speed_kmh", "occupancy_pct", "earlier_kmh", "earlier_moving", "earlier_pings"),
-        "coalesce(earlier.speed_kmh, 0) AS previous_kmh",
-        "earlier_metres + step_metres AS mileage",
-        "explode(array(true, false)) AS is_ping",
-    ).withColumn("mileage", F.col("mileage") + F.when(F.col("is_ping"), 0.0).otherwise(metres))
-    goals = Timeline.of(marks, _RUN, ["mileage", "is_ping", "seq"]).after(
+    marks = measured.rows.selectExpr("*", "explode(array(true, false)) AS is_ping").withColumn(
+        "mileage", F.col("mileage") + F.when(F.col("is_ping"), 0.0).otherwise(metres)
+    )
+    goals = Timeline.of(measured.view(marks, copies=2), _RUN, ["mileage", "is_ping", "seq"]).after(
         reached_at=least(F.when(F.col("is_ping"), F.col("event_time")))
     )
     met = goals.rows.where("NOT is_ping AND reached_at IS NOT NULL").drop("mileage", "is_ping")

@@ -44,26 +44,22 @@ def bunching_alerts(pings: DataFrame, rule: BunchingRule = DEFAULT_BUNCHING) ->
 def possible_checks(encounters: DataFrame, rule: BunchingRule) -> DataFrame:
     """For each close encounter, what the check would find if that encounter armed the pair.
 
-    ``fresh`` means an alert. ``retry_turn`` is the encounter that arms the pair again after a stale check. An encounter
+    ``fresh`` means an alert. After a stale check, an encounter at ``retry_turn`` arms the pair again. An encounter
     carried over from an earlier micro-batch may bring its pair's ``armed_ms`` and whether it has ``alerted``.
     """
-    if "armed_ms" not in encounters.columns:
-        encounters = encounters.withColumns({"armed_ms": F.col("ms"), "alerted": F.lit(False)})
+    staged = stage(encounters.drop("other_seq"))
+    arming = {} if "armed_ms" in encounters.columns else {"armed_ms": F.col("ms"), "alerted": F.lit(False)}
     is_check = F.col("is_check")
     check_ms = F.greatest(F.col("armed_ms") + rule.duration_ms + rule.settle_ms, "ms")
     moments = (
-        encounters.drop("other_seq")
+        staged.rows.withColumns(arming)
         .withColumn("is_check", F.explode(F.array(F.lit(False), F.lit(True))))
         .withColumn("moment_ms", F.when(is_check, check_ms).otherwise(F.col("ms")))
     )
-    state = F.struct("until_ms", "distance_metres", F.expr("ms - age_ms AS older_ms"))
-    looked_up = (
-        Timeline.of(moments, PAIR, ["moment_ms", "is_check", "turn"])
-        .before(
-            in_force=nearest(F.when(~is_check, state)),
-            opening_turn=greatest(F.when(~is_check & F.col("opens"), F.col("turn"))),
-        )
-        .after(upcoming=nearest(F.when(~is_check, F.struct("turn", "opens"))))
+    state = F.struct("until_turn", "until_ms", "distance_metres", F.expr("ms - age_ms AS older_ms"))
+    looked_up = Timeline.of(staged.view(moments, copies=2), PAIR, ["moment_ms", "is_check", "turn"]).before(
+        in_force=nearest(F.when(~is_check, state)),
+        opening_turn=greatest(F.when(~is_check & F.col("opens"), F.col("turn"))),
     )
     armed = F.expr("NOT alerted AND opening_turn <= turn AND coalesce(in_force.until_ms > moment_ms, true)")
     fresh = F.col("in_force.older_ms") >= F.col("armed_ms") + rule.duration_ms - rule.max_position_age_ms
@@ -72,7 +68,7 @@ def possible_checks(encounters: DataFrame, rule: BunchingRule) -> DataFrame:
         *("seq", "turn", "ms", "until_ms", "opens", "armed_ms", "alerted", "in_force.distance_metres"),
         F.col("moment_ms").alias("check_ms"),
         (armed & fresh).alias("fresh"),
-        F.when(armed & ~fresh & ~F.col("upcoming.opens"), F.col("upcoming.turn")).alias("retry_turn"),
+        F.when(armed & ~fresh, F.col("in_force.until_turn")).alias("retry_turn"),
     )
     return stage(checks).rows
 

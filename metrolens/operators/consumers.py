@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrolens.operators.relational import look_up
 from metrolens.operators.timeline import Timeline
 
 PARTITION = ["consumer_group", "topic", "topic_partition"]
@@ -67,3 +68,33 @@ def stalls(offsets: DataFrame, min_samples: int = 3) -> DataFrame:
         .where(F.col("samples") >= min_samples)
         .drop("run")
     )
+
+
+def catch_up_times(offsets: DataFrame, recent_seconds: int = 120) -> DataFrame:
+    """Each group's recent rates of writing and reading, and how long it needs to clear its lag at those rates.
+
+    A partition's rates run from its first to its last sample with a known lag in its final ``recent_seconds``. The time
+    is null for a group that is not gaining.
+    """
+    known = partition_lags(offsets).where("lag IS NOT NULL").withColumn("second", F.unix_seconds("sampled_at"))
+    final = known.groupBy(*PARTITION).agg(F.max("second").alias("final_second"))
+
+    def rate(offset: str) -> Column:
+        return F.try_divide(F.max_by(offset, "second") - F.min_by(offset, "second"), F.max("second") - F.min("second"))
+
+    partitions = (
+        look_up(known, final, PARTITION)
+        .where(F.col("second") >= F.col("final_second") - recent_seconds)
+        .groupBy(*PARTITION)
+        .agg(
+            F.max_by("lag", "second").alias("lag"),
+            rate("end_offset").alias("written_per_second"),
+            rate("committed_offset").alias("read_per_second"),
+        )
+    )
+    gain = F.round(F.col("read_per_second") - F.col("written_per_second"), 6)
+    return (
+        partitions.groupBy("consumer_group")
+        .agg(*(F.sum(name).alias(name) for name in ("lag", "written_per_second", "read_per_second")))
+        .withColumn("catch_up_seconds", F.when(F.col("lag") == 0, 0.0).when(gain > 0, F.col("lag") / gain))
+    )

@@ -1,7 +1,18 @@
-"""From topic records to typed rows, for tables and streams alike."""
+"""From topic records to typed rows, for tables and streams alike.
+
+Decoding is most of the work of nearly every job. Senders normally print a record in one *compact* form: just the
+declared fields, sorted and rightly typed, without white space or escapes. A regular expression recognises that form, and
+cutting it at its quotes is several times as fast as parsing it. Every other payload goes through the JSON parser.
+
+The expressions are SQL text, which Spark takes in one call and not in hundreds. They are also kept small, because the
+JVM does not compile a generated method of over 8,000 bytes.
+"""
 
 from __future__ import annotations
 
+import string
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,29 +20,30 @@ from metrolens.feeds import NUMBER, TEXT, Feed
 from metrolens.functions import payloads
 from metrolens.functions.times import parse_event_time
 
+# Java matches a class of listed characters twice as fast as one of ranges, so the usual characters are tried first.
 _VALUE_PATTERNS = {
-    TEXT: r'"([^"\\\x00-\x1f]*+)"',
-    NUMBER: r"(-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,18}+)?+)",
+    TEXT: rf'"(?:[{string.ascii_letters}{string.digits} _.:+-]*"|[^"\\\x00-\x1f]*")',
+    NUMBER: r"-?(?:0|[1-9]\d*)(?:\.\d+)?",
 }
+# Too short to hold a number that overflows a double.
+_LONGEST_COMPACT_BYTES = 300
 
 
-def compact_pattern(feed: Feed) -> str:
-    """Regular expression for the form in which senders normally print a record.
+def compact_layouts(feed: Feed) -> list[list[str]]:
+    """The fields that a compact payload can have: all of them, or only the required ones."""
+    return [sorted(feed.fields), sorted(feed.required)] if feed.optional else [sorted(feed.fields)]
 
-    That form holds just the declared fields, sorted and rightly typed, without white space or escapes. There is a group
-    for each field, and a last one for the closing brace.
-    """
-    members = []
-    for name in sorted(feed.fields):
-        member = f'"{name}":{_VALUE_PATTERNS[feed.fields[name]]}' + r'(?:,(?=")|(?=\}))'
-        members.append(f"(?:{member})?" if name in feed.optional and name in feed.numbers else member)
-    return r"\A\{" + "".join(members) + r"(\})\z"
+
+def has_layout(feed: Feed, *layouts: Sequence[str]) -> Column:
+    """Whether the payload is compact and has exactly the fields of one of the layouts. Null for a null payload."""
+    forms = (",".join(f'"{name}":{_VALUE_PATTERNS[feed.fields[name]]}' for name in names) for names in layouts)
+    pattern = r"\A\{(?:" + "|".join(forms) + r")\}\z"
+    return (F.octet_length("payload") <= _LONGEST_COMPACT_BYTES) & F.col("payload").rlike(pattern)
 
 
 def is_well_formed(feed: Feed) -> Column:
     """Whether a record's payload is exactly one strict JSON object, for callers that need none of its fields."""
-    compact = F.coalesce(F.col("payload").rlike(compact_pattern(feed)), F.lit(False))
-    return compact | payloads.strict_object("payload").isNotNull()
+    return F.when(has_layout(feed, *compact_layouts(feed)), True).otherwise(payloads.strict_object("payload").isNotNull())
 
 
 def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
@@ -49,42 +61,51 @@ def decode(records: DataFrame, feed: Feed) -> DataFrame:
     Also adds ``event_time`` if the feed has a timestamp, and what validation needs to know about the payload:
 
     - ``well_formed``: it is exactly one strict JSON object without repeated keys.
-    - ``absent_fields``: the required keys it lacks, in declared order.
-    - ``null_fields``: the number fields that hold a JSON null.
-    - ``compact``: it has the senders' normal form. One regular expression cuts such a payload up, three times as fast
-      as the JSON parser, which reads all the others.
+    - ``absent_fields``: the required keys it lacks, in declared order and joined by commas.
+    - ``<field>_is_null``, for each of the feed's ``nullable`` fields: it holds a JSON null.
+    - ``compact``: it has the senders' normal form, and so no unknown fields.
     """
-    names = sorted(feed.fields)
-    groups = '"'.join(f"${number}" for number in range(1, len(names) + 2))
-    cut = F.regexp_replace("payload", rf"{compact_pattern(feed)}|\A(?s:.*)", groups)
+    as_members = ", ".join(f"`{name}`: variant" for name in feed.fields)
+    # Only a JSON string can be cast to binary. Strings and booleans cast to numbers too, so those need a type check.
+    as_values = ", ".join(f"`{name}`: {'binary' if kind == TEXT else kind}" for name, kind in feed.fields.items())
     parsed = (
-        records.withColumn("_parts", F.split(cut, '"'))
-        .selectExpr("*", f"get(_parts, {len(names)}) <=> '}}' AS _compact")
-        .selectExpr("*", f"CASE WHEN NOT _compact THEN {payloads.framed_sql('payload')} END AS _framed")
-        .selectExpr("*", f"{payloads.object_sql('_framed', 'payload')} AS _document")
+        records.withColumn("_parts", F.when(has_layout(feed, *compact_layouts(feed)), F.split("payload", '"')))
+        .selectExpr("*", f"if(_parts IS NULL, {payloads.framed_sql('payload')}, NULL) AS _framed")
+        .selectExpr(
+            "*",
+            f"{payloads.unframed_sql('_framed', 'payload', f'struct<{as_members}>')} AS _members",
+            f"try_variant_get(_framed, '$[0]', 'struct<{as_values}>') AS _values",
+        )
     )
+    absent = ", ".join(f"if(_members.`{name}` IS NULL, '{name}', NULL)" for name in feed.required)
     columns = [
-        *(_field_sql(name, kind, part=names.index(name)) for name, kind in feed.fields.items()),
-        "_compact AS compact",
-        "_compact OR _document IS NOT NULL AS well_formed",
-        f"{_fields_of_type_sql(feed.required, 'NULL')} AS absent_fields",
-        f"{_fields_of_type_sql(feed.numbers, repr('VOID'))} AS null_fields",
+        *(f"if(_members IS NULL, {_cut_sql(feed, name)}, {_parsed_sql(feed, name)}) AS `{name}`" for name in feed.fields),
+        "_parts IS NOT NULL AS compact",
+        "_parts IS NOT NULL OR _members IS NOT NULL AS well_formed",
+        f"if(_members IS NULL, '', concat_ws(', ', {absent})) AS absent_fields",
+        *(f"is_variant_null(_members.`{name}`) AS {name}_is_null" for name in feed.nullable),
     ]
-    decoded = computed_once(parsed, *map(F.expr, columns)).drop("_parts", "_compact", "_framed", "_document")
+    decoded = computed_once(parsed, *map(F.expr, columns)).drop("_parts", "_framed", "_members", "_values")
     if "timestamp" not in feed.fields:
         return decoded
     return computed_once(decoded, parse_event_time(F.col("timestamp")).alias("event_time"))
 
 
-def _field_sql(name: str, kind: str, part: int) -> str:
-    if kind == TEXT:
-        return f"if(_compact, get(_parts, {part}), {payloads.text_sql('_document', name)}) AS `{name}`"
+def _cut_sql(feed: Feed, field: str) -> str:
+    """The field of a compact payload that was cut at its quotes. A text member makes four parts and a number two."""
+    places = {}
+    for names in compact_layouts(feed):
+        widths = [4 if feed.fields[name] == TEXT else 2 for name in names]
+        if field in names:
+            places[1 + sum(widths)] = sum(widths[: names.index(field)]) + (3 if feed.fields[field] == TEXT else 2)
+    by_layout = " ".join(f"WHEN {size} THEN {place}" for size, place in places.items())
+    part = f"get(_parts, {f'CASE size(_parts) {by_layout} END' if feed.optional else min(places.values())})"
     # Adding zero turns -0.0 into 0.0, so that equal numbers are equal keys in state stores too.
-    value = f"if(_compact, try_cast(nullif(get(_parts, {part}), '') AS double), {payloads.number_sql('_document', name)})"
-    return f"{value} + 0D AS `{name}`"
+    return part if feed.fields[field] == TEXT else f"try_cast(btrim({part}, ':,}}') AS double) + 0D"
 
 
-def _fields_of_type_sql(names: list[str], type_name: str) -> str:
-    nothing = "CAST(array() AS array<string>)"
-    found = [f"if({payloads.type_sql('_document', name)} <=> {type_name}, '{name}', '')" for name in names]
-    return f"if(_document IS NULL, {nothing}, array_remove(array({', '.join(found)}), ''))" if names else nothing
+def _parsed_sql(feed: Feed, field: str) -> str:
+    if feed.fields[field] == TEXT:
+        return f"string(_values.`{field}`)"
+    numeric = f"schema_of_variant(_members.`{field}`) NOT IN ('STRING', 'BOOLEAN')"
+    return f"if({numeric} AND abs(_values.`{field}`) < double('inf'), _values.`{field}` + 0D, NULL)"

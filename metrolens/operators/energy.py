@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrolens.functions.times import MINUTE, period_start, utc_date
+from metrolens.functions.times import MINUTE, period_number, period_start, utc_date
 from metrolens.operators.meters import final_readings
 from metrolens.operators.relational import top_per_group, union_all
+from metrolens.operators.timeline import Timeline, greatest
 from metrolens.sources.scratch import stage
 
 WINDOW_SECONDS = 15 * MINUTE
@@ -97,3 +100,28 @@ def top_meters(readings: DataFrame, top: int = 10) -> DataFrame:
     return top_per_group(per_meter, ["ward_id", "date"], order, top, rank="meter_rank").select(
         "ward_id", "date", "meter_rank", "meter_id", "total_kwh", "avg_power_factor"
     )
+
+
+def lateness_losses(readings: DataFrame, allowances_minutes: Sequence[int] = (5, 45, 360, 1440)) -> DataFrame:
+    """What a live summary would miss of each ward's energy, for each allowance for late readings.
+
+    A reading is lost if its window ends at least the allowance before the latest event time that arrived ahead of it.
+    """
+    needed = readings.select("seq", "ward_id", "event_time", "kwh_reading")
+    arrivals = Timeline.of(needed, [], ["seq"]).before(clock=greatest(F.col("event_time"))).rows
+    overdue_seconds = F.unix_seconds("clock") - (period_number("event_time", WINDOW_SECONDS) + 1) * WINDOW_SECONDS
+
+    def losses(minutes: int) -> Column:
+        lost = overdue_seconds >= minutes * MINUTE
+        return F.struct(
+            F.lit(minutes).alias("allowance_minutes"),
+            F.count_if(lost).alias("lost_readings"),
+            F.sum(F.when(lost, F.col("kwh_reading")).otherwise(0.0)).alias("lost_kwh"),
+        )
+
+    wards = arrivals.groupBy("ward_id").agg(
+        F.count("*").alias("readings"),
+        F.sum("kwh_reading").alias("total_kwh"),
+        F.array(*map(losses, allowances_minutes)).alias("losses"),
+    )
+    return wards.select("ward_id", "readings", "total_kwh", F.inline("losses"))

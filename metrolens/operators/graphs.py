@@ -1,6 +1,6 @@
-"""Graph steps as rounds of joins: following chains, connected components and bounded shortest paths.
+"""Graph steps as repeated joins: following chains, connected components and bounded shortest paths.
 
-Every round is staged in the shared checkpoint folder, so a lost executor costs at most one round. The functions that
+Every pass is staged in the shared checkpoint folder, so a lost executor costs at most one pass. The functions that
 run inside tasks are defined locally; Spark then ships them by value and workers need not have this package.
 """
 
@@ -26,8 +26,8 @@ def follow_chains(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The nodes that one or more steps lead to from a start, as ``keys`` and ``node``.
 
     ``links`` has ``keys``, ``node``, ``next_node`` and ``is_start``. A node has at most one link, there are no cycles,
-    and chains from different starts never meet. Each round doubles the length of the links, so a chain of n steps
-    takes about log2(n) rounds and no task ever holds a whole chain.
+    and chains from different starts never meet. Each pass doubles the length of the links, so a chain of n steps
+    takes about log2(n) passes and no task ever holds a whole chain.
     """
     node = [*keys, "node"]
     links = links.select(*node, "next_node", F.col("is_start").alias("reached"))
@@ -78,7 +78,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if chunk:
             yield roots_of(chunk)
 
-    nearby = edges.hint("rebalance", "neighbourhood").select("a", "b")
+    # Sorted, so that a task that is run again after a failure forms the same chunks as the first time.
+    nearby = edges.hint("rebalance", "neighbourhood").sortWithinPartitions("neighbourhood", "a", "b").select("a", "b")
     merged = nearby.mapInArrow(merge_locally, "node BIGINT, root BIGINT")
     nodes = stage(
         merged.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")),
@@ -94,19 +95,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contractions(edges: DataFrame) -> list[DataFrame]:
-    """Merge every node into its neighbour with the least hash until no edge is left, and return each round's labels."""
-    rounds = []
+    """Merge every node into its neighbour with the least hash until no edge is left, and return each pass's labels."""
+    passes = []
     while True:
         distinct = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         remaining = stage(distinct)
         if not remaining.count:
-            return rounds
+            return passes
         choices = remaining.rows.select(F.explode(F.array("a", "b")).alias("node"), "a", "b").select(
             "node", F.explode(F.array("a", "b")).alias("choice")
         )
-        luckiest = F.min_by("choice", F.xxhash64("choice", F.lit(len(rounds))))
+        luckiest = F.min_by("choice", F.xxhash64("choice", F.lit(len(passes))))
         labels = stage(choices.groupBy("node").agg(luckiest.alias("component"))).rows
-        rounds.append(labels)
+        passes.append(labels)
         edges = remaining.rows
         for end in ("a", "b"):
             edges = edges.join(labels.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
@@ -121,8 +122,8 @@ def shortest_paths(links: DataFrame, sources: DataFrame, limit: int) -> DataFram
     """The least ``cost`` from any source to each ``node`` that can be reached within ``limit``.
 
     ``links`` has ``region``, ``node``, ``next_region``, ``next_node`` and a positive ``cost``; ``sources`` has
-    ``region`` and ``node``. All are BIGINT, and a region must hold a bounded number of nodes. A round runs Dijkstra's
-    algorithm inside every region that was offered a better cost, so the rounds count border crossings and not links.
+    ``region`` and ``node``. All are BIGINT, and a region must hold a bounded number of nodes. A pass runs Dijkstra's
+    algorithm inside every region that was offered a better cost, so the passes count border crossings and not links.
     """
 
     def explore(offers: pa.Table, roads: pa.Table) -> pa.Table:

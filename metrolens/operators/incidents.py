@@ -95,18 +95,17 @@ def earliest_detection(incidents: DataFrame, pings: DataFrame, rule: BunchingRul
 
     That is the arrival of the alerting reading or, for bunching, the first arrival of any ping later than the check.
     """
-    found = stage(incidents.select("seq", "incident_type", "entity_id", "event_time", "arrived_at")).rows
+    found = stage(incidents).rows
     is_bunching = F.col("incident_type") == BUS_BUNCHING
-    clock = pings.groupBy(F.unix_millis("event_time").alias("ms")).agg(
-        F.min("seq").alias("seq"), F.min("arrived_at").alias("arrived_at")
-    )
-    checks = found.where(is_bunching).withColumn("ms", F.unix_millis("event_time") + rule.settle_ms)
-    moments = union_all([clock, checks]).withColumn("is_check", F.col("incident_type").isNotNull())
-    revealed = Timeline.of(moments, [], ["ms", "is_check", "seq"]).after(revealed_at=least(F.col("arrived_at"))).rows
-    stamped = union_all([found.where(~is_bunching), revealed.where("is_check")])
-    return detected(stamped, F.coalesce("arrived_at", "revealed_at")).select(
-        "incident_type", "entity_id", "event_time", "detected_at", "detection_latency_ms"
+    checked = found.where(is_bunching).withColumn("ms", F.unix_millis("event_time") + rule.settle_ms).drop("arrived_at")
+    moments = (
+        union_all([pings.select(F.unix_millis("event_time").alias("ms"), "arrived_at"), checked.select("ms")])
+        .groupBy("ms")
+        .agg(F.min("arrived_at").alias("first_arrival"), F.bool_or(F.col("arrived_at").isNull()).alias("has_check"))
     )
+    later = Timeline.of(moments, [], ["ms"]).after(arrived_at=least(F.col("first_arrival"))).rows
+    revealed = checked.join(later.where("has_check").select("ms", "arrived_at"), "ms").drop("ms")
+    return detected(found.where(~is_bunching).unionByName(revealed), at=F.col("arrived_at"))
 
 
 def hotspots(incidents: DataFrame, top: int = 10) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.geo import map_cell
-from metrolens.functions.times import MINUTE, period_start
+from metrolens.functions.times import HOUR, MINUTE, period_start, seconds_between
 from metrolens.operators.graphs import connected_components, shortest_paths
 from metrolens.operators.proximity import CLOSE_METRES
-from metrolens.operators.relational import keep_first, keep_last, look_up
+from metrolens.operators.relational import keep_first, keep_last, look_up, pauses
 from metrolens.operators.service import moves
 from metrolens.operators.spatial import dense_points, linked_groups
-from metrolens.operators.timeline import Timeline
+from metrolens.operators.timeline import Timeline, neighbour
 from metrolens.sources.scratch import stage
 
 # A cell's number packs its row and column so that numbers sort by row, then column, with room for neighbours.
@@ -97,6 +97,32 @@ def bus_stops(pings: DataFrame, metres: float = 25, min_pings: int = 5) -> DataF
     )
 
 
+def stop_headways(pings: DataFrame, visit_seconds: int = 2 * MINUTE, service_seconds: int = HOUR) -> DataFrame:
+    """How evenly each route's buses follow one another at each discovered stop.
+
+    A bus leaves a stop with its last standing ping there that no other follows within ``visit_seconds``. A headway is
+    the time between two successive departures of a route, unless it exceeds ``service_seconds`` and so is a break in
+    service. ``mean_wait_seconds`` is for a passenger who comes at random: half the mean headway if buses are evenly
+    spaced, and more the more they bunch.
+    """
+    standing = stage(pings_at_stops(pings).drop("lat", "lon")).rows
+    stops = standing.groupBy("cluster").agg(F.min("seq").alias("stop_id"))
+    departures = pauses(standing, ["cluster", "route_id", "bus_id"], visit_seconds).drop("resumed_at")
+    series = Timeline.of(departures, ["cluster", "route_id"], ["last_seen", "bus_id"]).before(ahead=neighbour("last_seen"))
+    headway = seconds_between("ahead.last_seen", "last_seen")
+    regularity = (
+        series.rows.where(headway <= service_seconds)
+        .groupBy("cluster", "route_id")
+        .agg(
+            F.count("*").alias("headways"),
+            F.avg(headway).alias("mean_headway_seconds"),
+            F.min(headway).alias("shortest_headway_seconds"),
+            F.try_divide(F.sum(headway * headway), 2 * F.sum(headway)).alias("mean_wait_seconds"),
+        )
+    )
+    return regularity.join(stops, "cluster").select("stop_id", *regularity.columns[1:])
+
+
 def hub_travel_times(
     pings: DataFrame, limit_ms: int = 900_000, max_move_metres: float = 1000, max_move_ms: int = 90_000
 ) -> DataFrame:

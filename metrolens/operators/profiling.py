@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import replace
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.feeds import NUMBER, Feed
 from metrolens.functions.payloads import json_type, members, strict_object
 from metrolens.functions.times import DAY, HOUR, period_start
-from metrolens.operators.decoding import compact_pattern, decode
+from metrolens.operators.decoding import compact_layouts, decode, has_layout
 from metrolens.operators.relational import look_up
 from metrolens.operators.timeline import Timeline, greatest, total
 from metrolens.sources.scratch import stage
@@ -40,11 +40,10 @@ def payload_shapes(records: DataFrame, feed: Feed) -> DataFrame:
     shape = F.transform(
         F.map_entries(members(strict_object("payload"))), lambda member: entry(member.key, json_type(member.value))
     )
-    # A payload in the senders' normal form, with or without the optional fields, has a known shape and is not parsed.
-    for names in dict.fromkeys([tuple(feed.fields), tuple(feed.required)]):
-        form = replace(feed, fields={name: feed.fields[name] for name in sorted(names)}, optional=())
-        known = [entry(F.lit(name), F.lit("number" if kind == NUMBER else "string")) for name, kind in form.fields.items()]
-        shape = F.when(F.col("payload").rlike(compact_pattern(form)), F.array(*known)).otherwise(shape)
+    # A compact payload has a known shape and is not parsed.
+    for names in compact_layouts(feed):
+        known = [entry(F.lit(name), F.lit("number" if feed.fields[name] == NUMBER else "string")) for name in names]
+        shape = F.when(has_layout(feed, names), F.array(*known)).otherwise(shape)
     return records.groupBy(F.lit(feed.name).alias("feed"), shape.alias("shape")).agg(
         F.count("*").alias("records"), F.min("seq").alias("first_seq")
     )
@@ -123,17 +122,21 @@ def heavy_keys(records: DataFrame, share: float = 0.02) -> DataFrame:
     """
     partition, noticeable = _PARTITION, share / 4
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = batch.value_counts(sort=False).reset_index(name="records")
-            partitions = counts.groupby(partition)["records"]
-            yield counts[counts["records"] >= noticeable * partitions.transform("sum")]
-            yield partitions.sum().reset_index().assign(record_key=None)
+            counts = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([([], "count_all")])
+            sizes = counts.group_by(partition, use_threads=False).aggregate([("count_all", "sum")])
+            frequent = counts.join(sizes, partition, use_threads=False).filter(
+                pc.field("count_all") >= pc.field("count_all_sum") * noticeable
+            )
+            totals = sizes.add_column(len(partition), "record_key", pa.nulls(len(sizes), batch["record_key"].type))
+            for table in (frequent.select(counts.column_names), totals):
+                yield from pa.table(table.columns, names=[*batch.schema.names, "records"]).to_batches()
 
     summed = stage(
         records.where("record_key != ''")
         .select(*partition, "record_key")
-        .mapInPandas(summarise, "feed STRING, topic_partition INT, record_key STRING, records BIGINT")
+        .mapInArrow(summarise, "feed STRING, topic_partition INT, record_key STRING, records BIGINT")
         .groupBy(*partition, "record_key")
         .agg(F.sum("records").alias("estimated_records"))
     ).rows

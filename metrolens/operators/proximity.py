@@ -53,7 +53,8 @@ def _in_force() -> Column:
 def close_encounters(route_positions: DataFrame | Staged, metres: float = CLOSE_METRES) -> DataFrame:
     """One row for each ping and each other bus of its route that was last seen within ``metres``, however long ago.
 
-    ``until_ms`` is when either bus next reports, or null. ``opens`` says that the two were not close just before.
+    ``until_turn`` and ``until_ms`` are when either bus next reports; the latter is null if neither does. ``opens`` says
+    that the two were not close just before.
 
     Positions last from one turn to for ever. Each is filed under the few blocks of turns that it overlaps, with blocks
     of 16, 256, 4096... turns according to its length, and a ping looks into its one block of every size. A ping thus
@@ -91,6 +92,7 @@ def close_encounters(route_positions: DataFrame | Staged, metres: float = CLOSE_
             F.expr("ms - other_ms AS age_ms"),
             "turn",
             "ms",
+            F.least("end_turn", "other_end_turn").alias("until_turn"),
             F.least("end_ms", "other_end_ms").alias("until_ms"),
             (~F.coalesce(was_close, F.lit(False))).alias("opens"),
         )
@@ -99,7 +101,7 @@ def close_encounters(route_positions: DataFrame | Staged, metres: float = CLOSE_
 
 def pair_proximity(pings: DataFrame, metres: float = CLOSE_METRES) -> DataFrame:
     """Pair each ping with the other buses of its route that were last seen within ``metres``."""
-    return close_encounters(positions(pings), metres).drop("turn", "ms", "until_ms", "opens")
+    return close_encounters(positions(pings), metres).drop("turn", "ms", "until_turn", "until_ms", "opens")
 
 
 def nearest_gaps(pings: DataFrame, active_ms: int = ACTIVE_MS, crowd: int = 128) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.feeds import BUS_GPS, ROUTE_CHANGES
-from metrolens.functions.payloads import members, members_json, sorted_json
+from metrolens.feeds import ROUTE_CHANGES
+from metrolens.functions.payloads import inner_json, members, members_json, sorted_json
 from metrolens.operators.decoding import decode
 from metrolens.operators.relational import keep_last, look_up, union_all
 from metrolens.operators.timeline import Timeline, greatest, neighbour
@@ -18,6 +18,9 @@ VERSION_SCHEMA = (
     "line_no BIGINT, change_seq BIGINT, changed_at TIMESTAMP"
 )
 
+# Where the added fields fall among a bus record's sorted keys.
+_INSERTED_BEFORE = {"speed_kmh": ("route_name", "schedule_match", "scheduled_arrival_time"), "timestamp": ("terminal",)}
+
 
 def timetable_versions(timetable: DataFrame) -> DataFrame:
     """The timetable's lines that name a route, in ``VERSION_SCHEMA``."""
@@ -79,13 +82,15 @@ def with_lookup_key(bus_records: DataFrame) -> DataFrame:
 
 
 def schedules(versions: DataFrame) -> DataFrame:
-    """Versions in the form that the two enrichments join to."""
-    schedule = F.struct("change_seq", "line_no", *SCHEDULE)
+    """Versions in the form that the two enrichments join to. Their JSON is printed here, once and not for every ping."""
+    fields = {name: F.col(name) for name in SCHEDULE} | {"schedule_match": F.lit(True)}
+    inserts = [inner_json(sorted_json(**{name: fields[name] for name in names})) for names in _INSERTED_BEFORE.values()]
+    schedule = F.struct("change_seq", "line_no", *SCHEDULE, F.array(*inserts).alias("inserts"))
     return versions.select(F.col("route_id").alias("lookup_key"), "changed_at", schedule.alias("schedule"))
 
 
 def _unpacked(rows: DataFrame) -> DataFrame:
-    fields = (f"schedule.{name}" for name in ("change_seq", *SCHEDULE))
+    fields = (f"schedule.{name}" for name in ("change_seq", *SCHEDULE, "inserts"))
     return rows.selectExpr("*", *fields, "schedule IS NOT NULL AS schedule_match").drop("schedule", "changed_at")
 
 
@@ -117,8 +122,13 @@ def enriched_json() -> Column:
     added = [*SCHEDULE, "schedule_match"]
     original = F.map_filter(members(F.try_parse_json("payload")), lambda name, _: ~name.isin(added))
     schedule = F.create_map(*(part for name in added for part in (F.lit(name), F.col(name).cast("variant"))))
-    declared_only = sorted_json(**{name: F.col(name) for name in [*BUS_GPS.fields, *added]})
-    return F.when(F.col("compact"), declared_only).otherwise(members_json(F.map_concat(original, schedule)))
+    # A compact payload is sorted already and has no quote inside a value, so the schedule is spliced into its text.
+    spliced = F.col("payload")
+    for number, (follower, names) in enumerate(_INSERTED_BEFORE.items()):
+        unmatched = ",".join(f'"{name}":{"false" if name == "schedule_match" else "null"}' for name in names)
+        insert, key = F.coalesce(F.get("inserts", number), F.lit(unmatched)), f'"{follower}":'
+        spliced = F.replace(spliced, F.lit(key), F.concat(insert, F.lit(f",{key}")))
+    return F.when(F.col("compact"), spliced).otherwise(members_json(F.map_concat(original, schedule)))
 
 
 def coverage(bus_records: DataFrame, versions: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def _cell_links(points: DataFrame, cells: DataFrame, within: Sequence[str], radi
     """Edges between the cells that have two points within the radius.
 
     A pair of boxes is settled by one point from each if those are close, and by its bounds if they are far apart. Small
-    pairs are then compared directly, and large ones are split into smaller boxes for another round.
+    pairs are then compared directly, and large ones are split into smaller boxes for another pass.
     """
     pairs, edges, depth = _neighbouring_cells(cells, within), [], 0
     edge = ["a", "b", "neighbourhood"]

@@ -14,7 +14,7 @@ from metrolens.operators.decoding import decode
 MALFORMED_JSON = ("MALFORMED_JSON", "Payload is not a JSON object")
 MISSING_FIELD = ("MISSING_FIELD", "Missing fields: ")
 
-_COMPLETE = "well_formed AND size(absent_fields) = 0"
+_COMPLETE = "well_formed AND absent_fields = ''"
 
 
 def is_valid(feed: Feed) -> Column:
@@ -30,11 +30,11 @@ def errors(feed: Feed) -> Column:
 
     none = F.array().cast("array<struct<error_type: string, error_reason: string>>")
     broken = [F.when(F.expr(rule.holds), none).otherwise(error(rule.error_type, rule.reason)) for rule in feed.rules]
-    missing = F.concat(F.lit(MISSING_FIELD[1]), F.array_join("absent_fields", ", "))
+    missing = F.concat(F.lit(MISSING_FIELD[1]), "absent_fields")
     return (
         F.when(is_valid(feed), none)
         .when(~F.col("well_formed"), error(*MALFORMED_JSON))
-        .when(F.size("absent_fields") > 0, error(MISSING_FIELD[0], missing))
+        .when(F.col("absent_fields") != "", error(MISSING_FIELD[0], missing))
         .otherwise(F.concat(none, *broken))
     )
 
@@ -88,3 +88,20 @@ def routing_counts(records: DataFrame, feed: Feed) -> DataFrame:
             F.sum(error_count).alias("envelopes"),
         )
     )
+
+
+def missing_field_counts(records: DataFrame, feed: Feed) -> DataFrame:
+    """How often each combination of required keys is absent from a well-formed payload."""
+    return _fault_counts(decode(records, feed).where("absent_fields != ''"), feed, F.col("absent_fields"))
+
+
+def unreadable_time_counts(records: DataFrame, feed: Feed) -> DataFrame:
+    """How often each ``form`` of unreadable timestamp occurs. Digits show as 9; null stands for no text at all."""
+    form = F.regexp_replace("timestamp", "[0-9]", "9").alias("form")
+    return _fault_counts(decode(records, feed).where("well_formed AND event_time IS NULL"), feed, form)
+
+
+def _fault_counts(faulty: DataFrame, feed: Feed, fault: Column) -> DataFrame:
+    return faulty.groupBy(F.lit(feed.name).alias("feed"), fault).agg(
+        F.count("*").alias("records"), F.count_distinct(feed.device).alias("devices"), F.min("seq").alias("first_seq")
+    )

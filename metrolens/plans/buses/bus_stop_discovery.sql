@@ -1,18 +1,4 @@
-WITH RECURSIVE standing AS (
-    SELECT * FROM bus_pings WHERE speed_kmh = 0 QUALIFY seq = min(seq) OVER (PARTITION BY bus_id, event_time)
-), near AS (
-    SELECT a.seq AS here, b.seq AS there
-    FROM standing a JOIN standing b ON b.lat BETWEEN a.lat - 0.0003 AND a.lat + 0.0003
-    WHERE metres_between(a, b) <= 25
-    QUALIFY count(*) OVER (PARTITION BY a.seq) >= 5
-), links AS (
-    SELECT * FROM near WHERE there IN (SELECT here FROM near)
-), joined(origin, member) AS (
-    SELECT here, here FROM links GROUP BY here HAVING here = min(there)
-    UNION
-    SELECT origin, there FROM joined JOIN links ON here = member
-)
 SELECT stop_id, avg(lat) AS lat, avg(lon) AS lon, count(*) AS pings, count(DISTINCT bus_id) AS buses,
        count(DISTINCT route_id) AS routes
-FROM (SELECT member AS seq, min(origin) AS stop_id FROM joined GROUP BY member) JOIN standing USING (seq)
+FROM pings_at_stops
 GROUP BY stop_id

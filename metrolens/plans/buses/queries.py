@@ -59,6 +59,11 @@ def bus_stop_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.bus_stops(_pings(spark, data_dir))
 
 
+def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how evenly each route's buses follow one another at each stop, and how long passengers wait."""
+    return network.stop_headways(_pings(spark, data_dir))
+
+
 def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map what lies within a 15-minute ride of each district's busiest hub."""
     return network.hub_travel_times(_pings(spark, data_dir))

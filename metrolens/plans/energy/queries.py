@@ -83,6 +83,11 @@ def energy_audit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.audit_rollup(_readings(spark, data_dir))
 
 
+def late_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each ward's energy the live summaries would miss under different allowances for lateness."""
+    return energy.lateness_losses(_readings(spark, data_dir))
+
+
 def top_meters_per_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each ward's ten largest consumers of every day."""
     return energy.top_meters(_readings(spark, data_dir))

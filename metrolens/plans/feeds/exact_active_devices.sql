@@ -2,10 +2,8 @@
 SELECT feed, CASE WHEN hour IS NOT NULL THEN 'hour' WHEN day IS NOT NULL THEN 'day' ELSE 'all' END AS grain,
        coalesce(hour, day) AS period_start, count(*) AS records, count(DISTINCT device) AS devices
 FROM (
-    SELECT topic AS feed, date_trunc('hour', event_time) AS hour, event_time::DATE::TIMESTAMP AS day,
-           CASE topic WHEN 'bus_gps' THEN bus_id WHEN 'air_quality' THEN sensor_id WHEN 'smart_meters' THEN meter_id
-                      WHEN 'traffic_signals' THEN junction_id END AS device
-    FROM decoded_records
+    SELECT topic AS feed, date_trunc('hour', event_time) AS hour, event_time::DATE::TIMESTAMP AS day, device
+    FROM device_records
     WHERE event_time IS NOT NULL AND device IS NOT NULL
 )
 GROUP BY GROUPING SETS ((feed, hour), (feed, day), (feed))

@@ -33,6 +33,44 @@ def _ingest(data: Dataset, feed: Feed) -> DataFrame:
     return read_routing(data.spark, f"{run}/clean", f"{run}/dlq")
 
 
+def validate_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stored air record its typed fields and its error types, without routing anything."""
+    return _dry_run(Dataset(spark, data_dir), AIR_QUALITY)
+
+
+def validate_bus_gps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stored bus record its typed fields and its error types, without routing anything."""
+    return _dry_run(Dataset(spark, data_dir), BUS_GPS)
+
+
+def _dry_run(data: Dataset, feed: Feed) -> DataFrame:
+    error_types = F.array_join("errors.error_type", ",").alias("error_types")
+    return validation.validate(data.topic(feed.name), feed).select("seq", *feed.fields, "event_time", error_types)
+
+
+def dlq_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the dead letters of the stored air and bus feeds, dated by their records' arrival."""
+
+    def letters(feed: Feed) -> DataFrame:
+        errors = validation.one_row_per_error(validation.validate(Dataset(spark, data_dir).topic(feed.name), feed))
+        payload = validation.envelope_json(feed, failed_at=F.col("arrived_at")).alias("payload")
+        return errors.select(F.lit(feed.name).alias("feed"), "seq", "error_no", "record_key", payload)
+
+    return union_all(map(letters, VALIDATED_FEEDS))
+
+
+def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records and devices that leave out required keys, in all four feeds."""
+    data = Dataset(spark, data_dir)
+    return union_all(validation.missing_field_counts(data.topic(feed.name), feed) for feed in DEVICE_FEEDS)
+
+
+def timestamp_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records and devices whose time cannot be read, by the form in which they write it."""
+    data = Dataset(spark, data_dir)
+    return union_all(validation.unreadable_time_counts(data.topic(feed.name), feed) for feed in DEVICE_FEEDS)
+
+
 def routing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per feed and hour, that validation loses nothing: input equals valid plus rejected records."""
     data = Dataset(spark, data_dir)

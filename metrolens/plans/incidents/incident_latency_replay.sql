@@ -1,13 +1 @@
-WITH known AS (
-    SELECT 'AQI_EMERGENCY' AS incident_type, e.sensor_id AS entity_id, e.event_time, arrived_at
-    FROM aqi_emergency e JOIN air_readings USING (seq)
-    UNION ALL
-    SELECT 'TRAFFIC_GRIDLOCK', g.junction_id, g.event_time, arrived_at FROM traffic_gridlock g JOIN signal_readings USING (seq)
-    UNION ALL
-    SELECT 'BUS_BUNCHING', route_id, event_time,
-           (SELECT min(arrived_at) FROM bus_pings p WHERE p.ms > epoch_ms(b.event_time) + 30000)
-    FROM bus_bunching b
-)
-SELECT incident_type, entity_id, event_time, date_trunc('millisecond', arrived_at) AS detected_at,
-       greatest(epoch_ms(detected_at) - epoch_ms(event_time), 0) AS detection_latency_ms
-FROM known
+SELECT incident_type, entity_id, event_time, detected_at, detection_latency_ms FROM earliest_incidents

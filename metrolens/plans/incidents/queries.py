@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metrolens.operators import air, bunching, incidents, traffic
 from metrolens.operators.readings import air_readings, bus_pings, signal_readings
@@ -67,10 +68,14 @@ def bus_bunching_late_drop(spark: SparkSession, data_dir: str, deliveries: int =
 
 def incident_latency_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the detection delay that the feeds themselves cause."""
-    data = Dataset(spark, data_dir)
-    needed = ("seq", "route_id", "bus_id", "event_time", "lat", "lon", "arrived_at")
-    pings = stage(bus_pings(data.topic("bus_gps")).select(*needed)).rows
-    return incidents.earliest_detection(_stored_incidents(data, pings), pings)
+    stamped = _stamped_incidents(Dataset(spark, data_dir))
+    return stamped.select("incident_type", "entity_id", "event_time", "detected_at", "detection_latency_ms")
+
+
+def incident_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the incident topic's payloads from the stored history, each detected as early as the feeds allowed."""
+    forms = (F.when(F.col("incident_type") == kind, incidents.incident_json(kind)) for kind in incidents.DETAILS)
+    return _stamped_incidents(Dataset(spark, data_dir)).select("incident_type", F.coalesce(*forms).alias("payload"))
 
 
 def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +88,12 @@ def _stored_incidents(data: Dataset, pings: DataFrame) -> DataFrame:
     return incidents.all_incidents(*readings, pings)
 
 
+def _stamped_incidents(data: Dataset) -> DataFrame:
+    needed = ("seq", "route_id", "bus_id", "event_time", "lat", "lon", "arrived_at")
+    pings = stage(bus_pings(data.topic("bus_gps")).select(*needed)).rows
+    return incidents.earliest_detection(_stored_incidents(data, pings), pings)
+
+
 def _detect_live(data: Dataset) -> str:
     """Run the detectors over the feeds' backlog, and return the incident topic."""
     run = scratch_path(data.spark, "incidents")

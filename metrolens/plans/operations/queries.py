@@ -36,6 +36,11 @@ def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.stalls(_offsets(spark, data_dir))
 
 
+def consumer_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long each reader group needs to clear its lag at its recent rates."""
+    return consumers.catch_up_times(_offsets(spark, data_dir))
+
+
 def traffic_priority_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the traffic feed to both readers in three deliveries. The standard one misses the second and catches up."""
     run = scratch_path(spark, "readers")

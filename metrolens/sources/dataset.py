@@ -1,4 +1,4 @@
-"""A folder that holds the city's topics and reference tables as ``<name>.parquet``."""
+"""A folder that holds the city's topics and tables as ``<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ class Dataset:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(escape_glob(self.path(name)))
 
     def as_csv(self, name: str) -> str:
-        """Export a reference table to scratch space as CSV, the form in which the jobs take it, and return the path."""
+        """Export a table to scratch space as CSV, the form in which the jobs take it, and return the path."""
         path = scratch_path(self.spark, name)
         write_csv(self.table(name), path)
         return path

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metrolens.sources.filesystem import Location, escape_glob
+from metrolens.sources.filesystem import Location, OwnFolder, escape_glob
 
 
 def append_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> bool:
@@ -21,9 +21,13 @@ def append_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     target = parent / name
     if target.exists():
         return False
-    unfinished = parent / f".unfinished-{uuid.uuid4().hex}"
-    rows.write.parquet(unfinished.path, partitionBy=list(partition_by))
-    unfinished.rename(target)
+    unfinished = OwnFolder(rows.sparkSession, f"{parent.path}/.unfinished-{uuid.uuid4().hex}")
+    try:
+        rows.write.parquet(unfinished.path, partitionBy=list(partition_by))
+        unfinished.rename(target)
+    except Exception:
+        unfinished.remove()
+        raise
     return True
 
 

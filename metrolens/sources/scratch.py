@@ -27,9 +27,9 @@ class Staged:
     count: int
     measures: Mapping[str, Any]
 
-    def subset(self, condition: Column | str) -> Staged:
-        """Some of the rows, without writing them again. The count is then an upper bound."""
-        return Staged(self.rows.where(condition), self.count, {})
+    def view(self, rows: DataFrame, copies: int = 1) -> Staged:
+        """Rows that are cheap to derive from these, at most ``copies`` from each, and so need not be written."""
+        return Staged(rows, self.count * copies, {})
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -129,10 +129,10 @@ def _kafka_address(location: str) -> tuple[str, str]:
 
 
 def _spread_if_small(records: DataFrame, location: str) -> DataFrame:
-    """Give every core a share of a topic too small for Spark to split, as decoding costs far more than reading."""
+    """Give every core a share of a topic that Spark would split among few, as decoding costs more than reading."""
     spark = records.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    enough = cores * _SMALLEST_SPLIT_BYTES
+    enough = cores * _SMALLEST_SPLIT_BYTES // 2
     size = Location(spark, location).size_up_to(enough)
     tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
     return records.repartition(tasks, "seq") if size < enough and tasks > 1 else records

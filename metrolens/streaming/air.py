@@ -11,16 +11,9 @@ from metrolens.operators.air import POLLUTANTS, WINDOW_MINUTES, advisories
 from metrolens.operators.readings import air_readings
 from metrolens.operators.relational import keep_last
 from metrolens.sources.csv_files import read_zone_profile
-from metrolens.sources.folders import read_folder, read_parquet
+from metrolens.sources.folders import append_once, read_folder
 from metrolens.sources.topics import RECORD_SCHEMA, as_records, create_topic, publish, stream_topic
-from metrolens.streaming.runner import (
-    ROCKSDB_STATE,
-    MicroBatch,
-    run_without_output,
-    start_job,
-    start_query,
-    state_per_core,
-)
+from metrolens.streaming.runner import ROCKSDB_STATE, MicroBatch, run_without_output, start_job, state_per_core
 from metrolens.streaming.watermarks import true_times, with_lateness
 
 LATENESS = "20 minutes"
@@ -95,13 +88,22 @@ def start_deduplication(
     and to drop those that arrive that late.
     """
     readings = air_readings(stream_topic(spark, source)).select("sensor_id", "zone", "event_time", *POLLUTANTS, "aqi")
-    if lateness:
-        distinct = true_times(with_lateness(readings, lateness).dropDuplicates(), "event_time")
-    else:
-        distinct = readings.dropDuplicates()
-    writer = distinct.writeStream.format("parquet").option("path", folder)
-    return start_query(spark, writer, "air_deduplication", progress, every, {**ROCKSDB_STATE, **state_per_core(spark)})
+    # On a stream, dropDuplicates shuffles every copy to one task. An aggregate merges copies before the shuffle.
+    unseen = (
+        (with_lateness(readings, lateness) if lateness else readings)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*readings.columns)
+        .agg(F.min("batch_time").alias("first_seen"))
+        .where(F.col("first_seen") == F.current_timestamp())
+        .drop("first_seen")
+    )
+
+    def store(batch: MicroBatch) -> None:
+        if not append_once(true_times(batch.rows, "event_time") if lateness else batch.rows, folder, batch.name):
+            run_without_output(batch)
+
+    return start_job(unseen, store, "air_deduplication", progress, every, "update", ROCKSDB_STATE | state_per_core(spark))
 
 
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, folder, _READING_SCHEMA)
+    return read_folder(spark, folder, _READING_SCHEMA)

@@ -84,13 +84,14 @@ class BunchingDetector:
     each ping on its arrival; then the way the feed is cut into micro-batches makes no difference.
 
     A quiet route never settles, so its checks are made once any route's pings are ``patience_ms`` past them. With
-    ``None`` they wait for the route itself.
+    ``None`` they wait for the route itself. Positions are kept for ever unless ``forget_after_ms`` is given.
     """
 
     rule: bunching.BunchingRule = bunching.DEFAULT_BUNCHING
     disorder_ms: int = 30_000
     patience_ms: int | None = 60_000
     strict: bool = False
+    forget_after_ms: int | None = None
 
     incident_type: ClassVar[str] = incidents.BUS_BUNCHING
     memory: ClassVar[dict[str, str]] = {
@@ -135,8 +136,9 @@ class BunchingDetector:
         timely = new.join(recalled["routes"], "route_id", "left").where("settled_ms IS NULL OR ms >= settled_ms")
         return timely.drop("settled_ms").unionByName(recalled["positions"])
 
-    @staticmethod
-    def _positions_to_keep(positions: DataFrame) -> DataFrame:
+    def _positions_to_keep(self, positions: DataFrame) -> DataFrame:
+        if self.forget_after_ms is not None:
+            positions = positions.where(F.col("ms") >= F.col("settled_ms") - self.forget_after_ms)
         settled = keep_last(positions.where("ms <= settled_ms"), ["route_id", "bus_id"], by=F.struct("ms", "seq"))
         return settled.unionByName(positions.where("ms > settled_ms"))
 

@@ -13,11 +13,19 @@ from metrolens.operators import routes
 from metrolens.operators.validation import valid_records
 from metrolens.sources.csv_files import read_timetable
 from metrolens.sources.folders import append_once, read_folder
-from metrolens.sources.topics import RECORD_SCHEMA, as_records, create_topic, publish, read_topic, stream_topic
+from metrolens.sources.topics import (
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    as_records,
+    create_topic,
+    publish,
+    read_topic,
+    stream_topic,
+)
 from metrolens.streaming.ingest import rejects_dead_lettered
 from metrolens.streaming.runner import MicroBatch, start_job
 
-_DECODED = (*BUS_GPS.fields, "compact")
+_DECODED = ("route_id", "compact")
 _ENRICHED_FIELDS = {**BUS_GPS.fields, **dict.fromkeys(routes.SCHEDULE, "string"), "schedule_match": "boolean"}
 
 
@@ -64,10 +72,7 @@ def start_live_enrichment(
     def enrich(batch: MicroBatch) -> None:
         append_once(routes.changelog_versions(batch.rows.where("is_change")), changes_folder, batch.name)
         versions = lines.unionByName(read_folder(spark, changes_folder, routes.VERSION_SCHEMA))
-        # A compact payload is printed from its fields, so it need not go through the shuffle.
-        records = valid_records(batch.rows.where("NOT is_change"), BUS_GPS).selectExpr(
-            "seq", "record_key", "arrived_at", "if(compact, NULL, payload) AS payload", *_DECODED
-        )
+        records = valid_records(batch.rows.where("NOT is_change"), BUS_GPS).select(*RECORD_COLUMNS, *_DECODED)
         _publish_enriched(routes.enrich_as_of_arrival(records, versions), enriched, batch)
 
     buses = stream_topic(spark, source).withColumn("is_change", F.lit(False))

@@ -78,7 +78,7 @@ def start_run_sessions(
         parts = stage(new.unionByName(recalled), clock=F.max(last_second))
         settled_until = F.lit(parts.measures["clock"]).cast("long") - lateness_seconds
 
-        settled = stage(service.join_stretches(parts.subset(last_second < settled_until))).rows
+        settled = stage(service.join_stretches(parts.view(parts.rows.where(last_second < settled_until)))).rows
         finished = last_second + service.RUN_GAP_SECONDS < settled_until
         unfinished = stage(settled.where(~finished).unionByName(parts.rows.where(last_second >= settled_until)))
         append_once(service.run_summaries(settled.where(finished)), f"{folder}/finished", batch.name)

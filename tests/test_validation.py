@@ -114,6 +114,6 @@ def test_filters_do_not_parse_a_payload_again(spark, sample_data, capsys):
     raw = spark.read.parquet(str(sample_data / "sf0.001" / "bus_gps.parquet"))
     bus_pings(raw).where("lat > 0 AND seq > 5").select("bus_id").explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("parseJson") == plan.count("regexp_replace") == 1
+    assert plan.count("parseJson") == plan.count("split(") == 1
     assert "GreaterThan(seq,5)" in plan and "ReadSchema: struct<seq:bigint,payload:string>" in plan
     assert "Python" not in plan and "Exchange" not in plan
