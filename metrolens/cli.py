@@ -128,6 +128,7 @@ COMMANDS: dict[str, Callable] = {
     "advisories": air.start_advisories,
     "deduplicate-air": air.start_deduplication,
     "incidents": incidents.start_incident_detection,
+    "bunching": incidents.start_strict_bunching,
     "notifications": incidents.start_notifications,
     "gridlock-aftermath": incidents.start_gridlock_aftermath,
     "bus-positions": fleet.start_position_table,
@@ -164,7 +165,7 @@ def _validated_feed(name: str) -> Feed:
 
 _PARSERS = {"str": str, "int": int, "datetime": _utc_time, "Feed": _validated_feed}
 _HELP = {
-    "every": 'keep running, with a micro-batch at this interval, such as "10 seconds"; by default stop after the backlog',
+    "every": 'keep running, with a micro-batch at this interval, such as "10 seconds"; otherwise stop when up to date',
     "progress": "folder in which the job saves its progress, to resume from after a stop",
     "source": "input topic: a Parquet file or folder, or kafka://<brokers>/<topic>",
 }

@@ -26,7 +26,7 @@ class TopicArchive:
         self.table = StoredTable(spark, folder, f"{RECORD_SCHEMA}, topic STRING, arrival_date DATE", _DAY)
 
     def add(self, topics: Mapping[str, DataFrame]) -> None:
-        """Archive the records that are not archived yet. A log is in order of arrival, so the write needs no shuffle."""
+        """Archive the records that are not archived yet. A log is in order of arrival, so writing needs no shuffle."""
         records = union_all(rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
         dated = records.withColumn("arrival_date", utc_date("arrived_at"))
         self.table.merge(dated.join(self.table.read(), [*_DAY, "seq"], "left_anti"), lambda rows: rows)
@@ -44,7 +44,8 @@ class TopicArchive:
         """
         archived = self.table.read()
         newest = archived.agg(F.coalesce(F.unix_micros(F.max("arrived_at")), F.lit(0))).first()[0]
-        cutoffs = (F.when(F.col("topic") == name, newest - days * DAY * MICROS) for name, days in retention_days.items())
+        oldest_kept = {name: newest - days * DAY * MICROS for name, days in retention_days.items()}
+        cutoffs = (F.when(F.col("topic") == name, micros) for name, micros in oldest_kept.items())
         cutoff = F.timestamp_micros(F.coalesce(*cutoffs))
         expired = F.col("arrived_at") < cutoff
         days = stage(
@@ -52,7 +53,7 @@ class TopicArchive:
             .groupBy(*_DAY)
             .agg(F.count_if(expired).alias("expired_records"))
             .where("expired_records > 0"),
-            partitions=F.collect_list(F.format_string("topic=%s/arrival_date=%s", "topic", F.expr("string(arrival_date)"))),
+            partitions=F.collect_list(F.expr("concat('topic=', topic, '/arrival_date=', string(arrival_date))")),
         )
         if days.count:
             cut_days = archived.where(F.col("arrival_date") == utc_date(cutoff)).join(days.rows, _DAY, "left_semi")
@@ -62,7 +63,8 @@ class TopicArchive:
 
     def retention_report(self, expired: DataFrame) -> DataFrame:
         """What the archive now holds for each topic and day, beside what ``expire`` removed."""
-        kept = self.table.read().groupBy(*_DAY).agg(F.count("*").alias("kept_records"), F.min("seq").alias("first_kept_seq"))
+        days = self.table.read().groupBy(*_DAY)
+        kept = days.agg(F.count("*").alias("kept_records"), F.min("seq").alias("first_kept_seq"))
         return (
             kept.join(expired, _DAY, "full")
             .fillna(0, ["kept_records", "expired_records"])

@@ -71,7 +71,8 @@ class CorrectedReadings:
 
     def merge(self, records: DataFrame) -> None:
         """Merge a load, rewriting only the event dates that it touches. Loads may come in any order."""
-        readings = meter_readings(records).where("meter_id IS NOT NULL").withColumn("event_date", utc_date("event_time"))
+        named = meter_readings(records).where("meter_id IS NOT NULL")
+        readings = named.withColumn("event_date", utc_date("event_time"))
         load = stage(readings.select(*self._ledger.schema.names), dates=F.collect_set("event_date"))
         self._ledger.add(load.rows, load.measures["dates"])
         touched = corrected_readings(self._ledger.read(load.measures["dates"]))
@@ -129,7 +130,8 @@ class EnergyArchive:
     def outcome(since: Column) -> Column:
         """What the arrivals from that date on did to a window: ``kept``, ``inserted`` or ``updated``."""
         days = F.col("subtotals.arrival_date")
-        return F.when(F.array_max(days) < since, "kept").when(F.array_min(days) >= since, "inserted").otherwise("updated")
+        all_old, all_new = F.array_max(days) < since, F.array_min(days) >= since
+        return F.when(all_old, "kept").when(all_new, "inserted").otherwise("updated")
 
     def _totalled(self, windows: DataFrame) -> DataFrame:
         # A partition has at most 96 windows, so one shuffle by partition serves both aggregates and the writer.

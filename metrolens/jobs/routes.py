@@ -21,7 +21,7 @@ _ROUTE_BUCKETS = 8
 
 
 def publish_timetable(spark: SparkSession, timetable_csv: str, changelog: str) -> None:
-    """Send each line that has a route to the changelog as an upsert, in the file's order and after all earlier records."""
+    """Append each line that has a route to the changelog as an upsert, in the file's order."""
     lines = stage(read_timetable(spark, timetable_csv).where("route_id IS NOT NULL"), first=F.min("line_no"))
     seq = F.col("line_no") - (lines.measures["first"] or 0) + next_seq(spark, changelog)
     records = as_records(lines.rows, seq, F.col("route_id"), routes.change_json(), "line_no")
@@ -52,7 +52,8 @@ class RouteTable:
         return self._table.read().select("route_id", *routes.SCHEDULE, "change_seq")
 
     def _upsert(self, versions: DataFrame) -> None:
-        self._table.merge(versions.withColumn("bucket", F.pmod(F.hash("route_id"), _ROUTE_BUCKETS)), routes.current_routes)
+        bucketed = versions.withColumn("bucket", F.pmod(F.hash("route_id"), _ROUTE_BUCKETS))
+        self._table.merge(bucketed, routes.current_routes)
         self._table.tidy()
 
 

@@ -18,7 +18,7 @@ _RUN = [*service.VEHICLE, "run"]
 _TYPICAL_KMH = 20
 _FASTEST_METRES_PER_SECOND = 160 / 3.6
 
-# The run's own history starts from a typical speed and share of moving pings, so that it is defined from the first ping.
+# A run's history starts from a typical speed and share of moving pings, so that it is defined from the first ping.
 _RUN_KMH = f"(earlier_kmh + speed_kmh + {_TYPICAL_KMH}) / (earlier_moving + int(speed_kmh > 0) + 1)"
 _RECENT_KMH = f"(speed_kmh + previous_kmh + {_RUN_KMH} / 2) / (int(speed_kmh > 0) + int(previous_kmh > 0) + 0.5)"
 LOG_SECONDS_AHEAD = Regression(
@@ -98,7 +98,8 @@ def route_shapes(pings: DataFrame, spacing_metres: float = 100, stop_share: floa
     run, stands = F.struct("bus_id", "run"), F.col("speed_kmh") == 0
     is_stop = F.count_distinct(F.when(stands, run)) >= stop_share * F.count_distinct(run)
     points = votes.groupBy("route_id", "metres_along").agg(
-        *(F.when(is_stop, F.avg(F.when(stands, F.col(axis)))).otherwise(F.avg(axis)).alias(axis) for axis in ("lat", "lon")),
+        F.when(is_stop, F.avg(F.when(stands, F.col("lat")))).otherwise(F.avg("lat")).alias("lat"),
+        F.when(is_stop, F.avg(F.when(stands, F.col("lon")))).otherwise(F.avg("lon")).alias("lon"),
         F.count("*").alias("pings"),
         F.count_distinct(run).alias("runs"),
         is_stop.alias("is_stop"),
@@ -120,7 +121,8 @@ def _clean_tracks(pings: DataFrame) -> DataFrame:
     """Distinct pings in numbered runs, without stray positions: those that no neighbouring ping could have reached."""
     fix = ("event_time", "lat", "lon")
     distinct = keep_first(pings.select("seq", *service.VEHICLE, *fix, "speed_kmh"), [*service.VEHICLE, "event_time"])
-    series = Timeline.of(distinct, service.VEHICLE, ["event_time"]).before(before=neighbour(*fix)).after(after=neighbour(*fix))
+    in_order = Timeline.of(distinct, service.VEHICLE, ["event_time"])
+    series = in_order.before(before=neighbour(*fix)).after(after=neighbour(*fix))
 
     def connected(other: str) -> Column:
         seconds = F.abs(seconds_between(f"{other}.event_time", "event_time"))

@@ -43,7 +43,8 @@ def gridlock_risk(
     # A run that has alerted cannot alert again, so long waits raise the risk only before that.
     alerted = f"breaches >= {rule.cycles}"
     stages = [f"breaches = {count}" for count in range(1, rule.cycles)]
-    model = Classifier([*stages, alerted, f"if({alerted}, 0, wait)", f"if({alerted}, 0, previous_wait)"], "gridlock_follows")
+    waits = [f"if({alerted}, 0, {wait})" for wait in ("wait", "previous_wait")]
+    model = Classifier([*stages, alerted, *waits], label="gridlock_follows")
     model.fit(examples.where("for_training"), model_folder)
     scored = model.predict(examples.where("held_out"), model_folder)
     return scored.selectExpr("seq", "junction_id", "gridlock_follows", "coalesce(prediction, 0D) AS risk")

@@ -124,7 +124,8 @@ def peer_bias(readings: DataFrame, min_sensors: int = 3) -> DataFrame:
         .groupBy("zone", period_number("event_time", HOUR).alias("hour"), "sensor_id")
         .agg(F.avg("aqi").alias("level"))
     )
-    peers = Timeline.of(levels, ["zone", "hour"], ["level", "sensor_id"]).with_middle("lower", "upper").counted("sensors")
+    by_level = Timeline.of(levels, ["zone", "hour"], ["level", "sensor_id"])
+    peers = by_level.with_middle("lower", "upper").counted("sensors")
     zone_level = (F.col("lower") + F.col("upper")) / 2
     return (
         peers.rows.where((F.col("sensors") >= min_sensors) & (zone_level > 0))

@@ -28,7 +28,10 @@ def lag_totals(offsets: DataFrame) -> DataFrame:
 def lag_side_by_side(offsets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One numbered row per sample time. ``columns`` maps each group to the name of its column."""
     totals = lag_totals(offsets.where(F.col("consumer_group").isin(list(columns))))
-    lags = [F.max(F.when(F.col("consumer_group") == group, F.col("total_lag"))).alias(columns[group]) for group in columns]
+    lags = [
+        F.max(F.when(F.col("consumer_group") == group, F.col("total_lag"))).alias(column)
+        for group, column in columns.items()
+    ]
     samples = Timeline.of(totals.groupBy("sampled_at").agg(*lags), [], ["sampled_at"]).numbered("sample_no")
     return samples.rows.select("sampled_at", "sample_no", *columns.values())
 

@@ -19,6 +19,7 @@ from metrolens.operators.validation import is_valid, valid_records
 REPORT_SECONDS = 300
 UNKNOWN = "UNKNOWN"
 TOTAL = "TOTAL"
+RECOVERED_EVENT = ["original_topic", "device_id", "event_time"]
 
 _NUMBER_AS_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -56,10 +57,11 @@ def error_report(records: DataFrame, seconds: int = REPORT_SECONDS, start: datet
         total = counts.where(is_total).agg(F.coalesce(F.sum("envelopes"), F.lit(0)).alias("envelopes"))
         counts = union_all([counts.where(~is_total), total.withColumn("window_start", window_start)])
     period = Window.partitionBy("window_start")
+    in_order = period.orderBy(is_total, F.desc("envelopes"), "first_seq", "error_type")
     return counts.withColumn("total", F.max("envelopes").over(period)).select(
         "window_start",
         F.lit(seconds).alias("duration_seconds"),
-        F.row_number().over(period.orderBy(is_total, F.desc("envelopes"), "first_seq")).alias("row_no"),
+        F.row_number().over(in_order).alias("row_no"),
         F.coalesce("error_type", F.lit(TOTAL)).alias("error_type"),
         "envelopes",
         _percentage("envelopes", "total").alias("percentage"),
@@ -84,10 +86,16 @@ def error_ranking(records: DataFrame) -> DataFrame:
             F.max("arrived_at").alias("last_arrived_at"),
         )
     )
-    ranked = Timeline.of(counts.withColumn("rarity", -F.col("envelopes")), [], ["rarity", "first_seq"]).numbered("rank")
+    order = ["rarity", "first_seq", "error_type"]
+    ranked = Timeline.of(counts.withColumn("rarity", -F.col("envelopes")), [], order).numbered("rank")
     return ranked.rows.select("error_type", F.expr("int(rank) AS error_rank"), *counts.columns[1:])
 
 
+def letter_id() -> Column:
+    """Identifies a dead letter. Its ``seq`` alone does not, where several feeds write to one folder."""
+    return F.struct("seq", F.xxhash64("payload").alias("payload_hash"))
+
+
 def recovered_events(dead_letters: DataFrame, feed: Feed) -> DataFrame:
     """The feed's envelopes whose event passes validation once numbers sent as text are made numbers.
 
@@ -106,14 +114,14 @@ def recovered_events(dead_letters: DataFrame, feed: Feed) -> DataFrame:
         F.array_join(F.sort_array(F.map_keys(F.map_filter(fields, repairable))), ",").alias("repaired_fields"),
     ).where("repaired_fields != ''")
     records = computed_once(
-        candidates.selectExpr("seq", "original_topic", "original_key AS record_key", "repaired_fields", "event"),
+        candidates.withColumns({"letter_id": letter_id(), "record_key": F.col("original_key")}).drop("payload"),
         members_json(F.transform_values(fields, repaired)).alias("payload"),
     )
     return (
         valid_records(records, feed)
         .withColumnRenamed(feed.device, "device_id")
         .where("device_id IS NOT NULL")
-        .select("seq", "original_topic", "device_id", "event_time", "record_key", "payload", "repaired_fields")
+        .select("seq", "letter_id", *RECOVERED_EVENT, "record_key", "payload", "repaired_fields")
     )
 
 

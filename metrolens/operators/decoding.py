@@ -1,7 +1,7 @@
 """From topic records to typed rows, for tables and streams alike.
 
 Decoding is most of the work of nearly every job. Senders normally print a record in one *compact* form: just the
-declared fields, sorted and rightly typed, without white space or escapes. A regular expression recognises that form, and
+declared fields, sorted and rightly typed, without white space or escapes. A regular expression knows that form, and
 cutting it at its quotes is several times as fast as parsing it. Every other payload goes through the JSON parser.
 
 The expressions are SQL text, which Spark takes in one call and not in hundreds. They are also kept small, because the
@@ -43,7 +43,8 @@ def has_layout(feed: Feed, *layouts: Sequence[str]) -> Column:
 
 def is_well_formed(feed: Feed) -> Column:
     """Whether a record's payload is exactly one strict JSON object, for callers that need none of its fields."""
-    return F.when(has_layout(feed, *compact_layouts(feed)), True).otherwise(payloads.strict_object("payload").isNotNull())
+    compact = has_layout(feed, *compact_layouts(feed))
+    return F.when(compact, True).otherwise(payloads.strict_object("payload").isNotNull())
 
 
 def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
@@ -55,10 +56,10 @@ def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def decode(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's fields to every record. An absent or mistyped field is null while the others survive.
+def decode(records: DataFrame, feed: Feed, only: Sequence[str] | None = None) -> DataFrame:
+    """Add the feed's fields, or ``only`` some. An absent or mistyped field is null while the others survive.
 
-    Also adds ``event_time`` if the feed has a timestamp, and what validation needs to know about the payload:
+    Also adds ``event_time`` with a timestamp, and what validation needs to know about the payload:
 
     - ``well_formed``: it is exactly one strict JSON object without repeated keys.
     - ``absent_fields``: the required keys it lacks, in declared order and joined by commas.
@@ -77,16 +78,17 @@ def decode(records: DataFrame, feed: Feed) -> DataFrame:
             f"try_variant_get(_framed, '$[0]', 'struct<{as_values}>') AS _values",
         )
     )
+    wanted = only or feed.fields
     absent = ", ".join(f"if(_members.`{name}` IS NULL, '{name}', NULL)" for name in feed.required)
     columns = [
-        *(f"if(_members IS NULL, {_cut_sql(feed, name)}, {_parsed_sql(feed, name)}) AS `{name}`" for name in feed.fields),
+        *(f"if(_members IS NULL, {_cut_sql(feed, name)}, {_parsed_sql(feed, name)}) AS `{name}`" for name in wanted),
         "_parts IS NOT NULL AS compact",
         "_parts IS NOT NULL OR _members IS NOT NULL AS well_formed",
         f"if(_members IS NULL, '', concat_ws(', ', {absent})) AS absent_fields",
         *(f"is_variant_null(_members.`{name}`) AS {name}_is_null" for name in feed.nullable),
     ]
     decoded = computed_once(parsed, *map(F.expr, columns)).drop("_parts", "_framed", "_members", "_values")
-    if "timestamp" not in feed.fields:
+    if "timestamp" not in wanted:
         return decoded
     return computed_once(decoded, parse_event_time(F.col("timestamp")).alias("event_time"))
 

@@ -98,7 +98,7 @@ def _contractions(edges: DataFrame) -> list[DataFrame]:
     """Merge every node into its neighbour with the least hash until no edge is left, and return each pass's labels."""
     passes = []
     while True:
-        distinct = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         remaining = stage(distinct)
         if not remaining.count:
             return passes

@@ -41,12 +41,14 @@ def platoons(pings: DataFrame, metres: float = CLOSE_METRES) -> DataFrame:
     """Per route and minute, the groups of buses that run nose to tail, however long the chain."""
     snapshot = ["route_id", "minute_start"]
     timed = pings.select(
-        "seq", "route_id", "bus_id", "event_time", "lat", "lon", period_start("event_time", MINUTE).alias("minute_start")
+        *("seq", "route_id", "bus_id", "event_time", "lat", "lon"),
+        period_start("event_time", MINUTE).alias("minute_start"),
     )
     last_positions = keep_last(timed, [*snapshot, "bus_id"], by=F.struct("event_time", "seq")).drop("event_time")
-    members = stage(linked_groups(last_positions, metres, within=snapshot).select(*snapshot, "bus_id", "cluster")).rows
+    linked = linked_groups(last_positions, metres, within=snapshot).where("cluster IS NOT NULL")
+    members = stage(linked.select(*snapshot, "bus_id", "cluster")).rows
     groups = members.groupBy("cluster").agg(F.min("bus_id").alias("platoon_id"), F.count("*").alias("platoon_size"))
-    return look_up(members, groups.where("platoon_size > 1"), "cluster", "inner").drop("cluster")
+    return look_up(members, groups, "cluster").drop("cluster")
 
 
 def congestion_regions(pings: DataFrame, slow_kmh: float = 15, min_pings: int = 5) -> DataFrame:
@@ -77,7 +79,8 @@ def congestion_regions(pings: DataFrame, slow_kmh: float = 15, min_pings: int =
 def pings_at_stops(pings: DataFrame, metres: float = 25, min_pings: int = 5) -> DataFrame:
     """The distinct standing pings that lie in a dense ``cluster``."""
     standing = pings.where("speed_kmh = 0").select("seq", "bus_id", "route_id", "event_time", "lat", "lon")
-    return linked_groups(dense_points(keep_first(standing, ["bus_id", "event_time"]), metres, min_pings), metres)
+    dense = dense_points(keep_first(standing, ["bus_id", "event_time"]), metres, min_pings)
+    return linked_groups(dense, metres).withColumn("cluster", F.coalesce("cluster", "seq"))
 
 
 def bus_stops(pings: DataFrame, metres: float = 25, min_pings: int = 5) -> DataFrame:
@@ -108,7 +111,8 @@ def stop_headways(pings: DataFrame, visit_seconds: int = 2 * MINUTE, service_sec
     standing = stage(pings_at_stops(pings).drop("lat", "lon")).rows
     stops = standing.groupBy("cluster").agg(F.min("seq").alias("stop_id"))
     departures = pauses(standing, ["cluster", "route_id", "bus_id"], visit_seconds).drop("resumed_at")
-    series = Timeline.of(departures, ["cluster", "route_id"], ["last_seen", "bus_id"]).before(ahead=neighbour("last_seen"))
+    in_order = Timeline.of(departures, ["cluster", "route_id"], ["last_seen", "bus_id"])
+    series = in_order.before(ahead=neighbour("last_seen"))
     headway = seconds_between("ahead.last_seen", "last_seen")
     regularity = (
         series.rows.where(headway <= service_seconds)

@@ -19,7 +19,9 @@ NOTIFICATION_SCHEMA = (
 
 def proposals(incidents: DataFrame) -> DataFrame:
     """The notification that each incident would give on its own."""
-    return incidents.selectExpr(*ENTITY, "event_time AS notified_at", "1L AS incidents", "event_time AS last_event_time")
+    return incidents.selectExpr(
+        *ENTITY, "event_time AS notified_at", "1L AS incidents", "event_time AS last_event_time"
+    )
 
 
 def throttle(proposed: DataFrame, quiet_seconds: int = QUIET_SECONDS) -> DataFrame:

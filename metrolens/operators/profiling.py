@@ -26,8 +26,12 @@ _SKETCH_BITS = 14
 
 
 def first_records(records: DataFrame, n: int = 10) -> DataFrame:
-    """The topic's first n records, numbered in ``record_no``. Each task hands on at most n."""
-    first = records.orderBy("seq").limit(n)
+    """The topic's first n records, numbered in ``record_no``.
+
+    The search reads only ``seq``. Parquet's statistics then skip the payloads of nearly the whole topic.
+    """
+    last_seq = records.select("seq").orderBy("seq").limit(n).agg(F.max("seq")).scalar()
+    first = records.where(F.col("seq") <= last_seq).orderBy("seq").limit(n)
     return first.select(F.row_number().over(Window.orderBy("seq")).alias("record_no"), *records.columns)
 
 
@@ -65,7 +69,7 @@ def field_census(shapes: DataFrame) -> DataFrame:
 def timed_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Every record with an event time, valid or not, with its ``feed`` and ``device_id``."""
     return (
-        decode(records, feed)
+        decode(records, feed, only=[feed.device, "timestamp"])
         .where("event_time IS NOT NULL")
         .withColumns({"feed": F.lit(feed.name), "device_id": F.col(feed.device)})
         .select(*_PARTITION, "seq", "device_id", "event_time")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.geo import EARTH_RADIUS_METRES, distance_metres
-from metrolens.operators.relational import union_all
+from metrolens.operators.relational import look_up, union_all
 from metrolens.operators.spatial import Grid
 from metrolens.operators.timeline import Timeline, neighbour
 from metrolens.sources.scratch import Staged, stage
@@ -26,6 +26,7 @@ _BLOCKS_PER_POSITION = 4
 _RADIUS_STEP = 8
 _FIRST_RADIUS_METRES = 4096.0
 _SMALLEST_RADIUS_METRES = 1.0
+_TICK_MS = 5_000
 
 
 def positions(pings: DataFrame) -> DataFrame:
@@ -127,7 +128,11 @@ def nearest_gaps(pings: DataFrame, active_ms: int = ACTIVE_MS, crowd: int = 128)
             break
         answers.append(_nearest(waiting.join(crowded.rows, period, "left_anti"), others, period, usable))
         others = stage(others.join(crowded.rows, period, "left_semi")).rows
-        radius = radius * _RADIUS_STEP if radius else _uncrowded_radius(others, period, crowd)
+        if radius:
+            radius *= _RADIUS_STEP
+        elif (radius := _uncrowded_radius(others, period, crowd)) == _SMALLEST_RADIUS_METRES:
+            others = stage(_without_overshadowed(others, active_ms)).rows
+            radius = _uncrowded_radius(others, period, crowd)
         grid = Grid(radius, radii_per_side=4)
         searching = grid.home(waiting.join(crowded.rows, period, "left_semi"))
         searched = stage(_nearest(searching, grid.reach(others, "other_lat", "other_lon"), [*period, "cube"], usable))
@@ -150,6 +155,21 @@ def _nearest(pings: DataFrame, others: DataFrame, on: list[str], usable: Column)
     )
 
 
+def _without_overshadowed(others: DataFrame, active_ms: int) -> DataFrame:
+    """Thin out the places that many buses report alike, such as a depot or (0, 0), which no grid can split.
+
+    Ties go to the least id. So a position can win only during a tick in which no lesser id stays at the same place.
+    """
+    last_ms = F.least("other_end_ms", F.col("other_ms") + active_ms)
+    first_tick, last_tick = F.floor(F.col("other_ms") / _TICK_MS), F.floor(last_ms / _TICK_MS)
+    ticks = others.withColumn("tick", F.explode(F.sequence(first_tick, last_tick)))
+    place = ["route_id", "period", "other_lat", "other_lon", "tick"]
+    staying = ticks.where((first_tick < F.col("tick")) & (F.col("tick") < last_tick))
+    least_ids = staying.groupBy(*place).agg(F.min("other_bus_id").alias("least_id"), F.count("*").alias("staying"))
+    contested = look_up(ticks, least_ids.where("staying > 1"), place)
+    return contested.where("least_id IS NULL OR other_bus_id <= least_id").select(*others.columns).distinct()
+
+
 def _uncrowded_radius(others: DataFrame, period: list[str], crowd: int) -> float:
     """The widest search radius at which a position typically shares its cube with no more than ``crowd`` others."""
     radius = _FIRST_RADIUS_METRES

@@ -43,7 +43,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def pauses(rows: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """Per key, each ``last_seen`` event time that no other follows within ``seconds``, and the next one, ``resumed_at``.
+    """Per key, each event time that no other follows within ``seconds``, as ``last_seen``, and when it ``resumed_at``.
 
     No such pause fits inside a period of that length, so a period's rows shrink to its two ends before they are sorted.
     """

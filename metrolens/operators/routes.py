@@ -82,7 +82,7 @@ def with_lookup_key(bus_records: DataFrame) -> DataFrame:
 
 
 def schedules(versions: DataFrame) -> DataFrame:
-    """Versions in the form that the two enrichments join to. Their JSON is printed here, once and not for every ping."""
+    """Versions in the form that the enrichments join to. Their JSON is printed here, once and not for every ping."""
     fields = {name: F.col(name) for name in SCHEDULE} | {"schedule_match": F.lit(True)}
     inserts = [inner_json(sorted_json(**{name: fields[name] for name in names})) for names in _INSERTED_BEFORE.values()]
     schedule = F.struct("change_seq", "line_no", *SCHEDULE, F.array(*inserts).alias("inserts"))
@@ -118,7 +118,7 @@ def enrich_as_of_arrival(bus_records: DataFrame, versions: DataFrame) -> DataFra
 
 
 def enriched_json() -> Column:
-    """An enriched record's payload: all fields of the original, unknown ones too, and the schedule, with sorted keys."""
+    """An enriched record's payload: all original fields, unknown ones too, and the schedule, with sorted keys."""
     added = [*SCHEDULE, "schedule_match"]
     original = F.map_filter(members(F.try_parse_json("payload")), lambda name, _: ~name.isin(added))
     schedule = F.create_map(*(part for name in added for part in (F.lit(name), F.col(name).cast("variant"))))
@@ -147,7 +147,8 @@ def coverage(bus_records: DataFrame, versions: DataFrame) -> DataFrame:
         .withColumnRenamed("lookup_key", "route_id")
     )
     scheduled = versions.select("route_id", F.lit(True).alias("scheduled")).distinct()
-    status = F.expr("CASE WHEN scheduled IS NULL THEN 'unscheduled' WHEN records IS NULL THEN 'unserved' ELSE 'served' END")
+    served = F.when(F.col("records").isNull(), "unserved").otherwise("served")
+    status = F.when(F.col("scheduled"), served).otherwise("unscheduled")
     return (
         scheduled.join(reported, "route_id", "full")
         .select("route_id", status.alias("status"), "records", "buses", "key_mismatches", "last_seen")

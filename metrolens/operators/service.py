@@ -118,7 +118,8 @@ def schedule_adherence(pings: DataFrame, current_routes: DataFrame, gap_seconds:
 def moves(pings: DataFrame) -> DataFrame:
     """Each ping with its bus's ``previous`` one on any route, which is null for the first, and the distance between."""
     fix = ["seq", "event_time", "lat", "lon"]
-    tracks = Timeline.of(pings.select("bus_id", *fix), ["bus_id"], ["event_time", "seq"]).before(previous=neighbour(*fix))
+    in_order = Timeline.of(pings.select("bus_id", *fix), ["bus_id"], ["event_time", "seq"])
+    tracks = in_order.before(previous=neighbour(*fix))
     return tracks.rows.withColumn("distance_metres", distance_metres("previous.lat", "previous.lon", "lat", "lon"))
 
 

@@ -48,7 +48,8 @@ def _to_cubes_within(rows: DataFrame, position: Sequence[Column], reach: float)
     names = [f"_cube_{axis}" for axis in _AXES]
     rows = rows.withColumns(dict(zip(names, position)))
     for name in names:
-        rows = rows.withColumn(name, F.expr(f"explode(sequence(floor({name} - {reach!r}D), floor({name} + {reach!r}D)))"))
+        touched = F.expr(f"sequence(floor({name} - {reach!r}D), floor({name} + {reach!r}D))")
+        rows = rows.withColumn(name, F.explode(touched))
     return rows.withColumn("cube", F.xxhash64(*names)).drop(*names)
 
 
@@ -77,17 +78,20 @@ def dense_points(points: DataFrame, radius: float, at_least: int) -> DataFrame:
 def linked_groups(points: DataFrame, radius: float, within: Sequence[str] = ()) -> DataFrame:
     """Add ``cluster``, shared by the points (``seq``, ``lat``, ``lon``) that steps of at most ``radius`` join.
 
-    Only points that agree in the ``within`` columns are linked. Cells are so small that all points of one are linked,
-    so the graph has a node per cell and not per point (Gan and Tao, "DBSCAN revisited", 2015).
+    It is null for a point that is linked to no other. Only points that agree in the ``within`` columns are linked.
+    Cells are so small that all points of one are linked, so the graph has a node per cell and not per point (Gan and
+    Tao, "DBSCAN revisited", 2015).
     """
     located = stage(_with_fine_position(points, radius)).rows
     cells = stage(_boxes(located, within, depth=0)).rows
     edges = _cell_links(located, cells, within, radius)
     components = connected_components(edges).withColumnRenamed("node", "first_seq")
-    labels = cells.join(components, "first_seq", "left").select(
-        *within, "box", F.coalesce("component", "first_seq").alias("cluster")
+    labels = (
+        cells.join(components, "first_seq", "left")
+        .where("component IS NOT NULL OR points > 1")
+        .select(*within, "box", F.coalesce("component", "first_seq").alias("cluster"))
     )
-    return located.withColumn("box", _box(0)).join(labels, [*within, "box"]).select(*points.columns, "cluster")
+    return look_up(located.withColumn("box", _box(0)), labels, [*within, "box"]).select(*points.columns, "cluster")
 
 
 def _cell_links(points: DataFrame, cells: DataFrame, within: Sequence[str], radius: float) -> DataFrame:
@@ -105,7 +109,11 @@ def _cell_links(points: DataFrame, cells: DataFrame, within: Sequence[str], radi
         verdict = F.when(close, "linked").when(large, "split").otherwise("compare")
         judged = stage(
             pairs.where(_bounds_within_radius()).select(
-                *within, *edge, F.expr("left.box AS left_box"), F.expr("right.box AS right_box"), verdict.alias("verdict")
+                *within,
+                *edge,
+                F.col("left.box").alias("left_box"),
+                F.col("right.box").alias("right_box"),
+                verdict.alias("verdict"),
             ),
             to_split=F.count_if(F.col("verdict") == "split"),
         )
@@ -133,7 +141,7 @@ def _join_sides(pairs: DataFrame, parts: DataFrame, within: Sequence[str], box:
 
 def _neighbouring_cells(cells: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each pair of cells that are at most two apart on every axis, once, among some farther ones."""
-    cells_per_side = 8
+    cells_per_side = 16
     position = [F.expr(f"(box.{axis} + 0.5D) / {cells_per_side}") for axis in _AXES]
     summary = F.struct(*(column for column in cells.columns if column not in within))
     neighbourhood = F.xxhash64(*within, *(F.shiftright(f"box.{axis}", 8) for axis in _AXES))

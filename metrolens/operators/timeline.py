@@ -1,7 +1,7 @@
 """Window functions that survive a hot key.
 
 ``Window.partitionBy(key)`` hands all rows of a key to one task. A ``Timeline`` measures its input first. A key that
-holds half a task's share or more is cut, along the order, into slices of about equal size. Each slice is windowed on its
+holds half a task's share is cut, along the order, into slices of about equal size. Each slice is windowed on its
 own, and a small table of per-slice summaries supplies what the other slices contribute. Keys of ordinary size are not
 cut, and without a hot key the plan is one plain window.
 """

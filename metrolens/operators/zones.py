@@ -88,12 +88,11 @@ def air_after_alerts(alerts: DataFrame, instants: DataFrame, seconds: int = AFTE
     alert = ["seq", "junction_id", "zone", "event_time"]
     ends = alerts.select(*alert, F.explode(F.array(F.lit(opening), F.lit(closing))).alias("role"))
     moment = F.when(F.col("role") == closing, plus_seconds("event_time", seconds)).otherwise(F.col("event_time"))
-    moments = union_all([ends, instants.withColumn("role", F.lit(reading))]).withColumn("moment", moment)
+    both = union_all([ends, instants.withColumn("role", F.lit(reading))])
+    moments = both.withColumns({"moment": moment, "period": period_number(moment, seconds)})
     folds = {"count": total(F.col("readings")), "sum": total(F.col("aqi_sum")), "peak": greatest(F.col("aqi_peak"))}
     running = (
-        Timeline.of(
-            moments.withColumn("period", period_number("moment", seconds)), ["zone", "period"], ["moment", "role", "seq"]
-        )
+        Timeline.of(moments, ["zone", "period"], ["moment", "role", "seq"])
         .before(**{f"{name}_before": fold for name, fold in folds.items()})
         .after(**{f"{name}_after": fold for name, fold in folds.items()})
     )

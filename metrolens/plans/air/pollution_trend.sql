@@ -1,5 +1,7 @@
 WITH hours AS (
-    SELECT zone, hour_start, count(*) AS readings, avg(aqi) AS mean_aqi, max(aqi) AS peak_aqi FROM air_readings GROUP BY ALL
+    SELECT zone, hour_start, count(*) AS readings, avg(aqi) AS mean_aqi, max(aqi) AS peak_aqi
+    FROM air_readings
+    GROUP BY ALL
 )
 SELECT h.*, avg(pm25) AS pm25_24h, avg(pm10) AS pm10_24h, avg(no2) AS no2_24h, earlier.mean_aqi AS previous_day_aqi
 FROM hours h

@@ -1,5 +1,7 @@
 WITH counted AS (
-    SELECT * FROM air_readings WHERE sensor_id IS NOT NULL QUALIFY seq = max(seq) OVER (PARTITION BY sensor_id, event_time)
+    SELECT * FROM air_readings
+    WHERE sensor_id IS NOT NULL
+    QUALIFY seq = max(seq) OVER (PARTITION BY sensor_id, event_time)
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time)
               - row_number() OVER (PARTITION BY sensor_id, pm25, pm10, no2, aqi ORDER BY event_time) AS run

@@ -12,6 +12,7 @@ WITH scoped AS (
     WHERE other_bus_id != bus_id
 )
 SELECT p.scope, p.seq, q.seq AS other_seq, p.route_id, p.other_bus_id, least(p.bus_id, q.bus_id) AS bus_id_1,
-       greatest(p.bus_id, q.bus_id) AS bus_id_2, metres_between(p, q) AS distance_metres, p.ms - q.ms AS age_ms, p.ms, p.turn
+       greatest(p.bus_id, q.bus_id) AS bus_id_2, metres_between(p, q) AS distance_metres, p.ms - q.ms AS age_ms, p.ms,
+       p.turn
 FROM wanted p
 ASOF JOIN turns q ON q.scope = p.scope AND q.route_id = p.route_id AND q.bus_id = p.other_bus_id AND q.turn < p.turn

@@ -7,7 +7,8 @@ WITH RECURSIVE links AS (
     SELECT [cell_y, cell_x] AS cell
     FROM bus_pings
     GROUP BY cell_y, cell_x
-    QUALIFY row_number() OVER (PARTITION BY floor(cell_y / 64), floor(cell_x / 64) ORDER BY count(*) DESC, cell_y, cell_x) = 1
+    QUALIFY row_number() OVER (PARTITION BY floor(cell_y / 64), floor(cell_x / 64)
+        ORDER BY count(*) DESC, cell_y, cell_x) = 1
 ), best(cell, travel_ms) USING KEY (cell) AS (
     SELECT cell, 0::BIGINT FROM hubs
     UNION ALL

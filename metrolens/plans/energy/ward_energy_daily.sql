@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT ward_id, date, sum(kwh_reading) AS total_kwh, count(DISTINCT meter_id) AS meters FROM meter_readings GROUP BY ALL
+    SELECT ward_id, date, sum(kwh_reading) AS total_kwh, count(DISTINCT meter_id) AS meters
+    FROM meter_readings GROUP BY ALL
 ), peaks AS (
     SELECT ward_id, date, window_start AS peak_window_start, total_kwh_consumed AS peak_window_kwh
     FROM ward_energy_summary

@@ -21,7 +21,8 @@ SELECT *, list_filter(CASE
         if(lat BETWEEN -90 AND 90, NULL, ['IMPOSSIBLE_GPS', 'Latitude must be between -90 and 90']),
         if(lon BETWEEN -180 AND 180, NULL, ['IMPOSSIBLE_GPS', 'Longitude must be between -180 and 180']),
         if(speed_kmh BETWEEN 0 AND 160, NULL, ['SPEED_OUT_OF_RANGE', 'speed_kmh must be between 0 and 160']),
-        if(occupancy_pct BETWEEN 0 AND 100, NULL, ['OCCUPANCY_OUT_OF_RANGE', 'occupancy_pct must be between 0 and 100']),
+        if(occupancy_pct BETWEEN 0 AND 100, NULL,
+            ['OCCUPANCY_OUT_OF_RANGE', 'occupancy_pct must be between 0 and 100']),
         if(event_time IS NOT NULL, NULL, ['INVALID_TIMESTAMP', 'timestamp must be ISO-8601'])]
     END, lambda failure: failure IS NOT NULL) AS errors
 FROM keyed

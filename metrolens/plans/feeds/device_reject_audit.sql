@@ -9,7 +9,8 @@ WITH mentions AS (
 )
 SELECT feed, device_id, count(*) FILTER (kind != 'earlier') AS records,
        count(*) FILTER (kind = 'rejected') AS rejected_records, rejected_records / nullif(records, 0) AS reject_share,
-       count(*) FILTER (kind = 'earlier') AS earlier_envelopes, max(arrived_at) FILTER (kind != 'valid') AS last_rejected_at
+       count(*) FILTER (kind = 'earlier') AS earlier_envelopes,
+       max(arrived_at) FILTER (kind != 'valid') AS last_rejected_at
 FROM mentions
 WHERE device_id IS NOT NULL
 GROUP BY feed, device_id

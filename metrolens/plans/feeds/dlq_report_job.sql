@@ -7,7 +7,8 @@ WITH counts AS (
     FROM counts
 )
 SELECT window_start, 300 AS duration_seconds,
-       row_number() OVER (PARTITION BY window_start ORDER BY n DESC, first_seq)::INT AS row_no, error_type, n AS envelopes,
+       row_number() OVER (PARTITION BY window_start ORDER BY n DESC, first_seq)::INT AS row_no, error_type,
+       n AS envelopes,
        (whole + CASE WHEN 2 * rest > total THEN 1 WHEN 2 * rest = total THEN whole % 2 ELSE 0 END) / 100 AS percentage
 FROM shares
 UNION ALL

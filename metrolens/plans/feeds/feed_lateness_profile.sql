@@ -8,6 +8,7 @@ WITH arrivals AS (
 SELECT feed, topic_partition, count(*) AS records, count(*) FILTER (disorder > 0) AS out_of_order,
        count(*) FILTER (disorder > 30000) AS over_30_sec, count(*) FILTER (disorder > 1200000) AS over_20_min,
        count(*) FILTER (disorder > 2700000) AS over_45_min,
-       list(disorder ORDER BY disorder)[(99 * count(*) + 99) // 100] AS p99_disorder_ms, max(disorder) AS max_disorder_ms
+       list(disorder ORDER BY disorder)[(99 * count(*) + 99) // 100] AS p99_disorder_ms,
+       max(disorder) AS max_disorder_ms
 FROM arrivals
 GROUP BY ALL

@@ -4,4 +4,5 @@ WITH high AS (
     WHERE aqi > 300 AND sensor_id IS NOT NULL
 )
 SELECT * FROM high r
-WHERE NOT EXISTS (SELECT 1 FROM high e WHERE e.sensor_id = r.sensor_id AND e.seq < r.seq AND e.event_time >= r.event_time)
+WHERE NOT EXISTS (SELECT 1 FROM high e WHERE e.sensor_id = r.sensor_id AND e.seq < r.seq
+    AND e.event_time >= r.event_time)

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from metrolens.jobs.reports import write_lag_series
 from metrolens.operators import consumers
@@ -74,10 +77,12 @@ def live_job_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a job on each of the four feeds, and report its throughput, backlog and wall-clock alert latency."""
     data, run = Dataset(spark, data_dir), scratch_path(spark, "monitored")
     sources = data.path("air_quality"), data.path("traffic_signals"), data.path("bus_gps")
-    queries = [
-        *start_incident_detection(spark, *sources, f"{run}/incidents", f"{run}/progress/incidents"),
-        start_live_summaries(spark, data.path("smart_meters"), f"{run}/summaries", f"{run}/progress/energy"),
-    ]
+
+    def jobs() -> Iterator[StreamingQuery]:
+        yield from start_incident_detection(spark, *sources, f"{run}/incidents", f"{run}/progress/incidents")
+        yield start_live_summaries(spark, data.path("smart_meters"), f"{run}/summaries", f"{run}/progress/energy")
+
+    queries = start_together(jobs())
     monitor = JobMonitor(spark, queries, f"{run}/incidents")
     finish(*queries)
     return stage(monitor.snapshot()).rows

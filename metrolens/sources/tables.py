@@ -35,7 +35,8 @@ class StoredTable:
         if not newest:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return restore_empty_text(reader.parquet(*map(escape_glob, newest)), self.partition_by).select(*self.schema.names)
+        rows = reader.parquet(*map(escape_glob, newest))
+        return restore_empty_text(rows, self.partition_by).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, revision: int | None = None, emptied: Iterable[str] = ()) -> None:
         """Replace the partitions that the rows fall in, and empty those whose relative folders are in ``emptied``.

@@ -1,11 +1,14 @@
 """Topics of keyed JSON records.
 
 A topic's location is a Parquet file or folder with the columns of ``RECORD_SCHEMA``, or ``kafka://<brokers>/<topic>``,
-which needs Spark's Kafka connector on the class path. ``seq`` orders the records of a key.
+which needs Spark's Kafka connector on the class path and may end in its options, as in ``?failOnDataLoss=false``.
+``seq`` orders the records of a key.
 """
 
 from __future__ import annotations
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,13 +98,13 @@ def publish(records: DataFrame, location: str, write_name: str) -> bool:
 
 
 def kafka_read_options(location: str) -> dict[str, str]:
-    brokers, topic = _kafka_address(location)
-    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
+    topic, options = _kafka_address(location)
+    return {"subscribe": topic, "startingOffsets": "earliest", **options}
 
 
 def kafka_write_options(location: str) -> dict[str, str]:
-    brokers, topic = _kafka_address(location)
-    return {"kafka.bootstrap.servers": brokers, "topic": topic, "kafka.acks": "all", "kafka.compression.type": "lz4"}
+    topic, options = _kafka_address(location)
+    return {"topic": topic, "kafka.acks": "all", "kafka.compression.type": "lz4", **options}
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -121,11 +124,12 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.repartition(sender).sortWithinPartitions("seq").selectExpr("record_key AS key", "payload AS value")
 
 
-def _kafka_address(location: str) -> tuple[str, str]:
-    brokers, _, topic = location.removeprefix(_KAFKA_SCHEME).partition("/")
+def _kafka_address(location: str) -> tuple[str, dict[str, str]]:
+    address, _, options = location.removeprefix(_KAFKA_SCHEME).partition("?")
+    brokers, _, topic = address.partition("/")
     if not brokers or not topic:
-        raise ValueError(f"expected kafka://<brokers>/<topic>, got {location}")
-    return brokers, topic
+        raise ValueError(f"expected kafka://<brokers>/<topic>, got kafka://{address}")
+    return topic, {"kafka.bootstrap.servers": brokers, **dict(parse_qsl(options))}
 
 
 def _spread_if_small(records: DataFrame, location: str) -> DataFrame:

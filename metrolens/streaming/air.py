@@ -29,7 +29,9 @@ ADVISORY_FIELDS = {
     "readings": "BIGINT",
     "advisory_level": "STRING",
 }
-_READING_SCHEMA = "sensor_id STRING, zone STRING, event_time TIMESTAMP, pm25 DOUBLE, pm10 DOUBLE, no2 DOUBLE, aqi DOUBLE"
+_READING_SCHEMA = (
+    "sensor_id STRING, zone STRING, event_time TIMESTAMP, pm25 DOUBLE, pm10 DOUBLE, no2 DOUBLE, aqi DOUBLE"
+)
 
 
 def start_advisories(
@@ -102,7 +104,8 @@ def start_deduplication(
         if not append_once(true_times(batch.rows, "event_time") if lateness else batch.rows, folder, batch.name):
             run_without_output(batch)
 
-    return start_job(unseen, store, "air_deduplication", progress, every, "update", ROCKSDB_STATE | state_per_core(spark))
+    state = ROCKSDB_STATE | state_per_core(spark)
+    return start_job(unseen, store, "air_deduplication", progress, every, "update", state)
 
 
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,9 +80,16 @@ def _analysis_jobs(spark: SparkSession, settings: CitySettings) -> Iterator[Stre
         progress("enrichment"),
         every,
     )
-    yield start_advisories(spark, air, settings.zone_profile_csv, output("health_advisories"), progress("advisories"), every)
+    yield start_advisories(
+        spark, air, settings.zone_profile_csv, output("health_advisories"), progress("advisories"), every
+    )
     yield from start_energy_job(
-        spark, settings.smart_meters, output("ward_energy_summary"), output("ward_energy_archive"), progress("energy"), every
+        spark,
+        settings.smart_meters,
+        output("ward_energy_summary"),
+        output("ward_energy_archive"),
+        progress("energy"),
+        every,
     )
 
 

@@ -62,7 +62,8 @@ class GridlockDetector:
     incident_type: ClassVar[str] = incidents.TRAFFIC_GRIDLOCK
     memory: ClassVar[dict[str, str]] = {
         "waits": (
-            "seq BIGINT, junction_id STRING, zone STRING, event_time TIMESTAMP, avg_wait_sec DOUBLE, arrived_at TIMESTAMP"
+            "seq BIGINT, junction_id STRING, zone STRING, event_time TIMESTAMP, avg_wait_sec DOUBLE, "
+            "arrived_at TIMESTAMP"
         )
     }
 
@@ -131,7 +132,9 @@ class BunchingDetector:
     def _timely_positions(self, records: DataFrame, recalled: Tables) -> DataFrame:
         new = proximity.positions(bus_pings(records))
         if self.strict:
-            arrivals = _one_after_the_other(recalled["positions"], new).withColumn("place", F.expr("if(is_new, seq, ms)"))
+            # Remembered positions were timely when they came. Taken by time, none of them can look late now.
+            place = F.expr("if(is_new, seq, ms)")
+            arrivals = _one_after_the_other(recalled["positions"], new).withColumn("place", place)
             return bunching.without_late(arrivals, self.disorder_ms, ["is_new", "place"]).select(*new.columns)
         timely = new.join(recalled["routes"], "route_id", "left").where("settled_ms IS NULL OR ms >= settled_ms")
         return timely.drop("settled_ms").unionByName(recalled["positions"])

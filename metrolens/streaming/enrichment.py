@@ -92,7 +92,8 @@ def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
     schema = ", ".join(f"`{name}` {'variant' if name in ids else kind}" for name, kind in _ENRICHED_FIELDS.items())
     return (
         read_folder(spark, folder, f"{RECORD_SCHEMA}, change_seq BIGINT")
-        .select("seq", F.expr("record_key AS lookup_key"), "change_seq", F.inline(F.array(F.from_json("payload", schema))))
+        .withColumnRenamed("record_key", "lookup_key")
+        .select("seq", "lookup_key", "change_seq", F.inline(F.array(F.from_json("payload", schema))))
         .withColumns({name: text_of(F.col(name)) for name in ids})
         .withColumn("event_time", parse_event_time(F.col("timestamp")))
     )

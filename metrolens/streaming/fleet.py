@@ -30,7 +30,7 @@ _RUN_SCHEMA = (
 def start_position_table(
     spark: SparkSession, source: str, folder: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each bus's last ping to arrive, per route, in a table. The greatest ``seq`` wins, so replays change nothing."""
+    """Keep each bus's last ping on each route in a table. The greatest ``seq`` wins, so replays change nothing."""
     table = _position_table(spark, folder)
 
     def last_arrivals(pings: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def start_incident_detection(
     )
 
 
+def start_strict_bunching(
+    spark: SparkSession, source: str, topic: str, progress: str, every: str | None = None, patience_ms: int = 60_000
+) -> StreamingQuery:
+    """Detect bunching alone, dropping every ping that arrives over 30 seconds behind its route, even in a backlog."""
+    return start_detector(spark, BunchingDetector(strict=True, patience_ms=patience_ms), source, topic, progress, every)
+
+
 def start_detector(
     spark: SparkSession, detector: Detector, source: str, topic: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -47,7 +54,8 @@ def start_detector(
     def detect(batch: MicroBatch) -> None:
         found, kept = detector.step(batch.rows, memory.recall(batch))
         stamped = detected(found, at=F.current_timestamp())
-        publish(as_records(stamped, F.col("seq"), F.lit(None), incident_json(detector.incident_type)), topic, batch.name)
+        records = as_records(stamped, F.col("seq"), F.lit(None), incident_json(detector.incident_type))
+        publish(records, topic, batch.name)
         memory.keep(batch, **kept)
 
     return start_job(stream_topic(spark, source), detect, detector.incident_type.lower(), progress, every)

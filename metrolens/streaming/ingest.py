@@ -33,7 +33,7 @@ def start_ingest(
 
 @contextmanager
 def rejects_dead_lettered(batch: MicroBatch, feed: Feed, dead_letters: str, *decoded: str) -> Iterator[DataFrame]:
-    """Publish the batch's dead letters and yield its valid records, with the named decoded columns. It is parsed once."""
+    """Publish the batch's dead letters and yield its valid records with the named decoded columns, parsing it once."""
     validated = validate(batch.rows, feed).select(*RECORD_COLUMNS, *decoded, "well_formed", "errors").persist()
     try:
         envelope = envelope_json(feed, failed_at=F.current_timestamp())

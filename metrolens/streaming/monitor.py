@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,23 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from metrolens.functions.times import plus_seconds, seconds_between
 from metrolens.operators.incidents import published_incidents
 from metrolens.operators.relational import union_all
-from metrolens.sources.folders import append_once
+from metrolens.sources.folders import append_once, no_rows
 from metrolens.sources.scratch import scratch_scope, stage
-from metrolens.sources.topics import read_topic
+from metrolens.sources.topics import RECORD_SCHEMA, read_topic
 from metrolens.streaming.runner import job_name
 
 _LOG = logging.getLogger(__name__)
-_POSITION_SCHEMA = pa.schema(
-    {
-        "job": pa.string(),
-        "source": pa.string(),
-        "failed": pa.bool_(),
-        "batches": pa.int64(),
-        "busy_ms": pa.int64(),
-        "recent_from_ms": pa.int64(),
-        "read_until_ms": pa.int64(),
-    }
-)
 
 
 @dataclass(frozen=True)
@@ -43,17 +32,31 @@ class Limits:
     latency_period_seconds: int = 900
 
 
+DEFAULT_LIMITS = Limits()
+
+
+@dataclass(frozen=True)
+class _RecentReads:
+    """The span of arrivals that a query's recent batches read from one topic, and how long those batches took."""
+
+    source: str = ""
+    batches: int = 0
+    busy_ms: int = 0
+    from_ms: int = 0
+    until_ms: int = 0
+
+
 class JobMonitor:
     """Compares how far each query has read with what its topics hold, by the wall clock."""
 
     def __init__(
-        self, spark: SparkSession, queries: Sequence[StreamingQuery], incident_topic: str, limits: Limits | None = None
+        self, spark: SparkSession, queries: Sequence[StreamingQuery], incidents: str, limits: Limits = DEFAULT_LIMITS
     ):
         self._spark = spark
         self._queries = queries
-        self._incident_topic = incident_topic
-        self._limits = limits or Limits()
-        self._positions: dict[str, list[dict]] = {query.name: [{"batches": 0}] for query in queries}
+        self._incidents = incidents
+        self._limits = limits
+        self._reads = {query.name: [_RecentReads()] for query in queries}
         self._last_check = time.monotonic()
 
     def snapshot(self) -> DataFrame:
@@ -61,9 +64,9 @@ class JobMonitor:
 
         Throughput is over the batches that Spark still has progress reports for, and latency over recent alerts.
         """
-        positions = [position for query in self._queries for position in self._positions_of(query)]
-        jobs = self._spark.createDataFrame(pa.Table.from_pylist(positions, _POSITION_SCHEMA))
-        volumes = [self._volume(position) for position in positions]
+        for query in self._queries:
+            self._reads[query.name] = _recent_reads(query) or self._reads[query.name]
+        loads = union_all(self._load(query, reads) for query in self._queries for reads in self._reads[query.name])
         status = (
             F.when(F.col("failed"), "FAILED")
             .when(F.col("batches") == 0, "STARTING")
@@ -71,19 +74,8 @@ class JobMonitor:
             .when(F.col("median_latency_ms") > self._limits.alert_latency_ms, "SLOW_ALERTS")
             .otherwise("OK")
         )
-        return (
-            jobs.join(union_all(volumes), ["job", "source"], "left")
-            .join(self._latencies(), "job", "left")
-            .select(
-                F.current_timestamp().alias("checked_at"),
-                "job",
-                F.substring_index("source", "/", -1).alias("source"),
-                *("batches", "records"),
-                F.try_divide(F.col("records") * 1000, F.col("busy_ms")).alias("records_per_second"),
-                *("backlog_records", "backlog_seconds", "alerts", "median_latency_ms", "max_latency_ms"),
-                status.alias("status"),
-            )
-        )
+        health = loads.join(self._latencies(), "job", "left")
+        return health.withColumns({"status": status, "checked_at": F.current_timestamp()}).drop("failed")
 
     def check(self, folder: str, every_seconds: float = 60) -> None:
         """If it is time, append a snapshot to the folder and log a warning for each job in trouble."""
@@ -93,51 +85,30 @@ class JobMonitor:
         with scratch_scope(self._spark):
             snapshot = stage(self.snapshot()).rows
             append_once(snapshot, folder, f"check-{time.time_ns()}")
-            for job in snapshot.where("status NOT IN ('OK', 'STARTING')").collect():
-                _LOG.warning("%s is %s, with %s records waiting in %s", job.job, job.status, job.backlog_records, job.source)
-
-    def _positions_of(self, query: StreamingQuery) -> list[dict]:
-        """What the query's progress reports say per source, or what they last said if they hold only idle batches."""
-        batches: dict[str, list[tuple[int, int, int]]] = {}
-        for report in query.recentProgress:
-            for source, seen in report.observedMetrics.items():
-                if seen.read_until_ms is not None:
-                    batches.setdefault(source, []).append((report.batchDuration, seen.read_from_ms, seen.read_until_ms))
-        if batches:
-            self._positions[query.name] = [
-                {
-                    "source": source,
-                    "batches": len(reads),
-                    "busy_ms": sum(duration for duration, _, _ in reads),
-                    "recent_from_ms": min(first for _, first, _ in reads),
-                    "read_until_ms": max(last for _, _, last in reads),
-                }
-                for source, reads in batches.items()
-            ]
-        state = {"job": job_name(query), "failed": query.exception() is not None}
-        return [{**state, **position} for position in self._positions[query.name]]
-
-    def _volume(self, position: dict) -> DataFrame:
+            troubled = snapshot.where("status NOT IN ('OK', 'STARTING')")
+            for job in troubled.select("job", "status", "backlog_records", "source").collect():
+                _LOG.warning("%s is %s, with %s records waiting in %s", *job)
+
+    def _load(self, query: StreamingQuery, reads: _RecentReads) -> DataFrame:
         """Count the source's recent and unread records. The filter on arrival lets Parquet skip all older data."""
-        if position["batches"]:
-            arrivals = read_topic(self._spark, position["source"], to_decode=False).where(
-                F.col("arrived_at") >= F.timestamp_millis(F.lit(position["recent_from_ms"]))
-            )
-        else:
-            arrivals = read_topic(self._spark, self._incident_topic, to_decode=False).limit(0)
-        unread = F.unix_millis("arrived_at") > position.get("read_until_ms", 0)
+        spark = self._spark
+        records = read_topic(spark, reads.source, to_decode=False) if reads.batches else no_rows(spark, RECORD_SCHEMA)
+        unread = F.unix_millis("arrived_at") > reads.until_ms
         waited = seconds_between(F.min(F.when(unread, F.col("arrived_at"))), F.current_timestamp())
-        return arrivals.agg(
-            F.lit(position["job"]).alias("job"),
-            F.lit(position.get("source")).cast("string").alias("source"),
+        return records.where(F.col("arrived_at") >= F.timestamp_millis(F.lit(reads.from_ms))).agg(
+            F.lit(job_name(query)).alias("job"),
+            F.lit(reads.source.partition("?")[0].rpartition("/")[2]).alias("source"),
+            F.lit(query.exception() is not None).alias("failed"),
+            F.lit(reads.batches).alias("batches"),
             F.count_if(~unread).alias("records"),
+            F.try_divide(F.count_if(~unread) * 1000, F.lit(reads.busy_ms)).alias("records_per_second"),
             F.count_if(unread).alias("backlog_records"),
             F.coalesce(waited, F.lit(0.0)).alias("backlog_seconds"),
         )
 
     def _latencies(self) -> DataFrame:
         since = plus_seconds(F.current_timestamp(), -self._limits.latency_period_seconds)
-        recent = read_topic(self._spark, self._incident_topic, to_decode=False).where(F.col("arrived_at") >= since)
+        recent = read_topic(self._spark, self._incidents, to_decode=False).where(F.col("arrived_at") >= since)
         return (
             published_incidents(recent)
             .groupBy(F.lower("incident_type").alias("job"))
@@ -147,3 +118,16 @@ class JobMonitor:
                 F.max("detection_latency_ms").alias("max_latency_ms"),
             )
         )
+
+
+def _recent_reads(query: StreamingQuery) -> list[_RecentReads]:
+    batches = defaultdict(list)
+    for report in query.recentProgress:
+        for source, span in report.observedMetrics.items():
+            if span.read_until_ms is not None:
+                batches[source].append((report.batchDuration, span.read_from_ms, span.read_until_ms))
+    reads = []
+    for source, figures in batches.items():
+        durations, firsts, lasts = zip(*figures)
+        reads.append(_RecentReads(source, len(figures), sum(durations), min(firsts), max(lasts)))
+    return reads

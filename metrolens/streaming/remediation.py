@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metrolens.feeds import VALIDATED_FEEDS
-from metrolens.operators.dead_letters import envelopes, recovered_events
+from metrolens.operators.dead_letters import RECOVERED_EVENT, envelopes, letter_id, recovered_events
 from metrolens.operators.relational import keep_first, union_all
 from metrolens.sources.folders import append_once, read_folder
 from metrolens.sources.scratch import stage
 from metrolens.sources.topics import as_records, publish, stream_topic
 from metrolens.streaming.runner import MicroBatch, start_job
 
-_EVENT = ["original_topic", "device_id", "event_time"]
 _LEDGER_SCHEMA = (
     "seq BIGINT, original_topic STRING, device_id STRING, event_time TIMESTAMP, repaired_fields STRING, batch STRING"
 )
@@ -33,13 +32,14 @@ def start_remediation(
         letters = envelopes(batch.rows)
         recovered = stage(union_all(recovered_events(letters, feed) for feed in VALIDATED_FEEDS)).rows
         replayed = _ledger(spark, folder).where(F.col("batch") != batch.name)
-        first_time = keep_first(recovered, _EVENT).join(replayed, _EVENT, "left_anti")
+        first_time = keep_first(recovered, RECOVERED_EVENT).join(replayed, RECOVERED_EVENT, "left_anti")
         for feed in VALIDATED_FEEDS:
             events = first_time.where(F.col("original_topic") == feed.name)
             records = as_records(events, F.col("seq"), F.col("record_key"), F.col("payload"))
             publish(records, f"{folder}/replay/{feed.name}", batch.name)
-        append_once(batch.rows.join(recovered, "seq", "left_anti"), f"{folder}/quarantine", batch.name)
-        entries = recovered.drop("record_key", "payload").withColumn("batch", F.lit(batch.name))
+        beyond_repair = batch.rows.withColumn("letter_id", letter_id()).join(recovered, "letter_id", "left_anti")
+        append_once(beyond_repair.drop("letter_id"), f"{folder}/quarantine", batch.name)
+        entries = recovered.drop("letter_id", "record_key", "payload").withColumn("batch", F.lit(batch.name))
         append_once(entries, f"{folder}/ledger", batch.name)
 
     return start_job(stream_topic(spark, dead_letters), remediate, "remediation", progress, every)
@@ -49,7 +49,7 @@ def read_recovered(spark: SparkSession, folder: str) -> DataFrame:
     """One row per replayed event, with its number of envelopes and the fields repaired in the first of them."""
     return (
         _ledger(spark, folder)
-        .groupBy(*_EVENT)
+        .groupBy(*RECOVERED_EVENT)
         .agg(
             F.min("seq").alias("first_seq"),
             F.count("*").alias("envelopes"),

@@ -30,7 +30,7 @@ def start_silence_alerts(
     every: str | None = None,
     seconds: int = SILENCE_SECONDS,
 ) -> StreamingQuery:
-    """Alert as soon as a device's feed has moved more than ``seconds`` past its last reading, and again when it resumes.
+    """Alert as soon as a device's feed is more than ``seconds`` past its last reading, and again when it resumes.
 
     A reading that arrives later for a time before the device's last one changes nothing.
     """

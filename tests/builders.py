@@ -21,7 +21,8 @@ RECORDS = pa.schema(
 ).append(pa.field("arrived_at", _TIME))
 TABLES = {
     "route_schedule": pa.schema(
-        {"line_no": pa.int64()} | dict.fromkeys(["route_id", "route_name", "terminal", "scheduled_arrival_time"], pa.string())
+        {"line_no": pa.int64()}
+        | dict.fromkeys(["route_id", "route_name", "terminal", "scheduled_arrival_time"], pa.string())
     ),
     "zone_profile": pa.schema(
         {"line_no": pa.int64(), "zone": pa.string(), "zone_name": pa.string()}
@@ -42,7 +43,9 @@ def stamp(seconds: float) -> str:
     return at(seconds).isoformat().replace("+00:00", "Z")
 
 
-def air(seconds: float, aqi: object = 100, sensor: str | None = "S1", zone: str | None = "NORTH", **more: object) -> dict:
+def air(
+    seconds: float, aqi: object = 100, sensor: str | None = "S1", zone: str | None = "NORTH", **more: object
+) -> dict:
     levels = {"pm25": 40.5, "pm10": 70.0, "no2": 20.0, "aqi": aqi}
     return {"sensor_id": sensor, "zone": zone, **levels, "timestamp": stamp(seconds), **more}
 

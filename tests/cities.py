@@ -23,7 +23,8 @@ WARDS = ["W1", "W1", "W1", "W/2", " W1", "w1", "007", "Ö%20:=", ""]
 TEXTS = ["Plain", "", None, ' pad, "quoted" ', "two\nlines", "two\r\nlines", "back\\slash", "広場", "#hash", "null"]
 ODD_TIMES = [
     *("2000-01-01T00:00:00Z", "1969-12-31T23:59:59.9995Z", "1970-01-01T00:00:00+05:30", "2026-03-01 09:00:00.5"),
-    *("2026-03-01T14:30:00+05:30", "2026-02-30T00:00:00Z", "2026-03-01T24:00:00Z", "2026-03-01", " 2026-03-01T09:00:00Z"),
+    *("2026-03-01T14:30:00+05:30", "2026-02-30T00:00:00Z", "2026-03-01T24:00:00Z"),
+    *("2026-03-01", " 2026-03-01T09:00:00Z"),
     *("2026-03-01T09:00:00+18:01", "2026-03-01T09:00:00.1234567Z", "2026-03-01T09:00:00Z\n", "", 1772355600, None),
 ]
 ODD_VALUES = [None, "12", True, False, [1.5], {"lat": 1}, -1, 0, 90, 100, 160, 180, 500, 501, ""]
@@ -82,7 +83,7 @@ def _air(rng: random.Random) -> list[dict]:
     for number, zone in enumerate([*ZONES, "NORTH", "NORTH"]):
         time, aqi = 0, 100
         while time < 30 * HOUR:
-            time += rng.choice([60, 300, 600]) if number == 0 else rng.choice([900, 1800, 1800, 3600, 7200, 7200.000001])
+            time += rng.choice([60, 300, 600] if number == 0 else [900, 1800, 1800, 3600, 7200, 7200.000001])
             aqi = aqi if rng.random() < 0.6 else rng.choice([20, 149.5, 150, 150.5, 220, 300, 301, 480])
             events.append(air(time, aqi, f"S{number}", zone, pm25=aqi / 2))
     return events
@@ -93,7 +94,8 @@ def _meters(rng: random.Random) -> list[dict]:
     for number, ward in enumerate([*WARDS, *["W1"] * 9]):
         time, volts = 0, 230
         while time < 42 * HOUR:
-            time += 450 if number == 0 else rng.choices([1800, HOUR, 3 * HOUR, 25 * HOUR, 26 * HOUR], [20, 90, 4, 1, 1])[0]
+            steps = [1800, HOUR, 3 * HOUR, 25 * HOUR, 26 * HOUR]
+            time += 450 if number == 0 else rng.choices(steps, [20, 90, 4, 1, 1])[0]
             volts = volts if rng.random() < 0.5 else rng.choice([0, 206.5, 207, 230, 253, 253.5])
             if time < 42 * HOUR:
                 events.append(meter(time, rng.randint(-2, 24) / 8, f"M{number}", ward, voltage=volts))
@@ -149,7 +151,8 @@ def _log(rng: random.Random, sent: list[tuple]) -> list[tuple]:
 
 
 def _schedule(rng: random.Random) -> tuple:
-    return rng.choice(TEXTS), rng.choice(TEXTS[:3]), rng.choice(["08:15:00"] * 4 + ["23:59:59", "24:00:00", "8:15", None])
+    times = ["08:15:00"] * 4 + ["23:59:59", "24:00:00", "8:15", None]
+    return rng.choice(TEXTS), rng.choice(TEXTS[:3]), rng.choice(times)
 
 
 def _timetable(rng: random.Random) -> list[tuple]:
@@ -163,14 +166,16 @@ def _route_changes(rng: random.Random) -> list[tuple]:
         schedule = schedule if rng.random() < 0.5 else _schedule(rng)
         change = dict(zip(["route_id", "route_name", "terminal", "scheduled_arrival_time"], ["R2", *schedule]))
         key = rng.choice(["R1", "R1", "R1", "R1", "R3", "R8", "", None])
-        sent.append((rng.randrange(60, 1500, 30), key, _damaged(rng, change) if rng.random() < 0.3 else printed(change)))
+        time = rng.randrange(60, 1500, 30)
+        sent.append((time, key, _damaged(rng, change) if rng.random() < 0.3 else printed(change)))
     return sent
 
 
 def _dead_letters(rng: random.Random) -> list[tuple]:
     sent = []
     for number in range(260):
-        topic, event = rng.choice([("air_quality", air(number % 9)), ("bus_gps", ping(number % 7, "B-2")), ("x", air(0))])
+        events = {"air_quality": air(number % 9), "bus_gps": ping(number % 7, "B-2"), "x": air(0)}
+        topic, event = rng.choice(list(events.items()))
         for field in rng.sample(sorted(event), 2):
             if rng.random() < 0.7:
                 event[field] = rng.choice(["12", "12.50", "007", "-3", "1e1", "12.", " 12", "999", "١٢", None])
@@ -183,7 +188,8 @@ def _dead_letters(rng: random.Random) -> list[tuple]:
 
 def _zone_profile(rng: random.Random) -> list[tuple]:
     zones = ["NORTH", "SÖDER", "NORTH", None, "", "EMPTY"]
-    return [(line, zone, rng.choice(TEXTS), [2_000_000_000, None][line % 2], line or None) for line, zone in enumerate(zones)]
+    people = [2_000_000_000, None]
+    return [(line, zone, rng.choice(TEXTS), people[line % 2], line or None) for line, zone in enumerate(zones)]
 
 
 def _offsets(rng: random.Random) -> list[tuple]:

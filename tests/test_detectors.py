@@ -23,7 +23,8 @@ from tests.comparison import assert_same_rows
 from tests.sessions import forget_last_commit
 
 ALERT = [*PAIR, "event_time", "distance_metres"]
-AIR_STORY = [air(0, 300), air(10, 301), air(10.0004, 400), air(5, 450), air(20, 90), air(15, 302), air(15, 302), air(16, 303)]
+AIR_LEVELS = [(0, 300), (10, 301), (10.0004, 400), (5, 450), (20, 90), (15, 302), (15, 302), (16, 303)]
+AIR_STORY = [air(second, aqi) for second, aqi in AIR_LEVELS]
 AIR_ALERTS = [(at(10), 301.0), (at(15), 302.0), (at(16), 303.0)]
 WAITS = [181, 181, 180, 190, None, 205, 215, 220, 220, 220, 220, -1, 181, 182, 183]
 GRIDLOCK_ALERTS = [(at(6), 215.0), (at(14), 183.0)]
@@ -31,7 +32,8 @@ GRIDLOCK_ALERTS = [(at(6), 215.0), (at(14), 183.0)]
 
 def test_emergencies_need_a_reading_newer_than_the_last_alert(spark):
     events = [*AIR_STORY, air(30, 480, sensor=None), air(31, 501)]
-    assert_same_rows(air_rules.emergencies(air_readings(records(spark, events))).select("event_time", "aqi"), AIR_ALERTS)
+    alerts = air_rules.emergencies(air_readings(records(spark, events)))
+    assert_same_rows(alerts.select("event_time", "aqi"), AIR_ALERTS)
 
 
 def test_gridlock_alerts_on_the_third_breach_only(spark):
@@ -99,7 +101,7 @@ def test_nearest_gaps_in_a_crowd(spark):
 
 
 def detect(spark, folder, deliveries):
-    """Restart for each pair of detector and events, repeating the second batch as if the job had died before its end."""
+    """Restart for each pair of detector and events, repeating the second batch as if the job had died in it."""
     inbox, topic, progress = Inbox(folder / "in"), str(folder / "incidents"), folder / "progress"
     for number, (detector, events) in enumerate(deliveries):
         inbox.deliver(events)
@@ -117,7 +119,8 @@ def test_emergencies_across_restarts(spark, tmp_path):
 
 def test_gridlock_across_restarts_in_the_middle_of_runs(spark, tmp_path):
     events = [signal(second, wait) for second, wait in enumerate(WAITS)]
-    *_, found = detect(spark, tmp_path, [(GridlockDetector(), events[a:b]) for a, b in ((0, 5), (5, 8), (8, 14), (14, 15))])
+    parts = events[:5], events[5:8], events[8:14], events[14:]
+    *_, found = detect(spark, tmp_path, [(GridlockDetector(), part) for part in parts])
     assert_same_rows(found.select("event_time", "avg_wait_sec"), GRIDLOCK_ALERTS)
 
 
@@ -138,15 +141,18 @@ def test_a_quiet_route_is_checked_by_the_clock_of_the_others_and_alerts_once(spa
     together = [ping(time, bus) for time in range(0, 301, 30) for bus in "AB"]
     resumed = [ping(100, "A", north=900), *(ping(time, bus) for time in (320, 400, 800) for bus in "AB")]
     deliveries = [together, [ping(391, "C", route="R2")], resumed]
-    counts = [found.count() for found in detect(spark, tmp_path, [(BunchingDetector(), events) for events in deliveries])]
+    runs = detect(spark, tmp_path, [(BunchingDetector(), events) for events in deliveries])
+    counts = [found.count() for found in runs]
     assert counts == [0, 1, 1]
 
 
 def test_published_form_of_all_three_incidents(spark, tmp_path):
-    convoy = [ping(time, bus, lat=lat, lon=77.5) for time in range(0, 361, 30) for bus, lat in (("A", 12.97), ("B", 12.9705))]
+    latitudes = {"A": 12.97, "B": 12.9705}
+    convoy = [ping(time, bus, lat=lat, lon=77.5) for time in range(0, 361, 30) for bus, lat in latitudes.items()]
+    from_the_future = [signal(0, wait, timestamp="2999-01-01T00:00:00Z") for wait in (190, 205, 215)]
     feeds = (
         Inbox(tmp_path / "air").deliver([air(0.289, 325)]),
-        Inbox(tmp_path / "traffic").deliver([signal(0, wait, timestamp="2999-01-01T00:00:00Z") for wait in (190, 205, 215)]),
+        Inbox(tmp_path / "traffic").deliver(from_the_future),
         Inbox(tmp_path / "bus").deliver(convoy),
     )
     topic = str(tmp_path / "incidents")

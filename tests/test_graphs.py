@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,11 +82,14 @@ def test_a_grid_join_meets_every_close_pair_once(spark, points, close_pairs):
 
 
 def test_dense_points(spark, points, close_pairs):
-    expected = [(seq,) for seq, pairs in itertools.groupby(close_pairs, key=lambda pair: pair[0]) if len(list(pairs)) >= 5]
+    expected = [(seq,) for seq, around in Counter(seq for seq, _ in close_pairs).items() if around >= 5]
     assert len(expected) < len(points)
     assert_same_rows(dense_points(spark.createDataFrame(points), 25, at_least=5).select("seq"), expected)
 
 
 def test_linked_groups(spark, points, close_pairs):
-    found = groups_of(linked_groups(spark.createDataFrame(points), 25), "cluster", "seq")
-    assert found == brute_force.components(range(len(points)), close_pairs)
+    found = linked_groups(spark.createDataFrame(points), 25)
+    expected = brute_force.components(range(len(points)), close_pairs)
+    lone = {group for group in expected if len(group) == 1}
+    assert groups_of(found.where("cluster IS NOT NULL"), "cluster", "seq") == expected - lone
+    assert_same_rows(found.where("cluster IS NULL").select("seq"), map(tuple, lone))

@@ -79,7 +79,8 @@ def test_forecasts_do_not_see_the_hours_they_predict(spark, tmp_path):
         series = list(enumerate([*levels, last]))
         readings = air_readings(records(spark, [air(hour * HOUR, level) for hour, level in series]))
         zones = forecast_next_hour(readings, signal_readings(records(spark, [None])), str(tmp_path / f"model-{last}"))
-        wards = energy.forecast_ward_load(meter_readings(records(spark, [meter(hour * HOUR, kwh) for hour, kwh in series])))
+        loads = meter_readings(records(spark, [meter(hour * HOUR, kwh) for hour, kwh in series]))
+        wards = energy.forecast_ward_load(loads)
         return zones.select("hour_start", "predicted_aqi"), wards.select("hour_start", "predicted_kwh")
 
     for calm, wild in zip(forecasts(last=100), forecasts(last=480)):

@@ -37,8 +37,10 @@ def test_percentages_round_one_by_one_with_halves_to_even(spark):
     ("start", "rows"), [(10, ["1,A,2,50.0", "2,UNKNOWN,2,50.0", "3,TOTAL,4,100.0"]), (500, ["1,TOTAL,0,0.0"])]
 )
 def test_error_report_for_a_single_period(spark, tmp_path, start, rows):
-    inbox = Inbox(tmp_path / "in").deliver([*letters(9, B=1), *letters(10, A=2), *[record({}, arrived=69)] * 2, *letters(70, B=1)])
-    options = ["--dead-letters", inbox.path, "--output", str(tmp_path / "out"), "--duration", "60", "--start", stamp(start)]
+    untyped = [record({}, arrived=69)] * 2
+    inbox = Inbox(tmp_path / "in").deliver([*letters(9, B=1), *letters(10, A=2), *untyped, *letters(70, B=1)])
+    period = ["--duration", "60", "--start", stamp(start)]
+    options = ["--dead-letters", inbox.path, "--output", str(tmp_path / "out"), *period]
     cli.main(["error-report", *options])
     header = "window_start,duration_seconds,row_no,error_type,envelopes,percentage"
     assert csv_lines(tmp_path / "out") == [header, *(f"{stamp(start)},60,{row}" for row in rows)]
@@ -79,7 +81,9 @@ def test_device_estimates_are_within_five_percent(spark, sample_data):
 
 
 def test_device_sketches_stay_small_and_accurate_for_a_large_fleet(spark):
-    timed = spark.range(600_000).selectExpr("'f' AS feed", "string(id % 250000) AS device_id", "timestamp(id / 100) AS event_time")
+    timed = spark.range(600_000).selectExpr(
+        "'f' AS feed", "string(id % 250000) AS device_id", "timestamp(id / 100) AS event_time"
+    )
     sketches = profiling.hourly_device_sketches(timed)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
     assert profiling.active_devices(sketches).where("grain = 'all'").first().devices == pytest.approx(250_000, rel=0.05)

@@ -55,7 +55,8 @@ def test_kafka_rows_and_options(spark):
     read = topics.from_kafka(spark.createDataFrame(rows, schema))
     assert read.columns == list(topics.RECORD_COLUMNS) and read.select("seq").distinct().count() == 3
     assert [row.value for row in topics.to_kafka(read).collect() if row.key] == ["first", "second"]
-    assert topics.kafka_read_options("kafka://a:9092,b:9092/air") == {
+    assert topics.kafka_read_options("kafka://a:9092,b:9092/air?failOnDataLoss=false") == {
+        "failOnDataLoss": "false",
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "air",
         "startingOffsets": "earliest",
@@ -107,7 +108,8 @@ def test_landing_overlapping_loads_doubles_nothing(spark, tmp_path):
     landing.load(records(spark, events))
     statuses = [(1, "complete"), (2, "incomplete"), (3, "malformed"), (4, "complete")]
     assert_same_rows(landing.read().select("seq", "status"), statuses)
-    assert {path.parent.name for path in data_files(tmp_path / "typed")} == {f"event_date=2026-03-0{day}" for day in (1, 2)}
+    folders = {path.parent.name for path in data_files(tmp_path / "typed")}
+    assert folders == {"event_date=2026-03-01", "event_date=2026-03-02"}
     assert spark.read.parquet(str(tmp_path / "quarantine")).where("payload = 'cut off'").count() == 1
 
 
@@ -128,7 +130,7 @@ def test_a_repair_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     for _ in range(2):
         archive.add_days(records(spark, [record(event, arrived=DAY) for event in late]))
         found = archive.read().select("total_kwh_consumed", archive.outcome(F.lit(date(2026, 3, 2))))
-        assert_same_rows(found, [(9.0, "updated"), (2.0, "kept"), (4.0, "kept"), (16.0, "inserted"), (32.0, "inserted")])
+        assert_same_rows(found, zip([9.0, 2.0, 4.0, 16.0, 32.0], ["updated", "kept", "kept", "inserted", "inserted"]))
     assert untouched and untouched == data_files(tmp_path, "ward_id=W2/date=2026-03-01")
 
 

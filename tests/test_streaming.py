@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from metrolens.feeds import AIR_QUALITY
+from metrolens.feeds import AIR_QUALITY, BUS_GPS
 from metrolens.sources.scratch import scratch_path
 from metrolens.sources.topics import read_topic, stream_topic
 from metrolens.streaming import air as air_jobs
@@ -43,7 +43,8 @@ def progress(tmp_path) -> str:
 @pytest.fixture
 def timetable(tmp_path) -> str:
     path = tmp_path / "timetable.csv"
-    path.write_text("route_id,route_name,terminal,scheduled_arrival_time\nR1,Old,Pier,08:00:00\nR1,Line,Dock,08:15:00\n")
+    lines = ["route_id,route_name,terminal,scheduled_arrival_time", "R1,Old,Pier,08:00:00", "R1,Line,Dock,08:15:00"]
+    path.write_text("\n".join(lines))
     return str(path)
 
 
@@ -71,7 +72,7 @@ def test_ingest_neither_loses_nor_doubles_records(spark, inbox, out, progress):
     assert_same_rows(routed, [(1, 0, None), (2, 1, "NULL_AQI"), (2, 2, "POLLUTANT_OUT_OF_RANGE"), (3, 0, None)])
 
 
-def test_enriched_records_keep_unknown_fields_and_nulls_with_sorted_keys(spark, tmp_path, inbox, out, progress, timetable):
+def test_enriched_records_keep_unknown_fields_and_nulls_in_order(spark, tmp_path, inbox, out, progress, timetable):
     stray = ping(0, None, route="R9", terminal="stray", link={"z": None, "a": [1]})
     inbox.deliver([record(stray, key="R1"), record(ping(0, "B", route="R9"), key=""), ping(0, "B", lat=91)])
     inputs = inbox.path, timetable, Inbox(tmp_path / "changes").path
@@ -98,7 +99,11 @@ def test_live_enrichment_keeps_its_route_table_and_never_revises(spark, tmp_path
 
 
 def test_energy_windows_take_late_readings_until_they_close(spark, inbox, out, progress):
-    deliveries = [[meter(0, 1), meter(15 * MINUTE, 2), meter(HOUR - 1, 4)], [meter(1, 8), meter(HOUR, 16)], [meter(2, 32)]]
+    deliveries = [
+        [meter(0, 1), meter(15 * MINUTE, 2), meter(HOUR - 1, 4)],
+        [meter(1, 8), meter(HOUR, 16)],
+        [meter(2, 32)],
+    ]
     for events in deliveries:
         inbox.deliver(events)
         finish(*energy.start_energy_job(spark, inbox.path, f"{out}/live", f"{out}/archive", progress))
@@ -131,13 +136,18 @@ def test_a_failing_job_stops_the_others_and_clears_its_scratch_tables(spark, inb
 
 
 def test_advisories_are_updated_but_never_retracted(spark, inbox, out, progress, zone_profile):
-    deliveries = [[air(0, 200), air(0, 400, zone="UNKNOWN")], [air(1, 160)], [air(2, 90), air(HOUR, 150)], [air(3, 500)]]
+    deliveries = [
+        [air(0, 200), air(0, 400, zone="UNKNOWN")],
+        [air(1, 160)],
+        [air(2, 90), air(HOUR, 150)],
+        [air(3, 500)],
+    ]
     for events in deliveries:
         inbox.deliver(events)
         finish(air_jobs.start_advisories(spark, inbox.path, zone_profile, out, progress))
     updates = [update for update in payloads(spark, out) if update["window_start"] == "2026-03-01T08:00:00.000Z"]
     assert [(update["rolling_avg_aqi"], update["readings"]) for update in updates] == [(200, 1), (180, 2)]
-    assert (updates[0]["zone_name"], updates[0]["population"], updates[0]["advisory_level"]) == ("North End", 1200, "UNHEALTHY")
+    assert updates[0].items() >= {"zone_name": "North End", "population": 1200, "advisory_level": "UNHEALTHY"}.items()
     assert air_jobs.read_advisories(spark, out).count() == 10
 
 
@@ -201,7 +211,8 @@ def test_silence_is_reported_once_before_the_device_returns(spark, tmp_path, inb
 
 def test_quiet_periods_survive_a_restart(spark, inbox, out, progress):
     for minutes in [(0, 0, 20), (29, 30, 45), (25, 59, 60, 75, 90, 200)]:
-        inbox.deliver({"incident_type": "T", "entity_id": "E", "event_time": stamp(minute * MINUTE)} for minute in minutes)
+        times = [stamp(minute * MINUTE) for minute in minutes]
+        inbox.deliver({"incident_type": "T", "entity_id": "E", "event_time": time} for time in times)
         finish(incidents.start_notifications(spark, inbox.path, out, progress))
     expected = [(0, 4, 29), (30, 4, 59), (60, 2, 75), (90, 1, 90), (200, 1, 200)]
     found = incidents.read_notifications(spark, out)
@@ -228,7 +239,8 @@ def test_a_stopped_reader_delays_nobody_and_shows_as_behind(spark, tmp_path, inb
         return readers.read_consumption(spark, out).select("priority", "records", "malformed", "last_seq")
 
     inbox.deliver([signal(0, 1), "cut off"])
-    high, standard = (readers.start_reader(spark, name, inbox.path, out, progress, "1 second") for name in readers.PRIORITIES)
+    high = readers.start_reader(spark, "high", inbox.path, out, progress, every="1 second")
+    standard = readers.start_reader(spark, "standard", inbox.path, out, progress, every="1 second")
     monitor = JobMonitor(spark, [high, standard], Inbox(tmp_path / "incidents").path)
     try:
         standard.processAllAvailable()
@@ -265,6 +277,15 @@ def test_a_recovered_event_is_replayed_once(spark, inbox, out, progress):
     assert_same_rows(remediation.read_recovered(spark, out), [("air_quality", "S1", at(0), 1, 3, "aqi,pm10")])
 
 
+def test_feeds_that_share_a_dead_letter_folder_lose_no_letter(spark, tmp_path, out, progress):
+    for feed, event in ((AIR_QUALITY, air(0, "120")), (BUS_GPS, ping(0, "A", lat=91))):
+        source = Inbox(tmp_path / feed.name).deliver([event]).path
+        finish(start_ingest(spark, feed, source, f"{out}/{feed.name}", f"{out}/dlq", f"{progress}/{feed.name}"))
+    finish(remediation.start_remediation(spark, f"{out}/dlq", out, f"{progress}/remediation"))
+    assert payloads(spark, f"{out}/replay/air_quality") == [air(0, 120)]
+    assert [letter["error_type"] for letter in payloads(spark, f"{out}/quarantine")] == ["IMPOSSIBLE_GPS"]
+
+
 def test_a_second_run_of_the_city_adds_nothing(spark, tmp_path, out, progress, timetable, zone_profile):
     events = {
         "bus": [ping(0, "A"), ping(0, "A", lat=91, lon=181)],

@@ -30,7 +30,7 @@ def table(session, series):
 @pytest.mark.parametrize("session_name", ["spark", "strained"])
 def test_folds_in_both_directions(request, session_name, series):
     value = F.col("value")
-    folds = {"sum": total(value), "max": greatest(value), "min": least(value), "near": nearest(value), "row": neighbour("n")}
+    folds = dict(sum=total(value), max=greatest(value), min=least(value), near=nearest(value), row=neighbour("n"))
     timeline = (
         Timeline.of(table(request.getfixturevalue(session_name), series), ["key"], ["n"])
         .before(**{f"{name}_before": fold for name, fold in folds.items()})
@@ -42,7 +42,9 @@ def test_folds_in_both_directions(request, session_name, series):
         extremes = max(values, default=None), min(values, default=None)
         return sum(values), *extremes, values[0] if values else None, outward[0][0] if outward else None
 
-    expected = [(key, n, *folded(rows[:n][::-1]), *folded(rows[n + 1 :])) for key, rows in series.items() for n, _ in rows]
+    expected = [
+        (key, n, *folded(rows[:n][::-1]), *folded(rows[n + 1 :])) for key, rows in series.items() for n, _ in rows
+    ]
     columns = [f"{name}_{side}{'.n' * (name == 'row')}" for side in ("before", "after") for name in folds]
     assert timeline.sliced == (session_name == "strained")
     assert_same_rows(timeline.rows.select("key", "n", *columns), expected)
@@ -70,6 +72,7 @@ def test_one_series_is_spread_over_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 32)
     numbered = Timeline.of(session.range(600_000), [], ["id"]).numbered("position").rows
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(F.expr("position = id + 1"))).collect()
+    all_right = F.bool_and(F.expr("position = id + 1"))
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), all_right).collect()
     assert all(right for _, _, right in tasks)
     assert max(rows for _, rows, _ in tasks) < 600_000 / 3

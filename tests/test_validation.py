@@ -58,12 +58,14 @@ def test_only_one_strict_object_is_well_formed(spark):
     broken = [None, "", "null", "7", f"[{good}]", good[:-1], good + good, f"{good},{good}", f"{good} x", f"{good}]"]
     broken += [good[:-1] + tail for tail in (",}", ',"aqi":1}', ',"x":NaN}', ',"x":{"a":1,"a":2}}', ',"x":01}')]
     broken += [good.replace('"', "'"), good.replace("S1", "S\t1")]
-    cases = [(text, ["MALFORMED_JSON"]) for text in broken] + [(f" \n{good}\t", []), (good.replace("aqi", "\\u0061qi"), [])]
+    fine = [f" \n{good}\t", good.replace("aqi", "\\u0061qi")]
+    cases = [(text, ["MALFORMED_JSON"]) for text in broken] + [(text, []) for text in fine]
     assert_error_types(spark, AIR_QUALITY, cases)
 
 
 def test_a_feed_can_be_given_more_rules(spark):
-    strict = replace(AIR_QUALITY, rules=(*AIR_QUALITY.rules, Rule("FINE_OVER_COARSE", "pm25 exceeds pm10", "pm25 <= pm10")))
+    rule = Rule("FINE_OVER_COARSE", "pm25 exceeds pm10", "pm25 <= pm10")
+    strict = replace(AIR_QUALITY, rules=(*AIR_QUALITY.rules, rule))
     assert_error_types(spark, strict, [(air(0), []), (air(0, pm25=99), ["FINE_OVER_COARSE"])])
 
 
