@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -196,6 +198,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stop_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C or a scheduler end live jobs cleanly. The interrupted thread is inside a call to the JVM already."""
+
+    def stop_queries() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    for signal_number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(signal_number, lambda *_: threading.Thread(target=stop_queries).start())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
@@ -203,7 +216,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:30}{inspect.getdoc(query)}" for name, query in all_queries().items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = COMMANDS[command](build_session(f"metrolens {command}"), **options)
+    spark = build_session(f"metrolens {command}")
+    if options.get("every"):
+        _stop_on_signal(spark)
+    result = COMMANDS[command](spark, **options)
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result is not None:

@@ -4,8 +4,8 @@ The rule, for one pair: coming close arms it, with a deadline five minutes later
 seconds after the deadline an armed pair is checked and disarmed. If both positions are fresh it alerts, and stays
 silent until the buses part. If one is stale, the pair's next close encounter arms it again.
 
-Nothing here steps through pings. Every close encounter is taken as if it armed the pair, and its check is worked out by
-an as-of lookup. The checks that really happen are those on the chain of stale retries from an opening encounter.
+Nothing here steps through pings. For every encounter that could arm its pair, the check is worked out by an as-of
+lookup. The checks that really happen are those on the chain of stale retries from an opening encounter.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metrolens.operators.graphs import follow_chains
 from metrolens.operators.proximity import CLOSE_METRES, close_encounters, positions
 from metrolens.operators.timeline import Timeline, greatest, nearest
-from metrolens.sources.scratch import stage
+from metrolens.sources.scratch import Staged, stage
 
 PAIR = ["route_id", "bus_id_1", "bus_id_2"]
 
@@ -37,54 +37,65 @@ DEFAULT_BUNCHING = BunchingRule()
 def bunching_alerts(pings: DataFrame, rule: BunchingRule = DEFAULT_BUNCHING) -> DataFrame:
     """Every alert in a stored history. A check happens only if some ping, on any route, is later than it."""
     history = stage(positions(pings), last_ms=F.max("ms"))
-    checks = checks_made(possible_checks(close_encounters(history, rule.metres), rule))
+    checks = checks_made(stage(telling_encounters(history, rule)), rule)
     return alerts_of(checks.where(F.col("check_ms") < F.lit(history.measures["last_ms"])), rule)
 
 
-def possible_checks(encounters: DataFrame, rule: BunchingRule) -> DataFrame:
-    """For each close encounter, what the check would find if that encounter armed the pair.
+def telling_encounters(route_positions: Staged, rule: BunchingRule) -> DataFrame:
+    """The close encounters that can arm a pair or be seen by a check. Copies of a ping can do neither.
 
-    ``fresh`` means an alert. After a stale check, an encounter at ``retry_turn`` arms the pair again. An encounter
-    carried over from an earlier micro-batch may bring its pair's ``armed_ms`` and whether it has ``alerted``.
+    An encounter ``may_arm`` if it opens a spell of closeness, or if it ends a silence long enough for a stale check.
     """
-    staged = stage(encounters.drop("other_seq"))
-    arming = {} if "armed_ms" in encounters.columns else {"armed_ms": F.col("ms"), "alerted": F.lit(False)}
+    may_arm = F.col("opens") | (F.col("age_before_ms") > rule.max_position_age_ms + rule.settle_ms)
+    encounters = close_encounters(route_positions, rule.metres).withColumn("may_arm", may_arm)
+    return encounters.where("may_arm OR NOT until_ms <=> ms").drop("other_seq", "age_before_ms")
+
+
+def checks_made(encounters: Staged, rule: BunchingRule) -> DataFrame:
+    """One row for each encounter that arms its pair, with what the check finds: ``fresh`` means an alert.
+
+    An encounter carried over from an earlier micro-batch may bring its pair's ``armed_ms`` and ``alerted``.
+    """
+    possible = stage(_possible_checks(encounters, rule), retries=F.count(F.when(F.col("opens"), F.col("retry_turn"))))
+    first_checks = possible.rows.where("opens")
+    if not possible.measures["retries"]:
+        return first_checks
+    retries = possible.rows.where("retry_turn IS NOT NULL").selectExpr(
+        *PAIR, "turn AS node", "retry_turn AS next_node", "opens AS is_start"
+    )
+    armed_again = follow_chains(retries, PAIR).withColumnRenamed("node", "turn")
+    return first_checks.unionByName(possible.rows.join(armed_again, [*PAIR, "turn"], "left_semi"))
+
+
+def _possible_checks(encounters: Staged, rule: BunchingRule) -> DataFrame:
+    """What the check would find if the encounter armed the pair. If it is stale, ``retry_turn`` is the next chance."""
+    arming = {} if "armed_ms" in encounters.rows.columns else {"armed_ms": F.col("ms"), "alerted": F.lit(False)}
     is_check = F.col("is_check")
     check_ms = F.greatest(F.col("armed_ms") + rule.duration_ms + rule.settle_ms, "ms")
     moments = (
-        staged.rows.withColumns(arming)
-        .withColumn("is_check", F.explode(F.array(F.lit(False), F.lit(True))))
+        encounters.rows.withColumns(arming)
+        .withColumn("is_check", F.expr("explode(if(may_arm, array(false, true), array(false)))"))
         .withColumn("moment_ms", F.when(is_check, check_ms).otherwise(F.col("ms")))
     )
     state = F.struct("until_turn", "until_ms", "distance_metres", F.expr("ms - age_ms AS older_ms"))
-    looked_up = Timeline.of(staged.view(moments, copies=2), PAIR, ["moment_ms", "is_check", "turn"]).before(
+    looked_up = Timeline.of(encounters.view(moments, copies=2), PAIR, ["moment_ms", "is_check", "turn"]).before(
         in_force=nearest(F.when(~is_check, state)),
         opening_turn=greatest(F.when(~is_check & F.col("opens"), F.col("turn"))),
     )
     armed = F.expr("NOT alerted AND opening_turn <= turn AND coalesce(in_force.until_ms > moment_ms, true)")
     fresh = F.col("in_force.older_ms") >= F.col("armed_ms") + rule.duration_ms - rule.max_position_age_ms
-    checks = looked_up.rows.where(is_check).select(
+    return looked_up.rows.where(is_check).select(
         *PAIR,
-        *("seq", "turn", "ms", "until_ms", "opens", "armed_ms", "alerted", "in_force.distance_metres"),
+        *("seq", "turn", "ms", "opens", "armed_ms", "alerted", "in_force.distance_metres"),
         F.col("moment_ms").alias("check_ms"),
         (armed & fresh).alias("fresh"),
         F.when(armed & ~fresh, F.col("in_force.until_turn")).alias("retry_turn"),
     )
-    return stage(checks).rows
-
-
-def checks_made(possible: DataFrame) -> DataFrame:
-    """Add ``made``: whether the encounter really arms the pair."""
-    retries = possible.where("retry_turn IS NOT NULL").selectExpr(
-        *PAIR, "turn AS node", "retry_turn AS next_node", "opens AS is_start"
-    )
-    armed_again = follow_chains(retries, PAIR).selectExpr(*PAIR, "node AS turn", "true AS made")
-    return possible.join(armed_again, [*PAIR, "turn"], "left").withColumn("made", F.coalesce("made", "opens"))
 
 
 def alerts_of(checks: DataFrame, rule: BunchingRule) -> DataFrame:
-    """An alert for each fresh check that is made. ``event_time`` is the deadline, and ``seq`` the arming ping's."""
-    return checks.where("made AND fresh").select(
+    """An alert for each fresh check. ``event_time`` is the deadline, and ``seq`` the arming ping's."""
+    return checks.where("fresh").select(
         "seq",
         *PAIR,
         F.timestamp_millis(F.col("armed_ms") + rule.duration_ms).alias("event_time"),

@@ -55,33 +55,37 @@ def close_encounters(route_positions: DataFrame | Staged, metres: float = CLOSE_
     """One row for each ping and each other bus of its route that was last seen within ``metres``, however long ago.
 
     ``until_turn`` and ``until_ms`` are when either bus next reports; the latter is null if neither does. ``opens`` says
-    that the two were not close just before.
+    that the two were not close just before, and ``age_before_ms`` how old the older of their positions had become.
 
     Positions last from one turn to for ever. Each is filed under the few blocks of turns that it overlaps, with blocks
     of 16, 256, 4096... turns according to its length, and a ping looks into its one block of every size. A ping thus
     meets a bounded number of positions per nearby bus, however often that bus reports or is resent.
     """
-    turns = stage(_turns(route_positions).before(previous=neighbour("lat", "lon")).rows.drop("next")).rows
+    turns = stage(_turns(route_positions).before(previous=neighbour("ms", "lat", "lon")).rows.drop("next")).rows
 
     def block_bits(length: str) -> str:
         steps = f"ceil(log2(({length}) / {_BLOCKS_PER_POSITION}) / {_BLOCK_BITS})"
         return f"int({_BLOCK_BITS} * greatest({steps}, 1))"
 
+    def in_slots(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", F.xxhash64("route_id", "cube", "bits", "block")).drop("cube", "bits", "block")
+
     grid = Grid(metres)
-    filed = (
+    filed = in_slots(
         grid.reach(_seen_by_others(turns), "other_lat", "other_lon")
         .withColumn("bits", F.expr(block_bits("other_end_turn - other_turn")))
         .withColumn("block", F.expr("explode(sequence((other_turn + 1) >> bits, (other_end_turn - 1) >> bits))"))
     )
-    looking = (
+    looking = in_slots(
         grid.home(turns)
         .withColumn("bits", F.expr(f"explode(sequence({_BLOCK_BITS}, {block_bits('turns')}, {_BLOCK_BITS}))"))
         .withColumn("block", F.expr("turn >> bits"))
     )
     distance = distance_metres("lat", "lon", "other_lat", "other_lon")
     was_close = distance_metres("previous.lat", "previous.lon", "other_lat", "other_lon") <= metres
+    # The planner does not see how many copies ``explode`` makes, and would broadcast a table that looks small.
     return (
-        looking.join(filed.hint("shuffle_merge"), ["cube", "block", "bits", "route_id"])
+        looking.join(filed.hint("shuffle_merge"), ["slot", "route_id"])
         .where(_in_force() & (distance <= metres))
         .select(
             "seq",
@@ -96,13 +100,15 @@ def close_encounters(route_positions: DataFrame | Staged, metres: float = CLOSE_
             F.least("end_turn", "other_end_turn").alias("until_turn"),
             F.least("end_ms", "other_end_ms").alias("until_ms"),
             (~F.coalesce(was_close, F.lit(False))).alias("opens"),
+            (F.col("ms") - F.least("previous.ms", "other_ms")).alias("age_before_ms"),
         )
     )
 
 
 def pair_proximity(pings: DataFrame, metres: float = CLOSE_METRES) -> DataFrame:
     """Pair each ping with the other buses of its route that were last seen within ``metres``."""
-    return close_encounters(positions(pings), metres).drop("turn", "ms", "until_turn", "until_ms", "opens")
+    encounters = close_encounters(positions(pings), metres)
+    return encounters.select("seq", "other_seq", "route_id", "bus_id_1", "bus_id_2", "distance_metres", "age_ms")
 
 
 def nearest_gaps(pings: DataFrame, active_ms: int = ACTIVE_MS, crowd: int = 128) -> DataFrame:

@@ -7,10 +7,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from metrolens.functions.times import period_number, plus_seconds
 from metrolens.sources.scratch import Staged, stage
 
+_FIXED_WIDTH = (NumericType, TimestampType, DateType, BooleanType)
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
@@ -29,6 +32,9 @@ def look_up(rows: DataFrame, table: DataFrame | Staged, on: str | list[str], how
 def keep_last(rows: DataFrame, keys: Sequence[str], by: Column | str = "seq") -> DataFrame:
     """One whole row per key: the one with the greatest ``by``. Copies collapse before the shuffle."""
     others = [column for column in rows.columns if column not in keys]
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.select(by, *others).schema):
+        # Spark aggregates in a hash table only if every buffer has a fixed width. Otherwise it has to sort.
+        return rows.groupBy(*keys).agg(*(F.max_by(column, by).alias(column) for column in others))
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), by).alias("_row")).select(*keys, "_row.*")
 
 

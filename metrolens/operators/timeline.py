@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(key)`` hands all rows of a key to one task. A ``Timeline`` measures its input first. A key that
 holds half a task's share is cut, along the order, into slices of about equal size. Each slice is windowed on its
-own, and a small table of per-slice summaries supplies what the other slices contribute. Keys of ordinary size are not
-cut, and without a hot key the plan is one plain window.
+own, and a small table of per-slice summaries supplies what the other slices contribute. Keys of ordinary size get a
+plain window.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metrolens.operators.relational import union_all
 from metrolens.sources.scratch import Staged, stage
 
 MIN_SLICE_ROWS_SETTING = "spark.metrolens.minSliceRows"
@@ -68,10 +69,11 @@ class Timeline:
     Rows that tie on the order stay in one slice, so it should end in a unique column.
     """
 
-    _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool = False
+    # Tables of keys that each fit in a task, and the table of the hot keys' rows with their slices, if there are any.
+    _whole: Sequence[DataFrame]
+    _sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame | Staged, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -81,12 +83,19 @@ class Timeline:
         if staged.count >= 2 * slice_rows:
             cuts = stage(_cut_points(staged.rows, keys, order, slice_rows), most=F.max(F.size("_cuts")))
             if cuts.count:
-                return cls(_assign_slices(staged.rows, keys, order, cuts), keys, order, sliced=True)
-        return cls(staged.rows, keys, order)
+                # There are fewer cuts than slices, and a setting bounds those whatever the size of the data.
+                keyed, hot_keys = staged.rows.withColumn("_key", _key(keys)), F.broadcast(cuts.rows)
+                whole = [keyed.join(hot_keys, "_key", "left_anti").drop("_key")] if keys else []
+                return cls(keys, order, whole, _with_slice(keyed.join(hot_keys, "_key"), order, cuts.measures["most"]))
+        return cls(keys, order, [staged.rows])
+
+    @property
+    def has_hot_keys(self) -> bool:
+        return self._sliced is not None
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(*_SLICE) if self.sliced else self._rows
+        return union_all([*self._whole, self._sliced.drop(*_SLICE)] if self.has_hot_keys else self._whole)
 
     def before(self, **folds: Fold) -> Timeline:
         """Add columns that fold the key's strictly earlier rows."""
@@ -101,7 +110,7 @@ class Timeline:
         return self._scan("overall", folds)
 
     def with_columns(self, **columns: Column) -> Timeline:
-        return replace(self, _rows=self._rows.withColumns(columns))
+        return self._map(lambda rows: rows.withColumns(columns))
 
     def numbered(self, name: str) -> Timeline:
         """Number the key's rows from 1."""
@@ -118,43 +127,46 @@ class Timeline:
     def runs_of_equal(self, name: str, *columns: str) -> Timeline:
         """Number the key's maximal runs of neighbouring rows that agree in the columns; nulls equal nulls."""
         changes = ~F.struct(*columns).eqNullSafe(F.col("_previous"))
-        numbered = self.before(_previous=neighbour(*columns)).runs(name, changes)
-        return replace(numbered, _rows=numbered._rows.drop("_previous"))
+        return self.before(_previous=neighbour(*columns)).runs(name, changes)._map(lambda rows: rows.drop("_previous"))
 
     def with_middle(self, lower: str, upper: str) -> Timeline:
         """Add the key's two middle values of the first order column. They are equal for an odd number of rows."""
         value, position, size = F.col(self.order[0]), F.col("_position"), F.col("_size")
         middle = {lower: least(F.when(2 * position >= size, value)), upper: least(F.when(2 * position > size, value))}
         found = self.numbered("_position").counted("_size").overall(**middle)
-        return replace(found, _rows=found._rows.drop("_position", "_size"))
+        return found._map(lambda rows: rows.drop("_position", "_size"))
 
     def regrouped(self, more_keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """The same rows under finer keys or another order. Without hot keys that needs no further shuffle."""
+        """The same rows under finer keys or another order. Only the hot keys' rows are shuffled again."""
         keys = [*self.keys, *more_keys]
-        return Timeline.of(self.rows, keys, order) if self.sliced else Timeline(self._rows, keys, order)
+        if not self.has_hot_keys:
+            return Timeline(keys, order, self._whole)
+        cut_again = Timeline.of(self._sliced.drop(*_SLICE), keys, order)
+        return replace(cut_again, _whole=[*self._whole, *cut_again._whole])
+
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        sliced = step(self._sliced) if self.has_hot_keys else None
+        return replace(self, _whole=[step(rows) for rows in self._whole], _sliced=sliced)
 
     def _scan(self, side: str, folds: Mapping[str, Fold]) -> Timeline:
-        groups = [*self.keys, *_SLICE] if self.sliced else self.keys
-        rows = self._rows.withColumns({name: _windowed(fold, side, groups, self.order) for name, fold in folds.items()})
-        if not self.sliced:
-            return replace(self, _rows=rows)
-
-        summaries = (
-            self._rows.where(F.col("_hot_key").isNotNull())
-            .groupBy(*_SLICE)
-            .agg(*(_summary(fold, side, self.order).alias(name) for name, fold in folds.items()))
-        )
-        others = {
-            f"_other_{name}": _windowed(replace(fold, value=F.col(name)), side, ["_hot_key"], ["_slice"])
-            for name, fold in folds.items()
-        }
-        # One row per slice, and the number of slices is bounded by a setting and not by the data.
-        carried = F.broadcast(summaries.withColumns(others).select(*_SLICE, *others))
-        if side == "overall":
-            combined = {name: F.coalesce(f"_other_{name}", name) for name in folds}
-        else:
-            combined = {name: fold.combine(F.col(name), F.col(f"_other_{name}")) for name, fold in folds.items()}
-        return replace(self, _rows=rows.join(carried, _SLICE, "left").withColumns(combined).drop(*others))
+        columns = {name: _windowed(fold, side, self.keys, self.order) for name, fold in folds.items()}
+        sliced = _scan_slices(self._sliced, side, folds, self.order) if self.has_hot_keys else None
+        return replace(self, _whole=[rows.withColumns(columns) for rows in self._whole], _sliced=sliced)
+
+
+def _scan_slices(rows: DataFrame, side: str, folds: Mapping[str, Fold], order: Sequence[str]) -> DataFrame:
+    """Fold within each slice, and combine that with the same fold over the summaries of the key's slices."""
+    summaries = rows.groupBy(*_SLICE).agg(*(_summary(fold, side, order).alias(name) for name, fold in folds.items()))
+    across = {
+        name: _windowed(replace(fold, value=F.col(name)), side, ["_hot_key"], ["_slice"]).alias(f"_across_{name}")
+        for name, fold in folds.items()
+    }
+    per_slice = F.broadcast(summaries.select(*_SLICE, *across.values()))
+    if side == "overall":
+        return rows.join(per_slice, _SLICE, "left").withColumnsRenamed({f"_across_{name}": name for name in folds})
+    within = rows.withColumns({name: _windowed(fold, side, _SLICE, order) for name, fold in folds.items()})
+    combined = {name: fold.combine(F.col(name), F.col(f"_across_{name}")) for name, fold in folds.items()}
+    return within.join(per_slice, _SLICE, "left").withColumns(combined).drop(*(f"_across_{name}" for name in folds))
 
 
 def _windowed(fold: Fold, side: str, groups: Sequence[str], order: Sequence[str]) -> Column:
@@ -202,10 +214,10 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slic
     )
 
 
-def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Staged) -> DataFrame:
+def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Find each row's slice by a binary search of its key's cuts, unrolled so that it stays in generated code."""
-    rows = rows.withColumns({"_key": _key(keys), "_slice": F.lit(0)}).join(F.broadcast(cuts.rows), "_key", "left")
-    for bit in reversed(range(cuts.measures["most"].bit_length())):
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + (1 << bit)
         reached = F.try_element_at("_cuts", further) <= F.struct(*order)
         rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))

@@ -17,7 +17,13 @@ from metrolens.sources.filesystem import escape_glob
 TIMETABLE_FIELDS = "route_id STRING, route_name STRING, terminal STRING, scheduled_arrival_time STRING"
 ZONE_PROFILE_FIELDS = "zone STRING, zone_name STRING, population INT, number_of_schools INT"
 
-_DIALECT = {"header": "true", "escape": '"', "timestampFormat": ISO_SECONDS, "timeZone": "UTC"}
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "timestampFormat": ISO_SECONDS,
+    "timeZone": "UTC",
+}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # With the default null marker, the empty string, the reader would take a quoted empty cell for null too.
 _READING = {**_DIALECT, "multiLine": "true", "nullValue": "\uffffnull\uffff"}

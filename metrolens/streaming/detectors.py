@@ -107,24 +107,24 @@ class BunchingDetector:
         routes = stage(positions.rows.groupBy("route_id").agg((F.max("ms") - self.disorder_ms).alias("settled_ms")))
 
         # Two remembered positions meet again as the very encounter that was in force when they were put aside.
-        encounters = (
-            proximity.close_encounters(positions, self.rule.metres)
+        encounters = stage(
+            bunching.telling_encounters(positions, self.rule)
             .join(recalled["pairs"], [*bunching.PAIR, "seq"], "left")
             .withColumns({"armed_ms": F.coalesce("armed_ms", "ms"), "alerted": F.expr("alerted IS TRUE")})
         )
-        checks = look_up(bunching.checks_made(bunching.possible_checks(encounters, self.rule)), routes, "route_id")
+        checks = look_up(bunching.checks_made(encounters, self.rule), routes, "route_id")
 
         due = F.expr("check_ms < settled_ms")
         if self.patience_ms is not None and positions.count:
             due |= F.col("check_ms") < positions.measures["last_ms"] - self.patience_ms
         alert_key = [*bunching.PAIR, "check_ms"]
-        raised = checks.where(F.expr("made AND fresh") & due).join(recalled["early_alerts"], alert_key, "left_anti")
+        raised = checks.where(F.col("fresh") & due).join(recalled["early_alerts"], alert_key, "left_anti")
         ever_raised = raised.select(*alert_key).unionByName(recalled["early_alerts"])
 
         kept = {
             "positions": self._positions_to_keep(look_up(positions.rows, routes, "route_id")),
             "routes": routes.rows,
-            "pairs": self._pairs_when_settled(checks),
+            "pairs": self._pairs_when_settled(look_up(encounters.rows, routes, "route_id"), checks),
             "early_alerts": look_up(ever_raised, routes, "route_id").where("check_ms >= settled_ms"),
         }
         return incidents.from_bunching(bunching.alerts_of(raised, self.rule), self.rule), kept
@@ -146,14 +146,10 @@ class BunchingDetector:
         return settled.unionByName(positions.where("ms > settled_ms"))
 
     @staticmethod
-    def _pairs_when_settled(checks: DataFrame) -> DataFrame:
+    def _pairs_when_settled(encounters: DataFrame, checks: DataFrame) -> DataFrame:
         """For each pair that is close at the settled moment: the encounter in force, and how it was last armed."""
-        in_force = F.expr("CASE WHEN coalesce(until_ms > settled_ms, true) THEN seq END")
-        state = F.expr("struct(armed_ms, alerted OR (fresh AND check_ms < settled_ms) AS alerted)")
-        return (
-            checks.where("ms <= settled_ms")
-            .groupBy(*bunching.PAIR)
-            .agg(F.max(in_force).alias("seq"), F.max_by(state, F.when(F.col("made"), F.col("turn"))).alias("state"))
-            .where("seq IS NOT NULL")
-            .select(*bunching.PAIR, "seq", "state.*")
+        in_force = encounters.where("ms <= settled_ms AND coalesce(until_ms > settled_ms, true)")
+        armings = checks.where("ms <= settled_ms").selectExpr(
+            *bunching.PAIR, "turn", "armed_ms", "alerted OR (fresh AND check_ms < settled_ms) AS alerted"
         )
+        return in_force.select(*bunching.PAIR, "seq").join(keep_last(armings, bunching.PAIR, by="turn"), bunching.PAIR)

@@ -6,11 +6,13 @@ waiting and stop.
 
 from __future__ import annotations
 
+import traceback
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -97,8 +99,15 @@ def start_job(
     def run(rows: DataFrame, number: int) -> None:
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(spark):
-            handle(MicroBatch(rows, number, f"{name}-{query_id}-{number:010d}"))
+        try:
+            with scratch_scope(spark):
+                handle(MicroBatch(rows, number, f"{name}-{query_id}-{number:010d}"))
+        except Py4JJavaError as error:
+            # Spark knows a stop by this error's first two lines, but its search overflows the stack on all the others.
+            headline = "".join(traceback.format_exception_only(error)).splitlines()[:2]
+            if "java.lang.InterruptedException" in headline[-1]:
+                raise InterruptedError("\n".join(headline)) from None
+            raise
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     return start_query(spark, writer, name, progress, every, defaults)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,10 +15,10 @@ from metrolens.jobs.archive import TopicArchive
 from metrolens.jobs.meters import CorrectedReadings, EnergyArchive, Landing
 from metrolens.jobs.routes import RouteTable, publish_timetable, read_published_lines
 from metrolens.sources import topics
-from metrolens.sources.csv_files import read_timetable
+from metrolens.sources.csv_files import read_timetable, write_csv
 from metrolens.sources.scratch import shared_folder, stage
 from metrolens.sources.tables import StoredTable
-from tests.builders import at, meter, record, records
+from tests.builders import TABLES, at, meter, record, records, table_of
 from tests.comparison import assert_same_rows, rows_of
 
 HOUR, DAY = 3600, 86400
@@ -40,6 +41,17 @@ def test_csv_tells_null_from_empty_and_numbers_its_lines(spark, timetable):
     assert_same_rows(read_timetable(spark, timetable), expected)
 
 
+def test_any_text_survives_a_csv_file(spark, tmp_path):
+    rng = random.Random(11)
+
+    def cell() -> str | None:
+        return None if rng.random() < 0.2 else "".join(rng.choices('a ,"\'\\#\n\r\t\0é😀', k=rng.randrange(5)))
+
+    lines = table_of([(line, cell(), cell(), cell(), cell()) for line in range(2000)], TABLES["route_schedule"])
+    write_csv(spark.createDataFrame(lines), str(tmp_path / "lines"))
+    assert_same_rows(read_timetable(spark, str(tmp_path / "lines")), rows_of(lines))
+
+
 def test_a_timetable_is_published_after_the_earlier_ones(spark, tmp_path, timetable):
     changelog = str(tmp_path / "changelog")
     for _ in range(2):

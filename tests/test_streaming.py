@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
+import threading
 import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from metrolens.feeds import AIR_QUALITY, BUS_GPS
 from metrolens.sources.scratch import scratch_path
-from metrolens.sources.topics import read_topic, stream_topic
+from metrolens.sources.topics import publish, read_topic, stream_topic
 from metrolens.streaming import air as air_jobs
 from metrolens.streaming import energy, enrichment, fleet, incidents, readers, remediation, silence
 from metrolens.streaming.city import CitySettings, output_counts, run_city
@@ -135,6 +137,25 @@ def test_a_failing_job_stops_the_others_and_clears_its_scratch_tables(spark, inb
     assert not healthy.isActive and not Path(scratch[0].removeprefix("file:")).exists()
 
 
+def test_a_stop_in_the_middle_of_a_batch_is_no_failure_and_loses_nothing(spark, inbox, out, progress):
+    begun = threading.Event()
+
+    def copy(batch) -> None:
+        nap = 0 if begun.is_set() else 20_000
+        slow = batch.rows.withColumn("nap", F.expr(f"reflect('java.lang.Thread', 'sleep', {nap}L)"))
+        begun.set()
+        publish(slow, out, batch.name)
+
+    inbox.deliver([air(0)])
+    query = start_job(stream_topic(spark, inbox.path), copy, "copy", progress, None)
+    assert begun.wait(60)
+    time.sleep(2)
+    query.stop()
+    assert query.exception() is None and not list(Path(out).glob("copy-*"))
+    finish(start_job(stream_topic(spark, inbox.path), copy, "copy", progress, None))
+    assert payloads(spark, out) == [air(0)]
+
+
 def test_advisories_are_updated_but_never_retracted(spark, inbox, out, progress, zone_profile):
     deliveries = [
         [air(0, 200), air(0, 400, zone="UNKNOWN")],

@@ -29,10 +29,11 @@ def table(session, series):
 
 @pytest.mark.parametrize("session_name", ["spark", "strained"])
 def test_folds_in_both_directions(request, session_name, series):
+    rows = table(request.getfixturevalue(session_name), series)
     value = F.col("value")
     folds = dict(sum=total(value), max=greatest(value), min=least(value), near=nearest(value), row=neighbour("n"))
     timeline = (
-        Timeline.of(table(request.getfixturevalue(session_name), series), ["key"], ["n"])
+        Timeline.of(rows, ["key"], ["n"])
         .before(**{f"{name}_before": fold for name, fold in folds.items()})
         .after(**{f"{name}_after": fold for name, fold in folds.items()})
     )
@@ -46,7 +47,7 @@ def test_folds_in_both_directions(request, session_name, series):
         (key, n, *folded(rows[:n][::-1]), *folded(rows[n + 1 :])) for key, rows in series.items() for n, _ in rows
     ]
     columns = [f"{name}_{side}{'.n' * (name == 'row')}" for side in ("before", "after") for name in folds]
-    assert timeline.sliced == (session_name == "strained")
+    assert timeline.has_hot_keys == (session_name == "strained")
     assert_same_rows(timeline.rows.select("key", "n", *columns), expected)
 
 
