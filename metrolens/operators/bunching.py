@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.operators.graphs import follow_chains
-from metrolens.operators.proximity import CLOSE_METRES, close_encounters, positions
+from metrolens.operators.proximity import CLOSE_METRES, close_encounters, positions, take_turns
 from metrolens.operators.timeline import Timeline, greatest, nearest
 from metrolens.sources.scratch import Staged, stage
 
@@ -36,18 +36,18 @@ DEFAULT_BUNCHING = BunchingRule()
 
 def bunching_alerts(pings: DataFrame, rule: BunchingRule = DEFAULT_BUNCHING) -> DataFrame:
     """Every alert in a stored history. A check happens only if some ping, on any route, is later than it."""
-    history = stage(positions(pings), last_ms=F.max("ms"))
-    checks = checks_made(stage(telling_encounters(history, rule)), rule)
+    history = take_turns(positions(pings))
+    checks = checks_made(stage(telling_encounters(history.rows, rule)), rule)
     return alerts_of(checks.where(F.col("check_ms") < F.lit(history.measures["last_ms"])), rule)
 
 
-def telling_encounters(route_positions: Staged, rule: BunchingRule) -> DataFrame:
+def telling_encounters(turns: DataFrame, rule: BunchingRule) -> DataFrame:
     """The close encounters that can arm a pair or be seen by a check. Copies of a ping can do neither.
 
     An encounter ``may_arm`` if it opens a spell of closeness, or if it ends a silence long enough for a stale check.
     """
     may_arm = F.col("opens") | (F.col("age_before_ms") > rule.max_position_age_ms + rule.settle_ms)
-    encounters = close_encounters(route_positions, rule.metres).withColumn("may_arm", may_arm)
+    encounters = close_encounters(turns, rule.metres).withColumn("may_arm", may_arm)
     return encounters.where("may_arm OR NOT until_ms <=> ms").drop("other_seq", "age_before_ms")
 
 

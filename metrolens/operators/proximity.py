@@ -23,6 +23,7 @@ ACTIVE_MS = 90_000
 
 _BLOCK_BITS = 4
 _BLOCKS_PER_POSITION = 4
+_PERIOD = ["period", "route_id"]
 _RADIUS_STEP = 8
 _FIRST_RADIUS_METRES = 4096.0
 _SMALLEST_RADIUS_METRES = 1.0
@@ -34,11 +35,17 @@ def positions(pings: DataFrame) -> DataFrame:
     return pings.select("seq", "route_id", "bus_id", F.unix_millis("event_time").alias("ms"), "lat", "lon")
 
 
-def _turns(route_positions: DataFrame | Staged) -> Timeline:
-    """Add each position's ``turn``, its route's number of ``turns`` and its bus's ``next`` turn and time."""
+def take_turns(route_positions: DataFrame, look_back: bool = True) -> Staged:
+    """Add each position's ``turn``, its route's number of ``turns``, and when it ends: ``end_turn`` and ``end_ms``.
+
+    With ``look_back``, also its bus's ``previous`` position. The latest time of all is measured as ``last_ms``.
+    """
     by_route = Timeline.of(route_positions, ["route_id"], ["ms", "seq"]).numbered("turn").counted("turns")
     by_bus = by_route.regrouped(["bus_id"], ["turn"]).after(next=neighbour("turn", "ms"))
-    return by_bus.with_columns(end_turn=F.expr("coalesce(next.turn, turns + 1)"), end_ms=F.col("next.ms"))
+    if look_back:
+        by_bus = by_bus.before(previous=neighbour("ms", "lat", "lon"))
+    ends = {"end_turn": F.expr("coalesce(next.turn, turns + 1)"), "end_ms": F.col("next.ms")}
+    return stage(by_bus.rows.withColumns(ends).drop("next"), last_ms=F.max("ms"))
 
 
 def _seen_by_others(turns: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def _in_force() -> Column:
     return F.expr("other_turn < turn AND turn < other_end_turn")
 
 
-def close_encounters(route_positions: DataFrame | Staged, metres: float = CLOSE_METRES) -> DataFrame:
+def close_encounters(turns: DataFrame, metres: float = CLOSE_METRES) -> DataFrame:
     """One row for each ping and each other bus of its route that was last seen within ``metres``, however long ago.
 
     ``until_turn`` and ``until_ms`` are when either bus next reports; the latter is null if neither does. ``opens`` says
@@ -61,7 +68,6 @@ def close_encounters(route_positions: DataFrame | Staged, metres: float = CLOSE_
     of 16, 256, 4096... turns according to its length, and a ping looks into its one block of every size. A ping thus
     meets a bounded number of positions per nearby bus, however often that bus reports or is resent.
     """
-    turns = stage(_turns(route_positions).before(previous=neighbour("ms", "lat", "lon")).rows.drop("next")).rows
 
     def block_bits(length: str) -> str:
         steps = f"ceil(log2(({length}) / {_BLOCKS_PER_POSITION}) / {_BLOCK_BITS})"
@@ -107,7 +113,7 @@ def close_encounters(route_positions: DataFrame | Staged, metres: float = CLOSE_
 
 def pair_proximity(pings: DataFrame, metres: float = CLOSE_METRES) -> DataFrame:
     """Pair each ping with the other buses of its route that were last seen within ``metres``."""
-    encounters = close_encounters(positions(pings), metres)
+    encounters = close_encounters(take_turns(positions(pings)).rows, metres)
     return encounters.select("seq", "other_seq", "route_id", "bus_id_1", "bus_id_2", "distance_metres", "age_ms")
 
 
@@ -117,47 +123,54 @@ def nearest_gaps(pings: DataFrame, active_ms: int = ACTIVE_MS, crowd: int = 128)
     Time is cut into periods of that length. Where a route has at most ``crowd`` pings or positions in a period, they
     are compared directly. Crowded periods are searched on a grid whose radius grows until few pings are left.
     """
-    turns = stage(_turns(positions(pings)).rows.drop("next", "turns")).rows
-    period = ["route_id", "period"]
-    waiting = turns.drop("end_turn", "end_ms").withColumn("period", F.floor(F.col("ms") / active_ms))
+    turns = take_turns(positions(pings), look_back=False).rows
+    own_period = F.floor(F.col("ms") / active_ms)
+    waiting = turns.drop("end_turn", "end_ms").withColumn("period", own_period)
     last_ms = F.least("other_end_ms", F.col("other_ms") + active_ms)
     periods_in_force = F.sequence(F.floor(F.col("other_ms") / active_ms), F.floor(last_ms / active_ms))
     others = _seen_by_others(turns).withColumn("period", F.explode(periods_in_force))
-    usable = _in_force() & (F.col("ms") - F.col("other_ms") <= active_ms)
+    ping = ["seq", "route_id", "bus_id"]
 
     answers, radius = [], 0.0
-    while radius < math.pi * EARTH_RADIUS_METRES:
-        both = union_all([waiting.select(*period, "seq"), others.select(*period, "other_seq")])
-        sizes = both.groupBy(*period).agg(F.least(F.count("seq"), F.count("other_seq")).alias("size"))
-        crowded = stage(sizes.where(F.col("size") > crowd).drop("size"))
-        if not crowded.count:
-            break
-        answers.append(_nearest(waiting.join(crowded.rows, period, "left_anti"), others, period, usable))
-        others = stage(others.join(crowded.rows, period, "left_semi")).rows
+    while radius < math.pi * EARTH_RADIUS_METRES and (crowded := _crowded_periods(waiting, others, crowd)).count:
+        answers.append(_nearest(look_up(waiting, crowded, _PERIOD, "left_anti"), others, active_ms, keep=ping))
+        others = stage(look_up(others, crowded, _PERIOD, "left_semi")).rows
         if radius:
             radius *= _RADIUS_STEP
-        elif (radius := _uncrowded_radius(others, period, crowd)) == _SMALLEST_RADIUS_METRES:
+        elif (radius := _uncrowded_radius(others, crowd)) == _SMALLEST_RADIUS_METRES:
             others = stage(_without_overshadowed(others, active_ms)).rows
-            radius = _uncrowded_radius(others, period, crowd)
+            radius = _uncrowded_radius(others, crowd)
+
         grid = Grid(radius, radii_per_side=4)
-        searching = grid.home(waiting.join(crowded.rows, period, "left_semi"))
-        searched = stage(_nearest(searching, grid.reach(others, "other_lat", "other_lon"), [*period, "cube"], usable))
-        certain = F.coalesce(F.col("best.gap_metres") <= radius, F.lit(False))
-        answers.append(searched.rows.where(certain))
-        waiting = searched.rows.where(~certain).drop("cube", "best")
-    answers.append(_nearest(waiting, others, period, usable))
-    return union_all(answers).select("seq", "route_id", "bus_id", "best.nearest_bus_id", "best.gap_metres")
-
-
-def _nearest(pings: DataFrame, others: DataFrame, on: list[str], usable: Column) -> DataFrame:
-    """Add ``best``, the nearest usable position among those that agree with the ping in the ``on`` columns."""
-    condition = usable & F.expr(" AND ".join(f"{name} = other_{name}" for name in on))
+        searching = grid.home(look_up(waiting, crowded, _PERIOD, "left_semi"))
+        nearby = grid.reach(others, "other_lat", "other_lon")
+        searched = stage(_nearest(searching, nearby, active_ms, [*ping, "ms", "lat", "lon", "turn"], radius)).rows
+        answers.append(searched.where("best IS NOT NULL"))
+        waiting = searched.where("best IS NULL").drop("best").withColumn("period", own_period)
+    answers.append(_nearest(waiting, others, active_ms, keep=ping))
+    return union_all(answers).select(*ping, "best.nearest_bus_id", "best.gap_metres")
+
+
+def _crowded_periods(pings: DataFrame, others: DataFrame, crowd: int) -> Staged:
+    both = union_all([pings.select(*_PERIOD, "seq"), others.select(*_PERIOD, "other_seq")])
+    sizes = both.groupBy(*_PERIOD).agg(F.least(F.count("seq"), F.count("other_seq")).alias("size"))
+    return stage(sizes.where(F.col("size") > crowd).drop("size"))
+
+
+def _nearest(
+    pings: DataFrame, others: DataFrame, active_ms: int, keep: list[str], radius: float | None = None
+) -> DataFrame:
+    """Each ping's ``best`` active position in its period, or null. With a radius, both tables must have cubes."""
+    on = [*_PERIOD, "cube"] if radius else _PERIOD
     gap = distance_metres("lat", "lon", "other_lat", "other_lon")
+    same_place = F.expr(" AND ".join(f"{name} = other_{name}" for name in on))
+    usable = same_place & _in_force() & (F.col("ms") - F.col("other_ms") <= active_ms)
+    offered = others.withColumnsRenamed({name: f"other_{name}" for name in on}).hint("shuffle_merge")
     candidate = F.struct(gap.alias("gap_metres"), F.col("other_bus_id").alias("nearest_bus_id"))
     return (
-        pings.join(others.withColumnsRenamed({name: f"other_{name}" for name in on}), condition, "left")
-        .groupBy(*on, *(name for name in pings.columns if name not in on))
-        .agg(F.min(F.when(F.col("other_seq").isNotNull(), candidate)).alias("best"))
+        pings.join(offered, usable & (gap <= radius) if radius else usable, "left")
+        .groupBy(*keep)
+        .agg(F.min(F.when(F.col("other_bus_id").isNotNull(), candidate)).alias("best"))
     )
 
 
@@ -169,18 +182,18 @@ def _without_overshadowed(others: DataFrame, active_ms: int) -> DataFrame:
     last_ms = F.least("other_end_ms", F.col("other_ms") + active_ms)
     first_tick, last_tick = F.floor(F.col("other_ms") / _TICK_MS), F.floor(last_ms / _TICK_MS)
     ticks = others.withColumn("tick", F.explode(F.sequence(first_tick, last_tick)))
-    place = ["route_id", "period", "other_lat", "other_lon", "tick"]
+    place = [*_PERIOD, "other_lat", "other_lon", "tick"]
     staying = ticks.where((first_tick < F.col("tick")) & (F.col("tick") < last_tick))
     least_ids = staying.groupBy(*place).agg(F.min("other_bus_id").alias("least_id"), F.count("*").alias("staying"))
     contested = look_up(ticks, least_ids.where("staying > 1"), place)
     return contested.where("least_id IS NULL OR other_bus_id <= least_id").select(*others.columns).distinct()
 
 
-def _uncrowded_radius(others: DataFrame, period: list[str], crowd: int) -> float:
+def _uncrowded_radius(others: DataFrame, crowd: int) -> float:
     """The widest search radius at which a position typically shares its cube with no more than ``crowd`` others."""
     radius = _FIRST_RADIUS_METRES
     while radius > _SMALLEST_RADIUS_METRES:
-        cubes = Grid(radius, radii_per_side=4).home(others, "other_lat", "other_lon").groupBy(*period, "cube").count()
+        cubes = Grid(radius, radii_per_side=4).home(others, "other_lat", "other_lon").groupBy(*_PERIOD, "cube").count()
         if cubes.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0] <= crowd:
             break
         radius /= _RADIUS_STEP

@@ -9,8 +9,8 @@ from metrolens.feeds import ROUTE_CHANGES
 from metrolens.functions.payloads import inner_json, members, members_json, sorted_json
 from metrolens.operators.decoding import decode
 from metrolens.operators.relational import keep_last, look_up, union_all
-from metrolens.operators.timeline import Timeline, greatest, neighbour
-from metrolens.sources.scratch import Staged
+from metrolens.operators.timeline import Timeline, greatest, nearest, neighbour
+from metrolens.sources.scratch import Staged, stage
 
 SCHEDULE = ("route_name", "terminal", "scheduled_arrival_time")
 VERSION_SCHEMA = (
@@ -18,6 +18,7 @@ VERSION_SCHEMA = (
     "line_no BIGINT, change_seq BIGINT, changed_at TIMESTAMP"
 )
 
+_SINCE_EVER = -(1 << 63)
 # Where the added fields fall among a bus record's sorted keys.
 _INSERTED_BEFORE = {"speed_kmh": ("route_name", "schedule_match", "scheduled_arrival_time"), "timestamp": ("terminal",)}
 
@@ -99,22 +100,39 @@ def enrich(bus_records: DataFrame, current_schedules: DataFrame | Staged) -> Dat
     return _unpacked(look_up(with_lookup_key(bus_records), current_schedules, "lookup_key"))
 
 
-def enrich_as_of_arrival(bus_records: DataFrame, versions: DataFrame) -> DataFrame:
+def enrich_as_of_arrival(bus_records: DataFrame, versions: DataFrame, few_versions: int = 256) -> DataFrame:
     """Like ``enrich``, but a record sees only the changes that had arrived by its own arrival.
 
-    Records and versions are merged into one series per route. A range join would cost records times versions.
+    While no route has more than ``few_versions``, a record is matched against its route's periods of validity in a
+    plain join. Beyond that, records and versions are merged into one series per route, which costs a sort.
     """
-    since_ever = F.lit(-(1 << 63))
     offered = schedules(versions).select(
         "lookup_key",
-        F.coalesce(F.unix_micros("changed_at"), since_ever).alias("moment"),
-        F.coalesce("schedule.change_seq", "schedule.line_no").alias("seq"),
-        F.col("schedule").alias("offered"),
+        F.coalesce(F.unix_micros("changed_at"), F.lit(_SINCE_EVER)).alias("since"),
+        F.coalesce("schedule.change_seq", "schedule.line_no").alias("number"),
+        "schedule",
     )
-    asking = with_lookup_key(bus_records).withColumn("moment", F.unix_micros("arrived_at"))
-    merged = union_all([asking, offered]).withColumn("asks", F.col("offered").isNull())
-    seen = Timeline.of(merged, ["lookup_key"], ["moment", "asks", "seq"]).before(schedule=greatest(F.col("offered")))
-    return _unpacked(seen.rows.where("asks").drop("moment", "offered", "asks"))
+    in_turn = (
+        Timeline.of(offered, ["lookup_key"], ["since", "number"])
+        .before(best_before=greatest(F.col("schedule")))
+        .after(next=neighbour("since"))
+        .counted("versions")
+        .rows.withColumn("schedule", F.greatest("schedule", "best_before"))
+    )
+    periods = stage(in_turn.drop("best_before"), most=F.max("versions"))
+    records = with_lookup_key(bus_records)
+    arrival = F.unix_micros("arrived_at")
+
+    if (periods.measures["most"] or 0) <= few_versions:
+        valid = (F.col("since") <= arrival) & F.coalesce(arrival < F.col("next.since"), F.lit(True))
+        table = periods.rows.withColumnRenamed("lookup_key", "route")
+        found = records.join(table, (F.col("lookup_key") == F.col("route")) & valid, "left")
+    else:
+        asking = records.withColumns({"since": arrival, "number": F.col("seq")})
+        merged = union_all([asking, periods.rows.select(*offered.columns)]).withColumn("asks", F.isnull("schedule"))
+        series = Timeline.of(merged, ["lookup_key"], ["since", "asks", "number"])
+        found = series.before(seen=nearest(F.col("schedule"))).rows.where("asks").withColumn("schedule", F.col("seen"))
+    return _unpacked(found.select(*records.columns, "schedule"))
 
 
 def enriched_json() -> Column:

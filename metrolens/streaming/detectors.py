@@ -103,12 +103,13 @@ class BunchingDetector:
     }
 
     def step(self, records: DataFrame, recalled: Tables) -> tuple[DataFrame, Tables]:
-        positions = stage(self._timely_positions(records, recalled), last_ms=F.max("ms"))
-        routes = stage(positions.rows.groupBy("route_id").agg((F.max("ms") - self.disorder_ms).alias("settled_ms")))
+        positions = proximity.take_turns(self._timely_positions(records, recalled))
+        latest = positions.rows.where("turn = turns")
+        routes = stage(latest.select("route_id", (F.col("ms") - self.disorder_ms).alias("settled_ms")))
 
         # Two remembered positions meet again as the very encounter that was in force when they were put aside.
         encounters = stage(
-            bunching.telling_encounters(positions, self.rule)
+            bunching.telling_encounters(positions.rows, self.rule)
             .join(recalled["pairs"], [*bunching.PAIR, "seq"], "left")
             .withColumns({"armed_ms": F.coalesce("armed_ms", "ms"), "alerted": F.expr("alerted IS TRUE")})
         )
@@ -142,8 +143,7 @@ class BunchingDetector:
     def _positions_to_keep(self, positions: DataFrame) -> DataFrame:
         if self.forget_after_ms is not None:
             positions = positions.where(F.col("ms") >= F.col("settled_ms") - self.forget_after_ms)
-        settled = keep_last(positions.where("ms <= settled_ms"), ["route_id", "bus_id"], by=F.struct("ms", "seq"))
-        return settled.unionByName(positions.where("ms > settled_ms"))
+        return positions.where("end_ms IS NULL OR end_ms > settled_ms")
 
     @staticmethod
     def _pairs_when_settled(encounters: DataFrame, checks: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from metrolens.operators import traffic
 from metrolens.operators.bunching import PAIR, bunching_alerts
 from metrolens.operators.proximity import nearest_gaps
 from metrolens.operators.readings import air_readings, bus_pings, signal_readings
+from metrolens.sources.folders import no_rows
 from metrolens.sources.topics import read_topic
 from metrolens.streaming.detectors import BunchingDetector, EmergencyDetector, GridlockDetector
 from metrolens.streaming.incidents import read_incidents, start_detector, start_incident_detection
@@ -146,6 +147,14 @@ def test_a_quiet_route_is_checked_by_the_clock_of_the_others_and_alerts_once(spa
     assert counts == [0, 1, 1]
 
 
+def test_positions_can_be_forgotten(spark):
+    detector = BunchingDetector(forget_after_ms=600_000)
+    nothing = {name: no_rows(spark, schema) for name, schema in detector.memory.items()}
+    events = [ping(0, "gone"), ping(500, "idle"), *(ping(time, "active") for time in (940, 970, 1000))]
+    _, kept = detector.step(records(spark, events), nothing)
+    assert_same_rows(kept["positions"].select("seq", "bus_id"), [(2, "idle"), (4, "active"), (5, "active")])
+
+
 def test_published_form_of_all_three_incidents(spark, tmp_path):
     latitudes = {"A": 12.97, "B": 12.9705}
     convoy = [ping(time, bus, lat=lat, lon=77.5) for time in range(0, 361, 30) for bus, lat in latitudes.items()]
