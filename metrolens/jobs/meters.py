@@ -12,7 +12,7 @@ from metrolens.operators.energy import WINDOW_SECONDS
 from metrolens.operators.meters import corrected_readings
 from metrolens.operators.readings import METER_READING_FIELDS, all_present, meter_readings
 from metrolens.operators.relational import keep_last, union_all
-from metrolens.sources.folders import AppendOnlyTable
+from metrolens.sources.folders import AppendOnlyTable, partition_values
 from metrolens.sources.scratch import stage
 from metrolens.sources.tables import StoredTable
 
@@ -43,7 +43,7 @@ class Landing:
                 "arrival_date": utc_date("arrived_at"),
             }
         )
-        dates = {name: F.collect_set(name) for name in ("event_date", "arrival_date")}
+        dates = {name: partition_values(name) for name in ("event_date", "arrival_date")}
         load = stage(judged.select(*self._quarantine.schema.names, "event_date"), **dates)
         self._typed.add(load.rows.where("status = 'complete'"), load.measures["event_date"])
         self._quarantine.add(load.rows.where("status != 'complete'"), load.measures["arrival_date"])
@@ -73,7 +73,7 @@ class CorrectedReadings:
         """Merge a load, rewriting only the event dates that it touches. Loads may come in any order."""
         named = meter_readings(records).where("meter_id IS NOT NULL")
         readings = named.withColumn("event_date", utc_date("event_time"))
-        load = stage(readings.select(*self._ledger.schema.names), dates=F.collect_set("event_date"))
+        load = stage(readings.select(*self._ledger.schema.names), dates=partition_values("event_date"))
         self._ledger.add(load.rows, load.measures["dates"])
         touched = corrected_readings(self._ledger.read(load.measures["dates"]))
         self._table.replace(touched.withColumn("event_date", utc_date("event_time")).hint("rebalance", "event_date"))

@@ -11,7 +11,7 @@ from metrolens.models.fitting import Regression, clamp, daily_cycle, day_start,
 from metrolens.operators import service
 from metrolens.operators.relational import keep_first, keep_last, look_up
 from metrolens.operators.spatial import Grid
-from metrolens.operators.timeline import Timeline, count_of, greatest, least, neighbour, total
+from metrolens.operators.timeline import Timeline, count_of, greatest, least, nearest, neighbour, total
 from metrolens.sources.scratch import stage
 
 _RUN = [*service.VEHICLE, "run"]
@@ -104,10 +104,13 @@ def route_shapes(pings: DataFrame, spacing_metres: float = 100, stop_share: floa
         F.count_distinct(run).alias("runs"),
         is_stop.alias("is_stop"),
     )
+    # A stop that lies between two guide points gives its votes to both; they then share its number.
+    from_last_stop = distance_metres("last_stop.lat", "last_stop.lon", "lat", "lon")
     path = (
         Timeline.of(points, ["route_id"], ["metres_along"])
         .numbered("point_no")
-        .runs("stop_no", F.col("is_stop"))
+        .before(last_stop=nearest(F.when(F.col("is_stop"), F.struct("lat", "lon"))))
+        .runs("stop_no", F.col("is_stop") & F.coalesce(from_last_stop > spacing_metres / 2, F.lit(True)))
         .overall(votes=total(F.col("pings")))
     )
     return look_up(path.rows, tracks.groupBy("route_id").count(), "route_id").selectExpr(

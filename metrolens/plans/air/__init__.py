@@ -1 +0,0 @@
-"""Queries on the air-quality feed."""

@@ -1 +0,0 @@
-"""Queries on the movements of buses."""

@@ -1 +0,0 @@
-"""Queries on the smart-meter feed."""

@@ -1 +0,0 @@
-"""Queries on the raw feeds: validation, dead letters, profiles and the archive."""

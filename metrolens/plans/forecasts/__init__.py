@@ -1 +0,0 @@
-"""Queries that learn a model from the feeds and apply it."""

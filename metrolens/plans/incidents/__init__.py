@@ -1 +0,0 @@
-"""Queries that detect incidents or report on them."""

@@ -1 +0,0 @@
-"""Queries on the readers and jobs of the platform."""

@@ -1 +0,0 @@
-"""Queries on the timetable, its changelog and the enrichment of bus records."""

@@ -1 +0,0 @@
-"""Queries on the traffic-signal feed, alone and beside air quality."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,16 @@ def restore_empty_text(table: DataFrame, partition_by: Sequence[str]) -> DataFra
     return table.fillna("", list(partition_by)) if partition_by else table
 
 
+def partition_values(column: str) -> Column:
+    """Aggregate: the values of a partition column, as text, which a date of any year survives."""
+    return F.collect_set(F.col(column).cast("string"))
+
+
+def in_partitions(column: str, values: Collection[str]) -> Column:
+    """A filter on ``partition_values`` by which Spark skips all other partitions."""
+    return F.col(column).cast("string").isin(list(values))
+
+
 class AppendOnlyTable:
     """A partitioned table that holds each record, known by its ``seq``, once. A record's partition never changes."""
 
@@ -62,13 +72,13 @@ class AppendOnlyTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the partitions with the given values."""
         rows = read_parquet(self.folder.spark, self.folder.path, self.schema)
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
+        return rows if partitions is None else rows.where(in_partitions(self.partition_by, partitions))
 
-    def add(self, rows: DataFrame, partitions: Collection) -> None:
-        """Append the rows that the table lacks. ``partitions`` are the values among them; no others are read.
+    def add(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Append the rows that the table lacks. Only the ``partitions`` among their values are read.
 
         Repeating a load, or finishing one that failed half-way, doubles nothing.
         """

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrolens.sources.filesystem import Location, OwnFolder, escape_glob
-from metrolens.sources.folders import append_once, no_rows, restore_empty_text
+from metrolens.sources.folders import append_once, in_partitions, no_rows, partition_values, restore_empty_text
 from metrolens.sources.scratch import stage
 
 
@@ -53,10 +52,10 @@ class StoredTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: replace the partitions that the rows touch by ``combine`` of their stored and their new rows."""
         if self.latest_revision() >= 0:
-            load = stage(rows, **{column: F.collect_set(column) for column in self.partition_by})
+            load = stage(rows, **{column: partition_values(column) for column in self.partition_by})
             stored = self.read()
             for column, values in load.measures.items():
-                stored = stored.where(F.col(column).isin(list(values)))
+                stored = stored.where(in_partitions(column, values))
             if len(self.partition_by) > 1:
                 stored = stored.join(load.rows.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
             rows = load.rows.unionByName(stored.select(*rows.columns))

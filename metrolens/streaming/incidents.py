@@ -29,8 +29,9 @@ def start_incident_detection(
 
     Each feed has a query of its own, so an idle or slow feed never holds back the others.
     """
-    # A job that stops at the end of its backlog has no later batch in which to check the quiet routes.
-    bunching = BunchingDetector() if every else BunchingDetector(patience_ms=0)
+    # A job that stops at the end of its backlog has no later batch in which to check the quiet routes. It runs seldom,
+    # so it can afford to keep a longer stretch of pings open for those that only its next run will see.
+    bunching = BunchingDetector() if every else BunchingDetector(patience_ms=0, disorder_ms=20 * MINUTE * 1000)
     return start_together(
         start_detector(spark, detector, source, topic, f"{progress}/{detector.incident_type.lower()}", every)
         for detector, source in ((bunching, buses), (EmergencyDetector(), air), (GridlockDetector(), traffic))

@@ -100,6 +100,7 @@ class JobMonitor:
             F.lit(reads.source.partition("?")[0].rpartition("/")[2]).alias("source"),
             F.lit(query.exception() is not None).alias("failed"),
             F.lit(reads.batches).alias("batches"),
+            F.lit(reads.busy_ms / max(reads.batches, 1)).alias("mean_batch_ms"),
             F.count_if(~unread).alias("records"),
             F.try_divide(F.count_if(~unread) * 1000, F.lit(reads.busy_ms)).alias("records_per_second"),
             F.count_if(unread).alias("backlog_records"),

@@ -24,7 +24,7 @@ TEXTS = ["Plain", "", None, ' pad, "quoted" ', "two\nlines", "two\r\nlines", "ba
 ODD_TIMES = [
     *("2000-01-01T00:00:00Z", "1969-12-31T23:59:59.9995Z", "1970-01-01T00:00:00+05:30", "2026-03-01 09:00:00.5"),
     *("2026-03-01T14:30:00+05:30", "2026-02-30T00:00:00Z", "2026-03-01T24:00:00Z"),
-    *("2026-03-01", " 2026-03-01T09:00:00Z"),
+    *("0001-01-01T00:00:00", "2026-03-01", " 2026-03-01T09:00:00Z"),
     *("2026-03-01T09:00:00+18:01", "2026-03-01T09:00:00.1234567Z", "2026-03-01T09:00:00Z\n", "", 1772355600, None),
 ]
 ODD_VALUES = [None, "12", True, False, [1.5], {"lat": 1}, -1, 0, 90, 100, 160, 180, 500, 501, ""]

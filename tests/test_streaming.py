@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metrolens.feeds import AIR_QUALITY, BUS_GPS
 from metrolens.sources.scratch import scratch_path
-from metrolens.sources.topics import publish, read_topic, stream_topic
+from metrolens.sources.topics import MAX_BATCH_BYTES_SETTING, publish, read_topic, stream_topic
 from metrolens.streaming import air as air_jobs
 from metrolens.streaming import energy, enrichment, fleet, incidents, readers, remediation, silence
 from metrolens.streaming.city import CitySettings, output_counts, run_city
@@ -74,6 +74,14 @@ def test_ingest_neither_loses_nor_doubles_records(spark, inbox, out, progress):
     assert_same_rows(routed, [(1, 0, None), (2, 1, "NULL_AQI"), (2, 2, "POLLUTANT_OUT_OF_RANGE"), (3, 0, None)])
 
 
+def test_a_backlog_can_be_cut_into_several_batches(spark, inbox, out, progress):
+    session = spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES_SETTING, 1)
+    inbox.deliver([air(0)]).deliver([air(1)])
+    finish(start_ingest(session, AIR_QUALITY, inbox.path, f"{out}/clean", f"{out}/dlq", progress))
+    assert len(list(Path(out, "clean").iterdir())) == 2 and payloads(spark, f"{out}/clean") == [air(0), air(1)]
+
+
 def test_enriched_records_keep_unknown_fields_and_nulls_in_order(spark, tmp_path, inbox, out, progress, timetable):
     stray = ping(0, None, route="R9", terminal="stray", link={"z": None, "a": [1]})
     inbox.deliver([record(stray, key="R1"), record(ping(0, "B", route="R9"), key=""), ping(0, "B", lat=91)])
