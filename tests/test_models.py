@@ -105,6 +105,7 @@ def test_planted_faults_top_the_inspection_list(spark):
     assert [row.inspection_rank for row in ranking] == list(range(1, 41))
     reasons = {row.meter_id: row.main_reason for row in ranking[:3]}
     assert reasons == {"M0": "zero_readings", "M1": "negative_readings", "M2": "power_factor_level"}
+    assert {row.suspicion for row in ranking[:3]} == {"tampered"}
     assert ranking[2].score > 3 * ranking[3].score
 
 

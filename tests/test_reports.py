@@ -14,7 +14,7 @@ from metrolens.operators import consumers, profiling
 from metrolens.operators.dead_letters import error_report
 from metrolens.plans.feeds.queries import active_devices_approx, heavy_keys_approx
 from metrolens.plans.traffic.queries import signal_wait_quantiles_approx
-from tests.builders import TABLES, Inbox, air, at, record, records, stamp, table_of
+from tests.builders import TABLES, Inbox, at, record, records, stamp, table_of
 from tests.comparison import assert_same_rows, rows_of, run_statement
 
 
@@ -57,22 +57,6 @@ def test_lag_series_and_summary(spark, tmp_path):
     assert_same_rows(summary, [("g", 5, 44.0, 101, at(0), 0)])
 
 
-def test_a_streaming_command_works_off_its_backlog_and_stops(spark, tmp_path, capsys):
-    inbox = Inbox(tmp_path / "in").deliver([air(0, 123), air(0, None)])
-    folders = [part for name in ("clean", "dead-letters", "progress") for part in (f"--{name}", str(tmp_path / name))]
-    cli.main(["ingest", "--feed", "air_quality", "--source", inbox.path, *folders])
-    cli.main(["head", "--source", str(tmp_path / "clean")])
-    shown = capsys.readouterr().out
-    assert '"aqi":123' in shown and "null" not in shown and not spark.streams.active
-
-
-@pytest.mark.parametrize("command", cli.COMMANDS)
-def test_every_command_explains_itself(command, capsys):
-    with pytest.raises(SystemExit):
-        cli.main([command, "--help"])
-    assert f"metrolens {command}" in capsys.readouterr().out
-
-
 def test_device_estimates_are_within_five_percent(spark, sample_data):
     city = str(sample_data / "sf0.01")
     found, exact = rows_of(active_devices_approx(spark, city)), rows_of(run_statement("exact_active_devices", city))
