@@ -101,7 +101,7 @@ def bus_stops(pings: DataFrame, metres: float = 25, min_pings: int = 5) -> DataF
 
 
 def stop_headways(pings: DataFrame, visit_seconds: int = 2 * MINUTE, service_seconds: int = HOUR) -> DataFrame:
-    """How evenly each route's buses follow one another at each discovered stop.
+    """How evenly each route's buses follow one another at each discovered stop, both directions taken together.
 
     A bus leaves a stop with its last standing ping there that no other follows within ``visit_seconds``. A headway is
     the time between two successive departures of a route, unless it exceeds ``service_seconds`` and so is a break in

@@ -15,6 +15,10 @@ WITH fields AS (
            doc ->> 'scheduled_arrival_time', NULL) AS scheduled_arrival_time,
         if(json_type(doc, '$.original_topic') = 'VARCHAR', doc ->> 'original_topic', NULL) AS original_topic,
         if(json_type(doc, '$.error_type') = 'VARCHAR', doc ->> 'error_type', NULL) AS error_type,
+        if(json_type(doc, '$.signal_phase') = 'VARCHAR', doc ->> 'signal_phase', NULL) AS signal_phase,
+        if(json_type(doc, '$.cycle_number') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+           AND isfinite(try_cast(doc ->> 'cycle_number' AS DOUBLE)),
+           doc ->> 'cycle_number', NULL)::DOUBLE AS cycle_number,
         if(json_type(doc, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
            AND isfinite(try_cast(doc ->> 'lat' AS DOUBLE)),
            doc ->> 'lat', NULL)::DOUBLE AS lat,

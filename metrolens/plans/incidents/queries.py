@@ -11,7 +11,7 @@ from metrolens.sources.dataset import Dataset
 from metrolens.sources.replay import Replay
 from metrolens.sources.scratch import scratch_path, stage
 from metrolens.sources.topics import create_topic
-from metrolens.streaming.detectors import BunchingDetector
+from metrolens.streaming.detectors import BunchingDetector, EmergencyDetector, GridlockDetector
 from metrolens.streaming.incidents import (
     read_incidents,
     read_notifications,
@@ -68,6 +68,18 @@ def bus_bunching_late_drop(spark: SparkSession, data_dir: str, deliveries: int =
     return read_incidents(spark, f"{run}/incidents").select(*bunching.PAIR, "event_time", "distance_metres")
 
 
+def checkpoint_resume(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Detect emergencies and gridlock as a scheduled job would, resuming from saved progress for each delivery."""
+    data, run = Dataset(spark, data_dir), scratch_path(spark, "resumed")
+    create_topic(spark, f"{run}/incidents")
+    for feed, detector in (("air_quality", EmergencyDetector()), ("traffic_signals", GridlockDetector())):
+        replay = Replay.in_parts(data.topic(feed, to_decode=False), deliveries)
+        for _ in replay:
+            finish(start_detector(spark, detector, replay.topic, f"{run}/incidents", f"{run}/progress/{feed}"))
+    published = read_incidents(spark, f"{run}/incidents")
+    return published.select("incident_type", "entity_id", "zone", "event_time", "aqi", "avg_wait_sec")
+
+
 def incident_latency_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the detection delay that the feeds themselves cause."""
     stamped = _stamped_incidents(Dataset(spark, data_dir))

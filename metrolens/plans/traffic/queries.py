@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metrolens.feeds import TRAFFIC_SIGNALS
 from metrolens.operators import traffic, zones
+from metrolens.operators.decoding import decode
 from metrolens.operators.readings import air_readings, signal_readings
 from metrolens.sources.dataset import Dataset
 from metrolens.sources.scratch import scratch_path
@@ -12,6 +14,12 @@ from metrolens.streaming.incidents import read_gridlock_aftermath, start_gridloc
 from metrolens.streaming.runner import finish
 
 
+def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every raw traffic record into typed columns; a mistyped field is null and the others survive."""
+    decoded = decode(Dataset(spark, data_dir).topic("traffic_signals"), TRAFFIC_SIGNALS)
+    return decoded.select("seq", "well_formed", *TRAFFIC_SIGNALS.fields, "event_time")
+
+
 def gridlock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each gridlock from its first long wait until it clears."""
     return traffic.gridlock_episodes(_readings(spark, data_dir))
