@@ -16,7 +16,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_PLACEHOLDER = re.compile(r"(?i)xxxx|example|placeholder|changeme|your_|^\W*(\w)(?:\1|\W)*$")
+_PLACEHOLDER = r"(?i)xxxx|example|placeholder|changeme|your_|^\W*(\w)(?:\1|\W)*$"
 
 # Gazetteers: common given names, kinds of street, card issuers' first digits, well-known key prefixes, mail providers.
 GIVEN_NAMES = """
@@ -168,7 +168,7 @@ DOUBTFUL = (
         "secret",
         r"""(?i)(?:api_?key|passwd|password|pwd|secret|token)["']? ?[:=] ?["']?([^\s"']{6,})""",
         cues=_SECRET_CUES,
-        typical=r"[A-Za-z]\d|\d[A-Za-z]",
+        typical=r"\d[A-Za-z]",
         untypical=r"^[$<{%]|\(",
     ),
     Doubtful(
@@ -212,6 +212,12 @@ class Candidate(NamedTuple):
     def context(self) -> set[str]:
         return set(re.findall(r"[^\W_]+", self.before.lower())[-_CONTEXT_WORDS:])
 
+    @property
+    def is_announced(self) -> bool:
+        """Whether a cue of its kind comes just before it. A cue says nothing of a placeholder or a wrong form."""
+        is_plausible = not self.matches(_PLACEHOLDER) and not self.matches(self.rule.untypical)
+        return is_plausible and not self.context.isdisjoint(self.rule.cues.split())
+
     def matches(self, pattern: str | None) -> bool:
         return bool(pattern and re.search(pattern, self.text))
 
@@ -235,8 +241,8 @@ class Labeler(NamedTuple):
 LABELERS = (
     Labeler("layout", 0.85, lambda found: -found.matches(found.rule.untypical) or +found.matches(found.rule.typical)),
     Labeler("checksum", 0.95, lambda found: 2 * found.rule.check(found.text) - 1 if found.rule.check else 0),
-    Labeler("placeholder", 0.95, lambda found: -bool(_PLACEHOLDER.search(found.text))),
+    Labeler("placeholder", 0.95, lambda found: -found.matches(_PLACEHOLDER)),
     Labeler("gazetteer", 0.8, lambda found: +found.matches(found.rule.listed)),
-    Labeler("personal_context", 0.85, lambda found: +bool(found.context & set(found.rule.cues.split()))),
+    Labeler("personal_context", 0.85, lambda found: +found.is_announced),
     Labeler("impersonal_context", 0.95, lambda found: -bool(found.context & IMPERSONAL_CUES)),
 )

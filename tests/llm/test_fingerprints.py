@@ -23,7 +23,8 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
         rows += [(pair, " ".join(left.elements()), 0), (pair, " ".join(right.elements()), 1)]
     prints = fingerprints(documents(spark, rows, "side INT"), ["doc_id", "side"])
     pairs = prints.groupBy("doc_id").agg(likeness(F.min("fingerprint"), F.max("fingerprint")))
-    errors = [(near - truth[n]) / (truth[n] * (1 - truth[n]) / 64) ** 0.5 for n, near in pairs.collect() if truth[n] < 1]
+    spread = {pair: (share * (1 - share) / 64) ** 0.5 for pair, share in truth.items()}
+    errors = [(near - truth[pair]) / spread[pair] for pair, near in pairs.collect() if spread[pair]]
     assert abs(statistics.mean(errors)) < 0.2
     assert 0.8 < statistics.stdev(errors) < 1.2
 

@@ -23,7 +23,8 @@ def chats(seed: int, count: int) -> list[tuple[list, str]]:
     rng, made = random.Random(seed), []
     for _ in range(count):
         roles = ["system"] * (rng.random() < 0.3) + (["user", "assistant"] * 4)[: rng.randrange(2, 9)]
-        turns = [(role, "\n".join(prose(rng, rng.randrange(1, 40)) for _ in range(rng.randrange(1, 4)))) for role in roles]
+        lines = ([prose(rng, rng.randrange(1, 40)) for _ in range(rng.randrange(1, 4))] for _ in roles)
+        turns = list(zip(roles, map("\n".join, lines)))
         style, gap = rng.choice(STYLES), rng.choice(["\n", "\n\n"])
         made.append((turns, gap.join(style[role] + text for role, text in turns)))
     return made
