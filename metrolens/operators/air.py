@@ -11,6 +11,7 @@ from metrolens.functions.times import HOUR, MINUTE, period_number, period_start,
 from metrolens.operators.readings import all_present
 from metrolens.operators.relational import keep_last
 from metrolens.operators.timeline import Timeline, greatest
+from metrolens.sources.scratch import Staged
 
 # The city's rules: an advisory above a ten-minute mean of 150, an emergency above a single reading of 300.
 WINDOW_MINUTES = 10
@@ -81,10 +82,10 @@ def emergency_candidates(readings: DataFrame, threshold: float = EMERGENCY_AQI)
     )
 
 
-def newer_than_all_before(candidates: DataFrame, arrival_order: Sequence[str] = ("seq",)) -> DataFrame:
+def newer_than_all_before(candidates: DataFrame | Staged, arrival_order: Sequence[str] = ("seq",)) -> DataFrame:
     """The candidates that are later than every one that arrived before them from the same sensor."""
     arrivals = Timeline.of(candidates, ["sensor_id"], arrival_order).before(last_alert=greatest(F.col("event_time")))
-    return arrivals.rows.where("last_alert IS NULL OR event_time > last_alert").select(*candidates.columns)
+    return arrivals.rows.where("last_alert IS NULL OR event_time > last_alert").drop("last_alert")
 
 
 def emergencies(readings: DataFrame, threshold: float = EMERGENCY_AQI) -> DataFrame:
@@ -125,7 +126,7 @@ def peer_bias(readings: DataFrame, min_sensors: int = 3) -> DataFrame:
         .agg(F.avg("aqi").alias("level"))
     )
     by_level = Timeline.of(levels, ["zone", "hour"], ["level", "sensor_id"])
-    peers = by_level.with_middle("lower", "upper").counted("sensors")
+    peers = by_level.with_middle("lower", "upper", of="sensors")
     zone_level = (F.col("lower") + F.col("upper")) / 2
     return (
         peers.rows.where((F.col("sensors") >= min_sensors) & (zone_level > 0))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +80,8 @@ def lateness_profile(timed: DataFrame, allowances_ms: Mapping[str, int] = ALLOWA
     seen = Timeline.of(arrivals, _PARTITION, ["seq"]).before(latest_ms=greatest(F.col("ms"))).rows
     histogram = seen.groupBy(*_PARTITION, F.expr("greatest(latest_ms - ms, 0) AS disorder")).count()
     count, disorder = F.col("count"), F.col("disorder")
-    ranked = Timeline.of(histogram, _PARTITION, ["disorder"]).before(below=total(count)).overall(size=total(count))
+    by_disorder = Timeline.of(histogram, _PARTITION, ["disorder"])
+    ranked = by_disorder.folded(before={"below": total(count)}, overall={"size": total(count)})
 
     def later_than(ms: int) -> Column:
         return F.sum(F.when(disorder > ms, count).otherwise(0))
@@ -119,32 +118,11 @@ def active_devices(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_keys(records: DataFrame, share: float = 0.02) -> DataFrame:
-    """The keys that hold at least ``share`` of a ``feed``'s partition, and none that holds under half of that.
+    """The keys that hold at least ``share`` of a ``feed``'s partition.
 
-    Each batch of records passes on only the keys with a quarter of that share in it. No count is too high, none is too
-    low by more than that quarter, and the shuffle stays small however many keys there are.
+    Keys are devices and routes, so tasks shrink their records to few counts, and exact ones cost no more than a sketch.
     """
-    partition, noticeable = _PARTITION, share / 4
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([([], "count_all")])
-            sizes = counts.group_by(partition, use_threads=False).aggregate([("count_all", "sum")])
-            frequent = counts.join(sizes, partition, use_threads=False).filter(
-                pc.field("count_all") >= pc.field("count_all_sum") * noticeable
-            )
-            totals = sizes.add_column(len(partition), "record_key", pa.nulls(len(sizes), batch["record_key"].type))
-            for table in (frequent.select(counts.column_names), totals):
-                yield from pa.table(table.columns, names=[*batch.schema.names, "records"]).to_batches()
-
-    summed = stage(
-        records.where("record_key != ''")
-        .select(*partition, "record_key")
-        .mapInArrow(summarise, "feed STRING, topic_partition INT, record_key STRING, records BIGINT")
-        .groupBy(*partition, "record_key")
-        .agg(F.sum("records").alias("estimated_records"))
-    ).rows
-    sizes = summed.where("record_key IS NULL").selectExpr(*partition, "estimated_records AS partition_records")
-    return look_up(summed.where("record_key IS NOT NULL"), sizes, partition).where(
-        F.col("estimated_records") >= (share - noticeable) * F.col("partition_records")
-    )
+    counted = records.where("record_key != ''").groupBy(*_PARTITION, "record_key").count()
+    counts = stage(counted.withColumnRenamed("count", "estimated_records")).rows
+    sizes = counts.groupBy(*_PARTITION).agg(F.sum("estimated_records").alias("partition_records"))
+    return look_up(counts, sizes, _PARTITION).where(F.col("estimated_records") / F.col("partition_records") >= share)

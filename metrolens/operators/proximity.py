@@ -35,15 +35,15 @@ def positions(pings: DataFrame) -> DataFrame:
     return pings.select("seq", "route_id", "bus_id", F.unix_millis("event_time").alias("ms"), "lat", "lon")
 
 
-def take_turns(route_positions: DataFrame, look_back: bool = True) -> Staged:
+def take_turns(route_positions: DataFrame | Staged, look_back: bool = True) -> Staged:
     """Add each position's ``turn``, its route's number of ``turns``, and when it ends: ``end_turn`` and ``end_ms``.
 
     With ``look_back``, also its bus's ``previous`` position. The latest time of all is measured as ``last_ms``.
     """
-    by_route = Timeline.of(route_positions, ["route_id"], ["ms", "seq"]).numbered("turn").counted("turns")
-    by_bus = by_route.regrouped(["bus_id"], ["turn"]).after(next=neighbour("turn", "ms"))
-    if look_back:
-        by_bus = by_bus.before(previous=neighbour("ms", "lat", "lon"))
+    by_route = Timeline.of(route_positions, ["route_id"], ["ms", "seq"]).numbered("turn", of="turns")
+    by_bus = by_route.regrouped(["bus_id"], ["turn"]).folded(
+        after={"next": neighbour("turn", "ms")}, before={"previous": neighbour("ms", "lat", "lon")} if look_back else {}
+    )
     ends = {"end_turn": F.expr("coalesce(next.turn, turns + 1)"), "end_ms": F.col("next.ms")}
     return stage(by_bus.rows.withColumns(ends).drop("next"), last_ms=F.max("ms"))
 
@@ -89,9 +89,8 @@ def close_encounters(turns: DataFrame, metres: float = CLOSE_METRES) -> DataFram
     )
     distance = distance_metres("lat", "lon", "other_lat", "other_lon")
     was_close = distance_metres("previous.lat", "previous.lon", "other_lat", "other_lon") <= metres
-    # The planner does not see how many copies ``explode`` makes, and would broadcast a table that looks small.
     return (
-        looking.join(filed.hint("shuffle_merge"), ["slot", "route_id"])
+        looking.join(filed, ["slot", "route_id"])
         .where(_in_force() & (distance <= metres))
         .select(
             "seq",

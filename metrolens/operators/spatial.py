@@ -50,7 +50,8 @@ def _to_cubes_within(rows: DataFrame, position: Sequence[Column], reach: float)
     for name in names:
         touched = F.expr(f"sequence(floor({name} - {reach!r}D), floor({name} + {reach!r}D))")
         rows = rows.withColumn(name, F.explode(touched))
-    return rows.withColumn("cube", F.xxhash64(*names)).drop(*names)
+    # The planner does not see how many copies ``explode`` makes, and would broadcast a table that looks small.
+    return rows.withColumn("cube", F.xxhash64(*names)).drop(*names).hint("shuffle_merge")
 
 
 def dense_points(points: DataFrame, radius: float, at_least: int) -> DataFrame:

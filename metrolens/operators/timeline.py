@@ -99,26 +99,30 @@ class Timeline:
 
     def before(self, **folds: Fold) -> Timeline:
         """Add columns that fold the key's strictly earlier rows."""
-        return self._scan("before", folds)
+        return self.folded(before=folds)
 
     def after(self, **folds: Fold) -> Timeline:
         """Add columns that fold the key's strictly later rows."""
-        return self._scan("after", folds)
+        return self.folded(after=folds)
 
     def overall(self, **folds: Fold) -> Timeline:
         """Add columns that aggregate all of the key's rows."""
-        return self._scan("overall", folds)
+        return self.folded(overall=folds)
+
+    def folded(self, **sides: Mapping[str, Fold]) -> Timeline:
+        """Add the columns of ``before``, ``after`` and ``overall`` at once, so that hot keys are summarised once."""
+        folds = {name: (fold, side) for side, named in sides.items() for name, fold in named.items()}
+        columns = {name: _windowed(fold, side, self.keys, self.order) for name, (fold, side) in folds.items()}
+        sliced = _fold_slices(self._sliced, folds, self.order) if self.has_hot_keys else None
+        return replace(self, _whole=[rows.withColumns(columns) for rows in self._whole], _sliced=sliced)
 
     def with_columns(self, **columns: Column) -> Timeline:
         return self._map(lambda rows: rows.withColumns(columns))
 
-    def numbered(self, name: str) -> Timeline:
-        """Number the key's rows from 1."""
-        return self.before(**{name: total(F.lit(1))}).with_columns(**{name: F.col(name) + 1})
-
-    def counted(self, name: str) -> Timeline:
-        """Add the number of the key's rows."""
-        return self.overall(**{name: total(F.lit(1))})
+    def numbered(self, name: str, of: str | None = None) -> Timeline:
+        """Number the key's rows from 1. ``of`` names a column for how many there are."""
+        counted = self.folded(before={name: total(F.lit(1))}, overall={of: total(F.lit(1))} if of else {})
+        return counted.with_columns(**{name: F.col(name) + 1})
 
     def runs(self, name: str, starts_run: Column) -> Timeline:
         """Number the key's runs; a new one begins at every row for which ``starts_run`` is true."""
@@ -129,12 +133,11 @@ class Timeline:
         changes = ~F.struct(*columns).eqNullSafe(F.col("_previous"))
         return self.before(_previous=neighbour(*columns)).runs(name, changes)._map(lambda rows: rows.drop("_previous"))
 
-    def with_middle(self, lower: str, upper: str) -> Timeline:
+    def with_middle(self, lower: str, upper: str, of: str = "_size") -> Timeline:
         """Add the key's two middle values of the first order column. They are equal for an odd number of rows."""
-        value, position, size = F.col(self.order[0]), F.col("_position"), F.col("_size")
+        value, position, size = F.col(self.order[0]), F.col("_position"), F.col(of)
         middle = {lower: least(F.when(2 * position >= size, value)), upper: least(F.when(2 * position > size, value))}
-        found = self.numbered("_position").counted("_size").overall(**middle)
-        return found._map(lambda rows: rows.drop("_position", "_size"))
+        return self.numbered("_position", of).overall(**middle)._map(lambda rows: rows.drop("_position", "_size"))
 
     def regrouped(self, more_keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """The same rows under finer keys or another order. Only the hot keys' rows are shuffled again."""
@@ -148,25 +151,19 @@ class Timeline:
         sliced = step(self._sliced) if self.has_hot_keys else None
         return replace(self, _whole=[step(rows) for rows in self._whole], _sliced=sliced)
 
-    def _scan(self, side: str, folds: Mapping[str, Fold]) -> Timeline:
-        columns = {name: _windowed(fold, side, self.keys, self.order) for name, fold in folds.items()}
-        sliced = _scan_slices(self._sliced, side, folds, self.order) if self.has_hot_keys else None
-        return replace(self, _whole=[rows.withColumns(columns) for rows in self._whole], _sliced=sliced)
-
 
-def _scan_slices(rows: DataFrame, side: str, folds: Mapping[str, Fold], order: Sequence[str]) -> DataFrame:
+def _fold_slices(rows: DataFrame, folds: Mapping[str, tuple[Fold, str]], order: Sequence[str]) -> DataFrame:
     """Fold within each slice, and combine that with the same fold over the summaries of the key's slices."""
-    summaries = rows.groupBy(*_SLICE).agg(*(_summary(fold, side, order).alias(name) for name, fold in folds.items()))
-    across = {
-        name: _windowed(replace(fold, value=F.col(name)), side, ["_hot_key"], ["_slice"]).alias(f"_across_{name}")
-        for name, fold in folds.items()
-    }
-    per_slice = F.broadcast(summaries.select(*_SLICE, *across.values()))
-    if side == "overall":
-        return rows.join(per_slice, _SLICE, "left").withColumnsRenamed({f"_across_{name}": name for name in folds})
-    within = rows.withColumns({name: _windowed(fold, side, _SLICE, order) for name, fold in folds.items()})
-    combined = {name: fold.combine(F.col(name), F.col(f"_across_{name}")) for name, fold in folds.items()}
-    return within.join(per_slice, _SLICE, "left").withColumns(combined).drop(*(f"_across_{name}" for name in folds))
+    summaries, across, within, combined = [], {}, {}, {}
+    for name, (fold, side) in folds.items():
+        far = f"_across_{name}"
+        summaries.append(_summary(fold, side, order).alias(name))
+        across[far] = _windowed(replace(fold, value=F.col(name)), side, ["_hot_key"], ["_slice"]).alias(far)
+        if side != "overall":
+            within[name] = _windowed(fold, side, _SLICE, order)
+        combined[name] = fold.combine(F.col(name), F.col(far)) if name in within else F.col(far)
+    per_slice = F.broadcast(rows.groupBy(*_SLICE).agg(*summaries).select(*_SLICE, *across.values()))
+    return rows.withColumns(within).join(per_slice, _SLICE, "left").withColumns(combined).drop(*across)
 
 
 def _windowed(fold: Fold, side: str, groups: Sequence[str], order: Sequence[str]) -> Column:

@@ -77,3 +77,11 @@ def test_one_series_is_spread_over_tasks(spark):
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), all_right).collect()
     assert all(right for _, _, right in tasks)
     assert max(rows for _, rows, _ in tasks) < 600_000 / 3
+
+
+def test_independent_folds_share_one_pass_over_the_hot_keys(strained, series):
+    value = F.col("value")
+    folds = dict(before={"sum": total(value)}, after={"next": neighbour("n")}, overall={"max": greatest(value)})
+    folded = Timeline.of(table(strained, series).where("key = 'hot'"), [], ["n"]).folded(**folds).rows
+    scans = [line for line in folded._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert len([scan for scan in scans if "_cuts" not in scan]) == 2
