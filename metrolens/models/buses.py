@@ -1,22 +1,18 @@
-"""Models of bus movement: the time for the next kilometre, and the path of each route. The input is pings."""
+"""A model of the time that a bus needs for its next kilometre. The input is pings."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.functions.geo import distance_metres
 from metrolens.functions.times import HOUR, seconds_between
 from metrolens.models.fitting import Regression, clamp, daily_cycle, day_start, latest_day
 from metrolens.operators import service
-from metrolens.operators.relational import keep_first, keep_last, look_up
-from metrolens.operators.spatial import Grid
-from metrolens.operators.timeline import Timeline, count_of, greatest, least, nearest, neighbour, total
+from metrolens.operators.timeline import Timeline, count_of, least, neighbour, total
 from metrolens.sources.scratch import stage
 
 _RUN = [*service.VEHICLE, "run"]
 _TYPICAL_KMH = 20
-_FASTEST_METRES_PER_SECOND = 160 / 3.6
 
 # A run's history starts from a typical speed and share of moving pings, so that it is defined from the first ping.
 _RUN_KMH = f"(earlier_kmh + speed_kmh + {_TYPICAL_KMH}) / (earlier_moving + int(speed_kmh > 0) + 1)"
@@ -78,82 +74,3 @@ def time_for_next(pings: DataFrame, model_folder: str, metres: float = 1000) ->
     return LOG_SECONDS_AHEAD.predict(examples.where(F.col("event_time") >= last_day), model_folder).select(
         "seq", "bus_id", "route_id", "actual_seconds", clamp(seconds, 0.0, float(HOUR)).alias("predicted_seconds")
     )
-
-
-def route_shapes(pings: DataFrame, spacing_metres: float = 100, stop_share: float = 0.3) -> DataFrame:
-    """Each route's path as numbered points, with its stops numbered in order.
-
-    The run that gets farthest from its start guides the way out. Every ping of the route within ``spacing_metres`` of
-    a guide point then votes for the nearest one, and a point lies at the mean of its votes. A point is a stop if at
-    least ``stop_share`` of the runs that pass it stand there; it then lies where they stand. ``coverage`` is the share
-    of the route's pings that voted. It is low for a code, such as one for shuttles, that has no single path.
-    """
-    tracks = stage(_clean_tracks(pings)).rows
-    grid = Grid(spacing_metres, radii_per_side=4)
-    guides = grid.reach(_guide_points(tracks, spacing_metres), "guide_lat", "guide_lon")
-    offset = distance_metres("lat", "lon", "guide_lat", "guide_lon")
-    candidates = grid.home(tracks).join(guides, ["route_id", "cube"]).where(offset <= spacing_metres)
-    votes = keep_last(candidates, ["seq"], by=F.struct(-offset, -F.col("metres_along")))
-
-    run, stands = F.struct("bus_id", "run"), F.col("speed_kmh") == 0
-    is_stop = F.count_distinct(F.when(stands, run)) >= stop_share * F.count_distinct(run)
-    points = votes.groupBy("route_id", "metres_along").agg(
-        F.when(is_stop, F.avg(F.when(stands, F.col("lat")))).otherwise(F.avg("lat")).alias("lat"),
-        F.when(is_stop, F.avg(F.when(stands, F.col("lon")))).otherwise(F.avg("lon")).alias("lon"),
-        F.count("*").alias("pings"),
-        F.count_distinct(run).alias("runs"),
-        is_stop.alias("is_stop"),
-    )
-    # A stop that lies between two guide points gives its votes to both; they then share its number.
-    from_last_stop = distance_metres("last_stop.lat", "last_stop.lon", "lat", "lon")
-    path = (
-        Timeline.of(points, ["route_id"], ["metres_along"])
-        .numbered("point_no")
-        .before(last_stop=nearest(F.when(F.col("is_stop"), F.struct("lat", "lon"))))
-        .runs("stop_no", F.col("is_stop") & F.coalesce(from_last_stop > spacing_metres / 2, F.lit(True)))
-        .overall(votes=total(F.col("pings")))
-    )
-    return look_up(path.rows, tracks.groupBy("route_id").count(), "route_id").selectExpr(
-        *("route_id", "point_no", "metres_along", "lat", "lon", "pings", "runs"),
-        "if(is_stop, stop_no, NULL) AS stop_no",
-        "votes / count AS coverage",
-    )
-
-
-def _clean_tracks(pings: DataFrame) -> DataFrame:
-    """Distinct pings in numbered runs, without stray positions: those that no neighbouring ping could have reached."""
-    fix = ("event_time", "lat", "lon")
-    distinct = keep_first(pings.select("seq", *service.VEHICLE, *fix, "speed_kmh"), [*service.VEHICLE, "event_time"])
-    in_order = Timeline.of(distinct, service.VEHICLE, ["event_time"])
-    series = in_order.before(before=neighbour(*fix)).after(after=neighbour(*fix))
-
-    def connected(other: str) -> Column:
-        seconds = F.abs(seconds_between(f"{other}.event_time", "event_time"))
-        metres = distance_metres(f"{other}.lat", f"{other}.lon", "lat", "lon")
-        possible = (seconds <= service.RUN_GAP_SECONDS) & (metres <= seconds * _FASTEST_METRES_PER_SECOND)
-        return F.coalesce(possible, F.lit(False))
-
-    believable = series.rows.where(connected("before") | connected("after")).drop("before", "after")
-    runs = Timeline.of(believable, service.VEHICLE, ["event_time"]).before(before=neighbour(*fix))
-    step = F.when(connected("before"), distance_metres("before.lat", "before.lon", "lat", "lon")).otherwise(0.0)
-    return runs.runs("run", ~connected("before")).with_columns(step_metres=step).rows.drop("before")
-
-
-def _guide_points(tracks: DataFrame, spacing_metres: float) -> DataFrame:
-    """The way out of each route's farthest-reaching run, with at most one point per ``spacing_metres``."""
-    reach = distance_metres("start.lat", "start.lon", "lat", "lon")
-    measured = stage(
-        Timeline.of(tracks.drop("seq", "speed_kmh"), _RUN, ["event_time"])
-        .before(earlier_metres=total(F.col("step_metres")))
-        .overall(start=least(F.struct("event_time", "lat", "lon")))
-        .overall(farthest=greatest(F.struct(reach.alias("metres"), "event_time")))
-        .rows.where("event_time <= farthest.event_time")
-        .selectExpr(*_RUN, "lat", "lon", "earlier_metres + step_metres AS metres_along", "farthest.metres AS reach")
-    ).rows
-    guide_runs = keep_last(measured.select(*_RUN, "reach"), ["route_id"], by=F.struct("reach", "bus_id", "run"))
-    return (
-        look_up(measured, guide_runs, _RUN, "left_semi")
-        .groupBy("route_id", F.floor(F.col("metres_along") / spacing_metres))
-        .agg(F.min(F.struct("metres_along", "lat", "lon")).alias("point"))
-        .selectExpr("route_id", "point.metres_along", "point.lat AS guide_lat", "point.lon AS guide_lon")
-    )

@@ -10,10 +10,10 @@ from metrolens.functions.times import HOUR, MINUTE, period_start, seconds_betwee
 from metrolens.operators.graphs import connected_components, shortest_paths
 from metrolens.operators.proximity import CLOSE_METRES
 from metrolens.operators.relational import keep_first, keep_last, look_up, pauses
-from metrolens.operators.service import moves
+from metrolens.operators.service import VEHICLE, moves
 from metrolens.operators.spatial import dense_points, linked_groups
-from metrolens.operators.timeline import Timeline, neighbour
-from metrolens.sources.scratch import stage
+from metrolens.operators.timeline import Timeline, nearest, neighbour
+from metrolens.sources.scratch import Staged, stage
 
 # A cell's number packs its row and column so that numbers sort by row, then column, with room for neighbours.
 _ROW = 1 << 20
@@ -101,32 +101,55 @@ def bus_stops(pings: DataFrame, metres: float = 25, min_pings: int = 5) -> DataF
 
 
 def stop_headways(pings: DataFrame, visit_seconds: int = 2 * MINUTE, service_seconds: int = HOUR) -> DataFrame:
-    """How evenly each route's buses follow one another at each discovered stop, both directions taken together.
+    """How evenly each route's buses follow one another at each discovered stop, in each direction.
 
-    A bus leaves a stop with its last standing ping there that no other follows within ``visit_seconds``. A headway is
-    the time between two successive departures of a route, unless it exceeds ``service_seconds`` and so is a break in
-    service. ``mean_wait_seconds`` is for a passenger who comes at random: half the mean headway if buses are evenly
-    spaced, and more the more they bunch.
+    A bus leaves a stop with its last standing ping there that no other follows within ``visit_seconds``, and heads for
+    its next moving ping. ``direction`` is 1 for the stop's commonest of eight headings and the two beside it, 2 for the
+    others, and null if the bus was not seen to move on within that time.
+
+    A headway is the time between two successive departures, unless it exceeds ``service_seconds`` and so counts among
+    the ``service_breaks``. ``mean_wait_seconds`` is for a passenger who comes at random: half the mean headway if buses
+    are evenly spaced, and more the more they bunch.
     """
-    standing = stage(pings_at_stops(pings).drop("lat", "lon")).rows
-    stops = standing.groupBy("cluster").agg(F.min("seq").alias("stop_id"))
-    departures = pauses(standing, ["cluster", "route_id", "bus_id"], visit_seconds).drop("resumed_at")
-    in_order = Timeline.of(departures, ["cluster", "route_id"], ["last_seen", "bus_id"])
-    series = in_order.before(ahead=neighbour("last_seen"))
-    headway = seconds_between("ahead.last_seen", "last_seen")
+    tracks = stage(pings.select("seq", *VEHICLE, "event_time", "lat", "lon", "speed_kmh"))
+    standing = stage(pings_at_stops(tracks.rows)).rows
+    stop, line = ["cluster", "route_id"], ["cluster", "route_id", "direction"]
+    left = pauses(standing, [*stop, "bus_id"], visit_seconds).selectExpr(*stop, "bus_id", "last_seen AS event_time")
+    departures = standing.join(left, left.columns).join(_headings(tracks, visit_seconds), "seq")
+    departures = stage(departures.select(*stop, "bus_id", "event_time", "heading")).rows
+    usual = departures.where("heading IS NOT NULL").groupBy(*stop, "heading").count().groupBy(*stop)
+    usual = usual.agg(F.min_by("heading", F.struct(-F.col("count"), "heading")).alias("usual"))
+    direction = 1 + F.expr("pmod(heading - usual + 1, 8) > 2").cast("int")
+    directed = look_up(departures, usual, stop).withColumn("direction", direction)
+
+    series = Timeline.of(directed, line, ["event_time", "bus_id"]).before(ahead=neighbour("event_time"))
+    gap = seconds_between("ahead.event_time", "event_time")
+    headway = F.when(gap <= service_seconds, gap)
     regularity = (
-        series.rows.where(headway <= service_seconds)
-        .groupBy("cluster", "route_id")
+        series.rows.where("ahead IS NOT NULL")
+        .groupBy(*line)
         .agg(
-            F.count("*").alias("headways"),
+            F.count(headway).alias("headways"),
             F.avg(headway).alias("mean_headway_seconds"),
             F.min(headway).alias("shortest_headway_seconds"),
             F.try_divide(F.sum(headway * headway), 2 * F.sum(headway)).alias("mean_wait_seconds"),
+            F.count_if(gap > service_seconds).alias("service_breaks"),
         )
     )
+    stops = standing.groupBy("cluster").agg(F.min("seq").alias("stop_id"))
     return regularity.join(stops, "cluster").select("stop_id", *regularity.columns[1:])
 
 
+def _headings(tracks: Staged, within_seconds: int) -> DataFrame:
+    """For each standing ping, the eighth of the compass in which its bus is next seen moving, clockwise from north."""
+    moving = F.when(F.col("speed_kmh") > 0, F.struct("event_time", "lat", "lon"))
+    followed = Timeline.of(tracks, VEHICLE, ["event_time", "seq"]).after(onward=nearest(moving)).rows
+    bearing = "degrees(atan2((onward.lon - lon) * cos(radians(lat)), onward.lat - lat))"
+    in_time = seconds_between("event_time", "onward.event_time") <= within_seconds
+    heading = F.when(in_time, F.expr(f"pmod(floor({bearing} / 45 + 0.5), 8)"))
+    return followed.where("speed_kmh = 0").select("seq", heading.alias("heading"))
+
+
 def hub_travel_times(
     pings: DataFrame, limit_ms: int = 900_000, max_move_metres: float = 1000, max_move_ms: int = 90_000
 ) -> DataFrame:
@@ -142,7 +165,7 @@ def hub_travel_times(
         )
     ).rows
     crossings = steps.where("cost IS NOT NULL AND node != next_node")
-    by_duration = Timeline.of(crossings, ["node", "next_node"], ["cost", "seq"]).numbered("position").counted("moves")
+    by_duration = Timeline.of(crossings, ["node", "next_node"], ["cost", "seq"]).numbered("position", of="moves")
     links = by_duration.rows.where("position = (moves + 1) DIV 2").select(
         _district("node").alias("region"), "node", _district("next_node").alias("next_region"), "next_node", "cost"
     )

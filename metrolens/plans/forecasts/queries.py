@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrolens.models import air, buses, energy, traffic
+from metrolens.models import air, buses, energy, shapes, traffic
 from metrolens.operators.readings import air_readings, bus_pings, meter_readings, signal_readings
 from metrolens.sources.dataset import Dataset
 from metrolens.sources.scratch import scratch_path
@@ -41,7 +41,7 @@ def bus_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each route's path and its order of stops from noisy bus tracks."""
-    return buses.route_shapes(bus_pings(Dataset(spark, data_dir).topic("bus_gps")))
+    return shapes.route_shapes(bus_pings(Dataset(spark, data_dir).topic("bus_gps")))
 
 
 def meter_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from metrolens.models import buses, energy
+from metrolens.models import energy, shapes
 from metrolens.models.air import forecast_next_hour, impute_index
 from metrolens.operators.readings import air_readings, bus_pings, meter_readings, signal_readings
 from metrolens.plans.forecasts import queries
@@ -118,7 +119,7 @@ def test_a_route_and_its_stops_are_recovered_from_noisy_tracks(spark):
             north, east = min(along, 2000) + rng.gauss(0, 5), max(along - 2000, 0) + rng.gauss(0, 5)
             north += 8000 * (rng.random() < 0.02)
             events.append(ping(bus * HOUR + 30 * step, f"B{bus}", north, east, speed_kmh=0 if along in stops else 20))
-    shape = buses.route_shapes(bus_pings(records(spark, events))).orderBy("point_no").toArrow().to_pandas()
+    shape = shapes.route_shapes(bus_pings(records(spark, events))).orderBy("point_no").toArrow().to_pandas()
     north, east = shape.lat * METRES_PER_DEGREE, shape.lon * METRES_PER_DEGREE
     along = north + east
     assert np.minimum(east.abs(), (north - 2000).abs()).max() < 40
@@ -126,3 +127,31 @@ def test_a_route_and_its_stops_are_recovered_from_noisy_tracks(spark):
     assert list(shape.stop_no.dropna()) == [1, 2, 3, 4]
     assert list(along[shape.stop_no.notna()]) == pytest.approx(stops, abs=15)
     assert shape.coverage.min() > 0.9
+
+
+def test_loops_hooks_and_other_ways_back_come_back_whole(spark):
+    """Each route is its corners, in metres north and east, and the stretches of it that its runs drive."""
+    circle = [(1000 * math.sin(step * math.pi / 32), 1000 - 1000 * math.cos(step * math.pi / 32)) for step in range(65)]
+    routes = {
+        "loop": (circle, [(0, 6280)]),
+        "hook": ([(0, 0), (3000, 0), (3000, 800), (500, 800)], [(0, 6300)]),
+        "other way back": ([(0, 0), (2600, 0), (2600, 600), (0, 600), (0, 100)], [(0, 6300)]),
+        "never driven whole": ([(0, 0), (6300, 0)], [(1500, 5000), (2500, 0), (4000, 6300)]),
+    }
+    rng, stops, events = random.Random(11), [700, 2200, 4000, 5600], []
+    for route, (corners, drives) in routes.items():
+        mileage = np.cumsum([0, *map(math.dist, corners, corners[1:])])
+        for bus, (start, end) in enumerate(drives * (12 // len(drives))):
+            low, high = sorted((start, end))
+            way = [low, *range(low + rng.randrange(40, 160), high, 150), *(s for s in stops if low < s < high), high]
+            for step, along in enumerate(sorted(way, reverse=start > end)):
+                north, east = (np.interp(along, mileage, axis) + rng.gauss(0, 5) for axis in zip(*corners))
+                speed = 0 if along in stops else 20
+                events.append(ping(bus * HOUR + 30 * step, f"B{bus}", north, east, route=route, speed_kmh=speed))
+    found = shapes.route_shapes(bus_pings(records(spark, events))).orderBy("point_no").toArrow().to_pandas()
+    for route, (corners, _) in routes.items():
+        shape, mileage = found[found.route_id == route], np.cumsum([0, *map(math.dist, corners, corners[1:])])
+        assert shape.metres_along.max() == pytest.approx(6300, abs=350), route
+        assert shape.coverage.min() > 0.95 and shape.stretch_no.max() == 1, route
+        located = shape.groupby("stop_no")[["lat", "lon"]].mean().to_numpy() * METRES_PER_DEGREE
+        assert located.T == pytest.approx(np.array([np.interp(stops, mileage, axis) for axis in zip(*corners)]), abs=15)
