@@ -6,9 +6,14 @@ text. Validation has to tell these apart, so payloads are read through Spark's V
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From the end of the last match: whole strings and other text that starts no number, and then a number.
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def framed_sql(text: str) -> str:
     """Parse ``[<text>, <its hash>]``.
@@ -62,6 +67,18 @@ def members_json(fields: Column) -> Column:
     return F.to_json(F.to_variant_object(fields))
 
 
+def edited_json(payload: Column, edit: Callable[[Column], Column]) -> Column:
+    """A well-formed payload with ``edit`` applied to its ``members``, printed with keys sorted at every level.
+
+    The parser would round numbers. They pass through it as strings, marked with the payload's own hash, and so keep
+    their text.
+    """
+    mark = F.concat(F.lit("#"), F.hex(F.xxhash64(payload)), F.lit("#"))
+    quoted = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+    printed = members_json(edit(members(F.try_parse_json(quoted))))
+    return F.replace(F.replace(printed, F.concat(F.lit('"'), mark)), F.concat(mark, F.lit('"')))
+
+
 def sorted_json(**fields: Column) -> Column:
     """Print an object with sorted keys, keeping nulls."""
     return F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "false"})

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.feeds import ROUTE_CHANGES
-from metrolens.functions.payloads import inner_json, members, members_json, sorted_json
+from metrolens.functions.payloads import edited_json, inner_json, sorted_json
 from metrolens.operators.decoding import decode
-from metrolens.operators.relational import keep_last, look_up, union_all
-from metrolens.operators.timeline import Timeline, greatest, nearest, neighbour
+from metrolens.operators.relational import keep_last, look_up
+from metrolens.operators.timeline import Timeline, greatest, least, neighbour, total
 from metrolens.sources.scratch import Staged, stage
 
 SCHEDULE = ("route_name", "terminal", "scheduled_arrival_time")
@@ -100,11 +100,11 @@ def enrich(bus_records: DataFrame, current_schedules: DataFrame | Staged) -> Dat
     return _unpacked(look_up(with_lookup_key(bus_records), current_schedules, "lookup_key"))
 
 
-def enrich_as_of_arrival(bus_records: DataFrame, versions: DataFrame, few_versions: int = 256) -> DataFrame:
+def enrich_as_of_arrival(bus_records: DataFrame, versions: DataFrame) -> DataFrame:
     """Like ``enrich``, but a record sees only the changes that had arrived by its own arrival.
 
-    While no route has more than ``few_versions``, a record is matched against its route's periods of validity in a
-    plain join. Beyond that, records and versions are merged into one series per route, which costs a sort.
+    The time from a route's first change to its last is cut into as many buckets as the route has versions. A record is
+    joined to the periods of validity in its own bucket, which are two on average however often its route changes.
     """
     offered = schedules(versions).select(
         "lookup_key",
@@ -112,41 +112,47 @@ def enrich_as_of_arrival(bus_records: DataFrame, versions: DataFrame, few_versio
         F.coalesce("schedule.change_seq", "schedule.line_no").alias("number"),
         "schedule",
     )
-    in_turn = (
-        Timeline.of(offered, ["lookup_key"], ["since", "number"])
-        .before(best_before=greatest(F.col("schedule")))
-        .after(next=neighbour("since"))
-        .counted("versions")
-        .rows.withColumn("schedule", F.greatest("schedule", "best_before"))
+    changed = F.nullif("since", F.lit(_SINCE_EVER))
+    in_turn = Timeline.of(offered, ["lookup_key"], ["since", "number"]).folded(
+        before={"best_before": greatest(F.col("schedule"))},
+        after={"next": neighbour("since")},
+        overall={"first_change": least(changed), "last_change": greatest(changed), "versions": total(F.lit(1))},
+    )
+    periods = stage(in_turn.rows.withColumn("schedule", F.greatest("schedule", "best_before")).drop("best_before")).rows
+
+    def bucket(micros: str) -> str:
+        into_changes = f"greatest(least({micros}, last_change), first_change) - first_change"
+        return f"coalesce(({into_changes}) DIV ((last_change - first_change) DIV versions + 1), 0)"
+
+    buckets = f"explode(sequence({bucket('since')}, {bucket('next.since')})) AS bucket"
+    filed = stage(periods.selectExpr("lookup_key AS route", buckets, "since", "next.since AS until", "schedule")).rows
+    scales = periods.where("next IS NULL").select("lookup_key", "first_change", "last_change", "versions")
+    records, arrival = with_lookup_key(bus_records), "unix_micros(arrived_at)"
+    in_force = f"since <= {arrival} AND coalesce({arrival} < until, true)"
+    found = records.join(scales, "lookup_key", "left").join(
+        filed, F.expr(f"lookup_key = route AND bucket = {bucket(arrival)} AND {in_force}"), "left"
     )
-    periods = stage(in_turn.drop("best_before"), most=F.max("versions"))
-    records = with_lookup_key(bus_records)
-    arrival = F.unix_micros("arrived_at")
-
-    if (periods.measures["most"] or 0) <= few_versions:
-        valid = (F.col("since") <= arrival) & F.coalesce(arrival < F.col("next.since"), F.lit(True))
-        table = periods.rows.withColumnRenamed("lookup_key", "route")
-        found = records.join(table, (F.col("lookup_key") == F.col("route")) & valid, "left")
-    else:
-        asking = records.withColumns({"since": arrival, "number": F.col("seq")})
-        merged = union_all([asking, periods.rows.select(*offered.columns)]).withColumn("asks", F.isnull("schedule"))
-        series = Timeline.of(merged, ["lookup_key"], ["since", "asks", "number"])
-        found = series.before(seen=nearest(F.col("schedule"))).rows.where("asks").withColumn("schedule", F.col("seen"))
     return _unpacked(found.select(*records.columns, "schedule"))
 
 
 def enriched_json() -> Column:
-    """An enriched record's payload: all original fields, unknown ones too, and the schedule, with sorted keys."""
+    """An enriched record's payload: all original fields, unknown ones too, and the schedule, with sorted keys.
+
+    Every number keeps the text that it was sent as.
+    """
     added = [*SCHEDULE, "schedule_match"]
-    original = F.map_filter(members(F.try_parse_json("payload")), lambda name, _: ~name.isin(added))
     schedule = F.create_map(*(part for name in added for part in (F.lit(name), F.col(name).cast("variant"))))
+
+    def with_schedule(original: Column) -> Column:
+        return F.map_concat(F.map_filter(original, lambda name, _: ~name.isin(added)), schedule)
+
     # A compact payload is sorted already and has no quote inside a value, so the schedule is spliced into its text.
     spliced = F.col("payload")
     for number, (follower, names) in enumerate(_INSERTED_BEFORE.items()):
         unmatched = ",".join(f'"{name}":{"false" if name == "schedule_match" else "null"}' for name in names)
         insert, key = F.coalesce(F.get("inserts", number), F.lit(unmatched)), f'"{follower}":'
         spliced = F.replace(spliced, F.lit(key), F.concat(insert, F.lit(f",{key}")))
-    return F.when(F.col("compact"), spliced).otherwise(members_json(F.map_concat(original, schedule)))
+    return F.when(F.col("compact"), spliced).otherwise(edited_json(F.col("payload"), with_schedule))
 
 
 def coverage(bus_records: DataFrame, versions: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import random
+import re
 
 import pytest
 
 from metrolens.feeds import BUS_GPS
 from metrolens.operators import routes
 from metrolens.operators.validation import valid_records
-from tests.builders import TABLES, ping, record, records, table_of
+from tests.builders import TABLES, ping, printed, record, records, table_of
 from tests.comparison import assert_same_rows
 
 LINES = [(1, "R1", "first line", None, None), (2, "R1", "last line", None, None), (3, "R2", None, None, None)]
@@ -28,10 +30,10 @@ def test_the_key_names_the_route_and_a_schedule_of_nulls_still_matches(spark):
     assert_same_rows(found.select("seq", "route_name", "schedule_match"), expected)
 
 
-@pytest.mark.parametrize("few_versions", [256, 3])
-def test_both_ways_of_looking_up_as_of_arrival_agree_with_brute_force(strained, few_versions):
+@pytest.mark.parametrize("change_count", [40, 10_000])
+def test_looking_up_as_of_arrival_agrees_with_brute_force(strained, change_count):
     rng = random.Random(12)
-    changes = [(rng.choice(["R1", "R1", "R3"]), rng.randrange(5, 30)) for _ in range(40)]
+    changes = [(rng.choice(["R1", "R1", "R3"]), rng.randrange(5, 30)) for _ in range(change_count)]
     pings = [(rng.choice(["R1", "R3", "R9"]), rng.randrange(35)) for _ in range(120)]
     table = versions(strained, [record({"route_name": f"change {n}"}, *change) for n, change in enumerate(changes)])
     buses = valid_records(records(strained, [record(ping(0, "B"), *sent) for sent in pings]), BUS_GPS)
@@ -40,5 +42,25 @@ def test_both_ways_of_looking_up_as_of_arrival_agree_with_brute_force(strained,
         seen = [f"change {n}" for n, (key, time) in enumerate(changes) if key == route and time <= arrived]
         return ["last line" if route == "R1" else None, *seen][-1]
 
-    found = routes.enrich_as_of_arrival(buses, table, few_versions).select("seq", "route_name")
+    found = routes.enrich_as_of_arrival(buses, table).select("seq", "route_name")
     assert_same_rows(found, [(seq, name(*sent)) for seq, sent in enumerate(pings, start=1)])
+
+
+def test_a_route_with_many_versions_does_not_change_the_plan(spark):
+    def plan(change_count: int) -> list[str]:
+        table = versions(spark, [record({"route_name": "changed"}, "R1", second) for second in range(change_count)])
+        found = routes.enrich_as_of_arrival(valid_records(records(spark, [ping(0, "B")]), BUS_GPS), table)
+        return re.findall(r"- (\w+)", found._jdf.queryExecution().executedPlan().toString())
+
+    assert plan(10_000) == plan(2) and not {"Sort", "Exchange"} & set(plan(2))
+
+
+def test_numbers_keep_the_text_that_they_were_sent_as(spark):
+    unknown = '{"z": 1e400, "m": {"b": [20.0, -0, 1E+2], "a": "\\" 7"}, "9": %s, ' % ("1234567" * 6)
+    sent = unknown + printed(ping(0, "B"))[1:]
+    buses = valid_records(records(spark, [record(sent, "R2")]), BUS_GPS)
+    found = routes.enrich(buses, routes.schedules(routes.current_routes(versions(spark, []))))
+    written = json.loads(found.select(routes.enriched_json()).first()[0], parse_float=list, parse_int=list)
+    schedule = {**dict.fromkeys(routes.SCHEDULE), "schedule_match": True}
+    assert written == {**json.loads(sent, parse_float=list, parse_int=list), **schedule}
+    assert list(written) == sorted(written) and list(written["m"]) == ["a", "b"]
