@@ -12,19 +12,21 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metrolens.feeds import DEVICE_FEEDS, VALIDATED_FEEDS, Feed
-from metrolens.functions.times import DAY, period_start
+from metrolens.functions.times import MICROS
 from metrolens.jobs import meters, reports, routes
-from metrolens.jobs.archive import TopicArchive
+from metrolens.jobs.archive import RETENTION_DAYS, TopicArchive
+from metrolens.jobs.energy_archive import EnergyArchive
 from metrolens.operators import profiling
 from metrolens.plans.catalog import all_queries
 from metrolens.session import build_session
+from metrolens.sources.archives import Archive
 from metrolens.sources.csv_files import read_timetable
 from metrolens.sources.topics import read_topic
 from metrolens.streaming import air, energy, enrichment, fleet, incidents, ingest, readers, remediation, silence
@@ -52,22 +54,24 @@ def city(
     output: str,
     progress: str,
     every: str | None = None,
+    end_of_input: bool = False,
 ) -> None:
     """Run validation, enrichment, energy summaries, advisories and incident detection together."""
     topics = bus_gps, air_quality, smart_meters, traffic_signals, route_changes
-    run_city(spark, CitySettings(*topics, timetable_csv, zone_profile_csv, output, progress, every))
+    run_city(spark, CitySettings(*topics, timetable_csv, zone_profile_csv, output, progress, every, end_of_input))
 
 
 def head(spark: SparkSession, source: str, records: int = 10) -> None:
     """Print the first records of a topic."""
-    profiling.first_records(read_topic(spark, source, to_decode=False), records).show(records, truncate=False)
+    profiling.first_records(read_topic(spark, source), records).show(records, truncate=False)
 
 
 def error_report(
     spark: SparkSession, dead_letters: str, output: str, duration: int = 300, start: datetime | None = None
 ) -> DataFrame:
     """Write the dead letters' error types as CSV, for every period of that many seconds or for the one from start."""
-    return reports.write_error_report(read_topic(spark, dead_letters), output, duration, start)
+    letters = read_topic(spark, dead_letters, start, start and start + timedelta(seconds=duration))
+    return reports.write_error_report(letters, output, duration, start)
 
 
 def lag_series(spark: SparkSession, offsets: str, output: str) -> DataFrame:
@@ -104,23 +108,39 @@ def merge_corrections(spark: SparkSession, source: str, folder: str) -> None:
 
 
 def backfill_energy(spark: SparkSession, source: str, folder: str, since: datetime | None = None) -> None:
-    """Build the repairable ward archive, or repair it with what has arrived since the start of a day."""
-    records = read_topic(spark, source)
-    if since is not None:
-        records = records.where(F.col("arrived_at") >= period_start(F.lit(since), DAY))
-    meters.EnergyArchive(spark, folder).add_days(records)
+    """Repair the ward archive with late readings.
 
+    The first repair reads the whole topic. Later ones read what has arrived from the start of the UTC day of ``since``.
+    """
+    archive = EnergyArchive(spark, folder)
+    day = since and since.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
+    archive.repair(read_topic(spark, source, day if archive.has_been_repaired else None))
+    _name_superseded(archive.table)
 
-def archive_topic(spark: SparkSession, topic_name: str, source: str, folder: str) -> DataFrame:
-    """Add a topic to the archive, and expire what is past its retention."""
+
+def compact_energy(spark: SparkSession, folder: str, last_settled_date: date) -> None:
+    """Merge the small files of the ward archive's days up to and including that date."""
+    archive = EnergyArchive(spark, folder)
+    archive.compact(F.lit(last_settled_date))
+    _name_superseded(archive.table)
+
+
+def archive_topics(
+    spark: SparkSession, topic_name: list[str], source: list[str], folder: str, now: datetime | None = None
+) -> DataFrame:
+    """Add topics to the archive, and expire what is past its retention. Now is by default the newest arrival."""
     archive = TopicArchive(spark, folder)
-    archive.add({topic_name: read_topic(spark, source, to_decode=False)})
-    report = archive.retention_report(archive.expire())
-    for path in archive.table.superseded():
-        _LOG.warning("written by an earlier run and no longer needed: %s", path)
+    archive.add({name: read_topic(spark, location) for name, location in zip(topic_name, source, strict=True)})
+    report = archive.retention_report(archive.expire(now and round(now.timestamp() * MICROS)))
+    _name_superseded(archive.table)
     return report
 
 
+def _name_superseded(table: Archive) -> None:
+    for path in table.superseded():
+        _LOG.warning("written by an earlier run and no longer needed: %s", path)
+
+
 COMMANDS: dict[str, Callable] = {
     "city": city,
     "ingest": ingest.start_ingest,
@@ -144,8 +164,10 @@ COMMANDS: dict[str, Callable] = {
     "land-meters": land_meters,
     "merge-corrections": merge_corrections,
     "backfill-energy": backfill_energy,
-    "archive": archive_topic,
+    "compact-energy": compact_energy,
+    "archive": archive_topics,
     "error-report": error_report,
+    "sample-lag": readers.sample_lag,
     "lag-series": lag_series,
     "active-devices": active_devices,
     "head": head,
@@ -165,8 +187,17 @@ def _validated_feed(name: str) -> Feed:
     return feeds[name]
 
 
-_PARSERS = {"str": str, "int": int, "datetime": _utc_time, "Feed": _validated_feed}
+_PARSING = {
+    "str": {"type": str},
+    "list[str]": {"nargs": "+"},
+    "int": {"type": int},
+    "bool": {"action": "store_true"},
+    "date": {"type": date.fromisoformat},
+    "datetime": {"type": _utc_time},
+    "Feed": {"type": _validated_feed},
+}
 _HELP = {
+    "end_of_input": "no more pings will ever come, so make the last checks of the routes that have gone quiet",
     "every": 'keep running, with a micro-batch at this interval, such as "10 seconds"; otherwise stop when up to date',
     "progress": "folder in which the job saves its progress, to resume from after a stop",
     "source": "input topic: a Parquet file or folder, or kafka://<brokers>/<topic>",
@@ -179,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     choices = {
         "name": list(all_queries()),
         "priority": readers.PRIORITIES,
+        "topic_name": list(RETENTION_DAYS),
         "feed_name": [feed.name for feed in DEVICE_FEEDS],
     }
     commands.add_parser("queries", help="List the ready-made queries.")
@@ -189,11 +221,11 @@ def build_parser() -> argparse.ArgumentParser:
             required = option.default is inspect.Parameter.empty
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=_PARSERS[option.annotation.removesuffix(" | None")],
                 required=required,
                 default=None if required else option.default,
-                choices=choices.get(option.name),
                 help=_HELP.get(option.name),
+                **({"choices": choices[option.name]} if option.name in choices else {}),
+                **_PARSING[option.annotation.removesuffix(" | None")],
             )
     return parser
 

@@ -1,72 +1,110 @@
-"""The archive of raw topics, and its retention."""
+"""The archive of topics, and its retention."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.functions.times import DAY, MICROS, utc_date
 from metrolens.operators.relational import union_all
+from metrolens.sources.archives import Archive
 from metrolens.sources.scratch import stage
 from metrolens.sources.tables import StoredTable
 from metrolens.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA
 
 # How many days each topic's records are kept.
-RETENTION_DAYS = {"bus_gps": 1, "traffic_signals": 7, "air_quality": 90, "dead_letters": 90, "smart_meters": 365}
+RAW_RETENTION_DAYS = {"bus_gps": 1, "traffic_signals": 7, "air_quality": 90, "dead_letters": 90, "smart_meters": 365}
+OUTPUT_RETENTION_DAYS = {"bus_gps_enriched": 1, "incidents": 30, "health_advisories": 90, "ward_energy_summary": 365}
+RETENTION_DAYS = RAW_RETENTION_DAYS | OUTPUT_RETENTION_DAYS
+# The payload field by which a topic's records age. Those of other topics age by their arrival.
+_TIME_FIELDS = {"incidents": "event_time", "health_advisories": "window_end", "ward_energy_summary": "window_end"}
 
-_DAY = ["topic", "arrival_date"]
+_DAY = ["topic", "date"]
 
 
 class TopicArchive:
-    """Unchanged records, partitioned by topic and date of arrival."""
+    """Unchanged records with their ``record_time``, partitioned by topic and the date of that time."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder, f"{RECORD_SCHEMA}, topic STRING, arrival_date DATE", _DAY)
+    def __init__(self, spark: SparkSession, folder: str, retention_days: Mapping[str, int] = RETENTION_DAYS):
+        schema = f"{RECORD_SCHEMA}, record_time TIMESTAMP, topic STRING, date DATE"
+        self.table = Archive(spark, folder, schema, _DAY, ["seq"])
+        self._expired_until = StoredTable(spark, f"{folder}/_expiry", "cutoffs MAP<STRING, BIGINT>")
+        self._retention_days = retention_days
 
     def add(self, topics: Mapping[str, DataFrame]) -> None:
-        """Archive the records that are not archived yet. A log is in order of arrival, so writing needs no shuffle."""
-        records = union_all(rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
-        dated = records.withColumn("arrival_date", utc_date("arrived_at"))
-        self.table.merge(dated.join(self.table.read(), [*_DAY, "seq"], "left_anti"), lambda rows: rows)
-        self.table.tidy()
+        """Append the records that are neither archived nor expired. Only their own days of the archive are read."""
+        if unknown := sorted(topics.keys() - self._retention_days.keys()):
+            raise ValueError(f"no retention is set for {', '.join(unknown)}")
+        records = union_all(
+            rows.withColumns({"topic": F.lit(name), "record_time": _record_time(name)}) for name, rows in topics.items()
+        )
+        if cutoffs := self._cutoffs():
+            records = records.where(F.coalesce(F.col("record_time") >= _cutoff(cutoffs), F.lit(True)))
+        self.table.append(records.withColumn("date", utc_date("record_time")))
 
     def replay(self, topic: str) -> DataFrame:
         """The topic's archived records."""
         return self.table.read().where(F.col("topic") == topic).select(*RECORD_COLUMNS)
 
-    def expire(self, retention_days: Mapping[str, int] = RETENTION_DAYS) -> DataFrame:
-        """Remove the records that arrived more than their topic's retention before the archive's newest record.
+    def expire(self, now_micros: int | None = None) -> DataFrame:
+        """Remove the records that lie more than their topic's retention before now, by default the newest arrival.
 
         Whole days are dropped, the day that holds a cutoff is rewritten, and other days are untouched. Returns the
         ``expired_records`` of each topic and day.
         """
         archived = self.table.read()
-        newest = archived.agg(F.coalesce(F.unix_micros(F.max("arrived_at")), F.lit(0))).first()[0]
-        oldest_kept = {name: newest - days * DAY * MICROS for name, days in retention_days.items()}
-        cutoffs = (F.when(F.col("topic") == name, micros) for name, micros in oldest_kept.items())
-        cutoff = F.timestamp_micros(F.coalesce(*cutoffs))
-        expired = F.col("arrived_at") < cutoff
+        if now_micros is None:
+            now_micros = archived.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+        cutoff = _cutoff(self._cutoffs() if now_micros is None else self._advance_cutoffs(now_micros))
+        expired = F.col("record_time") < cutoff
         days = stage(
-            archived.where(F.col("arrival_date") <= utc_date(cutoff))
+            archived.where(F.col("date") <= utc_date(cutoff))
             .groupBy(*_DAY)
             .agg(F.count_if(expired).alias("expired_records"))
             .where("expired_records > 0"),
-            partitions=F.collect_list(F.expr("concat('topic=', topic, '/arrival_date=', string(arrival_date))")),
+            partitions=F.collect_list(F.expr("concat('topic=', topic, '/date=', string(date))")),
         )
         if days.count:
-            cut_days = archived.where(F.col("arrival_date") == utc_date(cutoff)).join(days.rows, _DAY, "left_semi")
-            self.table.replace(cut_days.where(~expired), emptied=days.measures["partitions"])
-            self.table.tidy()
+            cut_days = archived.where(F.col("date") == utc_date(cutoff)).join(days.rows, _DAY, "left_semi")
+            self.table.rewrite(cut_days.where(~expired), emptied=days.measures["partitions"])
         return days.rows
 
     def retention_report(self, expired: DataFrame) -> DataFrame:
         """What the archive now holds for each topic and day, beside what ``expire`` removed."""
-        days = self.table.read().groupBy(*_DAY)
-        kept = days.agg(F.count("*").alias("kept_records"), F.min("seq").alias("first_kept_seq"))
+        kept = self.table.read().groupBy(*_DAY)
+        firsts = F.min("seq").alias("first_kept_seq"), F.min("record_time").alias("oldest_kept_at")
         return (
-            kept.join(expired, _DAY, "full")
+            kept.agg(F.count("*").alias("kept_records"), *firsts)
+            .join(expired, _DAY, "full")
             .fillna(0, ["kept_records", "expired_records"])
-            .select(*_DAY, "kept_records", "expired_records", "first_kept_seq")
+            .select(*_DAY, "kept_records", "expired_records", "first_kept_seq", "oldest_kept_at")
         )
+
+    def _cutoffs(self) -> dict[str, int]:
+        """The time before which each topic has been expired, in microseconds."""
+        return self._expired_until.read().first().cutoffs if self._expired_until.latest_revision() >= 0 else {}
+
+    def _advance_cutoffs(self, now_micros: int) -> dict[str, int]:
+        stored = self._cutoffs()
+        due = {name: now_micros - days * DAY * MICROS for name, days in self._retention_days.items()}
+        cutoffs = stored | {name: max(micros, stored.get(name, micros)) for name, micros in due.items()}
+        if cutoffs != stored:
+            self._expired_until.replace(self._expired_until.spark.range(1).select(_as_map(cutoffs).alias("cutoffs")))
+            self._expired_until.tidy()
+        return cutoffs
+
+
+def _record_time(topic: str) -> Column:
+    if topic not in _TIME_FIELDS:
+        return F.col("arrived_at")
+    return F.coalesce(F.get_json_object("payload", f"$.{_TIME_FIELDS[topic]}").try_cast("timestamp"), "arrived_at")
+
+
+def _as_map(cutoffs: Mapping[str, int]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in cutoffs.items() for part in entry)).cast("map<string, bigint>")
+
+
+def _cutoff(cutoffs: Mapping[str, int]) -> Column:
+    return F.timestamp_micros(F.try_element_at(_as_map(cutoffs), F.col("topic")))

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.feeds import SMART_METERS
-from metrolens.functions.times import period_start, utc_date
+from metrolens.functions.times import utc_date
 from metrolens.operators.decoding import decode
-from metrolens.operators.energy import WINDOW_SECONDS
 from metrolens.operators.meters import corrected_readings
 from metrolens.operators.readings import METER_READING_FIELDS, all_present, meter_readings
-from metrolens.operators.relational import keep_last, union_all
+from metrolens.operators.relational import union_all
 from metrolens.sources.folders import AppendOnlyTable, partition_values
 from metrolens.sources.scratch import stage
 from metrolens.sources.tables import StoredTable
@@ -81,67 +80,3 @@ class CorrectedReadings:
 
     def read(self) -> DataFrame:
         return self._table.read().drop("event_date")
-
-
-class EnergyArchive:
-    """Ward windows by ward and date, which readings of any lateness can repair.
-
-    Each window keeps a subtotal for every day on which readings for it arrived. A repair sets the subtotals of the days
-    that it brings, so it needs none of the older readings, and repeating it changes nothing.
-    """
-
-    _WINDOW = ("ward_id", "window_start", "date")
-    _SUBTOTAL = "arrival_date: DATE, readings: BIGINT, kwh: DOUBLE, power_factors: DOUBLE, peak_voltage: DOUBLE"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = (
-            "ward_id STRING, window_start TIMESTAMP, date DATE, total_kwh_consumed DOUBLE, avg_power_factor DOUBLE, "
-            f"peak_voltage DOUBLE, subtotals ARRAY<STRUCT<{self._SUBTOTAL}>>"
-        )
-        self._table = StoredTable(spark, folder, schema, ["ward_id", "date"])
-
-    def add_days(self, records: DataFrame) -> None:
-        """Add records, rewriting only the wards and dates that they touch.
-
-        For each day of arrival among them, the records must be all that have arrived on that day so far.
-        """
-        subtotal = F.struct(
-            "arrival_date",
-            F.count("*").alias("readings"),
-            F.sum("kwh_reading").alias("kwh"),
-            F.sum("power_factor").alias("power_factors"),
-            F.max("voltage").alias("peak_voltage"),
-        )
-        placed = meter_readings(records).withColumns(
-            {
-                "window_start": period_start("event_time", WINDOW_SECONDS),
-                "date": utc_date("event_time"),
-                "arrival_date": utc_date("arrived_at"),
-            }
-        )
-        days = placed.groupBy(*self._WINDOW, "arrival_date").agg(F.array(subtotal).alias("subtotals"))
-        self._table.merge(days.drop("arrival_date"), self._totalled)
-        self._table.tidy()
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    @staticmethod
-    def outcome(since: Column) -> Column:
-        """What the arrivals from that date on did to a window: ``kept``, ``inserted`` or ``updated``."""
-        days = F.col("subtotals.arrival_date")
-        all_old, all_new = F.array_max(days) < since, F.array_min(days) >= since
-        return F.when(all_old, "kept").when(all_new, "inserted").otherwise("updated")
-
-    def _totalled(self, windows: DataFrame) -> DataFrame:
-        # A partition has at most 96 windows, so one shuffle by partition serves both aggregates and the writer.
-        tasks = windows.sparkSession.sparkContext.defaultParallelism
-        days = windows.repartition(tasks, *self._table.partition_by).select(*self._WINDOW, F.inline("subtotals"))
-        fullest = keep_last(days, [*self._WINDOW, "arrival_date"], by="readings")
-        subtotal = F.struct(*(name for name in days.columns if name not in self._WINDOW))
-        return fullest.groupBy(*self._WINDOW).agg(
-            F.sum("kwh").alias("total_kwh_consumed"),
-            (F.sum("power_factors") / F.sum("readings")).alias("avg_power_factor"),
-            F.max("peak_voltage").alias("peak_voltage"),
-            F.sort_array(F.collect_list(subtotal)).alias("subtotals"),
-        )

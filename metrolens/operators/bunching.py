@@ -101,10 +101,3 @@ def alerts_of(checks: DataFrame, rule: BunchingRule) -> DataFrame:
         F.timestamp_millis(F.col("armed_ms") + rule.duration_ms).alias("event_time"),
         F.round("distance_metres", 1).alias("distance_metres"),
     )
-
-
-def without_late(route_positions: DataFrame, disorder_ms: int, arrival_order: list[str]) -> DataFrame:
-    """Drop positions that are more than ``disorder_ms`` behind the latest one that arrived earlier on their route."""
-    arrivals = Timeline.of(route_positions, ["route_id"], arrival_order).before(latest_ms=greatest(F.col("ms")))
-    late = F.coalesce(F.col("ms") < F.col("latest_ms") - disorder_ms, F.lit(False))
-    return arrivals.rows.where(~late).drop("latest_ms")

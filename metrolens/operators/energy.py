@@ -14,6 +14,15 @@ from metrolens.operators.timeline import Timeline, greatest
 from metrolens.sources.scratch import stage
 
 WINDOW_SECONDS = 15 * MINUTE
+SUMMARY_FIELDS = {
+    "ward_id": "STRING",
+    "window_start": "TIMESTAMP",
+    "window_end": "TIMESTAMP",
+    "total_kwh_consumed": "DOUBLE",
+    "avg_power_factor": "DOUBLE",
+    "peak_voltage": "DOUBLE",
+}
+SUMMARY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SUMMARY_FIELDS.items())
 # Sums of doubles depend on their order in the last digits, so they are compared after rounding.
 _COMPARED_DECIMALS = 6
 

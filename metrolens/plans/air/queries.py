@@ -35,7 +35,7 @@ def advisory_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the advisory job half-day deliveries, restarting for each, and list everything it published."""
     data, run = Dataset(spark, data_dir), scratch_path(spark, "advisory-log")
     profile = data.as_csv("zone_profile")
-    replay = Replay.by_arrival(data.topic("air_quality", to_decode=False), _DELIVERY_SECONDS)
+    replay = Replay.by_arrival(data.topic("air_quality"), _DELIVERY_SECONDS)
     for _ in replay:
         finish(start_advisories(spark, replay.topic, profile, f"{run}/log", f"{run}/progress"))
     return read_advisory_log(spark, f"{run}/log").select(

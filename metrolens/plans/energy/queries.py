@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolens.functions.times import HOUR, start_of_date, utc_date
-from metrolens.jobs.meters import CorrectedReadings, EnergyArchive, Landing
+from metrolens.functions.times import HOUR, hour_of_day, plus_seconds, start_of_date, utc_date
+from metrolens.jobs.energy_archive import PARTITION, EnergyArchive
+from metrolens.jobs.meters import CorrectedReadings, Landing
 from metrolens.operators import energy, meters
-from metrolens.operators.readings import meter_readings
+from metrolens.operators.readings import METER_READING_FIELDS, meter_readings
 from metrolens.sources.dataset import Dataset
 from metrolens.sources.replay import Replay, log_part
-from metrolens.sources.scratch import scratch_path
-from metrolens.streaming.energy import read_archive, read_summaries, start_archiving, start_energy_job
+from metrolens.sources.scratch import scratch_path, stage
+from metrolens.streaming.energy import LATENESS_SECONDS, read_archive, read_summaries, start_archiving, start_energy_job
 from metrolens.streaming.runner import finish
 from metrolens.streaming.silence import read_silences, start_silence_alerts
 
@@ -39,7 +40,7 @@ def ward_energy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_energy_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive ward windows from half-day deliveries, restarting for each; readings for closed windows are dropped."""
     run = scratch_path(spark, "ward-archive")
-    replay = Replay.by_arrival(Dataset(spark, data_dir).topic("smart_meters", to_decode=False), 12 * HOUR)
+    replay = Replay.by_arrival(Dataset(spark, data_dir).topic("smart_meters"), 12 * HOUR)
     for _ in replay:
         finish(start_archiving(spark, replay.topic, f"{run}/archive", f"{run}/progress"))
     return read_archive(spark, f"{run}/archive").drop("window_end", "date")
@@ -56,20 +57,44 @@ def meter_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_energy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive what arrived before the last day, repair the archive with the last day's arrivals, and read it back."""
     data = Dataset(spark, data_dir)
-    newest = data.topic("smart_meters", to_decode=False).agg(utc_date(F.max("arrived_at"))).first()[0]
+    newest = data.topic("smart_meters").agg(utc_date(F.max("arrived_at"))).first()[0]
     last_day = F.lit(newest).cast("date")
     records, is_old = data.topic("smart_meters"), F.col("arrived_at") < start_of_date(last_day)
     archive = EnergyArchive(spark, scratch_path(spark, "ward-backfill"))
-    archive.add_days(records.where(is_old))
-    archive.add_days(records.where(~is_old))
-    return archive.read().withColumn("outcome", archive.outcome(since=last_day)).drop("subtotals")
+    archive.repair(records.where(is_old))
+    before = stage(archive.read().selectExpr("ward_id", "window_start", "readings AS old_readings")).rows
+    archive.repair(records.where(~is_old))
+    repaired = archive.read().join(before, ["ward_id", "window_start"], "left")
+    return repaired.selectExpr(
+        *("ward_id", "window_start", "date", "total_kwh_consumed", "avg_power_factor", "peak_voltage"),
+        "CASE WHEN old_readings IS NULL THEN 'inserted' WHEN old_readings < readings THEN 'updated' ELSE 'kept' END"
+        " AS outcome",
+    )
+
+
+def energy_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the closed ward windows in four loads, merge the files of finished days, and account for each day."""
+    readings = stage(_readings(spark, data_dir).select(*METER_READING_FIELDS), last=F.unix_micros(F.max("event_time")))
+    closed_until = plus_seconds(F.timestamp_micros(F.lit(readings.measures["last"]).cast("long")), -LATENESS_SECONDS)
+    closed = stage(energy.ward_windows(readings.rows).where(F.col("window_end") <= closed_until)).rows
+    archive = EnergyArchive(spark, scratch_path(spark, "ward-compaction"))
+    for load in range(4):
+        archive.append(closed.where(F.floor(hour_of_day("window_start") / 6) == load))
+    before = stage(archive.file_counts().withColumnRenamed("files", "files_before")).rows
+
+    last_settled_date = F.date_sub(utc_date(closed_until), 1)
+    archive.compact(last_settled_date)
+    days = archive.read().groupBy(*PARTITION, (F.col("date") <= last_settled_date).alias("settled"))
+    totals = F.sum("total_kwh_consumed").alias("total_kwh"), F.max("peak_voltage").alias("peak_voltage")
+    after = archive.file_counts().withColumnRenamed("files", "files_after")
+    return days.agg(F.count("*").alias("windows"), *totals).join(before, PARTITION).join(after, PARTITION)
 
 
 def meter_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the meter feed, in two loads, into a table in which corrections replace earlier values."""
     data = Dataset(spark, data_dir)
     table = CorrectedReadings(spark, scratch_path(spark, "corrections"))
-    load_number = log_part(data.topic("smart_meters", to_decode=False), parts=2)
+    load_number = log_part(data.topic("smart_meters"), parts=2)
     for load in range(2):
         table.merge(data.topic("smart_meters").where(load_number == load))
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolens.feeds import AIR_QUALITY, BUS_GPS, DEVICE_FEEDS, VALIDATED_FEEDS, Feed
-from metrolens.jobs.archive import RETENTION_DAYS, TopicArchive
+from metrolens.jobs.archive import RAW_RETENTION_DAYS, TopicArchive
 from metrolens.jobs.reports import store_device_sketches, write_error_report
 from metrolens.operators import dead_letters, profiling, validation
 from metrolens.operators.relational import union_all
@@ -105,7 +105,7 @@ def device_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten records of every topic."""
     data = Dataset(spark, data_dir)
-    heads = {name: profiling.first_records(data.topic(name, to_decode=False).drop("arrived_at")) for name in TOPICS}
+    heads = {name: profiling.first_records(data.topic(name).drop("arrived_at")) for name in TOPICS}
     return union_all(head.select(F.lit(name).alias("topic"), "*") for name, head in heads.items())
 
 
@@ -132,7 +132,7 @@ def active_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that hold 2% or more of a partition and so overload its reader."""
     data = Dataset(spark, data_dir)
-    feeds = (data.topic(feed.name, to_decode=False).withColumn("feed", F.lit(feed.name)) for feed in DEVICE_FEEDS)
+    feeds = (data.topic(feed.name).withColumn("feed", F.lit(feed.name)) for feed in DEVICE_FEEDS)
     return profiling.heavy_keys(union_all(feeds))
 
 
@@ -140,8 +140,8 @@ def topic_archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw topics by day, expire what is past its retention, and account for both."""
     data = Dataset(spark, data_dir)
     archive = TopicArchive(spark, scratch_path(spark, "archive"))
-    archive.add({name: data.topic(name, to_decode=False) for name in RETENTION_DAYS})
-    return archive.retention_report(archive.expire())
+    archive.add({name: data.topic(name) for name in RAW_RETENTION_DAYS})
+    return archive.retention_report(archive.expire()).withColumnRenamed("date", "arrival_date").drop("oldest_kept_at")
 
 
 def _records(data: Dataset, feeds: Iterable[Feed]) -> dict[str, DataFrame]:

@@ -11,13 +11,12 @@ from metrolens.sources.dataset import Dataset
 from metrolens.sources.replay import Replay
 from metrolens.sources.scratch import scratch_path, stage
 from metrolens.sources.topics import create_topic
-from metrolens.streaming.detectors import BunchingDetector, EmergencyDetector, GridlockDetector
 from metrolens.streaming.incidents import (
     read_incidents,
     read_notifications,
-    start_detector,
     start_incident_detection,
     start_notifications,
+    start_strict_bunching,
 )
 from metrolens.streaming.runner import finish
 
@@ -60,22 +59,22 @@ def bus_bunching_late_drop(spark: SparkSession, data_dir: str, deliveries: int =
     """Detect bunching as a live job would, restarting for each delivery and dropping pings over 30 seconds late."""
     run = scratch_path(spark, "live-bunching")
     create_topic(spark, f"{run}/incidents")
-    replay = Replay.in_parts(Dataset(spark, data_dir).topic("bus_gps", to_decode=False), deliveries)
+    replay = Replay.in_parts(Dataset(spark, data_dir).topic("bus_gps"), deliveries)
     for still_to_come in replay:
-        # A replay knows when no more pings can come, so it never has to guess whether a route has gone quiet.
-        detector = BunchingDetector(strict=True, patience_ms=None if still_to_come else 0)
-        finish(start_detector(spark, detector, replay.topic, f"{run}/incidents", f"{run}/progress"))
+        outputs = f"{run}/incidents", f"{run}/progress"
+        finish(start_strict_bunching(spark, replay.topic, *outputs, end_of_input=not still_to_come))
     return read_incidents(spark, f"{run}/incidents").select(*bunching.PAIR, "event_time", "distance_metres")
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Detect emergencies and gridlock as a scheduled job would, resuming from saved progress for each delivery."""
+    """Run all three detectors as a scheduled job would, resuming from saved progress for each delivery."""
     data, run = Dataset(spark, data_dir), scratch_path(spark, "resumed")
-    create_topic(spark, f"{run}/incidents")
-    for feed, detector in (("air_quality", EmergencyDetector()), ("traffic_signals", GridlockDetector())):
-        replay = Replay.in_parts(data.topic(feed, to_decode=False), deliveries)
-        for _ in replay:
-            finish(start_detector(spark, detector, replay.topic, f"{run}/incidents", f"{run}/progress/{feed}"))
+    replays = [Replay.in_parts(data.topic(feed), deliveries) for feed in ("air_quality", "traffic_signals", "bus_gps")]
+    locations = *(replay.topic for replay in replays), f"{run}/incidents", f"{run}/progress"
+    for number in range(deliveries):
+        for replay in replays:
+            replay.deliver(number)
+        finish(*start_incident_detection(spark, *locations, end_of_input=number == deliveries - 1))
     published = read_incidents(spark, f"{run}/incidents")
     return published.select("incident_type", "entity_id", "zone", "event_time", "aqi", "avg_wait_sec")
 
@@ -112,5 +111,5 @@ def _detect_live(data: Dataset) -> str:
     """Run the detectors over the feeds' backlog, and return the incident topic."""
     run = scratch_path(data.spark, "incidents")
     sources = data.path("air_quality"), data.path("traffic_signals"), data.path("bus_gps")
-    finish(*start_incident_detection(data.spark, *sources, f"{run}/incidents", f"{run}/progress"))
+    finish(*start_incident_detection(data.spark, *sources, f"{run}/incidents", f"{run}/progress", end_of_input=True))
     return f"{run}/incidents"

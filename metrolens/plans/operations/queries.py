@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from metrolens.feeds import DEVICE_FEEDS
+from metrolens.functions.times import DAY, MICROS, period_number
+from metrolens.jobs.archive import OUTPUT_RETENTION_DAYS, TopicArchive
 from metrolens.jobs.reports import write_lag_series
 from metrolens.operators import consumers
+from metrolens.operators.relational import union_all
 from metrolens.sources.dataset import Dataset
+from metrolens.sources.folders import read_folder
 from metrolens.sources.replay import Replay
 from metrolens.sources.scratch import scratch_path, stage
+from metrolens.sources.topics import read_topic
 from metrolens.streaming.city import CitySettings, output_counts, run_city
 from metrolens.streaming.energy import start_live_summaries
 from metrolens.streaming.incidents import start_incident_detection
 from metrolens.streaming.monitor import JobMonitor
-from metrolens.streaming.readers import PRIORITIES, read_consumption, start_reader
+from metrolens.streaming.readers import PRIORITIES, read_consumption, read_lag_samples, sample_lag, start_reader
 from metrolens.streaming.runner import finish, start_together
 
 
@@ -49,7 +57,7 @@ def consumer_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_priority_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the traffic feed to both readers in three deliveries. The standard one misses the second and catches up."""
     run = scratch_path(spark, "readers")
-    replay = Replay.in_parts(Dataset(spark, data_dir).topic("traffic_signals", to_decode=False), parts=3)
+    replay = Replay.in_parts(Dataset(spark, data_dir).topic("traffic_signals"), parts=3)
     for still_to_come in replay:
         running = ("high",) if still_to_come == 1 else PRIORITIES
         readers = (start_reader(spark, name, replay.topic, f"{run}/consumed", f"{run}/progress") for name in running)
@@ -57,9 +65,64 @@ def traffic_priority_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_consumption(spark, f"{run}/consumed")
 
 
+def reader_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the traffic feed day by day, and sample both readers' lag when only the urgent one has caught up."""
+    records, run = Dataset(spark, data_dir).topic("traffic_signals"), scratch_path(spark, "reader-lag")
+    day_ends = sorted(records.groupBy(period_number("arrived_at", DAY)).agg(F.max("seq")).collect())
+    replay = Replay(records, F.coalesce(*(F.when(F.col("seq") <= seq, day) for day, seq in day_ends), F.lit(0)))
+    locations = replay.topic, f"{run}/consumed", f"{run}/progress"
+    for day, _ in day_ends:
+        replay.deliver(day)
+        finish(start_reader(spark, "high", *locations))
+        midnight = datetime.fromtimestamp((day + 1) * DAY, UTC)
+        sample_lag(spark, replay.topic, f"{run}/progress", f"{run}/samples", midnight)
+        finish(start_reader(spark, "standard", *locations))
+    return read_lag_samples(spark, f"{run}/samples")
+
+
 def city_jobs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run validation, enrichment, summaries, advisories and incident detection together, and count every output."""
-    data, run = Dataset(spark, data_dir), scratch_path(spark, "city")
+    return output_counts(spark, _run_all_jobs(Dataset(spark, data_dir)))
+
+
+def output_topic_retention(
+    spark: SparkSession, data_dir: str, days_ahead: Sequence[int] = (0, 29, 89, 364)
+) -> DataFrame:
+    """Archive the jobs' four output topics, and expire them today and as their retention periods run out."""
+    data = Dataset(spark, data_dir)
+    settings, archive = _run_all_jobs(data), TopicArchive(spark, scratch_path(spark, "output-archive"))
+    archive.add({name: read_topic(spark, settings.output_of(name)) for name in OUTPUT_RETENTION_DAYS})
+    arrivals = union_all(data.topic(feed.name) for feed in DEVICE_FEEDS)
+    today = arrivals.agg(F.coalesce(F.unix_micros(F.max("arrived_at")), F.lit(0))).first()[0]
+    topics = spark.range(1).select(F.explode(F.lit(list(OUTPUT_RETENTION_DAYS))).alias("topic"))
+
+    def expired_after(days: int) -> DataFrame:
+        by_day = union_all([topics, archive.retention_report(archive.expire(today + days * DAY * MICROS))])
+        counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("kept_records", "expired_records"))
+        by_topic = by_day.groupBy("topic", F.lit(days).alias("days_ahead"))
+        return stage(by_topic.agg(*counts, F.min("oldest_kept_at").alias("oldest_kept_at"))).rows
+
+    return union_all(map(expired_after, days_ahead))
+
+
+def live_job_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a job on each of the four feeds, and sample its throughput, backlog and alert latency from start to end."""
+    data, run = Dataset(spark, data_dir), scratch_path(spark, "monitored")
+    sources = data.path("air_quality"), data.path("traffic_signals"), data.path("bus_gps")
+
+    def jobs() -> Iterator[StreamingQuery]:
+        yield from start_incident_detection(spark, *sources, f"{run}/incidents", f"{run}/detectors", end_of_input=True)
+        yield start_live_summaries(spark, data.path("smart_meters"), f"{run}/summaries", f"{run}/energy")
+
+    queries = start_together(jobs())
+    monitor = JobMonitor(spark, queries, f"{run}/incidents")
+    at_start = stage(monitor.snapshot()).rows
+    finish(*queries, on_tick=lambda: monitor.check(f"{run}/health", every_seconds=10))
+    return union_all([at_start, read_folder(spark, f"{run}/health", at_start.schema), stage(monitor.snapshot()).rows])
+
+
+def _run_all_jobs(data: Dataset) -> CitySettings:
+    run = scratch_path(data.spark, "city")
     settings = CitySettings(
         bus_gps=data.path("bus_gps"),
         air_quality=data.path("air_quality"),
@@ -70,24 +133,10 @@ def city_jobs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         zone_profile_csv=data.as_csv("zone_profile"),
         output=f"{run}/output",
         progress=f"{run}/progress",
+        end_of_input=True,
     )
-    run_city(spark, settings)
-    return output_counts(spark, settings)
-
-
-def live_job_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a job on each of the four feeds, and report its throughput, backlog and wall-clock alert latency."""
-    data, run = Dataset(spark, data_dir), scratch_path(spark, "monitored")
-    sources = data.path("air_quality"), data.path("traffic_signals"), data.path("bus_gps")
-
-    def jobs() -> Iterator[StreamingQuery]:
-        yield from start_incident_detection(spark, *sources, f"{run}/incidents", f"{run}/progress/incidents")
-        yield start_live_summaries(spark, data.path("smart_meters"), f"{run}/summaries", f"{run}/progress/energy")
-
-    queries = start_together(jobs())
-    monitor = JobMonitor(spark, queries, f"{run}/incidents")
-    finish(*queries)
-    return stage(monitor.snapshot()).rows
+    run_city(data.spark, settings)
+    return settings
 
 
 def _offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
-    def topic(self, name: str, *, to_decode: bool = True) -> DataFrame:
-        return read_topic(self.spark, self.path(name), to_decode=to_decode)
+    def topic(self, name: str) -> DataFrame:
+        return read_topic(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(escape_glob(self.path(name)))

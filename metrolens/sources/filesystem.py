@@ -36,24 +36,15 @@ class Location:
             raise OSError(f"could not create {self.path}")
         return self
 
-    def size_up_to(self, limit: int) -> int:
-        """Bytes under the path. The listing stops once it has seen ``limit``."""
-        size, unvisited = 0, [self._path]
-        while unvisited and size < limit:
-            entries = self._system.listStatusIterator(unvisited.pop())
-            while size < limit and entries.hasNext():
-                entry = entries.next()
-                if entry.isDirectory():
-                    unvisited.append(entry.getPath())
-                else:
-                    size += entry.getLen()
-        return min(size, limit)
-
     def find(self, pattern: str) -> list[str]:
-        """Relative paths of the entries that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        matches = self._system.globStatus(Location(self.spark, f"{escape_glob(self.path)}/{pattern}")._path) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        """Relative paths of the entries that match a glob pattern. They leave the JVM in one call, however many."""
+        depth, jvm = pattern.count("/") + 1, self.spark._jvm
+        matches = self._system.globStatus(Location(self.spark, f"{escape_glob(self.path)}/{pattern}")._path)
+        if not matches:
+            return []
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed.split("\0"))
 
     def rename(self, target: Location) -> None:
         if target.exists() or not self._system.rename(self._path, target._path):
@@ -61,7 +52,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder that this run created. These are the only paths that the library ever removes."""
+    """A folder or file that this run created. These are the only paths that the library ever removes."""
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -5,17 +5,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metrolens.sources.filesystem import Location, OwnFolder, escape_glob
 
 
-def append_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> bool:
-    """Add the rows as the subfolder ``name``, unless it is there already. Return whether they were written.
+def append_once(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), subfolders: Collection[str] = ()
+) -> bool:
+    """Add the rows as the subfolder ``name``, unless it is there already. Return whether they were computed.
 
-    The rows are written under a hidden name and then renamed, so readers see all of them or none.
+    The rows are written under a hidden name and then renamed, so readers see all of them or none. A write without rows
+    leaves nothing behind, unless it names ``subfolders`` that must exist.
     """
     parent = Location(rows.sparkSession, folder)
     target = parent / name
@@ -23,11 +26,14 @@ def append_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
         return False
     unfinished = OwnFolder(rows.sparkSession, f"{parent.path}/.unfinished-{uuid.uuid4().hex}")
     try:
-        rows.write.parquet(unfinished.path, partitionBy=list(partition_by))
-        unfinished.rename(target)
-    except Exception:
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(unfinished.path, partitionBy=list(partition_by))
+        for subfolder in subfolders:
+            (unfinished / subfolder).make_folder()
+        if subfolders or written.get["rows"]:
+            unfinished.rename(target)
+    finally:
         unfinished.remove()
-        raise
     return True
 
 
@@ -65,12 +71,13 @@ def in_partitions(column: str, values: Collection[str]) -> Column:
 
 
 class AppendOnlyTable:
-    """A partitioned table that holds each record, known by its ``seq``, once. A record's partition never changes."""
+    """A partitioned table that holds each record, known by its ``key``, once. A record's partition never changes."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str, key: Sequence[str] = ("seq",)):
         self.folder = Location(spark, folder)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self.key = list(key)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the partitions with the given values."""
@@ -82,6 +89,6 @@ class AppendOnlyTable:
 
         Repeating a load, or finishing one that failed half-way, doubles nothing.
         """
-        unseen = rows.join(self.read(partitions), "seq", "left_anti").select(*self.schema.names)
+        unseen = rows.join(self.read(partitions), self.key, "left_anti").select(*self.schema.names)
         writer = unseen.hint("rebalance", self.partition_by).write
         writer.parquet(self.folder.path, mode="append", partitionBy=self.partition_by)

@@ -36,10 +36,15 @@ class Replay:
         """Deliveries that cut the log into equally long stretches of ``seq``."""
         return cls(records, log_part(records, parts))
 
+    def deliver(self, number: int) -> None:
+        """Hand over the delivery with that number, which may be empty."""
+        if (waiting := self._waiting / f"delivery={number}").exists():
+            waiting.rename(self._delivered / f"delivery-{number}")
+
     def __iter__(self) -> Iterator[int]:
         numbers = sorted(int(name.removeprefix("delivery=")) for name in self._waiting.find("delivery=*"))
         for done, number in enumerate(numbers, start=1):
-            (self._waiting / f"delivery={number}").rename(self._delivered / f"delivery-{number}")
+            self.deliver(number)
             yield len(numbers) - done
 
 

@@ -32,13 +32,17 @@ class Staged:
         return Staged(rows, self.count * copies, {})
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="metrolens-"))
     return context.getCheckpointDir()

@@ -13,17 +13,17 @@ from metrolens.sources.scratch import stage
 
 
 class StoredTable:
-    """A table laid out as ``revision=N/<partition folders>``, in which a partition's newest revision counts.
+    """A table laid out as ``_revisions/revision=N/<partition folders>``. A partition's newest revision counts.
 
     Overwriting a partition in place loses it if the job dies between the delete and the rename. Here a change only
     adds a revision that holds the partitions it touches. ``tidy`` then removes the superseded folders that this object
     wrote. Those of earlier runs are left alone, and ``superseded`` lists them. One job at a time may write, and
-    partition columns must not be null.
+    partition columns must not be null. The underscore keeps a plain Parquet read from adding up all revisions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.folder = Location(spark, folder)
+        self.folder = Location(spark, folder) / "_revisions"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self._own_revisions: set[int] = set()
@@ -44,10 +44,9 @@ class StoredTable:
         """
         if revision is None:
             revision = self.latest_revision() + 1
-        if append_once(rows.select(*self.schema.names), self.folder.path, f"revision={revision}", self.partition_by):
+        rows, emptied = rows.select(*self.schema.names), list(emptied) if self.partition_by else [""]
+        if append_once(rows, self.folder.path, f"revision={revision}", self.partition_by, emptied):
             self._own_revisions.add(revision)
-        for partition in emptied:
-            Location(self.spark, self._path(revision, partition)).make_folder()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: replace the partitions that the rows touch by ``combine`` of their stored and their new rows."""
@@ -65,6 +64,10 @@ class StoredTable:
         """The newest revision's number, or -1 for a new table."""
         return max(map(_revision_of, self.folder.find("revision=*")), default=-1)
 
+    def newest_revisions(self) -> dict[str, int]:
+        """The revision that counts for each partition, by the partition's relative folder."""
+        return {partition: revisions[-1] for partition, revisions in self._history().items()}
+
     def superseded(self) -> list[str]:
         """Folders that no longer count and may be deleted."""
         return [self._path(revision, partition) for revision, partition in self._superseded()]

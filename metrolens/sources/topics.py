@@ -7,6 +7,8 @@ which needs Spark's Kafka connector on the class path and may end in its options
 
 from __future__ import annotations
 
+import math
+from datetime import datetime
 from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +20,14 @@ from metrolens.sources.folders import append_once
 RECORD_SCHEMA = "seq BIGINT, topic_partition INT, record_key STRING, payload STRING, arrived_at TIMESTAMP"
 RECORD_COLUMNS = ("seq", "topic_partition", "record_key", "payload", "arrived_at")
 FOLDER_TOPIC_PARTITIONS = 12
+POSITION_SLOTS = 32
+LANES = 4
 MAX_BATCH_BYTES_SETTING = "spark.metrolens.maxBytesPerTrigger"
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_LIMIT = 1 << 16
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTHWHILE_TASK_BYTES = 256 << 10
+_DEFAULT_BATCH_BYTES = 64 << 30
+_TASK_LIMIT = 1 << 22
 
 
 def is_kafka(location: str) -> bool:
@@ -36,70 +40,100 @@ def create_topic(spark: SparkSession, location: str) -> None:
         Location(spark, location).make_folder()
 
 
-def read_topic(spark: SparkSession, location: str, *, to_decode: bool = True) -> DataFrame:
-    """Every record that the topic holds now. Pass ``to_decode=False`` if payloads will not be parsed."""
+def read_topic(
+    spark: SparkSession, location: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """The records that the topic holds now, or those that arrived in ``[since, until)``. Others are not fetched."""
     if is_kafka(location):
-        return from_kafka(spark.read.format("kafka").options(**kafka_read_options(location)).load())
-    records = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(escape_glob(location))
-    return _spread_if_small(records, location) if to_decode else records
+        records = from_kafka(spark.read.format("kafka").options(**kafka_read_options(location, since, until)).load())
+    else:
+        records = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", True).parquet(escape_glob(location))
+    if since is not None:
+        records = records.where(F.col("arrived_at") >= since)
+    return records if until is None else records.where(F.col("arrived_at") < until)
 
 
-def stream_topic(spark: SparkSession, location: str) -> DataFrame:
+def stream_topic(spark: SparkSession, location: str, *, divisible: bool = False) -> DataFrame:
     """The topic as a stream, from its earliest record.
 
-    Whatever is waiting in a folder forms one micro-batch, unless ``MAX_BATCH_BYTES_SETTING`` limits that. The query's
-    progress reports each batch's first and last arrival, in epoch milliseconds, as metrics named after the location.
+    Whatever is waiting forms one micro-batch, so nothing in a backlog is late. A job whose rows cannot depend on where
+    batches end says that it is ``divisible``. It gets a folder's backlog in batches of ``MAX_BATCH_BYTES_SETTING``,
+    and so saves its progress on the way.
+
+    The query's progress has metrics named after the location: each batch's ``first_seq``, and its ``last_seqs`` by
+    partition number modulo ``POSITION_SLOTS``.
     """
-    arrival = F.unix_millis("arrived_at")
-    span = F.min(arrival).alias("read_from_ms"), F.max(arrival).alias("read_until_ms")
+    slot = f"pmod(topic_partition, {POSITION_SLOTS})"
+    last_seqs = ", ".join(f"max(if({slot} = {number}, seq, NULL))" for number in range(POSITION_SLOTS))
+    position = F.min("seq").alias("first_seq"), F.expr(f"array({last_seqs}) AS last_seqs")
     if is_kafka(location):
         records = from_kafka(spark.readStream.format("kafka").options(**kafka_read_options(location)).load())
-        return records.observe(location, *span)
+        return records.observe(location, *position)
     pattern = escape_glob(location)
     if Location(spark, location).is_file():
         # The file source refuses a plain file, but takes a pattern that matches just that file.
         folder, slash, name = pattern.rpartition("/")
         pattern = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
-    if batch_bytes := spark.conf.get(MAX_BATCH_BYTES_SETTING, None):
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _spread_if_small(reader.parquet(pattern).observe(location, *span), location)
+    if divisible:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(MAX_BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+    return reader.parquet(pattern).observe(location, *position)
 
 
-def as_records(rows: DataFrame, seq: Column, key: Column, payload: Column, *extra: str) -> DataFrame:
-    """Shape rows as records that arrive now. A folder topic also stores the ``extra`` columns."""
+def as_records(
+    rows: DataFrame, seq: Column, key: Column, payload: Column, *extra: Column | str, arrived_at: Column | None = None
+) -> DataFrame:
+    """Shape rows as records, which by default arrive now. A folder topic also stores the ``extra`` columns."""
     key = key.cast("string")
     return rows.select(
         seq.cast("long").alias("seq"),
         F.pmod(F.hash(key), FOLDER_TOPIC_PARTITIONS).alias("topic_partition"),
         key.alias("record_key"),
         payload.alias("payload"),
-        F.current_timestamp().alias("arrived_at"),
+        (F.current_timestamp() if arrived_at is None else arrived_at).alias("arrived_at"),
         *extra,
     )
 
 
 def next_seq(spark: SparkSession, location: str) -> int:
     """A ``seq`` after all records of a folder topic. Kafka assigns its own offsets, so there any will do."""
-    if is_kafka(location) or not Location(spark, location).exists():
+    if is_kafka(location) or not Location(spark, location).find("[!._]*"):
         return 0
-    return read_topic(spark, location, to_decode=False).agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
+    return read_topic(spark, location).agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
+
+
+def new_positions(spark: SparkSession, location: str, writer: str, lane: int = 0) -> Column:
+    """A unique ``seq`` for each row, after those of the earlier writes whose names begin with ``writer``.
+
+    Jobs that write to one topic at the same time each take their own ``lane``, a number below ``LANES``.
+    """
+    earlier = [] if is_kafka(location) else Location(spark, location).find(f"{escape_glob(writer)}-*")
+    first = next_seq(spark, f"{location}/{earlier[-1]}" if earlier else location) // LANES + 1
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return (first + row_in_task * _TASK_LIMIT + F.spark_partition_id()) * LANES + lane
 
 
-def publish(records: DataFrame, location: str, write_name: str) -> bool:
-    """Append records to a topic, and return whether they were written.
+def publish(records: DataFrame, location: str, write_name: str, *, ordered: bool = True) -> bool:
+    """Append records to a topic, unless that write has been made. Return whether they were computed.
 
-    A folder takes each ``write_name`` exactly once; Kafka takes the records at least once.
+    A folder takes each ``write_name`` exactly once. Kafka takes the records at least once, and each key's in order
+    unless ``ordered`` is false.
     """
     if not is_kafka(location):
         return append_once(records, location, write_name)
-    to_kafka(records).write.format("kafka").options(**kafka_write_options(location)).save()
+    to_kafka(records, ordered).write.format("kafka").options(**kafka_write_options(location)).save()
     return True
 
 
-def kafka_read_options(location: str) -> dict[str, str]:
+def kafka_read_options(location: str, since: datetime | None = None, until: datetime | None = None) -> dict[str, str]:
     topic, options = _kafka_address(location)
-    return {"subscribe": topic, "startingOffsets": "earliest", **options}
+    span = {"startingOffsets": "earliest"}
+    if since is not None:
+        start = str(math.floor(since.timestamp() * 1000))
+        span = {"startingTimestamp": start, "startingOffsetsByTimestampStrategy": "latest"}
+    if until is not None:
+        span["endingTimestamp"] = str(math.ceil(until.timestamp() * 1000))
+    return {"subscribe": topic, **span, **options}
 
 
 def kafka_write_options(location: str) -> dict[str, str]:
@@ -118,10 +152,15 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(records: DataFrame) -> DataFrame:
-    """Turn records into the connector's rows. Kafka keeps a key's order only if one producer sends that key."""
-    sender = F.coalesce("record_key", F.col("seq").cast("string"))
-    return records.repartition(sender).sortWithinPartitions("seq").selectExpr("record_key AS key", "payload AS value")
+def to_kafka(records: DataFrame, ordered: bool = True) -> DataFrame:
+    """Turn records into the connector's rows.
+
+    Kafka keeps a key's order only if one task sends all of that key. Otherwise every task sends the records it has,
+    with no shuffle for a hot key to skew.
+    """
+    if ordered:
+        records = records.repartition(F.coalesce("record_key", F.col("seq").cast("string"))).sortWithinPartitions("seq")
+    return records.selectExpr("record_key AS key", "payload AS value")
 
 
 def _kafka_address(location: str) -> tuple[str, dict[str, str]]:
@@ -130,13 +169,3 @@ def _kafka_address(location: str) -> tuple[str, dict[str, str]]:
     if not brokers or not topic:
         raise ValueError(f"expected kafka://<brokers>/<topic>, got kafka://{address}")
     return topic, {"kafka.bootstrap.servers": brokers, **dict(parse_qsl(options))}
-
-
-def _spread_if_small(records: DataFrame, location: str) -> DataFrame:
-    """Give every core a share of a topic that Spark would split among few, as decoding costs more than reading."""
-    spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    enough = cores * _SMALLEST_SPLIT_BYTES // 2
-    size = Location(spark, location).size_up_to(enough)
-    tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
-    return records.repartition(tasks, "seq") if size < enough and tasks > 1 else records

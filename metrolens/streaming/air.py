@@ -12,8 +12,8 @@ from metrolens.operators.readings import air_readings
 from metrolens.operators.relational import keep_last
 from metrolens.sources.csv_files import read_zone_profile
 from metrolens.sources.folders import append_once, read_folder
-from metrolens.sources.topics import RECORD_SCHEMA, as_records, create_topic, publish, stream_topic
-from metrolens.streaming.runner import ROCKSDB_STATE, MicroBatch, run_without_output, start_job, state_per_core
+from metrolens.sources.topics import RECORD_SCHEMA, as_records, create_topic, new_positions, publish, stream_topic
+from metrolens.streaming.runner import ROCKSDB_STATE, MicroBatch, run_without_output, start_job, state_partitions
 from metrolens.streaming.watermarks import true_times, with_lateness
 
 LATENESS = "20 minutes"
@@ -61,12 +61,12 @@ def start_advisories(
 
     def send(batch: MicroBatch) -> None:
         payload = F.to_json(F.struct(*ADVISORY_FIELDS), {"timestampFormat": ISO_MILLIS, "timeZone": "UTC"})
-        unhealthy = advisories(batch.rows, zone_profile)
-        records = as_records(unhealthy, F.lit(batch.number), F.col("zone"), payload, "last_arrival")
+        unhealthy, seq = advisories(batch.rows, zone_profile), new_positions(spark, topic, batch.writer)
+        records = as_records(unhealthy, seq, F.col("zone"), payload, "last_arrival")
         if not publish(records, topic, batch.name):
             run_without_output(batch)
 
-    return start_job(windows, send, "health_advisories", progress, every, "update", state_per_core(spark))
+    return start_job(windows, send, "health_advisories", progress, every, [source], "update", state_partitions(spark))
 
 
 def read_advisory_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,8 @@ def start_deduplication(
     Every reading is remembered for ever, on disk. Give ``lateness``, such as ``"90 days"``, to forget older readings
     and to drop those that arrive that late.
     """
-    readings = air_readings(stream_topic(spark, source)).select("sensor_id", "zone", "event_time", *POLLUTANTS, "aqi")
+    records = stream_topic(spark, source, divisible=lateness is None)
+    readings = air_readings(records).select("sensor_id", "zone", "event_time", *POLLUTANTS, "aqi")
     # On a stream, dropDuplicates shuffles every copy to one task. An aggregate merges copies before the shuffle.
     unseen = (
         (with_lateness(readings, lateness) if lateness else readings)
@@ -104,8 +105,8 @@ def start_deduplication(
         if not append_once(true_times(batch.rows, "event_time") if lateness else batch.rows, folder, batch.name):
             run_without_output(batch)
 
-    state = ROCKSDB_STATE | state_per_core(spark)
-    return start_job(unseen, store, "air_deduplication", progress, every, "update", state)
+    state = ROCKSDB_STATE | state_partitions(spark)
+    return start_job(unseen, store, "air_deduplication", progress, every, [source], "update", state)
 
 
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ class CitySettings:
     output: str
     progress: str
     every: str | None = None
+    end_of_input: bool = False
 
     def output_of(self, name: str) -> str:
         return f"{self.output}/{name}"
@@ -47,10 +48,10 @@ class CitySettings:
 def run_city(spark: SparkSession, settings: CitySettings) -> None:
     """Run every job. Live, they run side by side under a monitor until one ends.
 
-    On a backlog, validation finishes first, so that the jobs which read its output see all of it.
+    Validation works off its backlog first, so that the jobs which read its output find none of that late.
     """
+    finish(*start_together(_validation_jobs(spark, replace(settings, every=None))))
     if settings.every is None:
-        finish(*start_together(_validation_jobs(spark, settings)))
         finish(*start_together(_analysis_jobs(spark, settings)))
         return
     queries = start_together(chain(_validation_jobs(spark, settings), _analysis_jobs(spark, settings)))
@@ -67,8 +68,9 @@ def _validation_jobs(spark: SparkSession, settings: CitySettings) -> Iterator[St
 def _analysis_jobs(spark: SparkSession, settings: CitySettings) -> Iterator[StreamingQuery]:
     output, progress, every = settings.output_of, settings.progress_of, settings.every
     air, buses = output(AIR_QUALITY.name), output(BUS_GPS.name)
+    feeds = air, settings.traffic_signals, buses
     yield from start_incident_detection(
-        spark, air, settings.traffic_signals, buses, output("incidents"), progress("incidents"), every
+        spark, *feeds, output("incidents"), progress("incidents"), every, end_of_input=settings.end_of_input
     )
     yield start_enrichment(
         spark,
@@ -76,9 +78,9 @@ def _analysis_jobs(spark: SparkSession, settings: CitySettings) -> Iterator[Stre
         settings.timetable_csv,
         settings.route_changes,
         output("bus_gps_enriched"),
-        output("dlq"),
-        progress("enrichment"),
-        every,
+        dead_letters=None,
+        progress=progress("enrichment"),
+        every=every,
     )
     yield start_advisories(
         spark, air, settings.zone_profile_csv, output("health_advisories"), progress("advisories"), every
@@ -96,7 +98,7 @@ def _analysis_jobs(spark: SparkSession, settings: CitySettings) -> Iterator[Stre
 def output_counts(spark: SparkSession, settings: CitySettings) -> DataFrame:
     """The number of records in each output. A window that was published several times counts once."""
     topics = ("air_quality", "bus_gps", "dlq", "bus_gps_enriched", "incidents")
-    outputs = {name: read_topic(spark, settings.output_of(name), to_decode=False) for name in topics}
+    outputs = {name: read_topic(spark, settings.output_of(name)) for name in topics}
     outputs["ward_energy_summary"] = read_summaries(spark, settings.output_of("ward_energy_summary"))
     outputs["health_advisories"] = read_advisories(spark, settings.output_of("health_advisories"))
     return union_all(

@@ -1,7 +1,8 @@
 """The three incident detectors, one micro-batch at a time.
 
 Each remembers the few past readings that can still affect an alert, puts them before the new ones, and applies the same
-operator as a query over stored history. ``is_new`` tells the two kinds apart.
+operator as a query over stored history. ``is_new`` tells the two kinds apart. Only the sensors, junctions and routes
+that a batch concerns are worked out and saved again.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from metrolens.operators import air, bunching, incidents, proximity, traffic
 from metrolens.operators.readings import air_readings, bus_pings, signal_readings
 from metrolens.operators.relational import keep_last, look_up, top_per_group
-from metrolens.sources.scratch import stage
+from metrolens.operators.timeline import Timeline, greatest
+from metrolens.sources.scratch import Staged, stage
 
 _ARRIVAL_ORDER = ["is_new", "seq"]
 _PAIR_SCHEMA = "route_id STRING, bus_id_1 STRING, bus_id_2 STRING"
@@ -25,14 +27,18 @@ Tables = dict[str, DataFrame]
 
 class Detector(Protocol):
     incident_type: ClassVar[str]
+    key: ClassVar[str]
     memory: ClassVar[dict[str, str]]
 
     def step(self, records: DataFrame, recalled: Tables) -> tuple[DataFrame, Tables]:
-        """The new incidents, and the tables to remember in the schemas of ``memory``."""
+        """The new incidents, and all that is to be remembered of each ``key`` that changed."""
 
 
-def _one_after_the_other(recalled: DataFrame, new: DataFrame) -> DataFrame:
-    return new.withColumn("is_new", F.lit(True)).unionByName(recalled.withColumn("is_new", F.lit(False)))
+def _after_their_past(new: DataFrame, recalled: DataFrame, key: str) -> Staged:
+    """The new rows, with the few that are remembered of their keys."""
+    staged = stage(new.withColumn("is_new", F.lit(True)))
+    past = recalled.join(staged.rows.select(key).distinct(), key, "left_semi")
+    return staged.view(staged.rows.unionByName(past.withColumn("is_new", F.lit(False))))
 
 
 @dataclass(frozen=True)
@@ -42,13 +48,14 @@ class EmergencyDetector:
     threshold: int = air.EMERGENCY_AQI
 
     incident_type: ClassVar[str] = incidents.AQI_EMERGENCY
+    key: ClassVar[str] = "sensor_id"
     memory: ClassVar[dict[str, str]] = {
         "alerts": "seq BIGINT, sensor_id STRING, zone STRING, event_time TIMESTAMP, aqi DOUBLE, arrived_at TIMESTAMP"
     }
 
     def step(self, records: DataFrame, recalled: Tables) -> tuple[DataFrame, Tables]:
         new = air.emergency_candidates(air_readings(records), self.threshold)
-        alerts = air.newer_than_all_before(_one_after_the_other(recalled["alerts"], new), _ARRIVAL_ORDER)
+        alerts = air.newer_than_all_before(_after_their_past(new, recalled["alerts"], self.key), _ARRIVAL_ORDER)
         latest = keep_last(alerts, ["sensor_id"], by="event_time")
         return incidents.from_emergencies(alerts.where("is_new"), self.threshold), {"alerts": latest}
 
@@ -60,6 +67,7 @@ class GridlockDetector:
     rule: traffic.GridlockRule = traffic.DEFAULT_GRIDLOCK
 
     incident_type: ClassVar[str] = incidents.TRAFFIC_GRIDLOCK
+    key: ClassVar[str] = "junction_id"
     memory: ClassVar[dict[str, str]] = {
         "waits": (
             "seq BIGINT, junction_id STRING, zone STRING, event_time TIMESTAMP, avg_wait_sec DOUBLE, "
@@ -68,7 +76,7 @@ class GridlockDetector:
     }
 
     def step(self, records: DataFrame, recalled: Tables) -> tuple[DataFrame, Tables]:
-        waits = stage(_one_after_the_other(recalled["waits"], traffic.waits(signal_readings(records))))
+        waits = _after_their_past(traffic.waits(signal_readings(records)), recalled["waits"], self.key)
         alerts = traffic.alerting_waits(waits, self.rule, _ARRIVAL_ORDER).where("is_new")
         latest_first = [F.desc(column) for column in _ARRIVAL_ORDER]
         latest = top_per_group(waits.rows, ["junction_id"], latest_first, self.rule.cycles, rank="age")
@@ -81,8 +89,8 @@ class BunchingDetector:
 
     A route is settled up to its latest ping minus that allowance. The detector remembers each bus's last settled
     position, the pings that are not settled yet, and the state of the pairs that were close at the settled moment.
-    A ping that arrives for a settled time is dropped. A backlog is sorted as a whole, unless ``strict`` asks to judge
-    each ping on its arrival; then the way the feed is cut into micro-batches makes no difference.
+    A ping that arrives for a settled time is left out, and returned in the table ``late``. A backlog is sorted as a
+    whole, unless ``strict`` asks to judge each ping on its arrival; then it makes no difference where batches end.
 
     A quiet route never settles, so its checks are made once any route's pings are ``patience_ms`` past them. With
     ``None`` they wait for the route itself. Positions are kept for ever unless ``forget_after_ms`` is given.
@@ -95,15 +103,24 @@ class BunchingDetector:
     forget_after_ms: int | None = None
 
     incident_type: ClassVar[str] = incidents.BUS_BUNCHING
+    key: ClassVar[str] = "route_id"
     memory: ClassVar[dict[str, str]] = {
         "positions": "seq BIGINT, route_id STRING, bus_id STRING, ms BIGINT, lat DOUBLE, lon DOUBLE",
-        "routes": "route_id STRING, settled_ms BIGINT",
+        "routes": "route_id STRING, settled_ms BIGINT, next_check_ms BIGINT",
         "pairs": f"{_PAIR_SCHEMA}, seq BIGINT, armed_ms BIGINT, alerted BOOLEAN",
         "early_alerts": f"{_PAIR_SCHEMA}, check_ms BIGINT",
     }
 
     def step(self, records: DataFrame, recalled: Tables) -> tuple[DataFrame, Tables]:
-        positions = proximity.take_turns(self._timely_positions(records, recalled))
+        new = self._judged(proximity.positions(bus_pings(records)), recalled["routes"])
+        clock = self._clock(new, recalled["routes"])
+        patience_ends = F.lit(None if clock is None else clock - self.patience_ms)
+        timely = new.rows.where("NOT is_late").drop("is_late")
+        overdue = recalled["routes"].where(F.col("next_check_ms") < patience_ends)
+        concerned = timely.select(self.key).union(overdue.select(self.key)).distinct()
+        recalled = {name: rows.join(concerned, self.key, "left_semi") for name, rows in recalled.items()}
+
+        positions = proximity.take_turns(new.view(timely.unionByName(recalled["positions"])))
         latest = positions.rows.where("turn = turns")
         routes = stage(latest.select("route_id", (F.col("ms") - self.disorder_ms).alias("settled_ms")))
 
@@ -115,30 +132,37 @@ class BunchingDetector:
         )
         checks = look_up(bunching.checks_made(encounters, self.rule), routes, "route_id")
 
-        due = F.expr("check_ms < settled_ms")
-        if self.patience_ms is not None and positions.count:
-            due |= F.col("check_ms") < positions.measures["last_ms"] - self.patience_ms
+        due = F.col("check_ms") < F.greatest("settled_ms", patience_ends)
+        waiting = checks.where(F.col("fresh") & ~due).groupBy(self.key).agg(F.min("check_ms").alias("next_check_ms"))
         alert_key = [*bunching.PAIR, "check_ms"]
         raised = checks.where(F.col("fresh") & due).join(recalled["early_alerts"], alert_key, "left_anti")
         ever_raised = raised.select(*alert_key).unionByName(recalled["early_alerts"])
 
         kept = {
             "positions": self._positions_to_keep(look_up(positions.rows, routes, "route_id")),
-            "routes": routes.rows,
+            "routes": routes.rows.join(waiting, self.key, "left"),
             "pairs": self._pairs_when_settled(look_up(encounters.rows, routes, "route_id"), checks),
             "early_alerts": look_up(ever_raised, routes, "route_id").where("check_ms >= settled_ms"),
         }
+        if new.measures["late"]:
+            kept["late"] = new.rows.where("is_late").drop("is_late")
         return incidents.from_bunching(bunching.alerts_of(raised, self.rule), self.rule), kept
 
-    def _timely_positions(self, records: DataFrame, recalled: Tables) -> DataFrame:
-        new = proximity.positions(bus_pings(records))
+    def _judged(self, new: DataFrame, routes: DataFrame) -> Staged:
+        """The new positions with ``is_late``. A late one is never the latest, so it sets no clock."""
+        judged, settled = new, F.col("settled_ms")
         if self.strict:
-            # Remembered positions were timely when they came. Taken by time, none of them can look late now.
-            place = F.expr("if(is_new, seq, ms)")
-            arrivals = _one_after_the_other(recalled["positions"], new).withColumn("place", place)
-            return bunching.without_late(arrivals, self.disorder_ms, ["is_new", "place"]).select(*new.columns)
-        timely = new.join(recalled["routes"], "route_id", "left").where("settled_ms IS NULL OR ms >= settled_ms")
-        return timely.drop("settled_ms").unionByName(recalled["positions"])
+            judged = Timeline.of(new, [self.key], ["seq"]).before(latest_ms=greatest(F.col("ms"))).rows
+            settled = F.greatest(settled, F.col("latest_ms") - self.disorder_ms)
+        is_late = F.coalesce(F.col("ms") < settled, F.lit(False)).alias("is_late")
+        judged = judged.join(routes, self.key, "left").select(*new.columns, is_late)
+        return stage(judged, late=F.count_if("is_late"), last_ms=F.max("ms"))
+
+    def _clock(self, new: Staged, routes: DataFrame) -> int | None:
+        """The latest time on any route, if quiet routes are to be checked by it."""
+        if self.patience_ms is None:
+            return None
+        return routes.agg(F.greatest(F.max("settled_ms") + self.disorder_ms, F.lit(new.measures["last_ms"]))).first()[0]
 
     def _positions_to_keep(self, positions: DataFrame) -> DataFrame:
         if self.forget_after_ms is not None:

@@ -6,34 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metrolens.functions.times import ISO_SECONDS, utc_date
-from metrolens.operators.energy import ward_windows
+from metrolens.functions.times import ISO_SECONDS, MINUTE, utc_date
+from metrolens.jobs.energy_archive import EnergyArchive
+from metrolens.operators.energy import SUMMARY_FIELDS, SUMMARY_SCHEMA, ward_windows
 from metrolens.operators.readings import METER_READING_FIELDS, meter_readings
 from metrolens.operators.relational import keep_last
-from metrolens.sources.folders import read_parquet, restore_empty_text
-from metrolens.sources.topics import as_records, create_topic, publish, read_topic, stream_topic
-from metrolens.streaming.runner import (
-    MicroBatch,
-    run_without_output,
-    start_job,
-    start_query,
-    start_together,
-    state_per_core,
-)
+from metrolens.sources.scratch import stage
+from metrolens.sources.topics import as_records, create_topic, new_positions, publish, read_topic, stream_topic
+from metrolens.streaming.runner import MicroBatch, run_without_output, start_job, start_together, state_partitions
 from metrolens.streaming.watermarks import true_times, with_lateness
 
-LATENESS = "45 minutes"
-SUMMARY_FIELDS = {
-    "ward_id": "STRING",
-    "window_start": "TIMESTAMP",
-    "window_end": "TIMESTAMP",
-    "total_kwh_consumed": "DOUBLE",
-    "avg_power_factor": "DOUBLE",
-    "peak_voltage": "DOUBLE",
-}
-ARCHIVE_PARTITIONS = ["ward_id", "date"]
-
-_SUMMARY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SUMMARY_FIELDS.items())
+LATENESS_SECONDS = 45 * MINUTE
+LATENESS = f"{LATENESS_SECONDS} seconds"
 
 
 def start_energy_job(
@@ -53,22 +37,27 @@ def start_live_summaries(
     create_topic(spark, summaries)
 
     def send(batch: MicroBatch) -> None:
-        records = as_records(batch.rows, F.lit(batch.number), F.col("ward_id"), summary_json())
+        seq = new_positions(spark, summaries, batch.writer)
+        records = as_records(batch.rows, seq, F.col("ward_id"), summary_json())
         if not publish(records, summaries, batch.name):
             run_without_output(batch)
 
     windows = _windows(spark, source, lateness)
-    return start_job(windows, send, "ward_summaries", progress, every, "update", state_per_core(spark))
+    return start_job(windows, send, "ward_summaries", progress, every, [source], "update", state_partitions(spark))
 
 
 def start_archiving(
     spark: SparkSession, source: str, archive: str, progress: str, every: str | None = None, lateness: str = LATENESS
 ) -> StreamingQuery:
     """Append every window exactly once, when it closes, to Parquet partitioned by ward and date."""
-    # A ward has at most 96 windows a day, so one task per partition is even and writes one file.
-    windows = _windows(spark, source, lateness).repartition(*ARCHIVE_PARTITIONS)
-    writer = windows.writeStream.format("parquet").option("path", archive).partitionBy(*ARCHIVE_PARTITIONS)
-    return start_query(spark, writer, "ward_archive", progress, every, state_per_core(spark))
+    table = EnergyArchive(spark, archive)
+
+    def append(batch: MicroBatch) -> None:
+        if (closed := stage(batch.rows)).count:
+            table.append(closed.rows)
+
+    windows = _windows(spark, source, lateness)
+    return start_job(windows, append, "ward_archive", progress, every, [source], "append", state_partitions(spark))
 
 
 def _windows(spark: SparkSession, source: str, lateness: str) -> DataFrame:
@@ -84,12 +73,11 @@ def summary_json() -> Column:
 
 def read_summaries(spark: SparkSession, summaries: str) -> DataFrame:
     """The values last published for each ward and window."""
-    records = read_topic(spark, summaries, to_decode=False)
-    published = records.select("seq", F.inline(F.array(F.from_json("payload", _SUMMARY_SCHEMA))))
+    records = read_topic(spark, summaries)
+    published = records.select("seq", F.inline(F.array(F.from_json("payload", SUMMARY_SCHEMA))))
     return keep_last(published, ["ward_id", "window_start"]).select(*SUMMARY_FIELDS)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The closed windows. Spark's log of committed files hides what a failed batch left behind."""
-    windows = read_parquet(spark, archive, f"{_SUMMARY_SCHEMA}, readings BIGINT, date DATE")
-    return restore_empty_text(windows, ARCHIVE_PARTITIONS).select(*SUMMARY_FIELDS, "readings", "date")
+    """The archived windows, with all repairs."""
+    return EnergyArchive(spark, archive).read()

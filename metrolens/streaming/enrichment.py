@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,20 +12,14 @@ from metrolens.feeds import BUS_GPS
 from metrolens.functions.payloads import text_of
 from metrolens.functions.times import parse_event_time
 from metrolens.operators import routes
+from metrolens.operators.relational import union_all
 from metrolens.operators.validation import valid_records
 from metrolens.sources.csv_files import read_timetable
 from metrolens.sources.folders import append_once, read_folder
-from metrolens.sources.topics import (
-    RECORD_COLUMNS,
-    RECORD_SCHEMA,
-    as_records,
-    create_topic,
-    publish,
-    read_topic,
-    stream_topic,
-)
-from metrolens.streaming.ingest import rejects_dead_lettered
-from metrolens.streaming.runner import MicroBatch, start_job
+from metrolens.sources.scratch import stage
+from metrolens.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, as_records, create_topic, publish, stream_topic
+from metrolens.streaming.ingest import without_rejects
+from metrolens.streaming.runner import KeyedMemory, MicroBatch, start_job
 
 _DECODED = ("route_id", "compact")
 _ENRICHED_FIELDS = {**BUS_GPS.fields, **dict.fromkeys(routes.SCHEDULE, "string"), "schedule_match": "boolean"}
@@ -35,20 +31,27 @@ def start_enrichment(
     timetable_csv: str,
     changelog: str,
     enriched: str,
-    dead_letters: str,
+    dead_letters: str | None,
     progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Validate bus records and enrich the good ones from the route table as it stands when each micro-batch starts."""
+    """Validate bus records and enrich the good ones from the route table as it stands when each micro-batch starts.
+
+    Each route's winning change is remembered, so only new changes are read. A source that has been validated already
+    needs no ``dead_letters``.
+    """
     create_topic(spark, enriched)
-    timetable = read_timetable(spark, timetable_csv)
+    lines = routes.timetable_versions(read_timetable(spark, timetable_csv))
+    memory = _route_memory(spark, progress)
 
     def enrich(batch: MicroBatch) -> None:
-        current = routes.current_routes(routes.all_versions(timetable, read_topic(spark, changelog)))
-        with rejects_dead_lettered(batch, BUS_GPS, dead_letters, *_DECODED) as valid:
-            _publish_enriched(routes.enrich(valid, routes.schedules(current)), enriched, batch)
+        known, new = _take_in_changes(batch, memory)
+        current = routes.current_routes(union_all([lines, known, new]))
+        buses = replace(batch, rows=batch.rows.where("NOT is_change"))
+        valid = without_rejects(buses, BUS_GPS, dead_letters, *_DECODED) if dead_letters else _valid(buses.rows)
+        _publish_enriched(routes.enrich(valid, routes.schedules(current)), enriched, batch)
 
-    return start_job(stream_topic(spark, source), enrich, "bus_enrichment", progress, every)
+    return start_job(_with_changes(spark, source, changelog), enrich, "bus_enrichment", progress, every, [source])
 
 
 def start_live_enrichment(
@@ -62,27 +65,54 @@ def start_live_enrichment(
 ) -> StreamingQuery:
     """Enrich each valid bus record from the route table as it stood when that record arrived.
 
-    The result is the same whether the job keeps up or works off a backlog. It keeps its own copy of the changes it has
-    read, so it does not mind if the changelog is compacted.
+    The result is the same whether the job keeps up or works off a backlog. It keeps its own history of the changes, so
+    it does not mind if the changelog is compacted, but reads that only for records older than a remembered change.
     """
     create_topic(spark, enriched)
     lines = routes.timetable_versions(read_timetable(spark, timetable_csv))
-    changes_folder = f"{progress}/route-changes"
+    memory, history = _route_memory(spark, progress), f"{progress}/route-changes"
 
     def enrich(batch: MicroBatch) -> None:
-        append_once(routes.changelog_versions(batch.rows.where("is_change")), changes_folder, batch.name)
-        versions = lines.unionByName(read_folder(spark, changes_folder, routes.VERSION_SCHEMA))
-        records = valid_records(batch.rows.where("NOT is_change"), BUS_GPS).select(*RECORD_COLUMNS, *_DECODED)
-        _publish_enriched(routes.enrich_as_of_arrival(records, versions), enriched, batch)
+        known, new = _take_in_changes(batch, memory)
+        append_once(new, history, batch.name)
+        buses, versions = batch.rows.where("NOT is_change"), [lines, known, new]
+        if batch.number:
+            earliest = buses.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
+            too_new = known.where(F.unix_micros("changed_at") > F.lit(earliest))
+            if not too_new.isEmpty():
+                versions.append(read_folder(spark, history, routes.VERSION_SCHEMA).join(too_new, "route_id", "semi"))
+        _publish_enriched(routes.enrich_as_of_arrival(_valid(buses), union_all(versions)), enriched, batch)
+
+    return start_job(_with_changes(spark, source, changelog), enrich, "live_bus_enrichment", progress, every, [source])
+
+
+def _with_changes(spark: SparkSession, source: str, changelog: str) -> DataFrame:
+    """Both topics as one stream. All waiting changes come first, so it does not matter where the buses are cut."""
+    buses = stream_topic(spark, source, divisible=True).withColumn("is_change", F.lit(False))
+    return buses.unionByName(stream_topic(spark, changelog).withColumn("is_change", F.lit(True)))
+
+
+def _route_memory(spark: SparkSession, progress: str) -> KeyedMemory:
+    return KeyedMemory(spark, progress, "route_id", winners=routes.VERSION_SCHEMA)
+
+
+def _take_in_changes(batch: MicroBatch, memory: KeyedMemory) -> tuple[DataFrame, DataFrame]:
+    """Remember the batch's changes. Return each route's winning change before them, and the changes themselves."""
+    known = memory.recall(batch)["winners"]
+    new = stage(routes.changelog_versions(batch.rows.where("is_change"))).rows
+    memory.keep(batch, winners=routes.current_routes(known.join(new, "route_id", "semi").unionByName(new)))
+    return known, new
+
 
-    buses = stream_topic(spark, source).withColumn("is_change", F.lit(False))
-    changes = stream_topic(spark, changelog).withColumn("is_change", F.lit(True))
-    return start_job(buses.unionByName(changes), enrich, "live_bus_enrichment", progress, every)
+def _valid(records: DataFrame) -> DataFrame:
+    return valid_records(records, BUS_GPS).select(*RECORD_COLUMNS, *_DECODED)
 
 
 def _publish_enriched(rows: DataFrame, topic: str, batch: MicroBatch) -> None:
-    records = as_records(rows, F.col("seq"), F.col("lookup_key"), routes.enriched_json(), "change_seq")
-    publish(records, topic, batch.name)
+    """An enriched record keeps the position and the arrival of its source."""
+    seq, key, arrival = map(F.col, ("seq", "lookup_key", "arrived_at"))
+    records = as_records(rows, seq, key, routes.enriched_json(), "change_seq", arrived_at=arrival)
+    publish(records, topic, batch.name, ordered=False)
 
 
 def read_enriched(spark: SparkSession, folder: str) -> DataFrame:

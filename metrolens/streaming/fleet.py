@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from metrolens.functions.times import MINUTE
 from metrolens.operators import service
 from metrolens.operators.readings import bus_pings
-from metrolens.operators.relational import keep_last
+from metrolens.operators.relational import keep_last, look_up
 from metrolens.sources.folders import append_once, read_folder
 from metrolens.sources.scratch import stage
 from metrolens.sources.tables import StoredTable
@@ -21,6 +21,7 @@ _POSITION_SCHEMA = (
     "lat DOUBLE, lon DOUBLE, speed_kmh DOUBLE, occupancy_pct DOUBLE, bucket INT"
 )
 _POSITION_BUCKETS = 16
+_PING_FIELDS = (*service.VEHICLE, "seq", "event_time", "arrived_at", "lat", "lon", "speed_kmh", "occupancy_pct")
 _RUN_SCHEMA = (
     "bus_id STRING, route_id STRING, run_start TIMESTAMP, run_end TIMESTAMP, pings BIGINT, "
     "distance_metres DOUBLE, mean_speed_kmh DOUBLE, peak_occupancy_pct DOUBLE"
@@ -41,7 +42,7 @@ def start_position_table(
         table.merge(last_arrivals(pings.select(*table.schema.names)), last_arrivals)
         table.tidy(before=table.latest_revision())
 
-    return start_job(stream_topic(spark, source), upsert, "bus_positions", progress, every)
+    return start_job(stream_topic(spark, source, divisible=True), upsert, "bus_positions", progress, every, [source])
 
 
 def read_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,31 +63,38 @@ def start_run_sessions(
 ) -> StreamingQuery:
     """Cut each bus's pings into runs. Finished runs are appended once, and a table holds those still under way.
 
-    Time is settled up to the latest ping minus ``lateness_seconds``, and pings that later arrive for a settled time are
-    dropped. The settled part of an unfinished run is remembered as one row, so a long run takes no more memory than a
-    short one.
+    Each bus has its own clock on each route: its latest ping, counted as no later than it arrived. So a wrong clock
+    costs no bus a ping. Time is settled up to that clock minus ``lateness_seconds``, and pings that later arrive for a
+    settled time go to the subfolder ``late``. The settled part of an unfinished run is remembered as one row.
     """
-    memory = Memory(spark, progress, stretches=service.STRETCH_SCHEMA)
+    clock_schema = "bus_id STRING, route_id STRING, settled_until BIGINT"
+    memory = Memory(spark, progress, stretches=service.STRETCH_SCHEMA, clocks=clock_schema)
     open_runs = _open_runs(spark, folder)
-    last_second = F.unix_seconds("last.event_time")
+    last_second, settled_until = F.unix_seconds("last.event_time"), F.col("settled_until")
+    is_late = F.coalesce(F.unix_seconds("event_time") < settled_until, F.lit(False))
 
     def cut(batch: MicroBatch) -> None:
-        recalled = memory.recall(batch)["stretches"]
-        new = service.stretches(bus_pings(batch.rows))
-        if (clock := recalled.agg(F.max(last_second)).first()[0]) is not None:
-            new = new.where(last_second >= clock - lateness_seconds)
-        parts = stage(new.unionByName(recalled), clock=F.max(last_second))
-        settled_until = F.lit(parts.measures["clock"]).cast("long") - lateness_seconds
-
-        settled = stage(service.join_stretches(parts.view(parts.rows.where(last_second < settled_until)))).rows
+        recalled = memory.recall(batch)
+        pings = bus_pings(batch.rows).select(*_PING_FIELDS).join(recalled["clocks"], service.VEHICLE, "left")
+        new = stage(pings, late=F.count_if(is_late))
+        if new.measures["late"]:
+            append_once(new.rows.where(is_late).select(*_PING_FIELDS), f"{folder}/late", batch.name)
+        reached = F.unix_seconds(F.least("event_time", "arrived_at")) - lateness_seconds
+        offers = new.rows.select(*service.VEHICLE, reached.alias("settled_until")).unionByName(recalled["clocks"])
+        clocks = stage(offers.groupBy(*service.VEHICLE).agg(F.max(settled_until).alias("settled_until")))
+
+        timely = service.stretches(new.rows.where(~is_late)).unionByName(recalled["stretches"])
+        parts = stage(look_up(timely, clocks, service.VEHICLE))
+        joined = service.join_stretches(parts.view(parts.rows.where(last_second < settled_until)))
+        settled = stage(look_up(joined, clocks, service.VEHICLE)).rows
         finished = last_second + service.RUN_GAP_SECONDS < settled_until
         unfinished = stage(settled.where(~finished).unionByName(parts.rows.where(last_second >= settled_until)))
         append_once(service.run_summaries(settled.where(finished)), f"{folder}/finished", batch.name)
         open_runs.replace(service.run_summaries(service.join_stretches(unfinished)))
         open_runs.tidy(before=open_runs.latest_revision())
-        memory.keep(batch, stretches=unfinished.rows)
+        memory.keep(batch, stretches=unfinished.rows, clocks=clocks.rows)
 
-    return start_job(stream_topic(spark, source), cut, "bus_runs", progress, every)
+    return start_job(stream_topic(spark, source), cut, "bus_runs", progress, every, [source])
 
 
 def read_runs(spark: SparkSession, folder: str) -> DataFrame:

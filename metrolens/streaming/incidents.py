@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metrolens.functions.times import MINUTE
 from metrolens.operators import notifications, zones
-from metrolens.operators.incidents import detected, incident_json, published_incidents
+from metrolens.operators.incidents import DETAILS, detected, incident_json, published_incidents
 from metrolens.operators.readings import air_readings
 from metrolens.operators.relational import keep_last
-from metrolens.sources.folders import append_once, read_folder
+from metrolens.sources.filesystem import escape_glob
+from metrolens.sources.folders import append_once, no_rows, read_folder
 from metrolens.sources.scratch import stage
-from metrolens.sources.topics import as_records, create_topic, publish, read_topic, stream_topic
+from metrolens.sources.topics import (
+    RECORD_SCHEMA,
+    as_records,
+    create_topic,
+    new_positions,
+    publish,
+    read_topic,
+    stream_topic,
+)
 from metrolens.streaming.detectors import BunchingDetector, Detector, EmergencyDetector, GridlockDetector
-from metrolens.streaming.runner import Memory, MicroBatch, start_job, start_together
+from metrolens.streaming.runner import KeyedMemory, Memory, MicroBatch, start_job, start_together
 
 _ALERT_SCHEMA = "seq BIGINT, junction_id STRING, zone STRING, event_time TIMESTAMP"
 _AFTERMATH_SCHEMA = f"{_ALERT_SCHEMA}, air_readings BIGINT, mean_aqi DOUBLE, peak_aqi DOUBLE"
@@ -23,26 +35,63 @@ _INSTANT_SCHEMA = "zone STRING, event_time TIMESTAMP, seq BIGINT, readings BIGIN
 
 
 def start_incident_detection(
-    spark: SparkSession, air: str, traffic: str, buses: str, topic: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    air: str,
+    traffic: str,
+    buses: str,
+    topic: str,
+    progress: str,
+    every: str | None = None,
+    disorder_seconds: int | None = None,
+    end_of_input: bool = False,
 ) -> list[StreamingQuery]:
     """Watch three feeds and publish their incidents to one topic.
 
-    Each feed has a query of its own, so an idle or slow feed never holds back the others.
+    Each feed has a query of its own, so an idle or slow feed never holds back the others. A ping that comes more than
+    ``disorder_seconds`` behind those of its route in earlier batches is written to ``late`` in the progress folder
+    ``bus_bunching``. A live job allows 30 seconds by default, and one that stops after its backlog 20 minutes.
     """
-    # A job that stops at the end of its backlog has no later batch in which to check the quiet routes. It runs seldom,
-    # so it can afford to keep a longer stretch of pings open for those that only its next run will see.
-    bunching = BunchingDetector() if every else BunchingDetector(patience_ms=0, disorder_ms=20 * MINUTE * 1000)
-    return start_together(
-        start_detector(spark, detector, source, topic, f"{progress}/{detector.incident_type.lower()}", every)
-        for detector, source in ((bunching, buses), (EmergencyDetector(), air), (GridlockDetector(), traffic))
-    )
+    if disorder_seconds is None:
+        disorder_seconds = 30 if every else 20 * MINUTE
+
+    def jobs() -> Iterator[StreamingQuery]:
+        bunching = BunchingDetector(disorder_ms=1000 * disorder_seconds)
+        yield _start_bunching(spark, bunching, buses, topic, f"{progress}/bus_bunching", every, end_of_input)
+        for detector, source in ((EmergencyDetector(), air), (GridlockDetector(), traffic)):
+            yield start_detector(spark, detector, source, topic, f"{progress}/{detector.incident_type.lower()}", every)
+
+    return start_together(jobs())
 
 
 def start_strict_bunching(
-    spark: SparkSession, source: str, topic: str, progress: str, every: str | None = None, patience_ms: int = 60_000
+    spark: SparkSession, source: str, topic: str, progress: str, every: str | None = None, end_of_input: bool = False
 ) -> StreamingQuery:
     """Detect bunching alone, dropping every ping that arrives over 30 seconds behind its route, even in a backlog."""
-    return start_detector(spark, BunchingDetector(strict=True, patience_ms=patience_ms), source, topic, progress, every)
+    return _start_bunching(spark, BunchingDetector(strict=True), source, topic, progress, every, end_of_input)
+
+
+def _start_bunching(
+    spark: SparkSession,
+    detector: BunchingDetector,
+    source: str,
+    topic: str,
+    progress: str,
+    every: str | None,
+    end_of_input: bool,
+) -> StreamingQuery:
+    """A quiet route's pings may yet come, so a stop is no reason to check it. The end of the input is.
+
+    A live job cannot wait for that, and checks a quiet route once the others are a minute further on.
+    """
+    if end_of_input:
+        no_rows(spark, RECORD_SCHEMA).write.parquet(_wake_ups(progress), mode="append")
+    patience_ms = 0 if end_of_input else detector.patience_ms if every else None
+    return start_detector(spark, replace(detector, patience_ms=patience_ms), source, topic, progress, every)
+
+
+def _wake_ups(progress: str) -> str:
+    """An empty file in this folder makes a detector run a batch even if its feed has nothing new."""
+    return f"{progress}/wake-ups"
 
 
 def start_detector(
@@ -50,20 +99,25 @@ def start_detector(
 ) -> StreamingQuery:
     """Run one detector over its feed. Its incidents have no key."""
     create_topic(spark, topic)
-    memory = Memory(spark, progress, **detector.memory)
+    create_topic(spark, _wake_ups(progress))
+    memory = KeyedMemory(spark, progress, detector.key, **detector.memory)
 
     def detect(batch: MicroBatch) -> None:
         found, kept = detector.step(batch.rows, memory.recall(batch))
+        if "late" in kept:
+            append_once(kept.pop("late"), f"{progress}/late", batch.name)
+        seq = new_positions(spark, topic, batch.writer, lane=list(DETAILS).index(detector.incident_type))
         stamped = detected(found, at=F.current_timestamp())
-        records = as_records(stamped, F.col("seq"), F.lit(None), incident_json(detector.incident_type))
-        publish(records, topic, batch.name)
+        publish(as_records(stamped, seq, F.lit(None), incident_json(detector.incident_type)), topic, batch.name)
         memory.keep(batch, **kept)
 
-    return start_job(stream_topic(spark, source), detect, detector.incident_type.lower(), progress, every)
+    wake_ups = spark.readStream.schema(RECORD_SCHEMA).parquet(escape_glob(_wake_ups(progress)))
+    records = stream_topic(spark, source).unionByName(wake_ups)
+    return start_job(records, detect, detector.incident_type.lower(), progress, every, [source])
 
 
 def read_incidents(spark: SparkSession, topic: str) -> DataFrame:
-    return published_incidents(read_topic(spark, topic, to_decode=False))
+    return published_incidents(read_topic(spark, topic))
 
 
 def start_notifications(
@@ -94,7 +148,7 @@ def start_notifications(
         append_once(changed, folder, batch.name)
         memory.keep(batch, latest=keep_last(changed.unionByName(latest), entity, F.struct("notified_at", "incidents")))
 
-    return start_job(stream_topic(spark, topic), notify, "notifications", progress, every)
+    return start_job(stream_topic(spark, topic), notify, "notifications", progress, every, [topic])
 
 
 def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,12 +172,13 @@ def start_gridlock_aftermath(
     neither a remembered alert nor one that is at most that late could match it.
     """
     detector = GridlockDetector()
-    memory = Memory(spark, progress, **detector.memory, alerts=_ALERT_SCHEMA, air=_INSTANT_SCHEMA)
+    junctions = KeyedMemory(spark, f"{progress}/junctions", detector.key, **detector.memory)
+    memory = Memory(spark, progress, alerts=_ALERT_SCHEMA, air=_INSTANT_SCHEMA)
     second = F.unix_seconds("event_time")
 
     def match(batch: MicroBatch) -> None:
         recalled = memory.recall(batch)
-        found, kept = detector.step(batch.rows.where("NOT is_air"), recalled)
+        found, kept = detector.step(batch.rows.where("NOT is_air"), junctions.recall(batch))
         alerts = found.withColumnRenamed("entity_id", "junction_id").select(*recalled["alerts"].columns)
         alerts = alerts.unionByName(recalled["alerts"])
         new_air = zones.air_instants(air_readings(batch.rows.where("is_air")))
@@ -137,11 +192,12 @@ def start_gridlock_aftermath(
         if traffic_clock is not None:
             needed_from = F.least(F.lit(traffic_clock - lateness_seconds), F.lit(waiting.measures["oldest"]))
             needed_air = needed_air.where(second >= needed_from)
-        memory.keep(batch, **kept, alerts=waiting.rows, air=needed_air)
+        junctions.keep(batch, **kept)
+        memory.keep(batch, alerts=waiting.rows, air=needed_air)
 
     signals = stream_topic(spark, traffic).withColumn("is_air", F.lit(False))
     readings = stream_topic(spark, air).withColumn("is_air", F.lit(True))
-    return start_job(signals.unionByName(readings), match, "gridlock_aftermath", progress, every)
+    return start_job(signals.unionByName(readings), match, "gridlock_aftermath", progress, every, [traffic, air])
 
 
 def read_gridlock_aftermath(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metrolens.feeds import Feed
+from metrolens.feeds import VALIDATED_FEEDS, Feed
 from metrolens.operators.relational import union_all
 from metrolens.operators.validation import envelope_json, one_row_per_error, original_payload, validate
 from metrolens.sources.folders import read_folder
-from metrolens.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, as_records, create_topic, publish, stream_topic
+from metrolens.sources.scratch import stage
+from metrolens.sources.topics import (
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    as_records,
+    create_topic,
+    new_positions,
+    publish,
+    stream_topic,
+)
 from metrolens.streaming.runner import MicroBatch, start_job
 
+_LANES = {feed.name: lane for lane, feed in enumerate(VALIDATED_FEEDS, start=1)}
+
 
 def start_ingest(
     spark: SparkSession, feed: Feed, source: str, clean: str, dead_letters: str, progress: str, every: str | None = None
@@ -25,30 +33,27 @@ def start_ingest(
     create_topic(spark, dead_letters)
 
     def route(batch: MicroBatch) -> None:
-        with rejects_dead_lettered(batch, feed, dead_letters) as valid:
-            publish(valid, clean, batch.name)
+        publish(without_rejects(batch, feed, dead_letters), clean, batch.name)
 
-    return start_job(stream_topic(spark, source), route, f"{feed.name}_ingest", progress, every)
+    records = stream_topic(spark, source, divisible=True)
+    return start_job(records, route, f"{feed.name}_ingest", progress, every, [source])
 
 
-@contextmanager
-def rejects_dead_lettered(batch: MicroBatch, feed: Feed, dead_letters: str, *decoded: str) -> Iterator[DataFrame]:
-    """Publish the batch's dead letters and yield its valid records with the named decoded columns, parsing it once."""
-    validated = validate(batch.rows, feed).select(*RECORD_COLUMNS, *decoded, "well_formed", "errors").persist()
-    try:
-        envelope = envelope_json(feed, failed_at=F.current_timestamp())
-        letters = as_records(one_row_per_error(validated), F.col("seq"), F.col("record_key"), envelope, "error_no")
-        publish(letters, dead_letters, batch.name)
-        yield validated.where("size(errors) = 0").select(*RECORD_COLUMNS, *decoded)
-    finally:
-        validated.unpersist()
+def without_rejects(batch: MicroBatch, feed: Feed, dead_letters: str, *decoded: str) -> DataFrame:
+    """Publish the batch's dead letters and return its valid records with the named decoded columns, parsing it once."""
+    validated = stage(validate(batch.rows, feed).select(*RECORD_COLUMNS, *decoded, "well_formed", "errors")).rows
+    seq = new_positions(validated.sparkSession, dead_letters, batch.writer, _LANES.get(feed.name, 0))
+    envelope, origin = envelope_json(feed, failed_at=F.current_timestamp()), F.col("seq").alias("source_seq")
+    letters = as_records(one_row_per_error(validated), seq, F.col("record_key"), envelope, origin, "error_no")
+    publish(letters, dead_letters, batch.name, ordered=False)
+    return validated.where("size(errors) = 0").select(*RECORD_COLUMNS, *decoded)
 
 
 def read_routing(spark: SparkSession, clean: str, dead_letters: str) -> DataFrame:
     """What became of each input record, from the two folders: a row per error, or one with ``error_no`` 0."""
     passed = read_folder(spark, clean, RECORD_SCHEMA).selectExpr("seq", "0 AS error_no", "record_key", "payload")
-    rejected = read_folder(spark, dead_letters, f"{RECORD_SCHEMA}, error_no INT").select(
-        *("seq", "error_no", "record_key"),
+    rejected = read_folder(spark, dead_letters, f"{RECORD_SCHEMA}, source_seq BIGINT, error_no INT").select(
+        *(F.col("source_seq").alias("seq"), "error_no", "record_key"),
         original_payload("payload").alias("payload"),
         F.json_tuple("payload", "error_type", "error_reason").alias("error_type", "error_reason"),
     )

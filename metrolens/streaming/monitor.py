@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import logging
 import time
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from metrolens.functions.times import plus_seconds, seconds_between
 from metrolens.operators.incidents import published_incidents
 from metrolens.operators.relational import union_all
-from metrolens.sources.folders import append_once, no_rows
+from metrolens.sources.folders import append_once
 from metrolens.sources.scratch import scratch_scope, stage
-from metrolens.sources.topics import RECORD_SCHEMA, read_topic
-from metrolens.streaming.runner import job_name
+from metrolens.sources.topics import POSITION_SLOTS, read_topic
+from metrolens.streaming.runner import Job
 
 _LOG = logging.getLogger(__name__)
 
@@ -35,81 +33,101 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
-@dataclass(frozen=True)
-class _RecentReads:
-    """The span of arrivals that a query's recent batches read from one topic, and how long those batches took."""
+@dataclass
+class _Position:
+    """How far a job has read in each partition of a topic's log, by the batches that it has reported as finished."""
 
-    source: str = ""
+    job: Job
+    topic: str
+    has_reported: bool = False
+    last_batch: int = -1
     batches: int = 0
     busy_ms: int = 0
-    from_ms: int = 0
-    until_ms: int = 0
+    first_seq: int | None = None
+    last_seqs: dict[int, int] = field(default_factory=dict)
+
+    def catch_up(self) -> None:
+        for report in self.job.recentProgress:
+            self.has_reported = True
+            read = report.observedMetrics.get(self.topic)
+            if report.batchId > self.last_batch and read and read.first_seq is not None:
+                self.last_batch, self.batches = report.batchId, self.batches + 1
+                self.busy_ms += report.batchDuration
+                self.first_seq = read.first_seq if self.first_seq is None else min(self.first_seq, read.first_seq)
+                for slot, seq in enumerate(read.last_seqs):
+                    if seq is not None:
+                        self.last_seqs[slot] = max(seq, self.last_seqs.get(slot, seq))
+
+    def is_recent(self) -> Column:
+        """Leaves out what earlier runs have read. The filter on ``seq`` lets Parquet skip all of that.
+
+        A job that has reported without reading anything had nothing to read. Of one that has yet to report, no
+        position is known, and the whole topic counts.
+        """
+        return F.lit(not self.has_reported) if self.first_seq is None else F.col("seq") >= self.first_seq
+
+    def is_read(self) -> Column:
+        last_seqs = F.lit([self.last_seqs.get(slot) for slot in range(POSITION_SLOTS)]).cast("array<bigint>")
+        return F.coalesce(F.col("seq") <= last_seqs[F.pmod("topic_partition", POSITION_SLOTS)], F.lit(False))
 
 
 class JobMonitor:
-    """Compares how far each query has read with what its topics hold, by the wall clock."""
+    """Compares each job's position in its topics' logs with what those hold."""
 
-    def __init__(
-        self, spark: SparkSession, queries: Sequence[StreamingQuery], incidents: str, limits: Limits = DEFAULT_LIMITS
-    ):
+    def __init__(self, spark: SparkSession, jobs: Sequence[Job], incidents: str, limits: Limits = DEFAULT_LIMITS):
         self._spark = spark
-        self._queries = queries
         self._incidents = incidents
         self._limits = limits
-        self._reads = {query.name: [_RecentReads()] for query in queries}
+        self._positions = [_Position(job, topic) for job in jobs for topic in job.topics]
         self._last_check = time.monotonic()
 
     def snapshot(self) -> DataFrame:
-        """One row per job and source. ``status`` is ``FAILED``, ``STARTING``, ``BEHIND``, ``SLOW_ALERTS`` or ``OK``.
+        """One row per job and source. ``status`` is ``FAILED``, ``BEHIND``, ``STARTING``, ``SLOW_ALERTS`` or ``OK``.
 
-        Throughput is over the batches that Spark still has progress reports for, and latency over recent alerts.
+        Throughput is over the job's present run, and latency over recent alerts.
         """
-        for query in self._queries:
-            self._reads[query.name] = _recent_reads(query) or self._reads[query.name]
-        loads = union_all(self._load(query, reads) for query in self._queries for reads in self._reads[query.name])
         status = (
             F.when(F.col("failed"), "FAILED")
-            .when(F.col("batches") == 0, "STARTING")
             .when(F.col("backlog_seconds") > self._limits.backlog_seconds, "BEHIND")
+            .when((F.col("batches") == 0) & (F.col("backlog_records") > 0), "STARTING")
             .when(F.col("median_latency_ms") > self._limits.alert_latency_ms, "SLOW_ALERTS")
             .otherwise("OK")
         )
-        health = loads.join(self._latencies(), "job", "left")
+        health = union_all(map(self._load, self._positions)).join(self._latencies(), "job", "left")
         return health.withColumns({"status": status, "checked_at": F.current_timestamp()}).drop("failed")
 
     def check(self, folder: str, every_seconds: float = 60) -> None:
         """If it is time, append a snapshot to the folder and log a warning for each job in trouble."""
         if time.monotonic() - self._last_check < every_seconds:
             return
-        self._last_check = time.monotonic()
         with scratch_scope(self._spark):
             snapshot = stage(self.snapshot()).rows
             append_once(snapshot, folder, f"check-{time.time_ns()}")
             troubled = snapshot.where("status NOT IN ('OK', 'STARTING')")
             for job in troubled.select("job", "status", "backlog_records", "source").collect():
                 _LOG.warning("%s is %s, with %s records waiting in %s", *job)
+        self._last_check = time.monotonic()
 
-    def _load(self, query: StreamingQuery, reads: _RecentReads) -> DataFrame:
-        """Count the source's recent and unread records. The filter on arrival lets Parquet skip all older data."""
-        spark = self._spark
-        records = read_topic(spark, reads.source, to_decode=False) if reads.batches else no_rows(spark, RECORD_SCHEMA)
-        unread = F.unix_millis("arrived_at") > reads.until_ms
-        waited = seconds_between(F.min(F.when(unread, F.col("arrived_at"))), F.current_timestamp())
-        return records.where(F.col("arrived_at") >= F.timestamp_millis(F.lit(reads.from_ms))).agg(
-            F.lit(job_name(query)).alias("job"),
-            F.lit(reads.source.partition("?")[0].rpartition("/")[2]).alias("source"),
-            F.lit(query.exception() is not None).alias("failed"),
-            F.lit(reads.batches).alias("batches"),
-            F.lit(reads.busy_ms / max(reads.batches, 1)).alias("mean_batch_ms"),
-            F.count_if(~unread).alias("records"),
-            F.try_divide(F.count_if(~unread) * 1000, F.lit(reads.busy_ms)).alias("records_per_second"),
-            F.count_if(unread).alias("backlog_records"),
+    def _load(self, position: _Position) -> DataFrame:
+        position.catch_up()
+        read = position.is_read()
+        waited = seconds_between(F.min(F.when(~read, F.col("arrived_at"))), F.current_timestamp())
+        recent = read_topic(self._spark, position.topic).where(position.is_recent())
+        return recent.agg(
+            F.lit(position.job.kind).alias("job"),
+            F.lit(position.topic.partition("?")[0].rpartition("/")[2]).alias("source"),
+            F.lit(position.job.exception() is not None).alias("failed"),
+            F.lit(position.batches).alias("batches"),
+            F.lit(position.busy_ms / max(position.batches, 1)).alias("mean_batch_ms"),
+            F.count_if(read).alias("records"),
+            F.try_divide(F.count_if(read) * 1000, F.lit(position.busy_ms)).alias("records_per_second"),
+            F.count_if(~read).alias("backlog_records"),
             F.coalesce(waited, F.lit(0.0)).alias("backlog_seconds"),
         )
 
     def _latencies(self) -> DataFrame:
         since = plus_seconds(F.current_timestamp(), -self._limits.latency_period_seconds)
-        recent = read_topic(self._spark, self._incidents, to_decode=False).where(F.col("arrived_at") >= since)
+        recent = read_topic(self._spark, self._incidents).where(F.col("arrived_at") >= since)
         return (
             published_incidents(recent)
             .groupBy(F.lower("incident_type").alias("job"))
@@ -119,16 +137,3 @@ class JobMonitor:
                 F.max("detection_latency_ms").alias("max_latency_ms"),
             )
         )
-
-
-def _recent_reads(query: StreamingQuery) -> list[_RecentReads]:
-    batches = defaultdict(list)
-    for report in query.recentProgress:
-        for source, span in report.observedMetrics.items():
-            if span.read_until_ms is not None:
-                batches[source].append((report.batchDuration, span.read_from_ms, span.read_until_ms))
-    reads = []
-    for source, figures in batches.items():
-        durations, firsts, lasts = zip(*figures)
-        reads.append(_RecentReads(source, len(figures), sum(durations), min(firsts), max(lasts)))
-    return reads

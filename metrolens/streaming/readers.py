@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from metrolens.feeds import TRAFFIC_SIGNALS
 from metrolens.operators.decoding import is_well_formed
+from metrolens.operators.relational import keep_last, look_up, union_all
+from metrolens.sources.dataset import TABLE_SCHEMAS
 from metrolens.sources.folders import append_once, read_folder
-from metrolens.sources.topics import stream_topic
-from metrolens.streaming.runner import MicroBatch, start_job
+from metrolens.sources.scratch import stage
+from metrolens.sources.topics import read_topic, stream_topic
+from metrolens.streaming.runner import Memory, MicroBatch, start_job
 
 PRIORITIES = ("high", "standard")
 
 _READER_PARTITION = ["priority", "topic_partition"]
+_SAMPLE_SCHEMA = f"{TABLE_SCHEMAS['consumer_offsets']}, lag BIGINT, last_seq BIGINT, oldest_unread_at TIMESTAMP"
 
 
 def start_reader(
@@ -23,6 +31,7 @@ def start_reader(
     """Consume the feed and log what was read. Each priority has its own progress and its own scheduler pool."""
     if priority not in PRIORITIES:
         raise ValueError(f"priority must be one of {PRIORITIES}, got {priority!r}")
+    memory = _positions(spark, progress, priority)
 
     def consume(batch: MicroBatch) -> None:
         records = batch.rows.withColumn("priority", F.lit(priority))
@@ -31,9 +40,57 @@ def start_reader(
             F.count_if(~is_well_formed(TRAFFIC_SIGNALS)).alias("malformed"),
             F.max("seq").alias("last_seq"),
         )
+        tallies = stage(tallies).rows
         append_once(tallies, folder, batch.name)
+        reached = memory.recall(batch)["positions"].unionByName(tallies.select("topic_partition", "last_seq"))
+        memory.keep(batch, positions=keep_last(reached, ["topic_partition"], by="last_seq"))
+
+    records = stream_topic(spark, source)
+    return start_job(records, consume, f"{priority}_reader", f"{progress}/{priority}", every, [source])
+
+
+def _positions(spark: SparkSession, progress: str, priority: str) -> Memory:
+    return Memory(spark, f"{progress}/{priority}", positions="topic_partition INT, last_seq BIGINT")
+
+
+def sample_lag(
+    spark: SparkSession, source: str, progress: str, output: str, sampled_at: datetime | None = None
+) -> None:
+    """Append one sample of how far both readers are behind on each partition, in the form that the lag reports read.
+
+    Positions come from the progress that the readers saved, so it does not matter whether they are running. Offsets
+    count records, whatever the gaps in ``seq``. A sample for a second that has one is not taken again.
+    """
+    second = math.floor((sampled_at or datetime.now(UTC)).timestamp())
+    saved = union_all(
+        _positions(spark, progress, priority).latest()["positions"].withColumnRenamed("last_seq", priority)
+        for priority in PRIORITIES
+    )
+    positions = saved.groupBy("topic_partition").agg(*(F.max(priority).alias(priority) for priority in PRIORITIES))
+
+    def reader(priority: str) -> Column:
+        is_read = F.coalesce(F.col("seq") <= F.col(priority), F.lit(False))
+        return F.struct(
+            F.lit(f"signals-{priority}").alias("consumer_group"),
+            F.count_if(is_read).alias("committed_offset"),
+            F.count("*").alias("end_offset"),
+            F.count_if(~is_read).alias("lag"),
+            F.max(priority).alias("last_seq"),
+            F.min(F.when(~is_read, F.col("arrived_at"))).alias("oldest_unread_at"),
+        )
+
+    sample = (
+        look_up(read_topic(spark, source), positions, "topic_partition")
+        .groupBy("topic_partition")
+        .agg(F.array(*map(reader, PRIORITIES)).alias("readers"))
+        .select("topic_partition", F.inline("readers"))
+        .withColumns({"sampled_at": F.timestamp_seconds(F.lit(second)), "topic": F.lit(TRAFFIC_SIGNALS.name)})
+    )
+    append_once(sample.select(*StructType.fromDDL(_SAMPLE_SCHEMA).names), output, f"sample={second}")
+
 
-    return start_job(stream_topic(spark, source), consume, f"{priority}_reader", f"{progress}/{priority}", every)
+def read_lag_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return read_folder(spark, folder, _SAMPLE_SCHEMA)
 
 
 def read_consumption(spark: SparkSession, folder: str) -> DataFrame:

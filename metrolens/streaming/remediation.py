@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metrolens.feeds import VALIDATED_FEEDS
+from metrolens.functions.times import utc_date
 from metrolens.operators.dead_letters import RECOVERED_EVENT, envelopes, letter_id, recovered_events
 from metrolens.operators.relational import keep_first, union_all
-from metrolens.sources.folders import append_once, read_folder
+from metrolens.sources.folders import AppendOnlyTable, append_once, partition_values
 from metrolens.sources.scratch import stage
 from metrolens.sources.topics import as_records, publish, stream_topic
 from metrolens.streaming.runner import MicroBatch, start_job
 
+_MAYBE_A_QUOTED_NUMBER = r'"(?:[0-9.-]++|\\u00..)++"'
 _LEDGER_SCHEMA = (
-    "seq BIGINT, original_topic STRING, device_id STRING, event_time TIMESTAMP, repaired_fields STRING, batch STRING"
+    "seq BIGINT, original_topic STRING, device_id STRING, event_time TIMESTAMP, repaired_fields STRING, "
+    "batch STRING, event_date DATE"
 )
 
 
@@ -25,13 +28,17 @@ def start_remediation(
     """Replay each event that can be repaired once, to ``<folder>/replay/<feed>``, and quarantine all other records.
 
     An event has an envelope per error, and those may be resent. A ledger of recovered envelopes keeps a later batch
-    from replaying it again.
+    from replaying it again, and a batch reads only its own events' dates of that.
     """
+    ledger = _ledger(spark, folder)
 
     def remediate(batch: MicroBatch) -> None:
-        letters = envelopes(batch.rows)
-        recovered = stage(union_all(recovered_events(letters, feed) for feed in VALIDATED_FEEDS)).rows
-        replayed = _ledger(spark, folder).where(F.col("batch") != batch.name)
+        # Few records hold a number in quotes at all, and only those are parsed.
+        letters = envelopes(batch.rows.where(F.col("payload").rlike(_MAYBE_A_QUOTED_NUMBER)))
+        repaired = union_all(recovered_events(letters, feed) for feed in VALIDATED_FEEDS)
+        load = stage(repaired.withColumn("event_date", utc_date("event_time")), dates=partition_values("event_date"))
+        recovered, dates = load.rows, load.measures["dates"]
+        replayed = ledger.read(dates).where(F.col("batch") != batch.name)
         first_time = keep_first(recovered, RECOVERED_EVENT).join(replayed, RECOVERED_EVENT, "left_anti")
         for feed in VALIDATED_FEEDS:
             events = first_time.where(F.col("original_topic") == feed.name)
@@ -39,16 +46,16 @@ def start_remediation(
             publish(records, f"{folder}/replay/{feed.name}", batch.name)
         beyond_repair = batch.rows.withColumn("letter_id", letter_id()).join(recovered, "letter_id", "left_anti")
         append_once(beyond_repair.drop("letter_id"), f"{folder}/quarantine", batch.name)
-        entries = recovered.drop("letter_id", "record_key", "payload").withColumn("batch", F.lit(batch.name))
-        append_once(entries, f"{folder}/ledger", batch.name)
+        ledger.add(recovered.withColumn("batch", F.lit(batch.name)), dates)
 
-    return start_job(stream_topic(spark, dead_letters), remediate, "remediation", progress, every)
+    return start_job(stream_topic(spark, dead_letters), remediate, "remediation", progress, every, [dead_letters])
 
 
 def read_recovered(spark: SparkSession, folder: str) -> DataFrame:
     """One row per replayed event, with its number of envelopes and the fields repaired in the first of them."""
     return (
         _ledger(spark, folder)
+        .read()
         .groupBy(*RECOVERED_EVENT)
         .agg(
             F.min("seq").alias("first_seq"),
@@ -58,5 +65,5 @@ def read_recovered(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return read_folder(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+def _ledger(spark: SparkSession, folder: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, "event_date", key=["seq", *RECOVERED_EVENT])

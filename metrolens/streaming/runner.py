@@ -8,20 +8,24 @@ from __future__ import annotations
 
 import traceback
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from metrolens.operators.relational import union_all
-from metrolens.sources.scratch import scratch_scope
+from metrolens.sources.filesystem import Location, OwnFolder, escape_glob
+from metrolens.sources.folders import append_once
+from metrolens.sources.scratch import is_local, scratch_scope, stage
 from metrolens.sources.tables import StoredTable
 
+_CHANGES_PER_COPY = 16
+_SPARK_DEFAULT_PARTITIONS = 200
 # For state that grows with the feed and has to live on disk.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,11 +37,25 @@ ROCKSDB_STATE = {
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """``name`` is unique among all jobs' batches and stays the same when Spark repeats this one after a failure."""
+    """``writer`` stands for the job and its progress folder, and stays the same across restarts."""
 
     rows: DataFrame
     number: int
-    name: str
+    writer: str
+
+    @property
+    def name(self) -> str:
+        """Unique among all jobs' batches, and the same when Spark repeats this one after a failure."""
+        return f"{self.writer}-{self.number:010d}"
+
+
+class Job(StreamingQuery):
+    """A running query that knows what kind of job it is and which topics it reads."""
+
+    def __init__(self, query: StreamingQuery, kind: str, topics: Sequence[str]):
+        super().__init__(query._jsq)
+        self.kind = kind
+        self.topics = tuple(topics)
 
 
 class Memory:
@@ -54,34 +72,68 @@ class Memory:
 
     def recall(self, batch: MicroBatch) -> dict[str, DataFrame]:
         """The tables as the batch before left them."""
-        rows = self._table.read(before=batch.number)
-        return {name: rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in self._schemas}
+        return self._unpacked(self._saved(batch.number))
+
+    def latest(self) -> dict[str, DataFrame]:
+        """The tables as they were last saved in full, for a look from outside the job."""
+        return self._unpacked(self._table.read())
 
     def keep(self, batch: MicroBatch, **tables: DataFrame) -> None:
         """Save all the tables in one atomic write."""
-        packed = (tables[name].select(F.struct(*schema.names).alias(name)) for name, schema in self._schemas.items())
-        self._table.replace(union_all(packed), batch.number)
+        self._table.replace(self._packed(tables), batch.number)
         self._table.tidy(before=batch.number)
 
+    def _saved(self, before: int) -> DataFrame:
+        return self._table.read(before)
 
-def start_query(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    name: str,
-    progress: str,
-    every: str | None,
-    defaults: Mapping[str, str] | None = None,
-) -> StreamingQuery:
-    """Start a query that saves its progress. ``defaults`` are settings for it that the session may override."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    # Spark wants running queries' names to be unique, and one session may run a job for several sets of topics.
-    named = writer.queryName(f"{name}@{zlib.crc32(progress.encode()):08x}")
-    with _session_defaults(spark, defaults or {}):
-        return named.option("checkpointLocation", f"{progress}/checkpoint").trigger(**trigger).start()
+    def _unpacked(self, rows: DataFrame) -> dict[str, DataFrame]:
+        return {name: rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in self._schemas}
 
+    def _packed(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        fields = {name: F.struct(*schema.names).alias(name) for name, schema in self._schemas.items()}
+        return union_all(tables[name].select(row) for name, row in fields.items())
 
-def job_name(query: StreamingQuery) -> str:
-    return query.name.rpartition("@")[0]
+
+class KeyedMemory(Memory):
+    """A memory of many keys, of which a micro-batch saves only those that it changed.
+
+    Every table has the column ``key``, and a key that is saved must keep a row in some table. Every
+    ``_CHANGES_PER_COPY`` batches all keys are saved, so that a recall reads a bounded number of folders.
+    """
+
+    def __init__(self, spark: SparkSession, progress: str, key: str, **schemas: str):
+        super().__init__(spark, progress, **schemas)
+        self._key = F.coalesce(*(F.col(name)[key] for name in schemas))
+        self._changes = Location(spark, f"{progress}/memory/_changes")
+        self._own_changes: set[int] = set()
+
+    def keep(self, batch: MicroBatch, **tables: DataFrame) -> None:
+        """Replace all rows of the keys that occur in the tables."""
+        if (batch.number + 1) % _CHANGES_PER_COPY:
+            rows = self._packed(tables).withColumn("batch", F.lit(batch.number).cast("long"))
+            if append_once(rows, self._changes.path, str(batch.number)):
+                self._own_changes.add(batch.number)
+            return
+        changed = stage(self._packed(tables)).rows
+        changed_keys = changed.select(self._key.alias("key"))
+        unchanged = self._saved(batch.number).join(changed_keys, self._key == F.col("key"), "anti")
+        self._table.replace(unchanged.unionByName(changed), batch.number)
+        self._table.tidy(before=batch.number)
+        for number in [number for number in self._own_changes if number < batch.number - _CHANGES_PER_COPY]:
+            OwnFolder(self._changes.spark, f"{self._changes.path}/{number}").remove()
+            self._own_changes.remove(number)
+
+    def _saved(self, before: int) -> DataFrame:
+        copy = super()._saved(before)
+        since_copy = (self._changes / str(number) for number in range(before - before % _CHANGES_PER_COPY, before))
+        paths = [escape_glob(folder.path) for folder in since_copy if folder.exists()]
+        if not paths:
+            return copy
+        copy = copy.withColumn("batch", F.lit(-1).cast("long"))
+        changes = copy.sparkSession.read.schema(copy.schema).parquet(*paths)
+        newest = changes.groupBy(self._key.alias("key")).agg(F.max("batch").alias("newest"))
+        replaced = (self._key == F.col("key")) & (F.col("batch") < F.col("newest"))
+        return copy.unionByName(changes).join(newest, replaced, "anti").drop("batch")
 
 
 def start_job(
@@ -90,10 +142,14 @@ def start_job(
     name: str,
     progress: str,
     every: str | None,
+    topics: Sequence[str] = (),
     output_mode: str = "append",
     defaults: Mapping[str, str] | None = None,
-) -> StreamingQuery:
-    """Start a query that calls ``handle`` for each micro-batch, in a scheduler pool of its own."""
+) -> Job:
+    """Start a query that calls ``handle`` for each micro-batch, in a scheduler pool of its own, and saves its progress.
+
+    ``topics`` are those that the stream reads. ``defaults`` are settings for the query that the session may override.
+    """
     spark = stream.sparkSession
 
     def run(rows: DataFrame, number: int) -> None:
@@ -101,7 +157,7 @@ def start_job(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
             with scratch_scope(spark):
-                handle(MicroBatch(rows, number, f"{name}-{query_id}-{number:010d}"))
+                handle(MicroBatch(rows, number, f"{name}-{query_id}"))
         except Py4JJavaError as error:
             # Spark knows a stop by this error's first two lines, but its search overflows the stack on all the others.
             headline = "".join(traceback.format_exception_only(error)).splitlines()[:2]
@@ -109,8 +165,12 @@ def start_job(
                 raise InterruptedError("\n".join(headline)) from None
             raise
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    return start_query(spark, writer, name, progress, every, defaults)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
+    # Spark wants running queries' names to be unique, and one session may run a job for several sets of topics.
+    named = writer.queryName(f"{name}@{zlib.crc32(progress.encode()):08x}")
+    with _session_defaults(spark, defaults or {}):
+        return Job(named.option("checkpointLocation", f"{progress}/checkpoint").start(), name, topics)
 
 
 def start_together(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
@@ -126,9 +186,13 @@ def start_together(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
     return queries
 
 
-def state_per_core(spark: SparkSession) -> dict[str, str]:
-    """A default of one state partition per core. Adaptive execution cannot adjust a stateful query's partitions."""
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """The default number of state partitions, which a query's checkpoint keeps for good.
+
+    One machine gets one per core. A cluster gets at least Spark's own default, as its executors may be yet to come.
+    """
+    least = 1 if is_local(spark) else _SPARK_DEFAULT_PARTITIONS
+    return {"spark.sql.shuffle.partitions": str(max(least, spark.sparkContext.defaultParallelism))}
 
 
 def run_without_output(batch: MicroBatch) -> None:
@@ -136,9 +200,9 @@ def run_without_output(batch: MicroBatch) -> None:
     batch.rows.write.format("noop").mode("append").save()
 
 
-def finish(*queries: StreamingQuery) -> None:
+def finish(*queries: StreamingQuery, on_tick: Callable[[], None] | None = None) -> None:
     """Wait until all the queries have worked off their backlog. If one fails, stop the rest and raise its error."""
-    _wait(queries, until=all)
+    _wait(queries, until=all, on_tick=on_tick)
 
 
 def supervise(*queries: StreamingQuery, on_tick: Callable[[], None] | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from metrolens.feeds import AIR_QUALITY, SMART_METERS, Feed
 from metrolens.functions.times import HOUR, MICROS
 from metrolens.operators.readings import air_readings, meter_readings
-from metrolens.operators.relational import pauses
+from metrolens.operators.relational import pauses, union_all
 from metrolens.sources.folders import append_once, read_folder
 from metrolens.sources.scratch import stage
 from metrolens.sources.topics import stream_topic
@@ -18,6 +18,7 @@ from metrolens.streaming.runner import Memory, MicroBatch, start_job
 SILENCE_SECONDS = 2 * HOUR
 
 _DEVICE = ["feed", "device_id"]
+_ALERT_SCHEMA = "feed STRING, device_id STRING, last_seen TIMESTAMP, resumed_at TIMESTAMP, withdrawn BOOLEAN"
 _FEED_NAMES = (SMART_METERS.name, AIR_QUALITY.name)
 
 
@@ -32,7 +33,8 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Alert as soon as a device's feed is more than ``seconds`` past its last reading, and again when it resumes.
 
-    A reading that arrives later for a time before the device's last one changes nothing.
+    If late readings show that the device was not silent after all, its alert is written again as ``withdrawn``. A
+    reading that arrives later for a time before the device's last one changes nothing.
     """
     memory = Memory(spark, progress, devices="feed STRING, device_id STRING, known_at TIMESTAMP, alerted BOOLEAN")
 
@@ -48,13 +50,16 @@ def start_silence_alerts(
         overdue = clock - last_seen > seconds * MICROS
         resumed = F.col("resumed_at").isNotNull()
         news = found.rows.where(resumed | (overdue & F.expr("(alerted AND last_seen = known_at) IS NOT TRUE")))
-        append_once(news.select(*_DEVICE, "last_seen", "resumed_at"), folder, batch.name)
+        alerted = known.where("alerted").selectExpr(*_DEVICE, "known_at AS last_seen", "true AS withdrawn")
+        withdrawn = alerted.join(found.rows, [*_DEVICE, "last_seen"], "left_anti")
+        standing = news.selectExpr(*_DEVICE, "last_seen", "resumed_at", "false AS withdrawn")
+        append_once(union_all([standing, withdrawn]), folder, batch.name)
         latest = found.rows.where(~resumed).withColumns({"known_at": F.col("last_seen"), "alerted": overdue})
         memory.keep(batch, devices=latest)
 
     meter_signs = _signs_of_life(meter_readings(stream_topic(spark, meters)), SMART_METERS)
     sensor_signs = _signs_of_life(air_readings(stream_topic(spark, air)), AIR_QUALITY)
-    return start_job(meter_signs.unionByName(sensor_signs), watch, "silence_alerts", progress, every)
+    return start_job(meter_signs.unionByName(sensor_signs), watch, "silence_alerts", progress, every, [meters, air])
 
 
 def _signs_of_life(readings: DataFrame, feed: Feed) -> DataFrame:
@@ -64,5 +69,6 @@ def _signs_of_life(readings: DataFrame, feed: Feed) -> DataFrame:
 
 def read_silences(spark: SparkSession, folder: str) -> DataFrame:
     """One row per silence; ``resumed_at`` is null while it lasts."""
-    alerts = read_folder(spark, folder, "feed STRING, device_id STRING, last_seen TIMESTAMP, resumed_at TIMESTAMP")
-    return alerts.groupBy(*_DEVICE, "last_seen").agg(F.max("resumed_at").alias("resumed_at"))
+    alerts = read_folder(spark, folder, _ALERT_SCHEMA).groupBy(*_DEVICE, "last_seen")
+    silences = alerts.agg(F.max("resumed_at").alias("resumed_at"), F.bool_or("withdrawn").alias("withdrawn"))
+    return silences.where("withdrawn IS NOT TRUE").drop("withdrawn")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from metrolens import cli
-from metrolens.jobs.meters import CorrectedReadings, EnergyArchive, Landing
+from metrolens.jobs.energy_archive import EnergyArchive
+from metrolens.jobs.meters import CorrectedReadings, Landing
 from metrolens.plans.catalog import all_queries
 from metrolens.streaming.incidents import read_incidents
 from tests.builders import Inbox, air, meter, ping, record, stamp
@@ -70,6 +71,7 @@ def test_the_meter_tables(run, spark, tmp_path):
     run("backfill-energy", source=inbox.path, folder=wards)
     inbox.deliver([record(meter(0, 2), arrived=DAY)])
     run("backfill-energy", source=inbox.path, folder=wards, since=stamp(DAY + 60))
+    run("compact-energy", folder=wards, last_settled_date="2026-03-01")
     run("land-meters", source=inbox.path, table=typed, quarantine=rejects)
     run("merge-corrections", source=inbox.path, folder=corrected)
     assert_same_rows(EnergyArchive(spark, wards).read().select("total_kwh_consumed"), [(3.0,)])
@@ -83,5 +85,15 @@ def test_the_archive_names_expired_folders_of_earlier_runs_and_leaves_them(run,
     for day in (0, 3):
         inbox.deliver([record(ping(0, "A"), arrived=day * DAY)])
         run("archive", topic_name="bus_gps", source=inbox.path, folder=tmp_path / "archive")
-    old_day = tmp_path / "archive" / "revision=0" / "topic=bus_gps" / "arrival_date=2026-03-01"
+    old_day = tmp_path / "archive" / "topic=bus_gps" / "date=2026-03-01"
     assert str(old_day) in caplog.text and list(old_day.glob("*.parquet"))
+
+
+def test_lag_samples_feed_the_lag_report(run, tmp_path):
+    inbox, progress = Inbox(tmp_path / "in").deliver(["any"] * 3), tmp_path / "progress"
+    run("read-traffic", priority="high", source=inbox.path, folder=tmp_path / "read", progress=progress)
+    inbox.deliver([record("any", partition=1), "any"])
+    for _ in range(2):
+        run("sample-lag", source=inbox.path, progress=progress, output=tmp_path / "samples", sampled_at=stamp(0))
+    report = run("lag-series", offsets=tmp_path / "samples", output=tmp_path / "report").replace(" ", "")
+    assert "|signals-high|2|" in report and "|signals-standard|5|" in report

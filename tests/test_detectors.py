@@ -16,7 +16,12 @@ from metrolens.operators.readings import air_readings, bus_pings, signal_reading
 from metrolens.sources.folders import no_rows
 from metrolens.sources.topics import read_topic
 from metrolens.streaming.detectors import BunchingDetector, EmergencyDetector, GridlockDetector
-from metrolens.streaming.incidents import read_incidents, start_detector, start_incident_detection
+from metrolens.streaming.incidents import (
+    read_incidents,
+    start_detector,
+    start_incident_detection,
+    start_strict_bunching,
+)
 from metrolens.streaming.runner import finish
 from tests import brute_force
 from tests.builders import Inbox, air, at, ping, records, signal
@@ -147,6 +152,37 @@ def test_a_quiet_route_is_checked_by_the_clock_of_the_others_and_alerts_once(spa
     assert counts == [0, 1, 1]
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_only_the_end_of_the_input_checks_a_quiet_route(spark, tmp_path, strict):
+    """On R1 a ping that is six seconds out of order parts the buses in time. R3 never reports again."""
+    inbox, idle = Inbox(tmp_path / "in"), Inbox(tmp_path / "idle").path
+    outputs = str(tmp_path / "incidents"), str(tmp_path / "progress")
+
+    def alerted_routes(end_of_input: bool = False) -> list[str]:
+        if strict:
+            finish(start_strict_bunching(spark, inbox.path, *outputs, end_of_input=end_of_input))
+        else:
+            finish(*start_incident_detection(spark, idle, idle, inbox.path, *outputs, end_of_input=end_of_input))
+        return [incident.entity_id for incident in read_incidents(spark, outputs[0]).collect()]
+
+    together = [ping(time, bus, route=route) for time in range(0, 301, 30) for bus in "AB" for route in ("R1", "R3")]
+    inbox.deliver([*together, ping(331, "C", route="R2")])
+    assert alerted_routes() == []
+    inbox.deliver([ping(325, "A", north=900), ping(-3600, "B")])
+    assert alerted_routes() == []
+    assert alerted_routes(end_of_input=True) == ["R3"]
+    late = spark.read.option("recursiveFileLookup", True).parquet(str(next(tmp_path.rglob("late"))))
+    assert_same_rows(late.select("route_id", "bus_id"), [("R1", "B")])
+
+
+def test_a_batch_for_one_route_saves_no_other(spark, tmp_path):
+    everywhere = [ping(0, bus, route=route) for bus in "AB" for route in ("R1", "R2", "R3")]
+    list(detect(spark, tmp_path, [(BunchingDetector(), events) for events in (everywhere, [ping(30, "A")])]))
+    saved = spark.read.parquet(str(tmp_path / "progress" / "memory" / "_changes" / "1"))
+    routes = F.coalesce(*(f"{table}.route_id" for table in BunchingDetector.memory))
+    assert_same_rows(saved.select(routes).distinct(), [("R1",)])
+
+
 def test_positions_can_be_forgotten(spark):
     detector = BunchingDetector(forget_after_ms=600_000)
     nothing = {name: no_rows(spark, schema) for name, schema in detector.memory.items()}
@@ -165,8 +201,10 @@ def test_published_form_of_all_three_incidents(spark, tmp_path):
         Inbox(tmp_path / "bus").deliver(convoy),
     )
     topic = str(tmp_path / "incidents")
-    finish(*start_incident_detection(spark, *(feed.path for feed in feeds), topic, str(tmp_path / "progress")))
+    locations = *(feed.path for feed in feeds), topic, str(tmp_path / "progress")
+    finish(*start_incident_detection(spark, *locations, end_of_input=True))
     published = [json.loads(row.payload) for row in read_topic(spark, topic).collect()]
+    assert read_topic(spark, topic).select("seq").distinct().count() == 3
     emergency, bunching, gridlock = sorted(published, key=lambda incident: incident["incident_type"])
     assert all(list(part) == sorted(part) for incident in published for part in (incident, incident["details"]))
     assert emergency["details"] == {"aqi": 325, "threshold": 300}

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from metrolens.operators.relational import look_up
 from metrolens.plans.catalog import all_queries
 
 # Queries with several steps, and the number of topics that each one decodes.
@@ -32,8 +33,8 @@ def plans_of(spark, sample_data, monkeypatch, capsys):
         writer._df.explain("formatted")
         write(writer, *args, **options)
 
-    def plans(name: str) -> str:
-        all_queries()[name](spark, str(sample_data / "sf0.001")).explain("formatted")
+    def plans(name: str, scale: str = "sf0.001") -> str:
+        all_queries()[name](spark, str(sample_data / scale)).explain("formatted")
         return capsys.readouterr().out
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
@@ -53,9 +54,27 @@ def test_payloads_are_read_once_and_nothing_is_paired_blindly(plans_of, name):
 
 @pytest.mark.parametrize("name", ["ward_energy_summary", "aqi_emergency", "traffic_gridlock", "gridlock_episodes"])
 def test_one_shuffle_is_enough(plans_of, name):
-    assert operators(plans_of(name)).count("Exchange") == 1
+    assert operators(plans_of(name, "sf0.1")).count("Exchange") == 1
 
 
 def test_a_small_route_table_is_broadcast_and_the_pings_stay_put(plans_of):
     final = operators(plans_of("route_enrichment").rpartition("== Physical Plan ==")[2])
     assert "BroadcastHashJoin" in final and "Exchange" not in final
+
+
+@pytest.mark.parametrize("name", ["accident_replay", "bus_stop_discovery", "route_shape_inference"])
+def test_tables_that_were_copied_to_cubes_are_never_broadcast(plans_of, name):
+    joins = re.findall(r"^\(\d+\) (\w+)\nLeft keys.*cube", plans_of(name), re.MULTILINE)
+    assert set(joins) == {"SortMergeJoin"}
+
+
+def test_a_hot_key_is_split_where_a_table_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    pings = session.range(0, 300_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS route")
+    found = look_up(pings, session.range(5000).selectExpr("id AS route", "-id AS value"), "route")
+    tasks = found.selectExpr("id", "value", "spark_partition_id() AS task").toArrow().to_pandas().task.value_counts()
+    assert tasks.max() < 300_000 / 3 / 4

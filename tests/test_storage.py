@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from metrolens.jobs.archive import TopicArchive
-from metrolens.jobs.meters import CorrectedReadings, EnergyArchive, Landing
+from metrolens.jobs.meters import CorrectedReadings, Landing
 from metrolens.jobs.routes import RouteTable, publish_timetable, read_published_lines
 from metrolens.sources import topics
 from metrolens.sources.csv_files import read_timetable, write_csv
@@ -21,7 +18,7 @@ from metrolens.sources.tables import StoredTable
 from tests.builders import TABLES, at, meter, record, records, table_of
 from tests.comparison import assert_same_rows, rows_of
 
-HOUR, DAY = 3600, 86400
+DAY = 86400
 
 
 def data_files(folder: Path, part: str = "") -> set[Path]:
@@ -73,6 +70,10 @@ def test_kafka_rows_and_options(spark):
         "subscribe": "air",
         "startingOffsets": "earliest",
     }
+    assert "Exchange" not in topics.to_kafka(read, ordered=False)._jdf.queryExecution().executedPlan().toString()
+    period = topics.kafka_read_options("kafka://a:9092/dlq", at(0), at(300))
+    assert int(period["startingTimestamp"]) == at(0).timestamp() * 1000 == int(period["endingTimestamp"]) - 300_000
+    assert "startingOffsets" not in period
     with pytest.raises(ValueError, match="expected kafka://"):
         topics.kafka_write_options("kafka://a:9092")
 
@@ -100,7 +101,7 @@ def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path):
     assert_same_rows(table.read(before=2), [(1, "a/b"), (2, ""), (1, "007")])
     table.tidy()
     assert_same_rows(table.read(), [(1, "a/b"), (3, ""), (1, "007")])
-    assert of_earlier_run <= data_files(tmp_path) and not (tmp_path / "revision=1").exists()
+    assert of_earlier_run <= data_files(tmp_path) and not (tmp_path / "_revisions" / "revision=1").exists()
     assert [Path(folder).parent.name for folder in table.superseded()] == ["revision=0"]
 
 
@@ -132,28 +133,3 @@ def test_corrections_do_not_depend_on_how_loads_are_cut(spark, tmp_path):
         table.merge(feed.where(load))
     found = table.read().select("seq", "ward_id", "kwh_reading", "versions", "first_kwh")
     assert_same_rows(found, [(3, "W2", 3.0, 3, 1.0), (5, "W1", 5.0, 1, 5.0)])
-
-
-def test_a_repair_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    archive = EnergyArchive(spark, str(tmp_path))
-    archive.add_days(records(spark, [meter(0, 1), meter(HOUR, 2), meter(0, 4, ward="W2")]))
-    untouched = data_files(tmp_path, "ward_id=W2/date=2026-03-01")
-    late = [meter(1, 8), meter(2 * HOUR, 16), meter(DAY, 32, ward="W2")]
-    for _ in range(2):
-        archive.add_days(records(spark, [record(event, arrived=DAY) for event in late]))
-        found = archive.read().select("total_kwh_consumed", archive.outcome(F.lit(date(2026, 3, 2))))
-        assert_same_rows(found, zip([9.0, 2.0, 4.0, 16.0, 32.0], ["updated", "kept", "kept", "inserted", "inserted"]))
-    assert untouched and untouched == data_files(tmp_path, "ward_id=W2/date=2026-03-01")
-
-
-def test_expiry_drops_old_days_cuts_one_and_leaves_the_rest(spark, tmp_path):
-    arrivals = records(spark, [record("any", arrived=second) for second in (0, DAY - 1, DAY, 2 * DAY)])
-    archive = TopicArchive(spark, str(tmp_path))
-    archive.add({"bus_gps": arrivals.where("seq < 3"), "air_quality": arrivals})
-    archive.add({"bus_gps": arrivals})
-    others = data_files(tmp_path, "air_quality") | data_files(tmp_path, "2026-03-03")
-    assert_same_rows(archive.expire(), [("bus_gps", date(2026, 3, 1), 1), ("bus_gps", date(2026, 3, 2), 1)])
-    assert_same_rows(archive.replay("bus_gps"), rows_of(arrivals.where("seq >= 3")))
-    remaining = data_files(tmp_path)
-    assert others <= remaining and not data_files(tmp_path, "bus_gps/arrival_date=2026-03-01")
-    assert archive.expire().isEmpty() and data_files(tmp_path) == remaining

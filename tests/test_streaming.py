@@ -6,20 +6,23 @@ import json
 import threading
 import time
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from metrolens.feeds import AIR_QUALITY, BUS_GPS
+from metrolens.sources.folders import read_folder
 from metrolens.sources.scratch import scratch_path
 from metrolens.sources.topics import MAX_BATCH_BYTES_SETTING, publish, read_topic, stream_topic
 from metrolens.streaming import air as air_jobs
 from metrolens.streaming import energy, enrichment, fleet, incidents, readers, remediation, silence
 from metrolens.streaming.city import CitySettings, output_counts, run_city
+from metrolens.streaming.detectors import EmergencyDetector
 from metrolens.streaming.ingest import read_routing, start_ingest
-from metrolens.streaming.monitor import JobMonitor
-from metrolens.streaming.runner import finish, start_job, supervise
+from metrolens.streaming.monitor import JobMonitor, Limits
+from metrolens.streaming.runner import KeyedMemory, MicroBatch, finish, start_job, state_partitions, supervise
 from tests.builders import Inbox, air, at, meter, ping, record, signal, stamp
 from tests.comparison import assert_same_rows
 from tests.sessions import forget_last_commit
@@ -82,6 +85,57 @@ def test_a_backlog_can_be_cut_into_several_batches(spark, inbox, out, progress):
     assert len(list(Path(out, "clean").iterdir())) == 2 and payloads(spark, f"{out}/clean") == [air(0), air(1)]
 
 
+def test_ingest_resumes_in_the_middle_of_a_backlog(spark, inbox, out, progress):
+    session = spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES_SETTING, 1)
+    inbox.deliver([air(0)]).deliver([air(1)])
+    second = Path(inbox.path, "00000002.parquet")
+    intact = second.read_bytes()
+    time.sleep(0.1)
+    second.write_text("deliberately unreadable for this test")
+    with pytest.raises(StreamingQueryException):
+        finish(start_ingest(session, AIR_QUALITY, inbox.path, f"{out}/clean", f"{out}/dlq", progress))
+    assert payloads(spark, f"{out}/clean") == [air(0)]
+    second.write_bytes(intact)
+    finish(start_ingest(session, AIR_QUALITY, inbox.path, f"{out}/clean", f"{out}/dlq", progress))
+    assert payloads(spark, f"{out}/clean") == [air(0), air(1)]
+
+
+def test_a_byte_limit_makes_nothing_in_a_backlog_late(spark, tmp_path, out, progress, zone_profile):
+    session = spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES_SETTING, 1)
+    meters, sensors, buses, signals = (Inbox(tmp_path / name) for name in ("meters", "air", "buses", "signals"))
+    for start in (9 * HOUR, 6 * HOUR, 0):
+        meters.deliver([meter(start)])
+        sensors.deliver([air(start, 200)])
+        buses.deliver(ping(start + time, f"{bus}{start}", start) for time in range(0, 361, 30) for bus in "AB")
+    feeds = sensors.path, signals.path, buses.path
+    finish(
+        energy.start_live_summaries(session, meters.path, f"{out}/wards", f"{progress}/wards"),
+        air_jobs.start_advisories(session, sensors.path, zone_profile, f"{out}/zones", f"{progress}/zones"),
+        *incidents.start_incident_detection(session, *feeds, f"{out}/incidents", progress, end_of_input=True),
+    )
+    for topic, count in {"wards": 3, "zones": 30, "incidents": 3}.items():
+        published = read_topic(spark, f"{out}/{topic}")
+        assert published.count() == published.select("seq").distinct().count() == count
+
+
+def test_a_keyed_memory_recalls_each_key_as_last_saved(spark, progress):
+    memory, expected = KeyedMemory(spark, progress, "name", values="name STRING, value INT"), {}
+    for number in range(35):
+        batch, name = MicroBatch(spark.range(0), number, "job"), f"key {number % 20}"
+        if number in (1, 15, 16, 21, 32, 34):
+            assert_same_rows(memory.recall(batch)["values"], expected.items())
+        expected[name] = number
+        memory.keep(batch, values=spark.range(1).select(F.lit(name).alias("name"), F.lit(number).alias("value")))
+    assert len(list(Path(progress, "memory", "_changes").iterdir())) < 20
+
+
+def test_a_cluster_gets_many_state_partitions_before_its_executors_come():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", defaultParallelism=2))
+    assert state_partitions(cluster) == {"spark.sql.shuffle.partitions": "200"}
+
+
 def test_enriched_records_keep_unknown_fields_and_nulls_in_order(spark, tmp_path, inbox, out, progress, timetable):
     stray = ping(0, None, route="R9", terminal="stray", link={"z": None, "a": [1]})
     inbox.deliver([record(stray, key="R1"), record(ping(0, "B", route="R9"), key=""), ping(0, "B", lat=91)])
@@ -211,8 +265,8 @@ def test_positions_follow_arrival_and_ignore_a_replay(spark, inbox, out, progres
 
 
 def test_runs_continue_across_restarts_and_take_late_pings(spark, inbox, out, progress):
-    def along(*minutes: int) -> list[dict]:
-        return [ping(minute * MINUTE, "A", north=minute * 100) for minute in minutes]
+    def along(*minutes: int) -> list[tuple]:
+        return [record(ping(minute * MINUTE, "A", north=minute * 100), arrived=2 * HOUR) for minute in minutes]
 
     detour = ping(35 * MINUTE, "A", north=2500)
     for events in [along(0, 10, 20, 30, 40), [detour, *along(5, 50)], along(61, 120)]:
@@ -221,6 +275,15 @@ def test_runs_continue_across_restarts_and_take_late_pings(spark, inbox, out, pr
     found = fleet.read_runs(spark, out).select("run_start", "run_end", "pings", "distance_metres")
     lone = [(at(minute * MINUTE), at(minute * MINUTE), 1, 0.0) for minute in (61, 120)]
     assert_same_rows(found, [(at(0), at(50 * MINUTE), 7, 6000.0), *lone])
+    assert_same_rows(read_folder(spark, f"{out}/late", "event_time TIMESTAMP"), [(at(5 * MINUTE),)])
+
+
+def test_a_wrong_clock_costs_no_bus_a_ping(spark, inbox, out, progress):
+    punctual = [record(ping(minute * MINUTE, bus), arrived=minute * MINUTE) for minute in range(19) for bus in "AB"]
+    for events in [[ping(24 * HOUR, "A")], punctual]:
+        inbox.deliver(events)
+        finish(fleet.start_run_sessions(spark, inbox.path, out, progress))
+    assert_same_rows(fleet.read_runs(spark, out).select("bus_id", "pings"), [("A", 1), ("A", 19), ("B", 19)])
 
 
 def test_silence_is_reported_once_before_the_device_returns(spark, tmp_path, inbox, out, progress):
@@ -238,6 +301,15 @@ def test_silence_is_reported_once_before_the_device_returns(spark, tmp_path, inb
     assert spark.read.option("recursiveFileLookup", True).parquet(out).count() == 2
 
 
+def test_late_readings_that_fill_a_silence_withdraw_its_alert(spark, tmp_path, inbox, out, progress):
+    sensors, open_silences = Inbox(tmp_path / "air"), []
+    for events in [[meter(0), meter(3 * HOUR, meter_id="M2")], [meter(HOUR), meter(2 * HOUR)]]:
+        inbox.deliver(events)
+        finish(silence.start_silence_alerts(spark, inbox.path, sensors.path, out, progress))
+        open_silences.append(silence.read_silences(spark, out).count())
+    assert open_silences == [1, 0]
+
+
 def test_quiet_periods_survive_a_restart(spark, inbox, out, progress):
     for minutes in [(0, 0, 20), (29, 30, 45), (25, 59, 60, 75, 90, 200)]:
         times = [stamp(minute * MINUTE) for minute in minutes]
@@ -275,7 +347,7 @@ def test_a_stopped_reader_delays_nobody_and_shows_as_behind(spark, tmp_path, inb
         standard.processAllAvailable()
         high.processAllAvailable()
         standard.stop()
-        inbox.deliver([record(signal(1, 1), arrived=1)])
+        inbox.deliver([signal(1, 1)])
         deadline = time.monotonic() + 60
         while sum(report.numInputRows for report in high.recentProgress) < 3 and time.monotonic() < deadline:
             time.sleep(0.2)
@@ -292,6 +364,31 @@ def test_a_stopped_reader_delays_nobody_and_shows_as_behind(spark, tmp_path, inb
     assert_same_rows(consumed(), [("high", 3, 1, 3), ("standard", 3, 1, 3)])
 
 
+def test_the_monitor_tells_stuck_failed_and_slow_jobs(spark, inbox, out, progress):
+    released = threading.Event()
+
+    def hang_and_fail(batch) -> None:
+        released.wait(120)
+        raise RuntimeError("made-up failure")
+
+    def health(job, **limits: float) -> tuple:
+        snapshot = JobMonitor(spark, [job], out, Limits(**limits)).snapshot()
+        return tuple(snapshot.select("status", "backlog_records").first())
+
+    inbox.deliver([air(0, 400), air(1)])
+    finish(detector := incidents.start_detector(spark, EmergencyDetector(), inbox.path, out, progress))
+    assert health(detector, alert_latency_ms=-1) == ("SLOW_ALERTS", 0)
+    finish(restarted := incidents.start_detector(spark, EmergencyDetector(), inbox.path, out, progress))
+    assert health(restarted, alert_latency_ms=10**15) == ("OK", 0)
+
+    stuck = start_job(stream_topic(spark, inbox.path), hang_and_fail, "stuck", f"{progress}/stuck", None, [inbox.path])
+    while_stuck = health(stuck, backlog_seconds=1e12), health(stuck, backlog_seconds=-1e12)
+    released.set()
+    with pytest.raises(StreamingQueryException):
+        finish(stuck)
+    assert (*while_stuck, health(stuck)) == (("STARTING", 2), ("BEHIND", 2), ("FAILED", 2))
+
+
 def test_a_recovered_event_is_replayed_once(spark, inbox, out, progress):
     def letter(event: dict) -> dict:
         return {"original_topic": "air_quality", "original_key": "sender", "event": event}
