@@ -76,10 +76,19 @@ class Timeline:
     _sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame | Staged, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Stage the rows, unless they are staged, and cut their hot keys. Without keys, all rows form one series."""
+    def of(
+        cls,
+        rows: DataFrame | Staged,
+        keys: Sequence[str],
+        order: Sequence[str],
+        min_slice_rows: int = _DEFAULT_MIN_SLICE_ROWS,
+    ) -> Timeline:
+        """Stage the rows, unless they are staged, and cut their hot keys. Without keys, all rows form one series.
+
+        Wide rows want a lower ``min_slice_rows``. The session's setting, if it has one, overrides that.
+        """
         staged = rows if isinstance(rows, Staged) else stage(rows)
-        slice_rows = _slice_rows(staged.rows.sparkSession, staged.count)
+        slice_rows = _slice_rows(staged.rows.sparkSession, staged.count, min_slice_rows)
         if staged.count >= 2 * slice_rows:
             cuts = stage(_cut_points(staged.rows, keys, order, slice_rows), most=F.max(F.size("_cuts")))
             if cuts.count:
@@ -185,8 +194,8 @@ def _summary(fold: Fold, side: str, order: Sequence[str]) -> Column:
     return outermost(fold.value, F.when(fold.value.isNotNull(), F.struct(*order)))
 
 
-def _slice_rows(spark: SparkSession, rows: int) -> int:
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+def _slice_rows(spark: SparkSession, rows: int, min_slice_rows: int) -> int:
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return max(smallest, rows // int(spark.conf.get(MAX_SLICES_SETTING, str(4 * tasks))))
 
