@@ -20,6 +20,8 @@ from metrolens.sources.scratch import stage
 
 # Copies are counted in whole parts of this size, so that a sum does not depend on how its rows were partitioned.
 _PARTS = 1 << 24
+# Rows may carry whole texts, so even a source of modest size is spread over tasks.
+_MIN_SLICE_DOCUMENTS = 128
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,8 @@ def _with_copies(docs: DataFrame, recipe: Recipe, *carried: Column) -> DataFrame
     sources = _targets(sized.rows.groupBy("group").agg(F.sum("size").alias("source_size")), recipe)
 
     # All documents of a source expect equally many copies, so the prefix sum is that number times a running count.
-    lined_up = Timeline.of(sized, ["group"], ["size", "luck", "serial"]).before(earlier=total(F.lit(1))).rows
+    by_size = Timeline.of(sized, ["group"], ["size", "luck", "serial"], _MIN_SLICE_DOCUMENTS)
+    lined_up = by_size.before(earlier=total(F.lit(1))).rows
     expected = F.round(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)) * _PARTS).cast("long")
     start = F.pmod(F.xxhash64(F.lit(recipe.seed), "group"), F.lit(_PARTS)) + F.col("earlier") * expected
     crossed = F.floor((start % _PARTS + expected) / _PARTS)
