@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metrolens.operators.graphs import follow_chains
 from metrolens.operators.proximity import CLOSE_METRES, close_encounters, positions, take_turns
 from metrolens.operators.timeline import Timeline, greatest, nearest
-from metrolens.sources.scratch import Staged, stage
+from metrolens.sources.scratch import Staged, result_only, stage
 
 PAIR = ["route_id", "bus_id_1", "bus_id_2"]
 
@@ -36,9 +36,13 @@ DEFAULT_BUNCHING = BunchingRule()
 
 def bunching_alerts(pings: DataFrame, rule: BunchingRule = DEFAULT_BUNCHING) -> DataFrame:
     """Every alert in a stored history. A check happens only if some ping, on any route, is later than it."""
-    history = take_turns(positions(pings))
-    checks = checks_made(stage(telling_encounters(history.rows, rule)), rule)
-    return alerts_of(checks.where(F.col("check_ms") < F.lit(history.measures["last_ms"])), rule)
+
+    def alerts() -> DataFrame:
+        history = take_turns(positions(pings))
+        checks = checks_made(stage(telling_encounters(history.rows, rule)), rule)
+        return alerts_of(checks.where(F.col("check_ms") < F.lit(history.measures["last_ms"])), rule)
+
+    return result_only(pings.sparkSession, alerts)
 
 
 def telling_encounters(turns: DataFrame, rule: BunchingRule) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -84,3 +84,12 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     rows.observe(observation, F.count(F.lit(1)).alias("_count"), *named).write.parquet(path)
     observed = dict(observation.get)
     return Staged(spark.read.schema(rows.schema).parquet(path), observed.pop("_count"), observed)
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``compute`` returns as a scratch table, and remove the tables that it staged on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

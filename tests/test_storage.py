@@ -13,7 +13,7 @@ from metrolens.jobs.meters import CorrectedReadings, Landing
 from metrolens.jobs.routes import RouteTable, publish_timetable, read_published_lines
 from metrolens.sources import topics
 from metrolens.sources.csv_files import read_timetable, write_csv
-from metrolens.sources.scratch import shared_folder, stage
+from metrolens.sources.scratch import result_only, shared_folder, stage
 from metrolens.sources.tables import StoredTable
 from tests.builders import TABLES, at, meter, record, records, table_of
 from tests.comparison import assert_same_rows, rows_of
@@ -86,6 +86,18 @@ def test_tables_are_staged_in_the_shared_folder_and_a_cluster_must_name_one(spar
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_result_outlives_the_tables_that_led_to_it(spark):
+    files = []
+
+    def doubled():
+        numbers = stage(spark.range(3)).rows
+        files.extend(Path(path.removeprefix("file:")) for path in numbers.inputFiles())
+        return numbers.selectExpr("2 * id AS twice")
+
+    assert_same_rows(result_only(spark, doubled), [(0,), (2,), (4,)])
+    assert files and not any(path.exists() for path in files)
+
+
 def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path):
     def opened() -> StoredTable:
         return StoredTable(spark, str(tmp_path), "value INT, part STRING", ["part"])
