@@ -8,6 +8,7 @@ Each stage's result is written as Parquet in the shared checkpoint folder, and t
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from metrolens.llm.packing import pack
 from metrolens.llm.pii import redact_personal_data
 from metrolens.llm.quality import keep_good
 from metrolens.llm.queries import TRAINING_MIX, read_table
-from metrolens.llm.tasks import settle
 from metrolens.session import build_session
+from metrolens.sources.scratch import result_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. An empty table gives no pieces."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir)).rows
+        docs = result_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
