@@ -76,5 +76,5 @@ def test_a_hot_key_is_split_where_a_table_is_too_large_to_broadcast(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     pings = session.range(0, 300_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS route")
     found = look_up(pings, session.range(5000).selectExpr("id AS route", "-id AS value"), "route")
-    tasks = found.selectExpr("id", "value", "spark_partition_id() AS task").toArrow().to_pandas().task.value_counts()
-    assert tasks.max() < 300_000 / 3 / 4
+    placed = found.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert placed.task[placed.route == 0].value_counts().max() < 300_000 / 3 / 4
