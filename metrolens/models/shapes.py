@@ -118,20 +118,25 @@ def _guides(marks: Staged, spacing_metres: float) -> DataFrame:
         .groupBy("route_id", "spot", F.struct("rank", "mark").alias("first"))
         .agg(F.bool_or(retraces).alias("retraces"), F.expr("min(if(other.rank = 1, other.mark, NULL)) AS beside"))
     )
-    judged = look_up(placed, spots, ["route_id", "spot"])
-
-    # Another run's stretch goes into the gap of the best run that it bridges, before its start, or else after its end.
-    beside, along_runs = nearest(F.col("beside")), Timeline.of(judged, ["route_id", "rank"], ["mark"])
-    anchored = along_runs.folded(before={"left": beside}, after={"met": beside})
-    bridges, leaves_start, leads_in = "abs(left - met) <= 4", "met IS NULL AND left <= 1", "left IS NULL AND met <= 1"
-    kept = anchored.rows.where("NOT retraces AND first = struct(rank, mark)").selectExpr(
-        *("route_id", "rank", "lat", "lon"),
-        f"CASE WHEN rank = 1 THEN mark WHEN {bridges} THEN greatest(left, met) - 0.5D"
-        f" WHEN {leaves_start} OR {leads_in} THEN -1 ELSE double('inf') END AS place",
-        f"if(({bridges} AND met < left) OR ({leaves_start}), -mark, mark) AS step",
-        f"if(rank > 1 AND ({leaves_start} OR {leads_in}), -rank, rank) AS turn",
+    comes_later = F.expr("retraces OR first != struct(rank, mark)")
+    judged = look_up(placed, spots, ["route_id", "spot"]).withColumn("retraces", comes_later)
+
+    # A stretch is placed by the marks of the best run at which it left that run's track and next met it. It goes into
+    # the gap that it bridges, before the start if it continues the path there, and otherwise after the end.
+    anchor = nearest(F.expr("if(retraces AND (rank > 1 OR beside < mark - 3), beside, NULL)"))
+    along_runs = Timeline.of(judged, ["route_id", "rank"], ["mark"])
+    anchored = along_runs.folded(before={"left": anchor}, after={"met": anchor}).rows
+    bridges = "rank > 1 AND abs(left - met) <= 4"
+    leaves_start = "left <= 1 AND (rank = 1 OR coalesce(met, 0) <= 1)"
+    leads_in = "rank > 1 AND left IS NULL AND met <= 1"
+    kept = anchored.where("NOT retraces").selectExpr(
+        *("route_id", "lat", "lon"),
+        f"CASE WHEN {leaves_start} OR {leads_in} THEN -rank WHEN rank = 1 THEN mark"
+        f" WHEN {bridges} THEN greatest(left, met) - 0.5D ELSE double('inf') END AS place",
+        "rank",
+        f"if({leaves_start} OR {bridges} AND met < left, -mark, mark) AS step",
     )
-    in_order = Timeline.of(kept, ["route_id"], ["place", "turn", "step"])
+    in_order = Timeline.of(kept, ["route_id"], ["place", "rank", "step"])
     path = in_order.before(metres_along=total(F.lit(float(spacing_metres))), last=neighbour("lat", "lon"))
     breaks_off = F.coalesce(distance_metres("last.lat", "last.lon", "lat", "lon") > 3 * spacing_metres, F.lit(True))
     return path.runs("stretch_no", breaks_off).rows.selectExpr(

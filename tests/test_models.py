@@ -130,21 +130,25 @@ def test_a_route_and_its_stops_are_recovered_from_noisy_tracks(spark):
 
 
 def test_loops_hooks_and_other_ways_back_come_back_whole(spark):
-    """Each route is its corners, in metres north and east, and the stretches of it that its runs drive."""
+    """Each route is its corners, in metres north and east, and where along it its runs start, turn and end."""
     circle = [(1000 * math.sin(step * math.pi / 32), 1000 - 1000 * math.cos(step * math.pi / 32)) for step in range(65)]
     routes = {
         "loop": (circle, [(0, 6280)]),
         "hook": ([(0, 0), (3000, 0), (3000, 800), (500, 800)], [(0, 6300)]),
         "other way back": ([(0, 0), (2600, 0), (2600, 600), (0, 600), (0, 100)], [(0, 6300)]),
         "never driven whole": ([(0, 0), (6300, 0)], [(1500, 5000), (2500, 0), (4000, 6300)]),
+        "begun in the middle": ([(0, 0), (6300, 0)], [(3000, 6300, 0, 1000)]),
     }
     rng, stops, events = random.Random(11), [700, 2200, 4000, 5600], []
     for route, (corners, drives) in routes.items():
         mileage = np.cumsum([0, *map(math.dist, corners, corners[1:])])
-        for bus, (start, end) in enumerate(drives * (12 // len(drives))):
-            low, high = sorted((start, end))
-            way = [low, *range(low + rng.randrange(40, 160), high, 150), *(s for s in stops if low < s < high), high]
-            for step, along in enumerate(sorted(way, reverse=start > end)):
+        for bus, turns in enumerate(drives * (12 // len(drives))):
+            way = [turns[0]]
+            for start, end in zip(turns, turns[1:]):
+                low, high = sorted((start, end))
+                passed = [*range(low + rng.randrange(40, 160), high, 150), *(s for s in stops if low < s < high)]
+                way += [*sorted(passed, reverse=start > end), end]
+            for step, along in enumerate(way):
                 north, east = (np.interp(along, mileage, axis) + rng.gauss(0, 5) for axis in zip(*corners))
                 speed = 0 if along in stops else 20
                 events.append(ping(bus * HOUR + 30 * step, f"B{bus}", north, east, route=route, speed_kmh=speed))
