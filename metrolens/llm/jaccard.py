@@ -23,20 +23,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.llm.arrays import (
-    bounds_of,
-    from_binary,
-    gram_hashes,
-    owners,
-    ranges,
-    run_bounds,
-    to_binary,
-    to_lists,
-)
+from metrolens.llm.arrays import bounds_of, gram_hashes, owners, ranges, run_bounds, to_lists
 from metrolens.llm.count_tree import CountTree, is_similar
 from metrolens.llm.tasks import Batches, map_slices, settle, slices, summed, whole_groups
 from metrolens.llm.words import KEY, Words, document_key
 from metrolens.operators.graphs import connected_components
+from metrolens.sources.scratch import Staged
 
 TILE_SETTING = "spark.metrolens.llm.tilePoints"
 _DEFAULT_TILE_POINTS = 256
@@ -84,8 +76,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = _describe(texts, similarity)
     worded = rows.where("n_shingles > 0")
     firsts = settle(worded.groupBy("digest").agg(F.min("node").alias("first"))).rows
-    points = worded.join(firsts.select(F.col("first").alias("node")), "node", "left_semi")
-    labels = _connect(texts, rows, _cells(points), similarity).toDF("first", "label")
+    points = worded.join(firsts.select(F.col("first").alias("node")).hint("shuffle_hash"), "node", "left_semi")
+    labels = _connect(texts, rows, _cells(points, similarity), similarity).toDF("first", "label")
 
     labelled = rows.join(firsts, "digest", "left").withColumn("first", F.coalesce("first", "node"))
     labelled = labelled.join(labels, "first", "left").withColumn("label", F.coalesce("label", "first"))
@@ -153,7 +145,7 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "n_shingles": sizes,
             "n_rare": np.bincount(owner[tier == 0], minlength=len(batch)),
             "digest": pa.array(digests, pa.binary()),
-            "counts": to_binary(counts.astype("<i4"), np.arange(len(batch) + 1) * _GROUPS),
+            "counts": pa.array(map(_packed, counts.reshape(-1, _GROUPS)), pa.binary()),
             "cells": to_lists(rarest.view(np.int64), bounds_of(spare)),
         }
         return pa.record_batch({**{name: batch[name] for name in (*KEY, "doc_id")}, **described})
@@ -165,36 +157,56 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(map_slices(texts, describe, schema).withColumn("node", F.monotonically_increasing_id())).rows
 
 
-def _cells(points: DataFrame) -> DataFrame:
-    """A row per ``cell`` and ``node`` in it, with the cell's ``size`` and ``hub``. Cells of one point are left out.
+def _packed(point: np.ndarray) -> bytes:
+    """A count vector in the narrowest type that holds it, which is nearly always one byte."""
+    return point.astype(np.min_scalar_type(point.max()).newbyteorder("<")).tobytes()
 
+
+def _unpacked(point: bytes) -> np.ndarray:
+    return np.frombuffer(point, f"<u{len(point) // _GROUPS}")
+
+
+def _cells(points: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per ``cell`` and ``node`` in it, with the cell's ``size`` and ``hub``.
+
+    Cells of one point are left out, and so are the many in which two points of too different sizes meet by chance.
     Near copies share many cells, so of cells with the same points only one stays. The hub has the least text of its
     own, which makes it the likeliest to link with the others.
     """
-    entries = points.select("node", "n_rare", F.explode("cells").alias("cell"))
-    members = {"size": F.count("*"), "least": F.min("node"), "checksum": F.bit_xor(F.xxhash64("node"))}
+    entries = points.select("node", "n_shingles", "n_rare", F.explode("cells").alias("cell"))
+    members = {
+        "size": F.count("*"),
+        "smallest": F.min("n_shingles"),
+        "largest": F.max("n_shingles"),
+        "checksum": F.bit_xor(F.xxhash64("node")),
+    }
     hub = F.min_by("node", F.col("n_rare") + F.hash("node") / 2**33).alias("hub")
-    cells = entries.groupBy("cell").agg(hub, *(value.alias(name) for name, value in members.items())).where("size > 1")
-    distinct = cells.groupBy(*members).agg(F.min("cell").alias("cell"), F.min("hub").alias("hub"))
-    return settle(entries.join(settle(distinct.select("cell", "size", "hub")).rows.hint("shuffle_hash"), "cell")).rows
+    cells = entries.groupBy("cell").agg(hub, *(value.alias(name) for name, value in members.items()))
+    sizes_fit = is_similar(F.col("smallest"), F.col("smallest") + F.col("largest"), similarity.percent)
+    promising = cells.where((F.col("size") > 2) | ((F.col("size") == 2) & sizes_fit))
+    distinct = settle(promising.groupBy(*members, "hub").agg(F.min("cell").alias("cell")).select("cell", "size", "hub"))
+    return settle(entries.drop("n_shingles").join(distinct.rows.hint("shuffle_hash"), "cell")).rows
 
 
 def _connect(texts: DataFrame, rows: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that links with another."""
     tile_points = int(texts.sparkSession.conf.get(TILE_SETTING, str(_DEFAULT_TILE_POINTS)))
-    points = rows.join(cells, "node", "left_semi")
-    points = settle(points.select(*KEY, "node", "counts")).rows
-    sets = _shingle_sets(texts.join(points.select(*KEY, "node"), KEY).dropDuplicates(KEY), similarity)
 
-    def links(tiles: DataFrame, best_only: bool) -> DataFrame:
-        return settle(_verified(_search(tiles.join(points, "node"), similarity, best_only), sets, similarity)).rows
+    def links(tiles: DataFrame, best_only: bool) -> Staged:
+        pairs = settle(_search(tiles.join(rows.select("node", "counts"), "node"), similarity, best_only))
+        if not pairs.count:
+            return pairs
+        paired = rows.join(pairs.rows.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+        wanted = texts.join(paired.select(*KEY, "node").hint("shuffle_hash"), KEY).dropDuplicates(KEY)
+        return settle(_verified(pairs.rows, _shingle_sets(wanted, similarity), similarity))
 
     def components(edges: DataFrame) -> DataFrame:
         return settle(connected_components(edges.withColumn("neighbourhood", F.xxhash64("a", "b")))).rows
 
-    likeliest = links(_tiles_around_hubs(cells, tile_points), best_only=True)
-    others = links(_tiles_across(cells, components(likeliest), tile_points), best_only=False)
-    return components(likeliest.union(others))
+    likeliest = links(_tiles_around_hubs(cells, tile_points), best_only=True).rows
+    labels = components(likeliest)
+    others = links(_tiles_across(cells, labels, tile_points), best_only=False)
+    return components(likeliest.union(others.rows)) if others.count else labels
 
 
 def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -257,14 +269,14 @@ def _search(tiles: DataFrame, similarity: Similarity, best_only: bool) -> DataFr
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, _TILE, _TILE_ROWS_PER_BLOCK):
             columns = {name: block[name].to_numpy(zero_copy_only=False) for name in block.schema.names}
-            columns["counts"] = from_binary(block["counts"], "<i4")[0].reshape(-1, _GROUPS)
+            columns["counts"] = np.array([_unpacked(point) for point in columns["counts"]], np.int32)
             spans = pairwise(run_bounds(*(columns.pop(name) for name in _TILE)))
             found = [pairs_of({name: values[start:end] for name, values in columns.items()}) for start, end in spans]
             yield pa.record_batch(list(np.hstack(found)), ["a", "b"])
 
     ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "n_rare", F.hash("node"))
     needed = ordered.select(*_TILE, "node", "component", "probes", "indexed", "counts")
-    return settle(needed.mapInArrow(search, "a BIGINT, b BIGINT").distinct()).rows
+    return needed.mapInArrow(search, "a BIGINT, b BIGINT").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
