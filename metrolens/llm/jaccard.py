@@ -27,8 +27,10 @@ from metrolens.llm.arrays import bounds_of, gram_hashes, owners, ranges, run_bou
 from metrolens.llm.count_tree import CountTree, is_similar
 from metrolens.llm.tasks import Batches, map_slices, settle, slices, summed, whole_groups
 from metrolens.llm.words import KEY, Words, document_key
+from metrolens.operators.decoding import computed_once
 from metrolens.operators.graphs import connected_components
-from metrolens.sources.scratch import Staged
+from metrolens.sources.folders import no_rows
+from metrolens.sources.scratch import Staged, result_only
 
 TILE_SETTING = "spark.metrolens.llm.tilePoints"
 _DEFAULT_TILE_POINTS = 256
@@ -66,21 +68,63 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that are equal in id and text, one stays.
     """
-    leaders = settle(_grouped(docs, similarity).where("node = leader").select(*KEY)).rows
+    leaders = result_only(docs.sparkSession, lambda: _grouped(docs, similarity).where("node = leader").select(*KEY))
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
-    return rows.join(leaders, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    return rows.join(leaders.hint("shuffle_hash"), KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link, by the rules of ``near_duplicate_groups``, as two tables.
+
+    Documents with equal sets form a class. The first table has each row's ``doc_id`` and ``class_id``, and the second
+    each pair of different classes that link: ``class_a``, ``class_b`` and their ``jaccard`` similarity. Class ids are
+    arbitrary numbers. Unlike the groups, the pairs of n near copies cost n squared.
+    """
+    join = _Join(docs, similarity)
+    unconnected = no_rows(docs.sparkSession, "node BIGINT, component BIGINT")
+    links = join.links(_tiles_across(join.cells, unconnected, join.tile_points), best_only=False).rows
+    return join.classes.selectExpr("doc_id", "first AS class_id"), links.toDF("class_a", "class_b", "jaccard")
+
+
+class _Join:
+    """The distinct sets, dealt into ``cells``. ``classes`` gives each row the ``first`` node with its set."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        self._similarity = similarity
+        self._texts = docs.select(*document_key(), F.col("doc_id").cast("long"), "text")
+        self._rows = _describe(self._texts, similarity)
+        worded = self._rows.where("n_shingles > 0")
+        firsts = settle(worded.groupBy("digest").agg(F.min("node").alias("first"))).rows
+        points = worded.join(firsts.select(F.col("first").alias("node")).hint("shuffle_hash"), "node", "left_semi")
+        self.classes = self._rows.join(firsts, "digest", "left").withColumn("first", F.coalesce("first", "node"))
+        self.cells = _cells(points, similarity)
+        self.tile_points = int(docs.sparkSession.conf.get(TILE_SETTING, str(_DEFAULT_TILE_POINTS)))
+
+    def links(self, tiles: DataFrame, best_only: bool) -> Staged:
+        """Search the tiles' trees, and verify what they find on the sets of just those documents."""
+        pairs = settle(_search(tiles.join(self._rows.select("node", "counts"), "node"), self._similarity, best_only))
+        if not pairs.count:
+            return pairs.view(pairs.rows.withColumn("jaccard", F.lit(None).cast("double")))
+        paired = self._rows.join(pairs.rows.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+        wanted = self._texts.join(paired.select(*KEY, "node").hint("shuffle_hash"), KEY).dropDuplicates(KEY)
+        return settle(_verified(pairs.rows, _shingle_sets(wanted, self._similarity), self._similarity))
+
+    def components(self) -> DataFrame:
+        """The ``component`` of every ``node`` that links with another."""
+
+        def connect(edges: DataFrame) -> DataFrame:
+            return settle(connected_components(edges.withColumn("neighbourhood", F.xxhash64("a", "b")))).rows
+
+        likeliest = self.links(_tiles_around_hubs(self.cells, self.tile_points), best_only=True).rows
+        labels = connect(likeliest)
+        others = self.links(_tiles_across(self.cells, labels, self.tile_points), best_only=False)
+        return connect(likeliest.union(others.rows)) if others.count else labels
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.select(*document_key(), F.col("doc_id").cast("long"), "text")
-    rows = _describe(texts, similarity)
-    worded = rows.where("n_shingles > 0")
-    firsts = settle(worded.groupBy("digest").agg(F.min("node").alias("first"))).rows
-    points = worded.join(firsts.select(F.col("first").alias("node")).hint("shuffle_hash"), "node", "left_semi")
-    labels = _connect(texts, rows, _cells(points, similarity), similarity).toDF("first", "label")
-
-    labelled = rows.join(firsts, "digest", "left").withColumn("first", F.coalesce("first", "node"))
-    labelled = labelled.join(labels, "first", "left").withColumn("label", F.coalesce("label", "first"))
+    join = _Join(docs, similarity)
+    labels = join.components().toDF("first", "label")
+    labelled = join.classes.join(labels, "first", "left").withColumn("label", F.coalesce("label", "first"))
     labelled = settle(labelled.select(*KEY, "doc_id", "node", "n_shingles", "label")).rows
     components = labelled.groupBy("label").agg(
         F.min("doc_id").alias("component_id"),
@@ -188,27 +232,6 @@ def _cells(points: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(entries.drop("n_shingles").join(distinct.rows.hint("shuffle_hash"), "cell")).rows
 
 
-def _connect(texts: DataFrame, rows: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of every ``node`` that links with another."""
-    tile_points = int(texts.sparkSession.conf.get(TILE_SETTING, str(_DEFAULT_TILE_POINTS)))
-
-    def links(tiles: DataFrame, best_only: bool) -> Staged:
-        pairs = settle(_search(tiles.join(rows.select("node", "counts"), "node"), similarity, best_only))
-        if not pairs.count:
-            return pairs
-        paired = rows.join(pairs.rows.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-        wanted = texts.join(paired.select(*KEY, "node").hint("shuffle_hash"), KEY).dropDuplicates(KEY)
-        return settle(_verified(pairs.rows, _shingle_sets(wanted, similarity), similarity))
-
-    def components(edges: DataFrame) -> DataFrame:
-        return settle(connected_components(edges.withColumn("neighbourhood", F.xxhash64("a", "b")))).rows
-
-    likeliest = links(_tiles_around_hubs(cells, tile_points), best_only=True).rows
-    labels = components(likeliest)
-    others = links(_tiles_across(cells, labels, tile_points), best_only=False)
-    return components(likeliest.union(others.rows)) if others.count else labels
-
-
 def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def as_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = _Sets.of(batch["text"], similarity.shingle_words)
@@ -281,6 +304,7 @@ def _search(tiles: DataFrame, similarity: Similarity, best_only: bool) -> DataFr
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    overlap = F.size(F.array_intersect("left", "right")).cast("long")
-    sizes = F.size("left").cast("long") + F.size("right")
-    return both.where(is_similar(overlap, sizes, similarity.percent)).select("a", "b")
+    measured = computed_once(both, F.size(F.array_intersect("left", "right")).cast("long").alias("overlap"))
+    overlap, sizes = F.col("overlap"), F.size("left").cast("long") + F.size("right")
+    similar = measured.where(is_similar(overlap, sizes, similarity.percent))
+    return similar.select("a", "b", (overlap / (sizes - overlap)).alias("jaccard"))

@@ -10,23 +10,27 @@ import pytest
 
 from metrolens.llm import queries
 from metrolens.llm.count_tree import CountTree
-from metrolens.llm.jaccard import TILE_SETTING, Similarity, drop_near_duplicates, near_duplicate_groups
+from metrolens.llm.jaccard import TILE_SETTING, Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import collected, documents, edited, in_order, odd_rows, prose, words
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def shingle_sets(rows: list[tuple], width: int) -> list[set[str]]:
+    texts = (words(text, lower=True) for _, text in rows)
+    return [{" ".join(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in texts]
+
+
+def all_links(sets: list[set[str]], percent: int) -> list[tuple[int, int]]:
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
+    return [(a, b) for a, b, both in pairs if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
+
+
 def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
-    width, sets = similarity.shingle_words, []
-    for _, text in rows:
-        found = words(text, lower=True)
-        sets.append({" ".join(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))})
-    groups = [{n} for n in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        if sets[a] and 100 * min(len(sets[a]), len(sets[b])) >= similarity.percent * max(len(sets[a]), len(sets[b])):
-            if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b]):
-                for member in (merged := groups[a] | groups[b]):
-                    groups[member] = merged
+    sets, groups = shingle_sets(rows, similarity.shingle_words), [{n} for n in range(len(rows))]
+    for a, b in all_links(sets, similarity.percent):
+        for member in (merged := groups[a] | groups[b]):
+            groups[member] = merged
     least = [min((rows[n][0] for n in group if rows[n][0] is not None), default=None) for group in groups]
     return in_order((row[0], len(sets[n]), least[n], len(groups[n])) for n, row in enumerate(rows))
 
@@ -53,6 +57,20 @@ def test_components(spark, similarity, tile_points):
     assert collected(groups, *COLUMNS) == brute_force(rows, similarity)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    session = spark.newSession()
+    session.conf.set(TILE_SETTING, 20)
+    rows = list(enumerate(text for _, text in families()))
+    classes, pairs = similar_pairs(documents(session, rows))
+    class_of, sets = dict(classes.collect()), shingle_sets(rows, 5)
+    expected = {
+        (*sorted((class_of[a], class_of[b])), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in all_links(sets, 80)
+    }
+    assert all((a == b) == (jaccard == 1) for a, b, jaccard in expected)
+    assert collected(pairs, "*") == in_order(pair for pair in expected if pair[2] < 1)
+
+
 def test_the_threshold_itself_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "k l m n o p q r s"), (4, "k l m n o p q r")]
     groups = near_duplicate_groups(documents(spark, rows), Similarity(1, 90))
