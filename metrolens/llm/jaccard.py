@@ -83,7 +83,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     join = _Join(docs, similarity)
     unconnected = no_rows(docs.sparkSession, "node BIGINT, component BIGINT")
     links = join.links(_tiles_across(join.cells, unconnected, join.tile_points), best_only=False).rows
-    return join.classes.selectExpr("doc_id", "first AS class_id"), links.toDF("class_a", "class_b", "jaccard")
+    classes = join.classes.selectExpr("doc_id", "first AS class_id")
+    return classes, links.selectExpr("a AS class_a", "b AS class_b", "jaccard")
 
 
 class _Join:
@@ -104,21 +105,17 @@ class _Join:
         """Search the tiles' trees, and verify what they find on the sets of just those documents."""
         pairs = settle(_search(tiles.join(self._rows.select("node", "counts"), "node"), self._similarity, best_only))
         if not pairs.count:
-            return pairs.view(pairs.rows.withColumn("jaccard", F.lit(None).cast("double")))
+            return pairs.view(no_rows(tiles.sparkSession, "a BIGINT, b BIGINT, jaccard DOUBLE, neighbourhood BIGINT"))
         paired = self._rows.join(pairs.rows.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
         wanted = self._texts.join(paired.select(*KEY, "node").hint("shuffle_hash"), KEY).dropDuplicates(KEY)
         return settle(_verified(pairs.rows, _shingle_sets(wanted, self._similarity), self._similarity))
 
     def components(self) -> DataFrame:
         """The ``component`` of every ``node`` that links with another."""
-
-        def connect(edges: DataFrame) -> DataFrame:
-            return settle(connected_components(edges.withColumn("neighbourhood", F.xxhash64("a", "b")))).rows
-
         likeliest = self.links(_tiles_around_hubs(self.cells, self.tile_points), best_only=True).rows
-        labels = connect(likeliest)
+        labels = settle(connected_components(likeliest)).rows
         others = self.links(_tiles_across(self.cells, labels, self.tile_points), best_only=False)
-        return connect(likeliest.union(others.rows)) if others.count else labels
+        return settle(connected_components(likeliest.union(others.rows))).rows if others.count else labels
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -307,4 +304,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     measured = computed_once(both, F.size(F.array_intersect("left", "right")).cast("long").alias("overlap"))
     overlap, sizes = F.col("overlap"), F.size("left").cast("long") + F.size("right")
     similar = measured.where(is_similar(overlap, sizes, similarity.percent))
-    return similar.select("a", "b", (overlap / (sizes - overlap)).alias("jaccard"))
+    # Similar sets mostly share their least hash, so it brings a component's links together.
+    neighbourhood = F.get("left", 0).alias("neighbourhood")
+    return similar.select("a", "b", (overlap / (sizes - overlap)).alias("jaccard"), neighbourhood)
