@@ -69,7 +69,9 @@ def remove_repeats(docs: DataFrame, window: int, search: Search) -> DataFrame:
         lists = items.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("items"))
         return texts.join(lists.hint("shuffle_hash"), KEY, "left")
 
-    excerpts = with_lists(_shared_runs(texts, window, crowd)).mapInArrow(
+    # Sorted, so that a task that is run again after a failure sends every row where it sent it the first time.
+    with_runs = with_lists(_shared_runs(texts, window, crowd)).sortWithinPartitions(*KEY)
+    excerpts = with_runs.mapInArrow(
         lambda batches: _cut_excerpts(batches, window),
         f"{_KEY_FIELDS}, anchor BIGINT, start BIGINT, length BIGINT, lead_in STRING, suffix STRING",
     )

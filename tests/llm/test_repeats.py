@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -18,6 +19,7 @@ from metrolens.llm.excerpts import CROWD_SETTING, Block
 from metrolens.llm.lempel_ziv import Reference, duplicate_spans, factorise, remove_duplicate_substrings
 from metrolens.llm.suffix_array import remove_repeated_passages
 from tests.llm.corpora import collected, documents, edited, in_order, odd_rows, prose, words
+from tests.sessions import strained_session
 
 OPERATORS = [remove_duplicate_substrings, remove_repeated_passages]
 
@@ -86,6 +88,12 @@ def test_empty_table(spark, operator):
     assert operator(documents(spark, [])).count() == 0
 
 
+def test_whole_texts_are_shuffled_once(spark, sample_data):
+    cut = remove_duplicate_substrings(queries.read_table(strained_session(spark), str(sample_data / "sf0.001")))
+    cut.collect()
+    assert re.search(r"ReusedExchange \[.*text", cut._jdf.queryExecution().executedPlan().toString())
+
+
 def test_factors_are_greedy():
     block = block_of([[1, 2, 3, 4], [3, 4, 5, 6], [1, 2, 3, 4, 5, 6, 7]])
     factors = [(start, end) for start, end in zip(*factorise(block, Reference(block))) if start >= 8]
