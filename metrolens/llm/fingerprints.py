@@ -28,7 +28,8 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: in
 
     Letter case, white space and the order of words do not matter. All null, empty and wordless texts share one
     fingerprint. Rows that are equal in keys and text give one row, and keys may be null. Draws that tie fall to the
-    lesser digits. An empty table gives no rows.
+    lesser digits. An empty table gives no rows. Texts of any length are read whole, and other columns are ignored,
+    whatever their names.
     """
     document = [*(f"key_{number}" for number in range(len(keys))), "text_hash"]
     hashes = F.sort_array(F.transform(words_of(F.lower(whole_text())), lambda word: F.xxhash64(word)))

@@ -55,10 +55,10 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, the least id that links lead to as ``component_id``, and ``component_size``.
 
-    A-Z are lower-cased, and a text with fewer words than a shingle is one shingle. A null or wordless text has none
-    and links with nothing. A similarity exactly at the threshold links. Repeated rows link like any copies. A null id
-    takes part, and names its component only if that has no other. An empty table gives no rows. Shingles are compared
-    by 64-bit hashes.
+    A-Z are lower-cased, and a text with fewer words than a shingle is one shingle. A null or wordless text has none and
+    links with nothing. A similarity exactly at the threshold links. Repeated rows link like any copies. A null id takes
+    part, and names its component only if that has no other. An empty table gives no rows. Shingles are compared by
+    64-bit hashes. Texts of any length are read whole, and other columns are ignored, whatever their names.
     """
     return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id", "component_size")
 

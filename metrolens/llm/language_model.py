@@ -66,10 +66,11 @@ def attention_scores(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``held_out``, ``n_subwords``, the whole text's log10 probability ``score``, ``perplexity``.
 
-    The model learns from the rows for which ``held_out`` is not true. Every text closes with an end, which counts as
-    a subword, so a null or empty text is that end alone. Repeated rows count and are scored each time, equal texts
-    score alike, and a null ``doc_id`` passes through. Subwords that tie in frequency rank by id. Without training rows
-    all subwords are equally likely, and an empty table gives no rows.
+    The model learns from the rows for which ``held_out`` is not true. Every text closes with an end, which counts as a
+    subword, so a null or empty text is that end alone. Repeated rows count and are scored each time, equal texts score
+    alike, and a null ``doc_id`` passes through. Subwords that tie in frequency rank by id. Without training rows all
+    subwords are equally likely, and an empty table gives no rows. Texts of any length are read whole, and other columns
+    are ignored, whatever their names.
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary.load(spark, vocabulary_path)

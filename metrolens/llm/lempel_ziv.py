@@ -22,8 +22,8 @@ def remove_duplicate_substrings(docs: DataFrame, window: int = 35) -> DataFrame:
     the other words, joined by spaces, as ``text``. Words are compared exactly, and white space does not matter.
 
     All copies go, also within one document, so there are no ties to break. Repeated rows are copies of each other. A
-    text shorter than the window stays whole, and a null text gives an empty one. ``doc_id`` may be null or repeated.
-    An empty table gives no rows.
+    text shorter than the window stays whole, and a null text gives an empty one. ``doc_id`` may be null or repeated. An
+    empty table gives no rows. Texts of any length are read whole, and other columns are ignored, whatever their names.
     """
     return remove_repeats(docs, window, duplicate_spans)
 

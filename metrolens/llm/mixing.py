@@ -42,10 +42,11 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``size`` in words, the ``source_size`` and ``target`` of its source, ``copies``.
 
-    Documents are lined up by size, so a source misses its target by at most the size of its largest document. Ties
-    fall by a hash of the id, and reruns agree however the input is partitioned. A null source is a source of its own,
-    a null or empty text has size 0, and a source without words gets no copies. Repeated rows and rows with a null id
-    each count as a document. An empty table gives no rows.
+    Documents are lined up by size, so a source misses its target by at most the size of its largest document. Ties fall
+    by a hash of the id, and reruns agree however the input is partitioned. A null source is a source of its own, a null
+    or empty text has size 0, and a source without words gets no copies. Repeated rows and rows with a null id each
+    count as a document. An empty table gives no rows. Texts of any length are read whole, and other columns are
+    ignored, whatever their names.
     """
     return _with_copies(docs, recipe).select("doc_id", "source", "size", "source_size", "target", "copies")
 

@@ -67,7 +67,8 @@ def pack(
 
     A null or empty text is the end id alone, and a null prompt is empty. Every row is packed, so repeated rows are
     packed as often as they occur and a null ``doc_id`` passes through. Of pieces that fit equally well the earlier is
-    taken. An empty table gives no rows.
+    taken. An empty table gives no rows. Texts of any length are read whole, and other columns are ignored, whatever
+    their names.
     """
     vocabulary = Vocabulary.load(examples.sparkSession, vocabulary_path)
 

@@ -96,9 +96,10 @@ class SpanModel:
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Per row, ``doc_id`` and the ``spans`` of its whole text, with the fields of ``Span``.
 
-    Unless a model is given, one is fitted on ``docs``. Certain spans are always reported, even where two kinds
-    overlap, and no other span touches them. Spans with one start are in the order of ``KINDS``. A null or empty text
-    has none. Repeated rows get equal results, a null ``doc_id`` passes through, and an empty table gives no rows.
+    Unless a model is given, one is fitted on ``docs``. Certain spans are always reported, even where two kinds overlap,
+    and no other span touches them. Spans with one start are in the order of ``KINDS``. A null or empty text has none.
+    Repeated rows get equal results, a null ``doc_id`` passes through, and an empty table gives no rows. Texts of any
+    length are read whole, and other columns are ignored, whatever their names.
     """
     model = model or SpanModel.fit(docs)
 

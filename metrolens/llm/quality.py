@@ -78,9 +78,10 @@ def assess_quality(
 ) -> DataFrame:
     """Per row: ``doc_id``, the counts behind ``MEASURES``, its ``failed_rules`` and whether it is ``kept``.
 
-    Each row is judged alone and on its whole text, so repeated rows get equal results, a null ``doc_id`` passes
-    through and an empty table gives no rows. A null or empty text has counts of 0. A measure exactly at a threshold
-    passes. Languages other than those of ``STOP_WORDS`` need their own ``stop_words``.
+    Each row is judged alone and on its whole text, so repeated rows get equal results, a null ``doc_id`` passes through
+    and an empty table gives no rows. A null or empty text has counts of 0. A measure exactly at a threshold passes.
+    Languages other than those of ``STOP_WORDS`` need their own ``stop_words``. Other columns are ignored, whatever
+    their names.
     """
     return docs.select("doc_id", F.inline(F.array(_assessment(rules, stop_words))))
 

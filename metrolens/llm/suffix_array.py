@@ -22,7 +22,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     All copies go, also within one document, so there are no ties to break. Repeated rows are copies of each other. A
     shorter text stays whole, and a null text gives an empty one. ``doc_id`` may be null or repeated. An empty table
-    gives no rows.
+    gives no rows. Texts of any length are read whole, and other columns are ignored, whatever their names.
     """
     return remove_repeats(docs, min_words, extended_matches)
 

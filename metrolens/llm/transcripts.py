@@ -160,7 +160,7 @@ def parse_transcripts(transcripts: DataFrame, model: TurnModel | None = None) ->
 
     Unless a model is given, one is fitted on the input. Markers and the white space around a turn are dropped. A null
     or blank transcript has no turns. Rows are parsed one by one, so repeated rows get equal results and nulls in other
-    columns pass through. An empty table gives no rows.
+    columns pass through. An empty table gives no rows. A transcript may have any number of lines of any length.
     """
     model = model or TurnModel.fit(transcripts)
 

@@ -24,7 +24,8 @@ def unigram_scores(docs: DataFrame, held_out: Column, common_words: int = 1 << 2
     unseen words. At most ``common_words`` counts are broadcast; all other words get theirs by a join.
 
     A null or empty text is the end alone. Repeated rows count and are scored each time, a null ``doc_id`` passes
-    through, and an empty table gives no rows.
+    through, and an empty table gives no rows. Texts of any length are read whole, and other columns are ignored,
+    whatever their names.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.where(~F.col("held_out")).select("text")
