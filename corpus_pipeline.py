@@ -3,6 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 
 Each stage's result is written as Parquet in the shared checkpoint folder, and the next stage reads it from there.
+Every stage reads texts whole and treats nulls, ties and repeated rows as its operator says. All but the last pass extra
+columns on unchanged, whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
