@@ -18,10 +18,9 @@ class Archive:
     """A table that holds each ``key`` once.
 
     Appended rows are plain files in the partition folders, which any Parquet reader can take. A partition that is
-    rewritten moves to a ``StoredTable`` in the same folder, which only ``read`` sees. A plain read so gives rows as
-    they were appended, and none twice. A file's name tells after which revision it came, and so whether a rewrite has
-    replaced it. Replaced files that this object wrote are removed; ``superseded`` lists the others. One job at a time
-    may write to a partition.
+    rewritten moves to a ``StoredTable`` in the same folder, which only ``read`` sees, so a plain read never gives a row
+    twice. A file's name tells after which revision it came, and so whether a rewrite has replaced it. Replaced files
+    that this object wrote are removed; ``superseded`` lists the others. One job at a time may write to a partition.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str], key: Sequence[str]):
