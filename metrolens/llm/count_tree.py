@@ -15,6 +15,8 @@ import numpy as np
 
 _LEAF_POINTS = 16
 _FAN_OUT = 4
+_GROUPS_PER_COORDINATE = 8
+_PAIRS_PER_STEP = 256
 
 
 def is_similar(overlap, sizes, percent: int):
@@ -33,11 +35,16 @@ class Box:
 
 
 class CountTree:
-    """Packed top-down: a box is split along the coordinate in which its points lie furthest apart."""
+    """Packed top-down: a box is split along the coordinate in which its points lie furthest apart.
 
-    def __init__(self, points: np.ndarray, members: np.ndarray):
-        self._points = points
-        self._sizes = points.sum(axis=1, dtype=np.int64)
+    Few groups make a quick tree, and many a tight bound. So the tree adds up every eight groups, and the pairs that it
+    leaves are bounded once more by the full ``counts``.
+    """
+
+    def __init__(self, counts: np.ndarray, members: np.ndarray):
+        self._counts = counts
+        self._points = counts.reshape(len(counts), _GROUPS_PER_COORDINATE, -1).sum(axis=1, dtype=np.int32)
+        self._sizes = self._points.sum(axis=1, dtype=np.int64)
         self._root = self._pack(members)
 
     def _pack(self, members: np.ndarray) -> Box:
@@ -51,9 +58,13 @@ class CountTree:
     def search(self, probes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The probes and members of all pairs that the bound cannot rule out, and the bound on their similarity."""
         nothing = np.empty(0, np.int64)
-        found = [(nothing, nothing, nothing), *self._descend(self._root, probes, percent)]
-        probes, members, overlap = map(np.concatenate, zip(*found))
-        return probes, members, overlap / (self._sizes[probes] + self._sizes[members] - overlap)
+        probes, members = map(np.concatenate, zip((nothing, nothing), *self._descend(self._root, probes, percent)))
+        overlap, sizes = np.empty(len(probes), np.int64), self._sizes[probes] + self._sizes[members]
+        for start in range(0, len(probes), _PAIRS_PER_STEP):
+            some = slice(start, start + _PAIRS_PER_STEP)
+            overlap[some] = np.minimum(self._counts[probes[some]], self._counts[members[some]]).sum(1, np.uint32)
+        left = is_similar(overlap, sizes, percent)
+        return probes[left], members[left], (overlap / (sizes - overlap))[left]
 
     def _descend(self, box: Box, probes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
         overlap = np.minimum(self._points[probes], box.upper_corner).sum(axis=1, dtype=np.int64)
@@ -66,4 +77,4 @@ class CountTree:
             overlap = np.minimum(self._points[probes, None], self._points[box.members]).sum(axis=2, dtype=np.int64)
             sizes = self._sizes[probes, None] + self._sizes[box.members]
             rows, columns = np.nonzero(is_similar(overlap, sizes, percent))
-            yield probes[rows], box.members[columns], overlap[rows, columns]
+            yield probes[rows], box.members[columns]

@@ -12,6 +12,7 @@ for. Large cells are cut into tiles in both passes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -34,7 +35,7 @@ from metrolens.sources.scratch import Staged, result_only
 
 TILE_SETTING = "spark.metrolens.llm.tilePoints"
 _DEFAULT_TILE_POINTS = 256
-_GROUPS = 256
+_GROUPS = 2048
 _SKETCH_CELLS = 1 << 21
 _TILE_ROWS_PER_BLOCK = 4096
 _TILE = ["cell", "probe_part", "member_part"]
@@ -180,13 +181,13 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
         rank = (owner << 6 | tier) << 8 | 255 - np.minimum(sets.lengths, 255)
         spare = np.minimum(sizes, sizes * (100 - similarity.percent) // 100 + 1)
         rarest = sets.shingles[rank.argsort(kind="stable")[ranges(sets.bounds[:-1], spare)]]
-        counts = np.bincount(owner * _GROUPS + sets.sketch_cells % _GROUPS, minlength=len(batch) * _GROUPS)
+        groups = np.split(sets.sketch_cells % _GROUPS, sets.bounds[1:-1])
         digests = [xxhash.xxh3_128_digest(sets.shingles[start:end].tobytes()) for start, end in pairwise(sets.bounds)]
         described = {
             "n_shingles": sizes,
             "n_rare": np.bincount(owner[tier == 0], minlength=len(batch)),
             "digest": pa.array(digests, pa.binary()),
-            "counts": pa.array(map(_packed, counts.reshape(-1, _GROUPS)), pa.binary()),
+            "counts": pa.array([_packed(np.bincount(own, minlength=_GROUPS)) for own in groups], pa.binary()),
             "cells": to_lists(rarest.view(np.int64), bounds_of(spare)),
         }
         return pa.record_batch({**{name: batch[name] for name in (*KEY, "doc_id")}, **described})
@@ -199,11 +200,12 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _packed(point: np.ndarray) -> bytes:
-    """A count vector in the narrowest type that holds it, which is nearly always one byte."""
-    return point.astype(np.min_scalar_type(point.max()).newbyteorder("<")).tobytes()
+    """A count vector in the narrowest type that holds it, compressed, since most of its counts are 0 or 1."""
+    return zlib.compress(point.astype(np.min_scalar_type(point.max()).newbyteorder("<")).tobytes(), 1)
 
 
-def _unpacked(point: bytes) -> np.ndarray:
+def _unpacked(packed: bytes) -> np.ndarray:
+    point = zlib.decompress(packed)
     return np.frombuffer(point, f"<u{len(point) // _GROUPS}")
 
 
@@ -289,7 +291,7 @@ def _search(tiles: DataFrame, similarity: Similarity, best_only: bool) -> DataFr
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, _TILE, _TILE_ROWS_PER_BLOCK):
             columns = {name: block[name].to_numpy(zero_copy_only=False) for name in block.schema.names}
-            columns["counts"] = np.array([_unpacked(point) for point in columns["counts"]], np.int32)
+            columns["counts"] = np.array([_unpacked(point) for point in columns["counts"]])
             spans = pairwise(run_bounds(*(columns.pop(name) for name in _TILE)))
             found = [pairs_of({name: values[start:end] for name, values in columns.items()}) for start, end in spans]
             yield pa.record_batch(list(np.hstack(found)), ["a", "b"])
