@@ -28,14 +28,13 @@ from metrolens.llm.arrays import (
     to_lists,
 )
 from metrolens.llm.tasks import Batches, map_slices, settle, slices, whole_groups
-from metrolens.llm.words import KEY, Words, document_key
+from metrolens.llm.words import KEY, KEY_FIELDS, Words, document_key
 
 CROWD_SETTING = "spark.metrolens.llm.crowdedAnchor"
 _DEFAULT_CROWD = 512
 _PHRASE_WORDS = 10
 _BLOCK_EXCERPTS = 1024
 _REMEMBERED_WINDOWS = 1 << 20
-_KEY_FIELDS = "key_id BIGINT, key_text INT"
 _RESULT_FIELDS = (
     "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, text STRING"
 )
@@ -73,18 +72,18 @@ def remove_repeats(docs: DataFrame, window: int, search: Search) -> DataFrame:
     with_runs = with_lists(_shared_runs(texts, window, crowd)).sortWithinPartitions(*KEY)
     excerpts = with_runs.mapInArrow(
         lambda batches: _cut_excerpts(batches, window),
-        f"{_KEY_FIELDS}, anchor BIGINT, start BIGINT, length BIGINT, lead_in STRING, suffix STRING",
+        f"{KEY_FIELDS}, anchor BIGINT, start BIGINT, length BIGINT, lead_in STRING, suffix STRING",
     )
     ordered = excerpts.repartition("anchor").sortWithinPartitions("anchor", "suffix")
     spans = ordered.mapInArrow(
-        lambda batches: _search_blocks(batches, window, search), f"{_KEY_FIELDS}, start BIGINT, length BIGINT"
+        lambda batches: _search_blocks(batches, window, search), f"{KEY_FIELDS}, start BIGINT, length BIGINT"
     )
     return map_slices(with_lists(spans), _cut_spans, _RESULT_FIELDS)
 
 
 def _shared_runs(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     """The runs of windows whose anchor occurs twice or more, and whether it is ``crowded``."""
-    schema = f"{_KEY_FIELDS}, anchor BIGINT, start BIGINT, windows BIGINT, lead_in BIGINT"
+    schema = f"{KEY_FIELDS}, anchor BIGINT, start BIGINT, windows BIGINT, lead_in BIGINT"
     runs = settle(map_slices(texts, lambda batch: _anchored_runs(batch, window), schema)).rows
     shared = settle(runs.groupBy("anchor").count().where("count > 1")).rows
     return runs.join(shared, "anchor").withColumn("crowded", F.col("count") > crowd).drop("count")

@@ -31,6 +31,8 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: in
     lesser digits. An empty table gives no rows. Texts of any length are read whole, and other columns are ignored,
     whatever their names.
     """
+    if samples < 1:
+        raise ValueError("a fingerprint needs at least one sample")
     document = [*(f"key_{number}" for number in range(len(keys))), "text_hash"]
     hashes = F.sort_array(F.transform(words_of(F.lower(whole_text())), lambda word: F.xxhash64(word)))
     texts = docs.select(*keys, F.xxhash64(whole_text()), F.inline(F.array(bind(hashes, _runs))))

@@ -27,9 +27,14 @@ from metrolens.llm.arrays import from_binary, to_binary
 from metrolens.llm.attention import STRIDE, Adam, Pass, Weights, Windows, initial_weights
 from metrolens.llm.subwords import Vocabulary, with_end
 from metrolens.llm.tasks import Batches, map_slices, settle, slices, summed
+from metrolens.llm.words import KEY, KEY_FIELDS, document_key
 
+# The table of symbol pairs is broadcast. With this many symbols it takes 256 MB.
+_MOST_SYMBOLS = 8192
 _SCORED_WINDOWS = 256
 _TRAINED_WINDOWS = 128
+_ROW = ["doc_id", "held_out", *KEY]
+_ROW_FIELDS = f"doc_id BIGINT, held_out BOOLEAN, {KEY_FIELDS}"
 # Weights are averaged as integers of this scale, so the mean does not depend on the order in which tasks finish.
 _FIXED_POINT = 1 << 20
 
@@ -50,6 +55,10 @@ class Training:
     learning_rate: float = 0.02
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.classes <= self.symbols <= _MOST_SYMBOLS:
+            raise ValueError(f"a model needs 1 <= classes <= symbols <= {_MOST_SYMBOLS}")
+
 
 class _Tables(NamedTuple):
     """What was counted. All probabilities are natural logs."""
@@ -70,7 +79,7 @@ def attention_scores(
     subword, so a null or empty text is that end alone. Repeated rows count and are scored each time, equal texts score
     alike, and a null ``doc_id`` passes through. Subwords that tie in frequency rank by id. Without training rows all
     subwords are equally likely, and an empty table gives no rows. Texts of any length are read whole, and other columns
-    are ignored, whatever their names.
+    are ignored, whatever their names. The columns of ``document_key`` lead from a result back to its row.
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary.load(spark, vocabulary_path)
@@ -78,10 +87,11 @@ def attention_scores(
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, bounds = with_end(*vocabulary.encode(batch["text"]), vocabulary.size)
-        return batch.select(["doc_id", "held_out"]).append_column("ids", to_binary(ids.astype(dtype), bounds))
+        return batch.select(_ROW).append_column("ids", to_binary(ids.astype(dtype), bounds))
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    encoded = settle(map_slices(rows, encode, "doc_id BIGINT, held_out BOOLEAN, ids BINARY")).rows
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    rows = docs.select(F.col("doc_id").cast("long"), held_out, *document_key(), "text")
+    encoded = settle(map_slices(rows, encode, f"{_ROW_FIELDS}, ids BINARY")).rows
     lessons = encoded.where(~F.col("held_out")).select("ids")
     tables, tokens = _count(lessons, dtype, vocabulary.size + 1, training)
     shared = spark.sparkContext.broadcast(tuple(tables))
@@ -92,9 +102,9 @@ def attention_scores(
         each = _log_probabilities(_Tables(*shared.value), weights, ids, bounds)
         totals = np.add.reduceat(each, bounds[:-1], dtype=float)
         scores = {"n_subwords": np.diff(bounds), "score": totals / math.log(10)}
-        return pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"], **scores})
+        return pa.record_batch({**{name: batch[name] for name in _ROW}, **scores})
 
-    scored = map_slices(encoded, score, "doc_id BIGINT, held_out BOOLEAN, n_subwords BIGINT, score DOUBLE", "ids")
+    scored = map_slices(encoded, score, f"{_ROW_FIELDS}, n_subwords BIGINT, score DOUBLE", "ids")
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_subwords")))
 
 

@@ -7,6 +7,7 @@ of systematic sampling, II", 1949). It so gets its expected copies, rounded down
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -38,6 +39,13 @@ class Recipe:
     max_epochs: float = 1.0
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
+        if not all(0 <= amount < math.inf for amount in (*weights, self.budget, self.max_epochs)):
+            raise ValueError("weights, budget and max_epochs must be finite and not negative")
+        if not any(weights):
+            raise ValueError("a mix needs a weight above 0")
+
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``size`` in words, the ``source_size`` and ``target`` of its source, ``copies``.

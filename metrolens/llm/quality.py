@@ -48,6 +48,12 @@ class Rule:
     high: float = float("inf")
     from_words: int = 0
 
+    def __post_init__(self) -> None:
+        if self.measure not in MEASURES:
+            raise ValueError(f"rule {self.name} tests {self.measure!r}, which is none of {', '.join(MEASURES)}")
+        if not self.low <= self.high:
+            raise ValueError(f"rule {self.name} would reject every text, as its low is above its high")
+
     def fails(self, counts: Column) -> Column:
         """A ratio over nothing is undefined, and fails no rule."""
         count, per = MEASURES[self.measure]

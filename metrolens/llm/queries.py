@@ -15,6 +15,7 @@ from metrolens.llm.pii_labelers import CERTAIN
 from metrolens.llm.quality import BASE_RULES, assess_quality
 from metrolens.llm.suffix_array import remove_repeated_passages
 from metrolens.llm.unigrams import unigram_scores
+from metrolens.llm.words import KEY
 from metrolens.sources.dataset import Dataset
 from metrolens.sources.filesystem import escape_glob
 
@@ -43,11 +44,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability by word frequencies and by self-attention. A tenth is held out of training."""
+    """Each document's log10 probability by word frequencies and by self-attention. A tenth is held out of training.
+
+    There is one row for each of the table's, also where ids repeat. A row without an id is never held out.
+    """
     docs = read_table(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    both = unigram_scores(docs, held_out).join(attention_scores(docs, held_out), "doc_id")
-    return both.select(
+    by_frequency, by_attention = unigram_scores(docs, held_out), attention_scores(docs, held_out)
+    return by_frequency.join(by_attention.drop("doc_id").dropDuplicates(KEY), KEY).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords", "perplexity"
     )
 

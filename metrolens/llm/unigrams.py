@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metrolens.llm.arrays import bounds_of, find_sorted, owners, to_lists
 from metrolens.llm.tasks import map_slices, settle
-from metrolens.llm.words import Words, hash_words
+from metrolens.llm.words import KEY, KEY_FIELDS, Words, document_key, hash_words
 
 SMOOTHING = 0.1
 
@@ -25,9 +25,10 @@ def unigram_scores(docs: DataFrame, held_out: Column, common_words: int = 1 << 2
 
     A null or empty text is the end alone. Repeated rows count and are scored each time, a null ``doc_id`` passes
     through, and an empty table gives no rows. Texts of any length are read whole, and other columns are ignored,
-    whatever their names.
+    whatever their names. The columns of ``document_key`` lead from a result back to its row.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    rows = docs.select(*document_key(), F.col("doc_id").cast("long"), "text", held_out)
     training = rows.where(~F.col("held_out")).select("text")
     by_slice = map_slices(training, _count, "word BIGINT, count BIGINT")
     counted = by_slice.groupBy("word").agg(F.sum("count").alias("count"))
@@ -48,10 +49,12 @@ def unigram_scores(docs: DataFrame, held_out: Column, common_words: int = 1 << 2
         is_rare = ~is_common[numbers]
         gain = np.bincount(owners(words.bounds), gains[numbers], len(batch)).astype(float)
         rare = to_lists(hashes[numbers[is_rare]], bounds_of(is_rare)[words.bounds])
-        return pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "gain": gain, "rare": rare})
+        found = {"n_words": words.counts, "gain": gain, "rare": rare}
+        return pa.record_batch({**{name: batch[name] for name in (*KEY, "doc_id")}, **found})
 
     # A token's gain is how much higher it scores than one that was never seen.
-    looked_up = map_slices(rows, look_up, "doc_id BIGINT, n_words BIGINT, gain DOUBLE, rare ARRAY<BIGINT>")
+    fields = f"{KEY_FIELDS}, doc_id BIGINT, n_words BIGINT, gain DOUBLE, rare ARRAY<BIGINT>"
+    looked_up = map_slices(rows, look_up, fields)
     looked_up = settle(looked_up.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})).rows
     rare = looked_up.select("row", F.explode("rare").alias("word"))
     rare = rare.join(counts.rows.where(F.col("count") < least).hint("shuffle_hash"), "word")
@@ -69,6 +72,7 @@ def unigram_scores(docs: DataFrame, held_out: Column, common_words: int = 1 << 2
         (F.col("n_words") - F.col("n_rare") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (gain + (F.col("n_words") + 1) * unseen).alias("base_score"),
+        *KEY,
     )
 
 

@@ -17,6 +17,7 @@ from metrolens.llm.arrays import bounds_of, ranges, to_lists
 WORD = r"[^\x20\x09-\x0D]+"
 # The columns by which results find their way back to a document's text.
 KEY = ["key_id", "key_text"]
+KEY_FIELDS = "key_id BIGINT, key_text INT"
 
 
 def document_key() -> list[Column]:
