@@ -19,6 +19,7 @@ from metrolens.sources.topics import POSITION_SLOTS, read_topic
 from metrolens.streaming.runner import Job
 
 _LOG = logging.getLogger(__name__)
+_BEFORE_ALL_RECORDS = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -39,16 +40,16 @@ class _Position:
 
     job: Job
     topic: str
-    has_reported: bool = False
     last_batch: int = -1
     batches: int = 0
     busy_ms: int = 0
     first_seq: int | None = None
     last_seqs: dict[int, int] = field(default_factory=dict)
 
-    def catch_up(self) -> None:
-        for report in self.job.recentProgress:
-            self.has_reported = True
+    def catch_up(self, spark: SparkSession) -> None:
+        """A job that has reported without reading anything had nothing to read, so it stands at the log's end."""
+        reports = self.job.recentProgress
+        for report in reports:
             read = report.observedMetrics.get(self.topic)
             if report.batchId > self.last_batch and read and read.first_seq is not None:
                 self.last_batch, self.batches = report.batchId, self.batches + 1
@@ -57,14 +58,16 @@ class _Position:
                 for slot, seq in enumerate(read.last_seqs):
                     if seq is not None:
                         self.last_seqs[slot] = max(seq, self.last_seqs.get(slot, seq))
+        if reports and self.first_seq is None:
+            log_end = F.coalesce(F.max("seq") + 1, F.lit(_BEFORE_ALL_RECORDS))
+            self.first_seq = read_topic(spark, self.topic).agg(log_end).first()[0]
 
     def is_recent(self) -> Column:
         """Leaves out what earlier runs have read. The filter on ``seq`` lets Parquet skip all of that.
 
-        A job that has reported without reading anything had nothing to read. Of one that has yet to report, no
-        position is known, and the whole topic counts.
+        Of a job that has yet to report, no position is known, and the whole topic counts.
         """
-        return F.lit(not self.has_reported) if self.first_seq is None else F.col("seq") >= self.first_seq
+        return F.lit(True) if self.first_seq is None else F.col("seq") >= self.first_seq
 
     def is_read(self) -> Column:
         last_seqs = F.lit([self.last_seqs.get(slot) for slot in range(POSITION_SLOTS)]).cast("array<bigint>")
@@ -109,7 +112,7 @@ class JobMonitor:
         self._last_check = time.monotonic()
 
     def _load(self, position: _Position) -> DataFrame:
-        position.catch_up()
+        position.catch_up(self._spark)
         read = position.is_read()
         waited = seconds_between(F.min(F.when(~read, F.col("arrived_at"))), F.current_timestamp())
         recent = read_topic(self._spark, position.topic).where(position.is_recent())

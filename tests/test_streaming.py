@@ -389,6 +389,16 @@ def test_the_monitor_tells_stuck_failed_and_slow_jobs(spark, inbox, out, progres
     assert (*while_stuck, health(stuck)) == (("STARTING", 2), ("BEHIND", 2), ("FAILED", 2))
 
 
+def test_the_monitor_sees_the_backlog_of_a_job_that_has_only_idled(spark, inbox, out, progress):
+    inbox.deliver([air(0, 400), air(1)])
+    for _ in range(2):
+        finish(job := incidents.start_detector(spark, EmergencyDetector(), inbox.path, out, progress))
+    monitor = JobMonitor(spark, [job], out, Limits(backlog_seconds=0, alert_latency_ms=10**15))
+    assert_same_rows(monitor.snapshot().select("status", "backlog_records"), [("OK", 0)])
+    inbox.deliver([air(2), air(3), air(4)])
+    assert_same_rows(monitor.snapshot().select("status", "backlog_records"), [("BEHIND", 3)])
+
+
 def test_a_recovered_event_is_replayed_once(spark, inbox, out, progress):
     def letter(event: dict) -> dict:
         return {"original_topic": "air_quality", "original_key": "sender", "event": event}
