@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from metrolens.llm.arrays import from_binary, to_binary
 from metrolens.llm.attention import STRIDE, Adam, Pass, Weights, Windows, initial_weights
 from metrolens.llm.subwords import Vocabulary, with_end
-from metrolens.llm.tasks import Batches, map_slices, settle, slices, summed
+from metrolens.llm.tasks import Batches, map_slices, release_memory, settle, slices, summed
 from metrolens.llm.words import KEY, KEY_FIELDS, document_key
 
 # The table of symbol pairs is broadcast. With this many symbols it takes 256 MB.
@@ -123,6 +123,7 @@ def _count(lessons: DataFrame, dtype: str, n_ids: int, training: Training) -> tu
     symbol_of_id = np.minimum(np.argsort(np.argsort(-id_counts, kind="stable")), size - 1).astype(np.int32)
 
     def count_pairs(batches: Batches) -> np.ndarray:
+        release_memory()
         counts = np.zeros((2, size * size), np.int64)
         for ids, _ in _texts(batches, dtype):
             symbols = symbol_of_id[ids]

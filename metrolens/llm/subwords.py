@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from metrolens.llm.arrays import bounds_of, find_sorted, ranges
+from metrolens.llm.tasks import release_memory
 from metrolens.llm.words import Words, hash_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -41,6 +42,7 @@ class Vocabulary:
         # A worker keeps a broadcast value between tasks, and with it the words that this encoder has met.
         kept = self._shipped.value
         if "encoder" not in kept:
+            release_memory()
             kept["encoder"] = _Encoder(kept["definition"])
         return kept["encoder"].encode(texts)
 

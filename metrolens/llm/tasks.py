@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -32,6 +33,12 @@ def settle(rows: DataFrame, **measures: Column) -> Staged:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def release_memory() -> None:
+    """Free what earlier tasks left in this reused worker: their closures and broadcasts, and Arrow's spare pages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about two megabytes of the column, or one longer value."""
     for batch in batches:
