@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import string
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from metrolens.llm.arrays import bounds_of, find_sorted, ranges
 from metrolens.llm.tasks import release_memory
@@ -20,6 +22,10 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _REMEMBERED_IDS = 8_000_000
 _TEXTS_PER_CALL = 4096
 _WHITE_SPACE_PROBE = " One  two,\tthree's\n\n4 (5) .\r\nsix "
+_STEMS_PER_CALL = 256
+# A plain word is a run of these letters, those of ASCII and Latin-1, and then any of these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
 
 
 @dataclass(frozen=True)
@@ -47,8 +53,60 @@ class Vocabulary:
         return kept["encoder"].encode(texts)
 
 
+class _StemEncoder:
+    """Encodes runs of lower-case letters, which need no normalising or splitting, with the tokenizer's bare model.
+
+    That is three times as fast. The ids that end a word tell where each stem's ids end.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        suffix = tokenizer.model.end_of_word_suffix
+        self._word_ends = np.array([at for token, at in tokenizer.get_vocab().items() if token.endswith(suffix)])
+
+    @classmethod
+    def fitting(cls, tokenizer: Tokenizer) -> _StemEncoder | None:
+        """One for a tokenizer that gives a plain word the ids of its lower-case stem and then those of its marks."""
+
+        def ids_of(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        if not getattr(tokenizer.model, "end_of_word_suffix", None):
+            return None
+        encoder = cls(tokenizer)
+        stem = encoder.encode([_LETTERS.lower()])[0].tolist()
+        fits = all(ids_of(_LETTERS + marks) == stem + ids_of(marks) for marks in ("", _MARKS, *_MARKS))
+        return encoder if fits else None
+
+    def encode(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        calls = ([stems[start : start + _STEMS_PER_CALL]] for start in range(0, len(stems), _STEMS_PER_CALL))
+        rows = (self._bare.encode_batch_fast(call, is_pretokenized=True)[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(rows), np.uint32)
+        return ids, np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
+
+
+def _stems_and_marks(words: pa.Array) -> Words:
+    """Two parts per word: a plain word's lower-case stem and its marks, or any other word and an empty text."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+    marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+    by_word = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+    return Words(pa.concat_arrays([stems, marks]).take(by_word), 2 * np.arange(len(words) + 1))
+
+
+def _looked_up(
+    ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The given stretches of ``ids`` end to end, and ``bounds`` counted in ids and no longer in stretches."""
+    return ids[ranges(starts, lengths)], bounds_of(lengths)[bounds]
+
+
 class _Encoder:
-    """A tokenizer that drops white space gives a word the same ids everywhere, so each word is encoded only once."""
+    """A tokenizer that drops white space gives a word the same ids everywhere, so each word is encoded only once.
+
+    Where the tokenizer allows it, "Word", "word" and "word," count as one.
+    """
 
     def __init__(self, definition: str):
         # A task has one core.
@@ -56,6 +114,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         whole, by_word = (self._encode_each(texts)[0] for texts in ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split()))
         self._drops_white_space = np.array_equal(whole, by_word)
+        self._stems = _StemEncoder.fitting(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,9 +122,11 @@ class _Encoder:
             return self._encode_each(texts.fill_null("").to_pylist())
         words = Words.of(texts)
         numbers, distinct = words.numbered()
-        entries = self._entries(distinct)
-        starts, lengths = self._starts[entries][numbers], self._lengths[entries][numbers]
-        return self._ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
+        parts = _stems_and_marks(distinct) if self._stems else Words(distinct, np.arange(len(distinct) + 1))
+        part_numbers, distinct_parts = parts.numbered()
+        entries = self._entries(distinct_parts)[part_numbers]
+        ids, bounds = _looked_up(self._ids, self._starts[entries], self._lengths[entries], parts.bounds)
+        return _looked_up(ids, bounds[numbers], np.diff(bounds)[numbers], words.bounds)
 
     def _forget(self) -> None:
         self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
@@ -77,13 +138,24 @@ class _Encoder:
             self._forget()
         hashes, first, inverse = np.unique(hash_words(words), return_index=True, return_inverse=True)
         places, known = find_sorted(self._hashes, hashes)
-        ids, bounds = self._encode_each(words.take(first[~known]).to_pylist())
+        ids, bounds = self._encode_words(words.take(first[~known]))
         self._hashes = np.insert(self._hashes, places[~known], hashes[~known])
         self._starts = np.insert(self._starts, places[~known], bounds[:-1] + len(self._ids))
         self._lengths = np.insert(self._lengths, places[~known], np.diff(bounds))
         self._ids = np.concatenate([self._ids, ids])
         return (places + bounds_of(~known)[:-1])[inverse]
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._stems:
+            return self._encode_each(words.to_pylist())
+        is_stem = pc.match_substring_regex(words, f"^[{_LETTERS.lower()}]+$").to_numpy(zero_copy_only=False)
+        stem_ids, stem_bounds = self._stems.encode(words.filter(is_stem).to_numpy(zero_copy_only=False).tolist())
+        other_ids, other_bounds = self._encode_each(words.filter(~is_stem).to_pylist())
+        starts, lengths = np.empty((2, len(words)), np.int64)
+        starts[is_stem], starts[~is_stem] = stem_bounds[:-1], other_bounds[:-1] + len(stem_ids)
+        lengths[is_stem], lengths[~is_stem] = np.diff(stem_bounds), np.diff(other_bounds)
+        return np.concatenate([stem_ids, other_ids])[ranges(starts, lengths)], bounds_of(lengths)
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
         rows = [row.ids for some in calls for row in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]

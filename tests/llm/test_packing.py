@@ -52,6 +52,17 @@ def test_encoding_equals_the_tokenizer(spark, monkeypatch, name):
         assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_plain_words_take_the_short_way_to_the_same_ids(ids_of):
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    assert subwords._StemEncoder.fitting(tokenizer)
+    rng, encoder = random.Random(12), subwords._Encoder(tokenizer.to_str())
+    alphabet = [*map(chr, range(0x20, 0x180)), *"etaoinTHÉßü" * 80, *" .,;:!?  " * 30, "'s", "\u0301"]
+    for count in (0, 1, 300, 300):
+        texts = ["".join(rng.choices(alphabet, k=rng.randrange(200))) for _ in range(count)]
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
+
+
 def test_round_trip_under_three_limits(spark, ids_of):
     rng, limits = random.Random(12), Limits(tokens=128, segments=5, loss_tokens=70)
     rows = [(n, prose(rng, rng.randrange(25)), prose(rng, rng.randrange(50))) for n in range(300)]
