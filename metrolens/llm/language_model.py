@@ -159,27 +159,42 @@ def _cluster(distant_pairs: np.ndarray, shares: np.ndarray, classes: int) -> np.
     return nearest
 
 
+def _draw_windows(lessons: DataFrame, dtype: str, shared: Broadcast, tokens: int, training: Training) -> DataFrame:
+    """Each pass's ``number`` and ``windows``. They are drawn together, so that training reads the texts only once."""
+    share = max(training.epochs, training.least_tokens / max(tokens, 1)) / max(training.passes, 1)
+
+    def draw(batches: Batches) -> Iterator[pa.RecordBatch]:
+        symbol_of_id = _Tables(*shared.value).symbol_of_id
+        for ids, bounds in _texts(batches, dtype):
+            windows, checksum = Windows.of(symbol_of_id[ids], bounds), zlib.crc32(ids)
+            for number in range(training.passes):
+                random = np.random.default_rng([training.seed, number, checksum])
+                drawn = random.permutation(len(windows.inputs))[: math.ceil(share * len(windows.inputs))]
+                steps = [some.to_bytes() for some in windows.take(drawn).batches(_TRAINED_WINDOWS)]
+                yield pa.record_batch({"number": np.full(len(steps), number), "windows": pa.array(steps, pa.binary())})
+
+    return settle(lessons.mapInArrow(draw, "number BIGINT, windows BINARY")).rows
+
+
 def _train(lessons: DataFrame, dtype: str, shared: Broadcast, tokens: int, training: Training) -> Weights:
     weights = initial_weights(*_Tables(*shared.value).class_given_last.shape, training.seed)
-    share = max(training.epochs, training.least_tokens / max(tokens, 1)) / max(training.passes, 1)
+    drawn = _draw_windows(lessons, dtype, shared, tokens, training)
     for number in range(training.passes):
 
         def descend(batches: Batches, start: Weights = weights, number: int = number) -> np.ndarray:
             """This task's weights times its steps, and then its steps."""
             tables = _Tables(*shared.value)
             optimiser = Adam(start, training.learning_rate * (1 - number / training.passes))
-            for ids, bounds in _texts(batches, dtype):
-                windows = Windows.of(tables.symbol_of_id[ids], bounds)
-                random = np.random.default_rng([training.seed, number, zlib.crc32(ids)])
-                drawn = random.permutation(len(windows.inputs))[: math.ceil(share * len(windows.inputs))]
-                for some in windows.take(drawn).batches(_TRAINED_WINDOWS):
+            for batch in batches:
+                for some in map(Windows.from_bytes, batch["windows"].to_pylist()):
                     forward = Pass(optimiser.weights, tables.class_given_last, some)
                     optimiser.step(forward.gradient(tables.class_of_symbol[some.targets]))
             flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
             return np.append(np.rint(flat * _FIXED_POINT).astype(np.int64), 1) * optimiser.steps
 
         sizes = np.cumsum([values.size for values in weights.values()])
-        *sums, (steps,) = np.split(summed(lessons, descend, int(sizes[-1]) + 1), sizes)
+        own_windows = drawn.where(F.col("number") == number)
+        *sums, (steps,) = np.split(summed(own_windows, descend, int(sizes[-1]) + 1), sizes)
         if steps:
             means = ((total / (steps * _FIXED_POINT)).astype(np.float32) for total in sums)
             weights = {name: mean.reshape(values.shape) for (name, values), mean in zip(weights.items(), means)}
