@@ -42,15 +42,6 @@ class Windows(NamedTuple):
         is_real.ravel()[places] = opens_text[firsts[:-1]] = True
         return cls(np.hstack([np.roll(inputs, 1, axis=0), inputs]), targets, is_real, opens_text)
 
-    @classmethod
-    def from_bytes(cls, packed: bytes) -> Windows:
-        rows = np.frombuffer(packed, "<u2").reshape(-1, 4 * STRIDE + 1).astype(np.int32)
-        inputs, targets, is_real, opens_text = np.split(rows, [2 * STRIDE, 3 * STRIDE, 4 * STRIDE], axis=1)
-        return cls(inputs, targets, is_real > 0, opens_text[:, 0] > 0)
-
-    def to_bytes(self) -> bytes:
-        return np.column_stack(self).astype("<u2").tobytes()
-
     def take(self, chosen: np.ndarray | slice) -> Windows:
         return Windows(*(part[chosen] for part in self))
 

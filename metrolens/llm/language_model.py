@@ -43,15 +43,12 @@ _FIXED_POINT = 1 << 20
 class Training:
     """The ``symbols - 1`` commonest subwords get an embedding each, and the others share one.
 
-    Every pass draws windows from all training texts. Together the passes draw ``epochs`` times the windows there are,
-    and more from a corpus in which that would be under ``least_tokens`` tokens.
+    Every window of every training text is dealt to one of the ``passes``, so together they make one whole epoch.
     """
 
     symbols: int = 2048
     classes: int = 16
     passes: int = 4
-    epochs: float = 0.05
-    least_tokens: int = 500_000
     learning_rate: float = 0.02
     seed: int = 0
 
@@ -93,9 +90,9 @@ def attention_scores(
     rows = docs.select(F.col("doc_id").cast("long"), held_out, *document_key(), "text")
     encoded = settle(map_slices(rows, encode, f"{_ROW_FIELDS}, ids BINARY")).rows
     lessons = encoded.where(~F.col("held_out")).select("ids")
-    tables, tokens = _count(lessons, dtype, vocabulary.size + 1, training)
+    tables = _count(lessons, dtype, vocabulary.size + 1, training)
     shared = spark.sparkContext.broadcast(tuple(tables))
-    weights = _train(lessons, dtype, shared, tokens, training)
+    weights = _train(lessons, dtype, shared, training)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, bounds = from_binary(batch["ids"], dtype)
@@ -112,8 +109,8 @@ def _texts(batches: Batches, dtype: str) -> Iterator[tuple[np.ndarray, np.ndarra
     return (from_binary(batch["ids"], dtype) for batch in slices(batches, "ids"))
 
 
-def _count(lessons: DataFrame, dtype: str, n_ids: int, training: Training) -> tuple[_Tables, int]:
-    """Count the subwords and their pairs in all training texts. Also returns the number of subwords."""
+def _count(lessons: DataFrame, dtype: str, n_ids: int, training: Training) -> _Tables:
+    """Count the subwords and their pairs in all training texts."""
     size = min(training.symbols, n_ids)
 
     def count_ids(batches: Batches) -> np.ndarray:
@@ -141,7 +138,7 @@ def _count(lessons: DataFrame, dtype: str, n_ids: int, training: Training) -> tu
     class_given_last = np.log(follows @ np.eye(training.classes, dtype=np.float32)[classes] + np.float32(1e-30))
     id_given_symbol = np.log(id_share / symbol_share[symbol_of_id]).astype(np.float32)
     within_class = np.log(follows) - class_given_last[:, classes]
-    return _Tables(symbol_of_id, id_given_symbol, classes, class_given_last, within_class), int(id_counts.sum())
+    return _Tables(symbol_of_id, id_given_symbol, classes, class_given_last, within_class)
 
 
 def _cluster(distant_pairs: np.ndarray, shares: np.ndarray, classes: int) -> np.ndarray:
@@ -159,42 +156,30 @@ def _cluster(distant_pairs: np.ndarray, shares: np.ndarray, classes: int) -> np.
     return nearest
 
 
-def _draw_windows(lessons: DataFrame, dtype: str, shared: Broadcast, tokens: int, training: Training) -> DataFrame:
-    """Each pass's ``number`` and ``windows``. They are drawn together, so that training reads the texts only once."""
-    share = max(training.epochs, training.least_tokens / max(tokens, 1)) / max(training.passes, 1)
+def _deal(batches: Batches, dtype: str, tables: _Tables, number: int, training: Training) -> Iterator[Windows]:
+    """The windows of one pass, a step at a time. All passes shuffle a slice alike, and each takes its own share."""
+    for ids, bounds in _texts(batches, dtype):
+        windows = Windows.of(tables.symbol_of_id[ids], bounds)
+        order = np.random.default_rng([training.seed, zlib.crc32(ids)]).permutation(len(windows.inputs))
+        yield from windows.take(order[number :: training.passes]).batches(_TRAINED_WINDOWS)
 
-    def draw(batches: Batches) -> Iterator[pa.RecordBatch]:
-        symbol_of_id = _Tables(*shared.value).symbol_of_id
-        for ids, bounds in _texts(batches, dtype):
-            windows, checksum = Windows.of(symbol_of_id[ids], bounds), zlib.crc32(ids)
-            for number in range(training.passes):
-                random = np.random.default_rng([training.seed, number, checksum])
-                drawn = random.permutation(len(windows.inputs))[: math.ceil(share * len(windows.inputs))]
-                steps = [some.to_bytes() for some in windows.take(drawn).batches(_TRAINED_WINDOWS)]
-                yield pa.record_batch({"number": np.full(len(steps), number), "windows": pa.array(steps, pa.binary())})
 
-    return settle(lessons.mapInArrow(draw, "number BIGINT, windows BINARY")).rows
-
-
-def _train(lessons: DataFrame, dtype: str, shared: Broadcast, tokens: int, training: Training) -> Weights:
+def _train(lessons: DataFrame, dtype: str, shared: Broadcast, training: Training) -> Weights:
     weights = initial_weights(*_Tables(*shared.value).class_given_last.shape, training.seed)
-    drawn = _draw_windows(lessons, dtype, shared, tokens, training)
     for number in range(training.passes):
 
         def descend(batches: Batches, start: Weights = weights, number: int = number) -> np.ndarray:
             """This task's weights times its steps, and then its steps."""
             tables = _Tables(*shared.value)
             optimiser = Adam(start, training.learning_rate * (1 - number / training.passes))
-            for batch in batches:
-                for some in map(Windows.from_bytes, batch["windows"].to_pylist()):
-                    forward = Pass(optimiser.weights, tables.class_given_last, some)
-                    optimiser.step(forward.gradient(tables.class_of_symbol[some.targets]))
+            for some in _deal(batches, dtype, tables, number, training):
+                forward = Pass(optimiser.weights, tables.class_given_last, some)
+                optimiser.step(forward.gradient(tables.class_of_symbol[some.targets]))
             flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
             return np.append(np.rint(flat * _FIXED_POINT).astype(np.int64), 1) * optimiser.steps
 
         sizes = np.cumsum([values.size for values in weights.values()])
-        own_windows = drawn.where(F.col("number") == number)
-        *sums, (steps,) = np.split(summed(own_windows, descend, int(sizes[-1]) + 1), sizes)
+        *sums, (steps,) = np.split(summed(lessons, descend, int(sizes[-1]) + 1), sizes)
         if steps:
             means = ((total / (steps * _FIXED_POINT)).astype(np.float32) for total in sums)
             weights = {name: mean.reshape(values.shape) for (name, values), mean in zip(weights.items(), means)}

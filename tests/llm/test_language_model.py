@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metrolens.llm import queries
+from metrolens.llm import language_model, queries
 from metrolens.llm.arrays import bounds_of
 from metrolens.llm.attention import STRIDE, Pass, Windows, initial_weights
 from metrolens.llm.language_model import Training, attention_scores
@@ -71,6 +71,21 @@ def test_attention_learns_what_pair_counts_cannot(spark):
     assert held_out_perplexity(passes=0) > 2 > 1.2 > held_out_perplexity(passes=3)
 
 
+@pytest.mark.parametrize("texts", [10, 1500])
+def test_every_training_subword_reaches_one_gradient_step(spark, monkeypatch, texts):
+    taught = spark.sparkContext.accumulator(0)
+
+    class CountingPass(Pass):
+        def gradient(self, classes: np.ndarray) -> dict:
+            taught.add(int(self._windows.is_real.sum()))
+            return super().gradient(classes)
+
+    monkeypatch.setattr(language_model, "Pass", CountingPass)
+    docs = documents(spark, [(n, "the cat " * (200 + n % 97)) for n in range(texts)])
+    scores = attention_scores(docs, F.col("doc_id") % 10 == 0, Training(symbols=16))
+    assert taught.value == scores.where("NOT held_out").agg(F.sum("n_subwords")).first()[0]
+
+
 def test_held_out_text_teaches_nothing(spark):
     docs = documents(spark, [(1, "the cat"), (2, None)])
     scores = attention_scores(docs, F.lit(True), Training(symbols=64, passes=1)).collect()
