@@ -68,15 +68,20 @@ def initial_weights(symbols: int, classes: int, seed: int) -> Weights:
 
 
 class Pass:
-    """The network applied to a batch of windows. ``bias`` has the output layer's bias for each last input."""
+    """The network applied to a batch of windows. ``bias`` has the output layer's bias for each last input.
+
+    Inputs beyond the embedding's rows share its last row, but keep their own bias.
+    """
 
     def __init__(self, weights: Weights, bias: np.ndarray, windows: Windows):
         self._weights, self._windows = weights, windows
-        embedding, last = weights["embedding"], windows.inputs[:, STRIDE:]
+        embedding = weights["embedding"]
+        self._symbols = np.minimum(windows.inputs, len(embedding) - 1)
+        last = self._symbols[:, STRIDE:]
         # There are fewer symbols than positions, so it is cheaper to project first and look up afterwards.
         self._query = (embedding @ weights["query"]).take(last, axis=0)
-        self._key = (embedding @ weights["key"]).take(windows.inputs, axis=0)
-        self._value = (embedding @ weights["value"]).take(windows.inputs, axis=0)
+        self._key = (embedding @ weights["key"]).take(self._symbols, axis=0)
+        self._value = (embedding @ weights["value"]).take(self._symbols, axis=0)
         self._attention = _exp(self._query @ self._key.mT)
         self._attention *= _MASK
         self._attention[windows.opens_text, :, :STRIDE] = 0
@@ -84,7 +89,7 @@ class Pass:
         self._read = (self._attention @ self._value) / self._attention_sums
         self._state = (embedding.take(last, axis=0) + self._read).reshape(-1, WIDTH)
         self._hidden = np.maximum(self._state @ weights["hidden"], np.float32(0))
-        self._odds = _exp(self._hidden @ weights["output"] + bias.take(last.ravel(), axis=0))
+        self._odds = _exp(self._hidden @ weights["output"] + bias.take(windows.inputs[:, STRIDE:].ravel(), axis=0))
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural log of the probability of the given class at each predicted position, as a flat array."""
@@ -108,11 +113,11 @@ class Pass:
             sums = np.bincount(cells.ravel(), slopes.ravel(), weights["embedding"].size)
             return sums.reshape(-1, WIDTH).astype(slopes.dtype)
 
-        last = windows.inputs[:, STRIDE:]
+        last = self._symbols[:, STRIDE:]
         projected = {
             "query": by_symbol(last, d_query),
-            "key": by_symbol(windows.inputs, d_key),
-            "value": by_symbol(windows.inputs, d_value),
+            "key": by_symbol(self._symbols, d_key),
+            "value": by_symbol(self._symbols, d_value),
         }
         return {
             "embedding": by_symbol(last, d_state) + sum(slope @ weights[name].T for name, slope in projected.items()),

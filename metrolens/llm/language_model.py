@@ -2,11 +2,12 @@
 
 A softmax over the whole vocabulary would cost a thousand times more than the rest of the network, so the output is
 factored (Goodman, "Classes for fast maximum entropy training", 2001). The network predicts the next subword's class.
-Its output bias, and the choice within the class, come from pair counts over all training texts.
+Its output bias, and the choice within the class, come from the counts of all subword pairs in all training texts. The
+pairs of two common subwords are broadcast. All others stay in a table and are joined in.
 
 The weights are trained in passes. In each, every task descends from the shared weights on windows of its own texts,
 and the results are averaged (Zinkevich and others, "Parallelized stochastic gradient descent", 2010). All that is
-collected or broadcast has a size that the settings fix.
+collected or broadcast has a size that the settings and the vocabulary fix.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.llm.arrays import from_binary, to_binary
+from metrolens.llm.arrays import bounds_of, from_binary, to_binary, to_lists
 from metrolens.llm.attention import STRIDE, Adam, Pass, Weights, Windows, initial_weights
 from metrolens.llm.subwords import Vocabulary, with_end
 from metrolens.llm.tasks import Batches, map_slices, release_memory, settle, slices, summed
@@ -35,7 +36,7 @@ _SCORED_WINDOWS = 256
 _TRAINED_WINDOWS = 128
 _ROW = ["doc_id", "held_out", *KEY]
 _ROW_FIELDS = f"doc_id BIGINT, held_out BOOLEAN, {KEY_FIELDS}"
-# Weights are averaged as integers of this scale, so the mean does not depend on the order in which tasks finish.
+# Weights and gains are added as integers of this scale, so a sum does not depend on the order in which tasks finish.
 _FIXED_POINT = 1 << 20
 
 
@@ -43,6 +44,8 @@ _FIXED_POINT = 1 << 20
 class Training:
     """The ``symbols - 1`` commonest subwords get an embedding each, and the others share one.
 
+    Every subword has its own pair counts and its own bias for what follows it, whatever ``symbols`` is.
+
     Every window of every training text is dealt to one of the ``passes``, so together they make one whole epoch.
     """
 
@@ -58,13 +61,20 @@ class Training:
 
 
 class _Tables(NamedTuple):
-    """What was counted. All probabilities are natural logs."""
+    """What was counted. Subwords go by their rank in frequency, and ``class_given_last`` is a natural log.
+
+    Pairs are smoothed after Witten and Bell: the more different followers a subword had, the likelier is one that it
+    never had. Such a follower has the probability ``backoff[last] * share[follower]``. A pair's gain is the natural log
+    of how much likelier its count makes it.
+    """
 
-    symbol_of_id: np.ndarray
-    id_given_symbol: np.ndarray
-    class_of_symbol: np.ndarray
+    rank_of_id: np.ndarray
+    share: np.ndarray
+    novelty: np.ndarray
+    backoff: np.ndarray
+    class_of_rank: np.ndarray
     class_given_last: np.ndarray
-    symbol_given_class_and_last: np.ndarray
+    common_gains: np.ndarray
 
 
 def attention_scores(
@@ -90,18 +100,27 @@ def attention_scores(
     rows = docs.select(F.col("doc_id").cast("long"), held_out, *document_key(), "text")
     encoded = settle(map_slices(rows, encode, f"{_ROW_FIELDS}, ids BINARY")).rows
     lessons = encoded.where(~F.col("held_out")).select("ids")
-    tables = _count(lessons, dtype, vocabulary.size + 1, training)
+    n_ids = vocabulary.size + 1
+    tables, rare_counts = _count(lessons, dtype, n_ids, training)
     shared = spark.sparkContext.broadcast(tuple(tables))
     weights = _train(lessons, dtype, shared, training)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counted = _Tables(*shared.value)
         ids, bounds = from_binary(batch["ids"], dtype)
-        each = _log_probabilities(_Tables(*shared.value), weights, ids, bounds)
-        totals = np.add.reduceat(each, bounds[:-1], dtype=float)
-        scores = {"n_subwords": np.diff(bounds), "score": totals / math.log(10)}
-        return pa.record_batch({**{name: batch[name] for name in _ROW}, **scores})
-
-    scored = map_slices(encoded, score, f"{_ROW_FIELDS}, n_subwords BIGINT, score DOUBLE", "ids")
+        ranks = counted.rank_of_id[ids]
+        totals = np.add.reduceat(_log_probabilities(counted, weights, ranks, bounds), bounds[:-1], dtype=float)
+        is_rare, pairs = _rare_pairs(ranks, len(counted.common_gains), n_ids)
+        found = {"n_subwords": np.diff(bounds), "total": totals, "rare": to_lists(pairs, bounds_of(is_rare)[bounds])}
+        return pa.record_batch({**{name: batch[name] for name in _ROW}, **found})
+
+    scored = map_slices(encoded, score, f"{_ROW_FIELDS}, n_subwords BIGINT, total DOUBLE, rare ARRAY<BIGINT>", "ids")
+    scored = settle(scored.withColumn("row", F.monotonically_increasing_id())).rows
+    rare = scored.select("row", F.explode("rare").alias("pair"))
+    rare = rare.join(_rare_gains(rare_counts, shared).hint("shuffle_hash"), "pair")
+    gains = rare.groupBy("row").agg((F.sum("gain") / _FIXED_POINT).alias("gain"))
+    total = F.col("total") + F.coalesce("gain", F.lit(0))
+    scored = scored.join(gains, "row", "left").select(*_ROW, "n_subwords", (total / math.log(10)).alias("score"))
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_subwords")))
 
 
@@ -109,36 +128,89 @@ def _texts(batches: Batches, dtype: str) -> Iterator[tuple[np.ndarray, np.ndarra
     return (from_binary(batch["ids"], dtype) for batch in slices(batches, "ids"))
 
 
-def _count(lessons: DataFrame, dtype: str, n_ids: int, training: Training) -> _Tables:
-    """Count the subwords and their pairs in all training texts."""
+def _rare_pairs(ranks: np.ndarray, size: int, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a subword or the one before it is not among the ``size - 1`` commonest, and each such pair as a number."""
+    last = np.roll(ranks, 1)
+    is_rare = np.maximum(last, ranks) >= size - 1
+    return is_rare, last[is_rare].astype(np.int64) * n_ids + ranks[is_rare]
+
+
+def _count(lessons: DataFrame, dtype: str, n_ids: int, training: Training) -> tuple[_Tables, DataFrame]:
+    """Count the subwords and their pairs in all training texts. Also returns the ``count`` of each rare ``pair``."""
     size = min(training.symbols, n_ids)
 
     def count_ids(batches: Batches) -> np.ndarray:
         return sum((np.bincount(ids, minlength=n_ids) for ids, _ in _texts(batches, dtype)), np.zeros(n_ids, np.int64))
 
     id_counts = summed(lessons, count_ids, n_ids)
-    symbol_of_id = np.minimum(np.argsort(np.argsort(-id_counts, kind="stable")), size - 1).astype(np.int32)
+    id_of_rank = np.argsort(-id_counts, kind="stable")
+    rank_of_id = np.argsort(id_of_rank).astype(np.int32)
 
     def count_pairs(batches: Batches) -> np.ndarray:
         release_memory()
         counts = np.zeros((2, size * size), np.int64)
         for ids, _ in _texts(batches, dtype):
-            symbols = symbol_of_id[ids]
+            symbols = np.minimum(rank_of_id[ids], size - 1)
             for table, distance in zip(counts, (1, STRIDE // 2)):
                 np.add.at(table, np.roll(symbols, distance) * size + symbols, 1)
         return counts.ravel()
 
+    def count_rare_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, _ = from_binary(batch["ids"], dtype)
+        distinct, counts = np.unique(_rare_pairs(rank_of_id[ids], size, n_ids)[1], return_counts=True)
+        return pa.record_batch({"pair": distinct, "count": counts})
+
     pairs, distant_pairs = summed(lessons, count_pairs, 2 * size * size).reshape(2, size, size)
-    id_share = (id_counts + 0.1) / (id_counts + 0.1).sum()
-    symbol_share = np.bincount(symbol_of_id, id_share)
-    # Witten-Bell smoothing: the more different followers a symbol had, the likelier is one that it never had.
-    novelty = (pairs > 0).sum(axis=1, keepdims=True) + 1
-    follows = ((pairs + novelty * symbol_share) / (pairs.sum(axis=1, keepdims=True) + novelty)).astype(np.float32)
-    classes = _cluster(distant_pairs, symbol_share, training.classes)
-    class_given_last = np.log(follows @ np.eye(training.classes, dtype=np.float32)[classes] + np.float32(1e-30))
-    id_given_symbol = np.log(id_share / symbol_share[symbol_of_id]).astype(np.float32)
-    within_class = np.log(follows) - class_given_last[:, classes]
-    return _Tables(symbol_of_id, id_given_symbol, classes, class_given_last, within_class)
+    # The last symbol stands for all rare subwords, whose pairs are counted one by one instead.
+    pairs[-1] = pairs[:, -1] = 0
+    by_slice = map_slices(lessons, count_rare_pairs, "pair BIGINT, count BIGINT", "ids")
+    rare_counts = settle(by_slice.groupBy("pair").agg(F.sum("count").alias("count"))).rows
+
+    share = (id_counts[id_of_rank] + 0.1) / (id_counts + 0.1).sum()
+    symbol_of_rank = np.minimum(np.arange(n_ids), size - 1)
+    classes = _cluster(distant_pairs, np.bincount(symbol_of_rank, share), training.classes)[symbol_of_rank]
+    by_class, different = _followers(pairs, rare_counts, classes, training.classes)
+    novelty = different + 1
+    weight = by_class.sum(axis=1) + novelty
+    smoothed = by_class + np.outer(novelty, np.bincount(classes, share, training.classes))
+    class_given_last = np.log(smoothed / weight[:, None] + 1e-30).astype(np.float32)
+    common_gains = np.log1p(pairs / np.outer(novelty[:size], share[:size]), dtype=np.float32)
+    return _Tables(rank_of_id, share, novelty, novelty / weight, classes, class_given_last, common_gains), rare_counts
+
+
+def _followers(
+    common_counts: np.ndarray, rare_counts: DataFrame, class_of_rank: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every subword, how often each class followed it, and how many different subwords did."""
+    n_ids, size = len(class_of_rank), len(common_counts)
+
+    def count(batches: Batches) -> np.ndarray:
+        counts = np.zeros((n_ids, classes + 1), np.int64)
+        for batch in batches:
+            last, follower = np.divmod(batch["pair"].to_numpy(), n_ids)
+            np.add.at(counts, (last, class_of_rank[follower]), batch["count"].to_numpy())
+            np.add.at(counts, (last, classes), 1)
+        return counts.ravel()
+
+    counted = summed(rare_counts, count, n_ids * (classes + 1)).reshape(n_ids, classes + 1)
+    by_class, different = counted[:, :-1], counted[:, -1]
+    for number in range(classes):
+        by_class[:size, number] += common_counts[:, class_of_rank[:size] == number].sum(axis=1)
+    different[:size] += (common_counts > 0).sum(axis=1)
+    return by_class, different
+
+
+def _rare_gains(rare_counts: DataFrame, shared: Broadcast) -> DataFrame:
+    """The ``gain`` of each rare ``pair``, in fixed point."""
+
+    def gains(batches: Batches) -> Iterator[pa.RecordBatch]:
+        tables = _Tables(*shared.value)
+        for batch in batches:
+            last, follower = np.divmod(batch["pair"].to_numpy(), len(tables.share))
+            gain = np.log1p(batch["count"].to_numpy() / (tables.novelty[last] * tables.share[follower]))
+            yield pa.record_batch({"pair": batch["pair"], "gain": np.rint(gain * _FIXED_POINT).astype(np.int64)})
+
+    return rare_counts.mapInArrow(gains, "pair BIGINT, gain BIGINT")
 
 
 def _cluster(distant_pairs: np.ndarray, shares: np.ndarray, classes: int) -> np.ndarray:
@@ -159,13 +231,13 @@ def _cluster(distant_pairs: np.ndarray, shares: np.ndarray, classes: int) -> np.
 def _deal(batches: Batches, dtype: str, tables: _Tables, number: int, training: Training) -> Iterator[Windows]:
     """The windows of one pass, a step at a time. All passes shuffle a slice alike, and each takes its own share."""
     for ids, bounds in _texts(batches, dtype):
-        windows = Windows.of(tables.symbol_of_id[ids], bounds)
+        windows = Windows.of(tables.rank_of_id[ids], bounds)
         order = np.random.default_rng([training.seed, zlib.crc32(ids)]).permutation(len(windows.inputs))
         yield from windows.take(order[number :: training.passes]).batches(_TRAINED_WINDOWS)
 
 
 def _train(lessons: DataFrame, dtype: str, shared: Broadcast, training: Training) -> Weights:
-    weights = initial_weights(*_Tables(*shared.value).class_given_last.shape, training.seed)
+    weights = initial_weights(len(_Tables(*shared.value).common_gains), training.classes, training.seed)
     for number in range(training.passes):
 
         def descend(batches: Batches, start: Weights = weights, number: int = number) -> np.ndarray:
@@ -174,7 +246,7 @@ def _train(lessons: DataFrame, dtype: str, shared: Broadcast, training: Training
             optimiser = Adam(start, training.learning_rate * (1 - number / training.passes))
             for some in _deal(batches, dtype, tables, number, training):
                 forward = Pass(optimiser.weights, tables.class_given_last, some)
-                optimiser.step(forward.gradient(tables.class_of_symbol[some.targets]))
+                optimiser.step(forward.gradient(tables.class_of_rank[some.targets]))
             flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
             return np.append(np.rint(flat * _FIXED_POINT).astype(np.int64), 1) * optimiser.steps
 
@@ -186,10 +258,17 @@ def _train(lessons: DataFrame, dtype: str, shared: Broadcast, training: Training
     return weights
 
 
-def _log_probabilities(tables: _Tables, weights: Weights, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    found = []
-    for some in Windows.of(tables.symbol_of_id[ids], bounds).batches(_SCORED_WINDOWS):
-        of_class = Pass(weights, tables.class_given_last, some).log_probabilities(tables.class_of_symbol[some.targets])
-        pairs = some.inputs[:, STRIDE:] * len(tables.class_of_symbol) + some.targets
-        found.append((of_class + tables.symbol_given_class_and_last.take(pairs.ravel()))[some.is_real.ravel()])
-    return np.concatenate(found) + tables.id_given_symbol[ids]
+def _log_probabilities(tables: _Tables, weights: Weights, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The natural log of each subword's probability, short of the gains of rare pairs."""
+    size, classes = len(tables.common_gains), tables.class_given_last.shape[1]
+    # A subword that never followed the last one has its share times this as its probability within its class.
+    unseen = np.log(tables.backoff, dtype=np.float32)[:, None] - tables.class_given_last
+    log_share, found = np.log(tables.share, dtype=np.float32), []
+    for some in Windows.of(ranks, bounds).batches(_SCORED_WINDOWS):
+        last, targets = some.inputs[:, STRIDE:].ravel(), some.targets.ravel()
+        chosen = tables.class_of_rank.take(targets)
+        of_class = Pass(weights, tables.class_given_last, some).log_probabilities(chosen)
+        gains = tables.common_gains.take(np.minimum(last, size - 1) * size + np.minimum(targets, size - 1))
+        within_class = unseen.take(last * classes + chosen) + log_share.take(targets) + gains
+        found.append((of_class + within_class)[some.is_real.ravel()])
+    return np.concatenate(found)

@@ -6,8 +6,10 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,27 @@ def test_every_training_subword_reaches_one_gradient_step(spark, monkeypatch, te
     assert taught.value == scores.where("NOT held_out").agg(F.sum("n_subwords")).first()[0]
 
 
+@pytest.mark.parametrize("symbols", [1, 16, 2048])
+def test_every_subword_keeps_its_own_pair_counts(spark, symbols):
+    """An untrained network leaves the prediction to the pair counts, however few subwords have an embedding."""
+    rng, vocabulary = random.Random(20), Vocabulary.load(spark)
+    texts = ["zebra crossing", *(prose(rng, rng.randrange(60)) for _ in range(50))]
+    ids, bounds = vocabulary.encode(pa.array(texts))
+    end = vocabulary.size
+    own_pairs = [list(pairwise([end, *ids[start:stop].tolist(), end])) for start, stop in pairwise(bounds)]
+    pairs = Counter(pair for n, own in enumerate(own_pairs) if n % 5 for pair in own)
+    counts, followers = Counter(last for last, _ in pairs.elements()), Counter(last for last, _ in pairs)
+
+    def probability(last: int, subword: int) -> float:
+        share, novelty = (counts[subword] + 0.1) / (counts.total() + 0.1 * (end + 1)), followers[last] + 1
+        return (pairs[last, subword] + novelty * share) / (counts[last] + novelty)
+
+    training = Training(symbols=symbols, classes=min(symbols, 4), passes=0)
+    scores = attention_scores(documents(spark, list(enumerate(texts))), F.col("doc_id") % 5 == 0, training)
+    expected = [sum(math.log10(probability(*pair)) for pair in own) for own in own_pairs]
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected, rel=1e-5)
+
+
 def test_held_out_text_teaches_nothing(spark):
     docs = documents(spark, [(1, "the cat"), (2, None)])
     scores = attention_scores(docs, F.lit(True), Training(symbols=64, passes=1)).collect()
