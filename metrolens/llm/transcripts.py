@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from metrolens.llm.tasks import Batches, summed
+from metrolens.llm.tasks import Batches, settle, summed
 
 ROLES = ("system", "user", "assistant")
 # What transcripts commonly call each role.
@@ -53,14 +53,16 @@ _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 
 class Lines(NamedTuple):
-    """A transcript's lines, where each one's marker ends, and the numbers of its features' values."""
+    """A transcript's lines, where each one's marker ends, the numbers of its features' values, and who talks."""
 
     texts: list[str]
     marker_ends: list[int]
     features: np.ndarray
+    people: list[str]
 
     @classmethod
-    def of(cls, transcript: str) -> Lines:
+    def of(cls, transcript: str, user: str | None = None) -> Lines:
+        """``user`` is the name by which the user goes. Without it, that is the person who is named first."""
         texts = re.split(r"\r?\n", transcript.strip())
         marks, in_code = [], False
         for text in texts:
@@ -76,6 +78,8 @@ class Lines(NamedTuple):
         has_roles = not set(names).isdisjoint(SPEAKERS["user"] + SPEAKERS["assistant"])
         others = Counter(name for name in names if name and name not in _ROLE_OF_SPEAKER and not has_roles)
         people = sorted((name for name, _ in others.most_common(2)), key=names.index)
+        if user and not has_roles:
+            people = [user.lower(), *(name for name, _ in others.most_common(2) if name != user.lower())][:2]
         meanings = {**_ROLE_OF_SPEAKER, **{name: _FIRST_PERSON + place for place, name in enumerate(people)}}
         features = [
             (
@@ -86,7 +90,7 @@ class Lines(NamedTuple):
             )
             for text, above, mark, name in zip(texts, ["", *texts], marks, names)
         ]
-        return cls(texts, [mark.end() if mark else 0 for mark in marks], np.array(features) + _FEATURE_STARTS)
+        return cls(texts, [mark.end() if mark else 0 for mark in marks], np.array(features) + _FEATURE_STARTS, people)
 
 
 @dataclass(frozen=True)
@@ -97,23 +101,26 @@ class TurnModel:
     emissions: np.ndarray
 
     @classmethod
-    def fit(cls, transcripts: DataFrame, passes: int = 2) -> TurnModel:
+    def fit(cls, transcripts: DataFrame, passes: int = 2, user: Column | None = None) -> TurnModel:
         """Viterbi training on every row's ``text``: find the best paths, count what they use, and repeat."""
         shape = (_STATES + 1, _STATES + sum(_FEATURES))
         model = cls.from_counts(np.zeros(shape))
+        lessons = transcripts.select("text", F.lit(user).cast("string").alias("user"))
         for _ in range(passes):
 
             def count(batches: Batches, current: TurnModel = model) -> np.ndarray:
                 counts = np.zeros(shape, np.int64)
                 for batch in batches:
-                    for text in filter(_has_words, batch["text"].to_pylist()):
-                        features = Lines.of(text).features
+                    for text, name in zip(batch["text"].to_pylist(), batch["user"].to_pylist()):
+                        if not _has_words(text):
+                            continue
+                        features = Lines.of(text, name).features
                         path = current.best_path(features)
                         np.add.at(counts, (np.append(_STATES, path[:-1]), path), 1)
                         np.add.at(counts, (path[:, None], _STATES + features), 1)
                 return counts.ravel()
 
-            model = cls.from_counts(summed(transcripts.select("text"), count, shape[0] * shape[1]).reshape(shape))
+            model = cls.from_counts(summed(lessons, count, shape[0] * shape[1]).reshape(shape))
         return model
 
     @classmethod
@@ -142,10 +149,10 @@ class TurnModel:
             path.append(choices[path[-1]])
         return np.array(path[::-1], np.int64)
 
-    def turns(self, transcript: str | None) -> list[tuple[str, str]]:
+    def turns(self, transcript: str | None, user: str | None = None) -> list[tuple[str, str]]:
         if not _has_words(transcript):
             return []
-        lines, found = Lines.of(transcript), []
+        lines, found = Lines.of(transcript, user), []
         for text, marker_end, state in zip(lines.texts, lines.marker_ends, self.best_path(lines.features)):
             role, continues = divmod(state, 2)
             if continues and found and found[-1][0] == role:
@@ -155,19 +162,41 @@ class TurnModel:
         return [(ROLES[role], "\n".join(texts).strip()) for role, texts in found]
 
 
-def parse_transcripts(transcripts: DataFrame, model: TurnModel | None = None) -> DataFrame:
+def parse_transcripts(transcripts: DataFrame, model: TurnModel | None = None, user: Column | None = None) -> DataFrame:
     """Add the ``turns`` of each row's whole ``text``, as ``role`` and ``text``. That replaces a column of that name.
 
     Unless a model is given, one is fitted on the input. Markers and the white space around a turn are dropped. A null
     or blank transcript has no turns. Rows are parsed one by one, so repeated rows get equal results and nulls in other
     columns pass through. An empty table gives no rows. A transcript may have any number of lines of any length.
+
+    Where people go by their names, ``user`` tells which is the user's. If it is null, that is the one named first.
+    """
+    model = model or TurnModel.fit(transcripts, user=user)
+
+    def turns_of(texts: pa.Array, users: pa.Array) -> pa.Array:
+        return pa.array(list(map(model.turns, texts.to_pylist(), users.to_pylist())), _TURNS)
+
+    turns = F.arrow_udf(turns_of, from_arrow_type(_TURNS))("text", F.lit(user).cast("string"))
+    return transcripts.withColumn("turns", turns)
+
+
+def with_user_names(parts: DataFrame) -> DataFrame:
+    """Add the ``user`` for ``parse_transcripts`` to conversations in parts: rows of ``conv_id``, ``part`` and ``text``.
+
+    A later part may open with either speaker, so all parts get the name of the person whom the whole conversation names
+    first. It is null where nobody goes by name, and for a conversation in one part, which needs none. Null ids make one
+    conversation. A column ``user`` is replaced, and others pass through.
     """
-    model = model or TurnModel.fit(transcripts)
 
-    def turns_of(texts: pa.Array) -> pa.Array:
-        return pa.array([model.turns(text) for text in texts.to_pylist()], _TURNS)
+    def first_named(texts: pa.Array) -> pa.Array:
+        return pa.array([next(iter(Lines.of(text or "").people), None) for text in texts.to_pylist()], pa.string())
 
-    return transcripts.withColumn("turns", F.arrow_udf(turns_of, from_arrow_type(_TURNS))("text"))
+    # As the field of a struct, a null id equals itself.
+    keyed = parts.drop("user").select(F.struct("conv_id").alias("id"), F.struct("*").alias("row"))
+    divided = keyed.join(keyed.groupBy("id").count().where("count > 1"), "id", "left_semi")
+    named = divided.select("id", "row.part", F.arrow_udf(first_named, "string")("row.text").alias("user"))
+    users = named.groupBy("id").agg(F.min_by("user", F.when(F.col("user").isNotNull(), F.col("part"))).alias("user"))
+    return keyed.join(settle(users).rows, "id", "left").select("row.*", "user")
 
 
 def render_chat(turns: Column) -> Column:

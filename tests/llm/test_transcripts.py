@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metrolens.llm.transcripts import Lines, TurnModel, parse_transcripts, render_chat
+from metrolens.llm.transcripts import Lines, TurnModel, parse_transcripts, render_chat, with_user_names
 from tests.llm.corpora import documents, odd_rows, prose, words
 
 STYLES = [
@@ -54,6 +54,16 @@ def test_missing_repeated_and_quoted_markers(model, transcript, turns):
     assert model.turns(transcript) == turns
 
 
+def test_all_parts_of_a_conversation_agree_on_the_user(spark, model):
+    # Made-up turns. The first part names nobody, and the last opens with the assistant.
+    texts = ["System: Be brief.", "Kim: Fare?\nLee: Two.\nKim: Cash?", "Lee: Yes.\nKim: Thanks."]
+    rows = [*((conv_id, *part) for conv_id in (None, 1) for part in enumerate(texts)), (2, 0, texts[2])]
+    parts = with_user_names(spark.createDataFrame(rows, "conv_id BIGINT, part BIGINT, text STRING"))
+    found = parse_transcripts(parts, model, F.col("user")).orderBy("conv_id", "part").select("turns.role").collect()
+    roles = [["system"], ["user", "assistant", "user"], ["assistant", "user"]]
+    assert [row.role for row in found] == [*roles, *roles, ["user", "assistant"]]
+
+
 def test_viterbi_path_is_the_best_of_all_paths(model):
     features = Lines.of("hello?\nZed: fine\n\nSystem: no\nso what?").features
 
