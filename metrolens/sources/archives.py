@@ -2,52 +2,55 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metrolens.sources.filesystem import Location, OwnFolder
 from metrolens.sources.folders import in_partitions, partition_values, read_parquet, restore_empty_text
 from metrolens.sources.tables import StoredTable
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Archive:
     """A table that holds each ``key`` once.
 
     Appended rows are plain files in the partition folders, which any Parquet reader can take. A partition that is
     rewritten moves to a ``StoredTable`` in the same folder, which only ``read`` sees, so a plain read never gives a row
-    twice. A file's name tells after which revision it came, and so whether a rewrite has replaced it. Replaced files
-    that this object wrote are removed; ``superseded`` lists the others. One job at a time may write to a partition.
+    twice. An appended row's ``after_revision`` tells whether a rewrite has replaced it. Replaced files that this object
+    wrote are removed; ``superseded`` lists the others. One job at a time may append, and one write to a partition.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: Sequence[str], key: Sequence[str]):
         self._folder = Location(spark, folder)
         self._rewritten = StoredTable(spark, folder, schema, partition_by)
         self._partition_by = list(partition_by)
-        self._key = [*partition_by, *key]
-        self._own_files: set[str] = set()
+        self._key = list(key)
+        self._own_loads: dict[int, str] = {}
         self.schema = self._rewritten.schema
 
     def read(self) -> DataFrame:
-        """All rows. Replaced files are not opened."""
-        rewritten, replaced = self._rewritten.read(), self._replaced_files()
-        if not self._folder.find(f"{self._partition_by[0]}=*"):
+        """All rows."""
+        rewritten = self._rewritten.read()
+        if not self._has_appended_rows():
             return rewritten
-        appended = read_parquet(self._folder.spark, self._folder.path, self.schema)
-        if replaced:
-            names = [path.rpartition("/")[2] for path in replaced]
-            appended = appended.where(~F.col("_metadata.file_name").isin(names))
-        return rewritten.unionByName(restore_empty_text(appended, self._partition_by))
+        current = self._appended()
+        if self._rewritten.latest_revision() >= 0:
+            current = self._join_later_revisions(current, "left_anti")
+        return rewritten.unionByName(current.select(*self.schema.names))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The partitions in which the given rows could lie."""
         found = rows.agg(*map(partition_values, self._partition_by)).first()
         archived = self.read()
         for column, values in zip(self._partition_by, found):
-            archived = archived.where(in_partitions(column, values))
+            archived = archived.where(in_partitions(column, values) | F.col(column).isNull())
         return archived
 
     def append(self, rows: DataFrame, one_file_each: bool = False) -> None:
@@ -56,40 +59,67 @@ class Archive:
         ``one_file_each`` suits partitions of bounded size. Otherwise every task writes the rows that it has.
         """
         if self._folder.find("[!.]*"):
-            rows = rows.join(self.read_around(rows), self._key, "left_anti")
+            same_key = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in self._key]
+            is_archived = [*self._same_partition("new", "old"), *same_key]
+            rows = rows.alias("new").join(self.read_around(rows).alias("old"), is_archived, "left_anti")
         if one_file_each:
             rows = rows.repartition(self._folder.spark.sparkContext.defaultParallelism, *self._partition_by)
-        load = f"after{self._rewritten.latest_revision()}-{uuid.uuid4().hex}"
-        unfinished = OwnFolder(self._folder.spark, f"{self._folder.path}/.unfinished-{load}")
-        try:
-            rows.select(*self.schema.names).write.parquet(unfinished.path, partitionBy=self._partition_by)
-            for number, written in enumerate(self._files(unfinished)):
-                partition = written.rpartition("/")[0]
-                (unfinished / written).rename((self._folder / partition).make_folder() / f"{load}-{number}.parquet")
-                self._own_files.add(f"{partition}/{load}-{number}.parquet")
-        finally:
-            unfinished.remove()
+        revision, attempt = self._rewritten.latest_revision(), uuid.uuid4().int % (1 << 31)
+        # With a pending folder of its own, a write neither commits nor removes what a killed one left behind.
+        options = {
+            "mapreduce.output.basename": self._own_loads.setdefault(revision, f"part-{uuid.uuid4().hex}"),
+            "mapreduce.job.application.attempt.id": attempt,
+            "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+        }
+        writer = rows.select(*self.schema.names, F.lit(revision).cast("long").alias("after_revision")).write
+        writer.options(**options).parquet(self._folder.path, mode="append", partitionBy=self._partition_by)
+        OwnFolder(self._folder.spark, f"{self._folder.path}/_temporary/{attempt}").remove()
 
     def rewrite(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
         """In one atomic step, replace the partitions that the rows fall in and empty the folders in ``emptied``."""
         self._rewritten.replace(rows, emptied=emptied)
         self._rewritten.tidy()
-        for path in self._own_files.intersection(self._replaced_files()):
-            OwnFolder(self._folder.spark, f"{self._folder.path}/{path}").remove()
+        newest, partitions = self._rewritten.newest_revisions(), "/".join(f"{name}=*" for name in self._partition_by)
+        for revision, load in self._own_loads.items():
+            for path in self._folder.find(f"{partitions}/{load}-*.parquet"):
+                if newest.get(path.rpartition("/")[0], -1) > revision:
+                    OwnFolder(self._folder.spark, f"{self._folder.path}/{path}").remove()
 
     def superseded(self) -> list[str]:
         """Files and folders of earlier runs that no longer count and may be deleted."""
-        return [*(f"{self._folder.path}/{path}" for path in self._replaced_files()), *self._rewritten.superseded()]
-
-    def _files(self, folder: Location) -> list[str]:
-        return folder.find("/".join([*(f"{column}=*" for column in self._partition_by), "*.parquet"]))
-
-    def _replaced_files(self) -> list[str]:
+        files = []
+        if self._has_appended_rows() and self._rewritten.latest_revision() >= 0:
+            replaced = self._join_later_revisions(self._appended(), "inner")
+            files = sorted(replaced.select("newest._folder", "appended._file").distinct().collect())
+        return [*(f"{self._folder.path}/{folder}/{name}" for folder, name in files), *self._rewritten.superseded()]
+
+    def _has_appended_rows(self) -> bool:
+        return bool(self._folder.find(f"{self._partition_by[0]}=*"))
+
+    def _same_partition(self, left: str, right: str) -> list[Column]:
+        return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in self._partition_by]
+
+    def _appended(self) -> DataFrame:
+        """All appended rows, replaced or not, with their ``after_revision`` and the name of their ``_file``."""
+        schema = StructType(list(self.schema)).add("after_revision", "long")
+        rows, name = read_parquet(self._folder.spark, self._folder.path, schema), F.col("_metadata.file_name")
+        # Older files lack the column, and have the revision in their name or came before the first.
+        revision = F.coalesce("after_revision", F.regexp_extract(name, r"^after(\d+)-", 1).try_cast("long"), F.lit(-1))
+        return restore_empty_text(rows.withColumns({"after_revision": revision, "_file": name}), self._partition_by)
+
+    def _join_later_revisions(self, appended: DataFrame, how: str) -> DataFrame:
+        """Join each row to its partition's newest revision, if that came after the row and so has replaced it."""
+        is_replaced = [*self._same_partition("appended", "newest"), F.col("after_revision") < F.col("_revision")]
+        return appended.alias("appended").join(F.broadcast(self._newest_revisions()).alias("newest"), is_replaced, how)
+
+    def _newest_revisions(self) -> DataFrame:
+        """A row for each rewritten partition: its values, its relative ``_folder`` and its newest ``_revision``."""
         revisions = self._rewritten.newest_revisions()
-
-        def is_replaced(path: str) -> bool:
-            partition, _, name = path.rpartition("/")
-            came_after = re.match(r"after(-?\d+)-", name)
-            return revisions.get(partition, -1) > (int(came_after[1]) if came_after else -1)
-
-        return list(filter(is_replaced, self._files(self._folder))) if revisions else []
+        columns = {"_folder": pa.array(list(revisions), pa.string())}
+        columns["_revision"] = pa.array(list(revisions.values()), pa.int64())
+        for level, name in enumerate(self._partition_by):
+            values = (unquote(folder.split("/")[level].partition("=")[2]) for folder in revisions)
+            columns[name] = pa.array([None if value == _NULL_PARTITION else value for value in values], pa.string())
+        typed = {name: F.col(name).cast(self.schema[name].dataType) for name in self._partition_by}
+        newest = self._folder.spark.createDataFrame(pa.table(columns)).withColumns(typed)
+        return restore_empty_text(newest, self._partition_by)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from metrolens import cli
 from metrolens.jobs.archive import TopicArchive
 from metrolens.jobs.energy_archive import EnergyArchive
+from metrolens.sources.archives import Archive
 from metrolens.streaming.energy import read_archive, start_archiving
 from metrolens.streaming.runner import finish
 from tests.builders import Inbox, at, meter, record, records, stamp
@@ -107,3 +108,40 @@ def test_an_output_ages_by_its_own_time_and_an_unknown_topic_is_refused(spark, t
     assert_same_rows(archive.replay("incidents").select("seq"), [(2,)])
     with pytest.raises(ValueError, match="no retention is set for gossip"):
         archive.add({"gossip": incidents})
+
+
+def open_archive(spark, folder: Path) -> Archive:
+    return Archive(spark, str(folder), "id INT, ward STRING, day DATE", ["ward", "day"], ["id"])
+
+
+def rows_with(spark, *ids: int, ward: str = "W1", day: date | None = date(2026, 3, 1)):
+    return spark.createDataFrame([(n, ward, day) for n in ids], "id INT, ward STRING, day DATE").coalesce(1)
+
+
+@pytest.mark.parametrize("partition", [{"ward": " a/B+%41=é"}, {"ward": "", "day": None}])
+def test_what_is_current_does_not_depend_on_file_names(spark, tmp_path, partition):
+    open_archive(spark, tmp_path).append(rows_with(spark, 1, 2, **partition))
+    open_archive(spark, tmp_path).rewrite(rows_with(spark, 2, **partition))
+    before = data_files(tmp_path)
+    open_archive(spark, tmp_path).append(rows_with(spark, 2, 3, **partition))
+    (appended,) = data_files(tmp_path) - before
+    appended.rename(appended.with_name("restored.parquet"))
+    assert_same_rows(open_archive(spark, tmp_path).read(), rows_of(rows_with(spark, 2, 3, **partition)))
+    assert open_archive(spark, tmp_path).superseded() == list(map(str, before - data_files(tmp_path, "_revisions")))
+
+
+def test_files_with_the_revision_in_their_name_are_still_read(spark, tmp_path):
+    open_archive(spark, tmp_path).rewrite(rows_with(spark, 1))
+    partition = tmp_path / "ward=W1" / "day=2026-03-01"
+    for number, revision in [(2, -1), (3, 0)]:
+        rows_with(spark, number).select("id").write.parquet(str(partition), mode="append")
+        next(partition.glob("part-*")).rename(partition / f"after{revision}-load-0.parquet")
+    assert_same_rows(open_archive(spark, tmp_path).read().select("id"), [(1,), (3,)])
+
+
+def test_what_a_killed_append_left_is_neither_committed_nor_removed(spark, tmp_path):
+    pending = tmp_path / "_temporary" / "0" / "task_202603010000_0001_m_000000"
+    rows_with(spark, 1).write.parquet(str(pending), partitionBy=["ward", "day"])
+    open_archive(spark, tmp_path).append(rows_with(spark, 1, 2))
+    assert_same_rows(open_archive(spark, tmp_path).read().select("id"), [(1,), (2,)])
+    assert data_files(pending) and list((tmp_path / "_temporary").iterdir()) == [pending.parent]
