@@ -11,6 +11,7 @@ import pytest
 from metrolens.llm import queries
 from metrolens.llm.count_tree import CountTree
 from metrolens.llm.jaccard import TILE_SETTING, Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from metrolens.operators.graphs import EDGES_PER_CHUNK_SETTING
 from tests.llm.corpora import collected, documents, edited, in_order, odd_rows, prose, words
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
@@ -57,6 +58,17 @@ def test_components(spark, similarity, tile_points):
     assert collected(groups, *COLUMNS) == brute_force(rows, similarity)
 
 
+def test_a_group_whose_links_no_task_sees_together_stays_whole(spark):
+    session = spark.newSession()
+    session.conf.set(EDGES_PER_CHUNK_SETTING, 5)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    rng = random.Random(5)
+    original = prose(rng, 300)
+    rows = list(enumerate([*(edited(rng, original, 1) for _ in range(20)), *[original] * 5, prose(rng, 50)]))
+    groups = near_duplicate_groups(documents(session, rows))
+    assert collected(groups, *COLUMNS) == brute_force(rows, Similarity())
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     session = spark.newSession()
     session.conf.set(TILE_SETTING, 20)
