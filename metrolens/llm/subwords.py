@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from metrolens.llm.arrays import bounds_of, find_sorted, ranges
+from metrolens.llm.arrays import bounds_of, ranges
 from metrolens.llm.tasks import release_memory
-from metrolens.llm.words import Words, hash_words
+from metrolens.llm.words import WordSpans
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _REMEMBERED_IDS = 8_000_000
+_WORD_SLOT_BITS = 20
+_STEM_SLOT_BITS = 22
 _TEXTS_PER_CALL = 4096
 _WHITE_SPACE_PROBE = " One  two,\tthree's\n\n4 (5) .\r\nsix "
-_STEMS_PER_CALL = 256
 # A plain word is a run of these letters, those of ASCII and Latin-1, and then any of these marks.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_MARKS = ".,;:!?"
+_MARKS = string.punctuation
 
 
 @dataclass(frozen=True)
@@ -56,13 +60,16 @@ class Vocabulary:
 class _StemEncoder:
     """Encodes runs of lower-case letters, which need no normalising or splitting, with the tokenizer's bare model.
 
-    That is three times as fast. The ids that end a word tell where each stem's ids end.
+    That is several times as fast. The ids that end a word tell where each stem's ids end.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._bare = Tokenizer(tokenizer.model)
-        self._bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        suffix = tokenizer.model.end_of_word_suffix
+        self._model = tokenizer.model
+        # The model reads every byte as one character.
+        [(spelled, _)] = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(_LETTERS)
+        self._characters = np.full(256, ord(" "), "<u2")
+        self._characters[list(_LETTERS.encode())] = list(map(ord, spelled))
+        suffix = self._model.end_of_word_suffix
         self._word_ends = np.array([at for token, at in tokenizer.get_vocab().items() if token.endswith(suffix)])
 
     @classmethod
@@ -80,26 +87,56 @@ class _StemEncoder:
         return encoder if fits else None
 
     def encode(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = ([stems[start : start + _STEMS_PER_CALL]] for start in range(0, len(stems), _STEMS_PER_CALL))
-        rows = (self._bare.encode_batch_fast(call, is_pretokenized=True)[0].ids for call in calls)
-        ids = np.fromiter(chain.from_iterable(rows), np.uint32)
+        spelled = self._characters.take(np.frombuffer(" ".join(stems).encode(), np.uint8)).tobytes().decode("utf-16-le")
+        tokens = chain.from_iterable(map(self._model.tokenize, spelled.split()))
+        ids = np.fromiter(map(attrgetter("id"), tokens), np.uint32)
         return ids, np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
 
 
-def _stems_and_marks(words: pa.Array) -> Words:
-    """Two parts per word: a plain word's lower-case stem and its marks, or any other word and an empty text."""
-    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
-    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
-    marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
-    by_word = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
-    return Words(pa.concat_arrays([stems, marks]).take(by_word), 2 * np.arange(len(words) + 1))
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """A plain word becomes its lower-case stem, a space and its marks. Any other word stays as it is."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{re.escape(_MARKS)}]*$")
+    stems, marks = pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), pc.utf8_ltrim(words, _LETTERS)
+    return pc.if_else(is_plain, pc.binary_join_element_wise(stems, marks, " "), words)
 
 
-def _looked_up(
-    ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The given stretches of ``ids`` end to end, and ``bounds`` counted in ids and no longer in stretches."""
-    return ids[ranges(starts, lengths)], bounds_of(lengths)[bounds]
+class _KnownWords:
+    """The ids of the words met lately. A look-up or an addition costs the same however many those are.
+
+    A word's hash picks its slot, which it takes over from any earlier word. The slot holds the hash, and where the
+    word's ids start and how many they are as the two halves of one number.
+    """
+
+    def __init__(self, slot_bits: int, id_type: np.dtype):
+        self._shift = 64 - slot_bits
+        self._slots = np.zeros((1 << slot_bits, 2), np.int64)
+        self._ids, self._used = np.empty(0, id_type), 0
+
+    def encode(
+        self, texts: pa.Array, encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' ids and bounds. ``encode_words`` gets each word that is not known, once."""
+        if self._used > _REMEMBERED_IDS:
+            self._slots[:], self._used = 0, 0
+        words = WordSpans.of(texts)
+        hashes = words.hashes()
+        slots, hashes = (hashes >> self._shift).view(np.int64), hashes.view(np.int64)
+        held, places = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero((held != hashes) | (places == 0))
+        distinct, numbers = np.unique(hashes[missing], return_inverse=True)
+        new = np.empty(len(distinct), np.int64)
+        new[numbers] = missing
+        added = self._add(*encode_words(words.take(new)))
+        self._slots[slots[new]], places[missing] = np.column_stack([distinct, added]), added[numbers]
+        lengths = places & 0xFFFFFFFF
+        return self._ids.take(ranges(places >> 32, lengths)), bounds_of(lengths)[words.bounds]
+
+    def _add(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, self._used * 5 // 4)
+        self._ids[start : self._used] = ids
+        return (start + bounds[:-1]) << 32 | np.diff(bounds)
 
 
 class _Encoder:
@@ -115,35 +152,18 @@ class _Encoder:
         whole, by_word = (self._encode_each(texts)[0] for texts in ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split()))
         self._drops_white_space = np.array_equal(whole, by_word)
         self._stems = _StemEncoder.fitting(self._tokenizer)
-        self._forget()
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._known_words = _KnownWords(_WORD_SLOT_BITS, id_type)
+        self._known_stems = _KnownWords(_STEM_SLOT_BITS, id_type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._drops_white_space:
             return self._encode_each(texts.fill_null("").to_pylist())
-        words = Words.of(texts)
-        numbers, distinct = words.numbered()
-        parts = _stems_and_marks(distinct) if self._stems else Words(distinct, np.arange(len(distinct) + 1))
-        part_numbers, distinct_parts = parts.numbered()
-        entries = self._entries(distinct_parts)[part_numbers]
-        ids, bounds = _looked_up(self._ids, self._starts[entries], self._lengths[entries], parts.bounds)
-        return _looked_up(ids, bounds[numbers], np.diff(bounds)[numbers], words.bounds)
-
-    def _forget(self) -> None:
-        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
-        self._starts, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where the words are in the table, which is sorted by hash. Those that it lacks are added."""
-        if len(self._ids) > _REMEMBERED_IDS:
-            self._forget()
-        hashes, first, inverse = np.unique(hash_words(words), return_index=True, return_inverse=True)
-        places, known = find_sorted(self._hashes, hashes)
-        ids, bounds = self._encode_words(words.take(first[~known]))
-        self._hashes = np.insert(self._hashes, places[~known], hashes[~known])
-        self._starts = np.insert(self._starts, places[~known], bounds[:-1] + len(self._ids))
-        self._lengths = np.insert(self._lengths, places[~known], np.diff(bounds))
-        self._ids = np.concatenate([self._ids, ids])
-        return (places + bounds_of(~known)[:-1])[inverse]
+        ids, bounds = self._known_words.encode(texts, self._encode_by_stem)
+        return ids.astype(np.uint32), bounds
+
+    def _encode_by_stem(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._known_stems.encode(_stems_and_marks(words) if self._stems else words, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._stems:

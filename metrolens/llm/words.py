@@ -12,13 +12,17 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metrolens.llm.arrays import bounds_of, ranges, to_lists
+from metrolens.llm.arrays import bounds_of, ranges, scramble, to_binary, to_lists
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The columns by which results find their way back to a document's text.
 KEY = ["key_id", "key_text"]
 KEY_FIELDS = "key_id BIGINT, key_text INT"
 
+_LONG_WORD_BYTES = 48
+_EIGHT_SPACES = np.full(8, ord(" "), np.uint8)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def document_key() -> list[Column]:
     """``KEY``, which tells texts apart even where ``doc_id`` is null or repeated. Equal rows share it."""
@@ -84,3 +88,42 @@ class Words:
     def joined(self) -> pa.Array:
         """Each text's words with one space between them."""
         return pc.binary_join(to_lists(self.flat.cast(pa.string()), self.bounds), " ")
+
+
+@dataclass(frozen=True)
+class WordSpans:
+    """Where the same words lie among the texts' bytes. They can be hashed there, which is far quicker than copying."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> WordSpans:
+        _, offsets, values = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ").buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+        data = np.concatenate([_EIGHT_SPACES[:1], np.frombuffer(values, np.uint8, offsets[-1]), _EIGHT_SPACES])
+        is_blank = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
+        edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+        starts = edges[::2].copy()
+        return cls(data[1:], starts, edges[1::2] - starts, starts.searchsorted(offsets))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, taken eight bytes at a time."""
+        # This turns spaces into zeros. No word has a space, so the zeros that fill up its last eight are unmistakable.
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data ^ 0x20, strides=1)
+        hashes = scramble(eights[self.starts] & _FIRST_BYTES.take(self.lengths, mode="clip"))
+        longer = np.flatnonzero(self.lengths > 8)
+        for done in range(8, _LONG_WORD_BYTES, 8):
+            left = self.lengths[longer] - done
+            more = eights[self.starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+            hashes[longer] = scramble(hashes[longer] + more)
+            longer = longer[left > 8]
+        long_words = zip(self.starts[longer], self.lengths[longer])
+        hashes[longer] = [xxhash.xxh3_64_intdigest(self.data[start : start + length]) for start, length in long_words]
+        return hashes
+
+    def take(self, chosen: np.ndarray) -> pa.Array:
+        lengths = self.lengths[chosen]
+        return to_binary(self.data[ranges(self.starts[chosen], lengths)], bounds_of(lengths)).cast(pa.string())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import string
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +17,8 @@ from tokenizers import Tokenizer
 from metrolens.llm import queries, subwords
 from metrolens.llm.packing import Limits, Piece, fill_sequences, pack
 from metrolens.llm.subwords import DEFAULT_VOCABULARY, Vocabulary
-from tests.llm.corpora import documents, odd_rows, prose
+from metrolens.llm.words import WordSpans
+from tests.llm.corpora import documents, odd_rows, prose, words
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> str:
@@ -63,6 +66,44 @@ def test_plain_words_take_the_short_way_to_the_same_ids(ids_of):
         assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
 
 
+def test_punctuation_does_not_make_a_known_stem_new(monkeypatch, ids_of):
+    encoder = subwords._Encoder(Tokenizer.from_file(vocabulary_path()).to_str())
+    marks = [first + second for first in string.punctuation for second in ("", *string.punctuation)]
+    encoder.encode(pa.array(["zebra", *marks]))
+    encode_words, new = encoder._encode_words, []
+    monkeypatch.setattr(encoder, "_encode_words", lambda some: new.extend(some.to_pylist()) or encode_words(some))
+    text = " ".join(f"Zebra{mark}" for mark in marks)
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert [word for word in new if "zebra" in word.lower()] == []
+
+
+def test_a_short_text_costs_no_copy_of_the_remembered_words():
+    encoder = subwords._Encoder(Tokenizer.from_file(vocabulary_path()).to_str())
+    encoder.encode(pa.array([prose(random.Random(14), 60_000, vocabulary=10**6)]))
+    tracemalloc.start()
+    encoder.encode(pa.array(["some new words"]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1 << 20
+
+
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch, ids_of):
+    monkeypatch.setattr(subwords, "_WORD_SLOT_BITS", 3)
+    monkeypatch.setattr(subwords, "_STEM_SLOT_BITS", 4)
+    rng, encoder = random.Random(15), subwords._Encoder(Tokenizer.from_file(vocabulary_path()).to_str())
+    for text in (prose(rng, 100, vocabulary=60) for _ in range(10)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
+def test_words_are_found_and_told_apart_in_place():
+    alike = [f"{'a' * length}{end}" for length in range(70) for end in ("a", "b", "\x00")]
+    texts = [*(text for _, text in odd_rows(500)), " ".join(alike), "\n".join(reversed(alike))]
+    found = WordSpans.of(pa.array(["left out", *texts]).slice(1))
+    flat, hashes = found.take(np.arange(len(found.starts))).to_pylist(), found.hashes()
+    assert [flat[start:end] for start, end in zip(found.bounds, found.bounds[1:])] == list(map(words, texts))
+    assert len(set(flat)) == len(set(hashes)) == len(set(zip(flat, hashes)))
+
+
 def test_round_trip_under_three_limits(spark, ids_of):
     rng, limits = random.Random(12), Limits(tokens=128, segments=5, loss_tokens=70)
     rows = [(n, prose(rng, rng.randrange(25)), prose(rng, rng.randrange(50))) for n in range(300)]
