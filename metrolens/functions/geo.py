@@ -14,12 +14,17 @@ def distance_metres(lat_1: str, lon_1: str, lat_2: str, lon_2: str) -> Column:
 
     The result is the same, to the last bit, when the two points change places.
     """
+    return F.expr(distance_sql(lat_1, lon_1, lat_2, lon_2))
+
+
+def distance_sql(lat_1: str, lon_1: str, lat_2: str, lon_2: str) -> str:
+    """``distance_metres`` as SQL text, which may also name the argument of a lambda."""
     haversine = (
         f"pow(sin(radians({lat_2} - {lat_1}) / 2), 2)"
         f" + cos(radians({lat_1})) * cos(radians({lat_2})) * pow(sin(radians({lon_2} - {lon_1}) / 2), 2)"
     )
     known = f"{lat_1} + {lon_1} + {lat_2} + {lon_2} IS NOT NULL"
-    return F.expr(f"CASE WHEN {known} THEN {2 * EARTH_RADIUS_METRES} * asin(sqrt(least({haversine}, 1D))) END")
+    return f"CASE WHEN {known} THEN {2 * EARTH_RADIUS_METRES} * asin(sqrt(least({haversine}, 1D))) END"
 
 
 def map_cell(degrees: str) -> Column:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolens.functions.geo import distance_metres
+from metrolens.functions.geo import distance_metres, distance_sql
 from metrolens.functions.times import MINUTE, seconds_between
 from metrolens.operators import service
-from metrolens.operators.relational import keep_first, keep_last, look_up
+from metrolens.operators.decoding import computed_once
+from metrolens.operators.relational import keep_last, look_up
 from metrolens.operators.spatial import Grid
 from metrolens.operators.timeline import Timeline, nearest, neighbour, total
 from metrolens.sources.scratch import Staged, stage
@@ -32,21 +33,21 @@ def route_shapes(pings: DataFrame, spacing_metres: float = 100, stop_share: floa
     ``stretch_no`` goes up where the path breaks off and goes on elsewhere: once for a branch, and very often for a
     code, such as one for shuttles, that has no single path. ``coverage`` is the share of the route's pings that voted.
     """
-    tracks = stage(_clean_tracks(pings))
-    grid = Grid(spacing_metres, radii_per_side=4)
-    guides = grid.reach(stage(_guides(_marks(tracks, spacing_metres), spacing_metres)).rows, "guide_lat", "guide_lon")
-    offset = distance_metres("lat", "lon", "guide_lat", "guide_lon")
-    candidates = grid.home(tracks.rows).join(guides, ["route_id", "cube"]).where(offset <= spacing_metres)
-    votes = keep_last(candidates.drop("before"), ["seq"], by=F.struct(-offset, -F.col("metres_along")))
-
-    run, stands = F.struct("bus_id", "run"), F.col("speed_kmh") == 0
-    is_stop = F.count_distinct(F.when(stands, run)) >= stop_share * F.count_distinct(run)
-    points = votes.groupBy("route_id", "metres_along", "stretch_no").agg(
-        F.when(is_stop, F.avg(F.when(stands, F.col("lat")))).otherwise(F.avg("lat")).alias("lat"),
-        F.when(is_stop, F.avg(F.when(stands, F.col("lon")))).otherwise(F.avg("lon")).alias("lon"),
-        F.count("*").alias("pings"),
-        F.count_distinct(run).alias("runs"),
-        is_stop.alias("is_stop"),
+    tracks = stage(_clean_tracks(pings)).rows
+    votes = _votes(tracks, _guides(_marks(tracks, spacing_metres), spacing_metres), spacing_metres)
+
+    point = ["route_id", "metres_along", "stretch_no"]
+    sums = {"pings": "1", "lat": "lat", "lon": "lon", "stands": "if(stands, 1, NULL)"}
+    sums |= {f"stand_{axis}": f"if(stands, {axis}, NULL)" for axis in ("lat", "lon")}
+    visits = votes.groupBy(*point, "bus_id", "run").agg(*(F.sum(F.expr(of)).alias(name) for name, of in sums.items()))
+    is_stop = F.count("stands") >= stop_share * F.count("*")
+
+    def mean(axis: str) -> Column:
+        where_buses_stand = F.try_divide(F.sum(f"stand_{axis}"), F.sum("stands"))
+        return F.when(is_stop, where_buses_stand).otherwise(F.sum(axis) / F.sum("pings")).alias(axis)
+
+    points = visits.groupBy(*point).agg(
+        mean("lat"), mean("lon"), F.sum("pings").alias("pings"), F.count("*").alias("runs"), is_stop.alias("is_stop")
     )
     # A stop that lies between two marks gives its votes to both; they then share its number.
     from_last_stop = distance_metres("last_stop.lat", "last_stop.lon", "lat", "lon")
@@ -56,7 +57,7 @@ def route_shapes(pings: DataFrame, spacing_metres: float = 100, stop_share: floa
         .folded(before=earlier, overall={"votes": total(F.col("pings"))})
         .runs("stop_no", F.col("is_stop") & F.coalesce(from_last_stop > spacing_metres / 2, F.lit(True)))
     )
-    return look_up(path.rows, tracks.rows.groupBy("route_id").count(), "route_id").selectExpr(
+    return look_up(path.rows, tracks.groupBy("route_id").count(), "route_id").selectExpr(
         *("route_id", "earlier + 1 AS point_no", "stretch_no", "metres_along", "lat", "lon", "pings", "runs"),
         "if(is_stop, stop_no, NULL) AS stop_no",
         "votes / count AS coverage",
@@ -64,30 +65,36 @@ def route_shapes(pings: DataFrame, spacing_metres: float = 100, stop_share: floa
 
 
 def _clean_tracks(pings: DataFrame) -> DataFrame:
-    """Distinct pings in numbered runs, without stray positions: those that no neighbouring ping could have reached."""
-    fix = ("event_time", "lat", "lon")
-    distinct = keep_first(pings.select("seq", *service.VEHICLE, *fix, "speed_kmh"), [*service.VEHICLE, "event_time"])
-    in_order = Timeline.of(distinct, service.VEHICLE, ["event_time"])
-    series = in_order.folded(before={"before": neighbour(*fix)}, after={"after": neighbour(*fix)})
+    """Distinct pings in measured runs, without stray positions: those that no neighbouring ping could have reached.
+
+    All steps share one timeline, so the pings of an ordinary vehicle are shuffled once.
+    """
+    fix, order = ("event_time", "lat", "lon"), ["event_time", "seq"]
+    needed = pings.select("seq", *service.VEHICLE, *fix, (F.col("speed_kmh") == 0).alias("stands"))
+    in_order = Timeline.of(needed, service.VEHICLE, order).before(before=neighbour("event_time"))
+    distinct = in_order.where(F.expr("before.event_time IS DISTINCT FROM event_time")).regrouped([], order)
+    series = distinct.folded(before={"before": neighbour(*fix)}, after={"after": neighbour(*fix)})
 
     def connected(other: str, within_seconds: int = service.RUN_GAP_SECONDS) -> Column:
         seconds = F.abs(seconds_between(f"{other}.event_time", "event_time"))
         metres = distance_metres(f"{other}.lat", f"{other}.lon", "lat", "lon")
         return F.coalesce((seconds <= within_seconds) & (metres <= seconds * _FASTEST_METRES_PER_SECOND), F.lit(False))
 
-    believable = series.rows.where(connected("before") | connected("after")).drop("before", "after")
-    runs = Timeline.of(believable, service.VEHICLE, ["event_time"]).before(before=neighbour(*fix))
+    believable = series.where(connected("before") | connected("after")).regrouped([], order)
+    runs = believable.before(before=neighbour(*fix)).runs("run", ~connected("before"))
     step = F.when(connected("before", _TRACED_SECONDS), distance_metres("before.lat", "before.lon", "lat", "lon"))
-    return runs.runs("run", ~connected("before")).with_columns(step_metres=step.otherwise(0.0)).rows
+    steps = runs.with_columns(step_metres=step.otherwise(0.0)).regrouped(["run"], order)
+    return steps.before(earlier_metres=total(F.col("step_metres"))).rows.selectExpr(
+        *(*_RUN, "lat", "lon", "stands", "step_metres", "earlier_metres"), "struct(before.lat, before.lon) AS before"
+    )
 
 
-def _marks(tracks: Staged, spacing_metres: float) -> Staged:
+def _marks(tracks: DataFrame, spacing_metres: float) -> Staged:
     """A numbered ``mark`` at every ``spacing_metres`` of every run, with the run's ``rank`` in its route from 1."""
-    measured = Timeline.of(tracks, _RUN, ["event_time"]).before(earlier_metres=total(F.col("step_metres"))).rows
     first, beyond = (F.ceil(F.expr(end) / spacing_metres) for end in ("earlier_metres", "earlier_metres + step_metres"))
     share = f"(mark * {spacing_metres} - earlier_metres) / step_metres"
-    marks = stage(
-        measured.where(first < beyond)
+    marks = (
+        tracks.where(first < beyond)
         .withColumn("mark", F.explode(F.sequence(first, beyond - 1)))
         .selectExpr(
             *_RUN,
@@ -95,7 +102,7 @@ def _marks(tracks: Staged, spacing_metres: float) -> Staged:
             f"before.lat + {share} * (lat - before.lat) AS lat",
             f"before.lon + {share} * (pmod(lon - before.lon + 180, 360) - 180) AS lon",
         )
-    ).rows
+    )
     ground = Grid(spacing_metres, radii_per_side=3).home(marks).groupBy(*_RUN)
     extents = ground.agg((-F.count_distinct("cube")).alias("smallness"))
     ranks = Timeline.of(extents, ["route_id"], ["smallness", "bus_id", "run"]).numbered("rank").rows
@@ -115,15 +122,24 @@ def _guides(marks: Staged, spacing_metres: float) -> DataFrame:
         grid.home(firsts)
         .join(others, ["route_id", "cube"])
         .where(apart <= spacing_metres)
-        .groupBy("route_id", "spot", F.struct("rank", "mark").alias("first"))
+        .groupBy("route_id", "cube", "spot", F.struct("rank", "mark").alias("first"))
         .agg(F.bool_or(retraces).alias("retraces"), F.expr("min(if(other.rank = 1, other.mark, NULL)) AS beside"))
     )
-    comes_later = F.expr("retraces OR first != struct(rank, mark)")
-    judged = look_up(placed, spots, ["route_id", "spot"]).withColumn("retraces", comes_later)
+    telling = spots.where("NOT retraces OR beside IS NOT NULL").drop("cube")
+    judged = (
+        look_up(placed, telling, ["route_id", "spot"], "inner")
+        .withColumn("retraces", F.expr("retraces OR first != struct(rank, mark)"))
+        .selectExpr(
+            *("route_id", "rank", "mark", "retraces"),
+            *(f"if(retraces, NULL, {axis}) AS {axis}" for axis in ("lat", "lon")),
+            "if(retraces AND (rank > 1 OR beside < mark - 3), beside, NULL) AS anchor",
+        )
+        .where("NOT retraces OR anchor IS NOT NULL")
+    )
 
     # A stretch is placed by the marks of the best run at which it left that run's track and next met it. It goes into
     # the gap that it bridges, before the start if it continues the path there, and otherwise after the end.
-    anchor = nearest(F.expr("if(retraces AND (rank > 1 OR beside < mark - 3), beside, NULL)"))
+    anchor = nearest(F.col("anchor"))
     along_runs = Timeline.of(judged, ["route_id", "rank"], ["mark"])
     anchored = along_runs.folded(before={"left": anchor}, after={"met": anchor}).rows
     bridges = "rank > 1 AND abs(left - met) <= 4"
@@ -142,3 +158,16 @@ def _guides(marks: Staged, spacing_metres: float) -> DataFrame:
     return path.runs("stretch_no", breaks_off).rows.selectExpr(
         "route_id", "metres_along", "stretch_no", "lat AS guide_lat", "lon AS guide_lon"
     )
+
+
+def _votes(tracks: DataFrame, guides: DataFrame, spacing_metres: float) -> DataFrame:
+    """The pings that have a guide within reach, with the nearest one's ``metres_along`` and ``stretch_no``."""
+    # Guides keep their distance, so a cube has few. With those in one row, a ping chooses without being copied.
+    grid = Grid(spacing_metres, radii_per_side=4)
+    listed = F.collect_list(F.struct("guide_lat", "guide_lon", "metres_along", "stretch_no")).alias("guides")
+    nearby = grid.reach(guides, "guide_lat", "guide_lon").groupBy("route_id", "cube").agg(listed)
+    offset = distance_sql("lat", "lon", "guide.guide_lat", "guide.guide_lon")
+    choices = f"transform(guides, guide -> struct({offset} AS metres, guide.metres_along, guide.stretch_no))"
+    located = grid.home(tracks).join(stage(nearby).rows.hint("shuffle_merge"), ["route_id", "cube"])
+    chosen = computed_once(located, F.array_min(F.expr(choices)).alias("choice"))
+    return chosen.where(F.col("choice.metres") <= spacing_metres).select(*_RUN, "lat", "lon", "stands", "choice.*")

@@ -68,6 +68,12 @@ def test_tables_that_were_copied_to_cubes_are_never_broadcast(plans_of, name):
     assert set(joins) == {"SortMergeJoin"}
 
 
+def test_route_shapes_shuffle_the_pings_once_to_order_them_and_never_one_by_one(plans_of):
+    plans = plans_of("route_shape_inference")
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput.*event_time", plans, re.MULTILINE)) == 1
+    assert "hashpartitioning(seq" not in plans and "Expand" not in operators(plans)
+
+
 def test_a_hot_key_is_split_where_a_table_is_too_large_to_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

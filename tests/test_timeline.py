@@ -85,3 +85,10 @@ def test_independent_folds_share_one_pass_over_the_hot_keys(strained, series):
     folded = Timeline.of(table(strained, series).where("key = 'hot'"), [], ["n"]).folded(**folds).rows
     scans = [line for line in folded._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
     assert len([scan for scan in scans if "_cuts" not in scan]) == 2
+
+
+def test_a_fold_after_a_filter_reaches_across_emptied_slices(strained):
+    timeline = Timeline.of(strained.range(200).selectExpr("0 AS key", "id"), ["key"], ["id"])
+    kept = timeline.where(F.col("id") % 50 == 0).before(last=neighbour("id")).rows
+    assert timeline.has_hot_keys
+    assert sorted(kept.select("id", "last.id").collect()) == [(0, None), (50, 0), (100, 50), (150, 100)]
