@@ -86,10 +86,15 @@ class Pass:
         self._attention *= _MASK
         self._attention[windows.opens_text, :, :STRIDE] = 0
         self._attention_sums = _row_sums(self._attention)
-        self._read = (self._attention @ self._value) / self._attention_sums
-        self._state = (embedding.take(last, axis=0) + self._read).reshape(-1, WIDTH)
-        self._hidden = np.maximum(self._state @ weights["hidden"], np.float32(0))
-        self._odds = _exp(self._hidden @ weights["output"] + bias.take(windows.inputs[:, STRIDE:].ravel(), axis=0))
+        self._read = self._attention @ self._value
+        self._read /= self._attention_sums
+        self._state = embedding.take(last.ravel(), axis=0)
+        self._state += self._read.reshape(-1, WIDTH)
+        self._hidden = self._state @ weights["hidden"]
+        self._hidden.clip(0, np.inf, out=self._hidden)
+        logits = self._hidden @ weights["output"]
+        logits += bias.take(windows.inputs[:, STRIDE:].ravel(), axis=0)
+        self._odds = _exp(logits)
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural log of the probability of the given class at each predicted position, as a flat array."""
@@ -102,28 +107,35 @@ class Pass:
         d_logits = self._odds / _row_sums(self._odds)
         d_logits[np.arange(len(d_logits)), classes.ravel()] -= 1
         d_logits *= windows.is_real.reshape(-1, 1) / np.float32(windows.is_real.sum())
-        d_hidden = (d_logits @ weights["output"].T) * (self._hidden > 0)
+        d_hidden = d_logits @ weights["output"].T
+        d_hidden *= self._hidden > 0
+        layers = {"hidden": self._state.T @ d_hidden, "output": self._hidden.T @ d_logits}
         d_state = (d_hidden @ weights["hidden"].T).reshape(self._read.shape)
+        # Arrays are reused or let go early, so that a step stays in the processor's cache.
+        del d_logits, d_hidden
         attention = self._attention / self._attention_sums
-        d_scores = attention * (d_state @ self._value.mT - _row_sums(d_state * self._read))
-        d_query, d_key, d_value = d_scores @ self._key, d_scores.mT @ self._query, attention.mT @ d_state
+        d_scores = d_state @ self._value.mT
+        d_scores -= _row_sums(d_state * self._read)
+        d_scores *= attention
 
-        def by_symbol(symbols: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-            cells = symbols.astype(np.int64).reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-            sums = np.bincount(cells.ravel(), slopes.ravel(), weights["embedding"].size)
-            return sums.reshape(-1, WIDTH).astype(slopes.dtype)
+        cells = np.arange(weights["embedding"].size // 2).reshape(-1, WIDTH // 2)
+        every, last = (cells.take(symbols, axis=0).ravel() for symbols in (self._symbols, self._symbols[:, STRIDE:]))
+
+        def by_symbol(places: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+            """Read as complex numbers, two columns are added in one step."""
+            sums = np.zeros(cells.size, complex)
+            np.add.at(sums, places, slopes.astype(float).ravel().view(complex))
+            return sums.view(float).reshape(-1, WIDTH).astype(slopes.dtype)
 
-        last = self._symbols[:, STRIDE:]
         projected = {
-            "query": by_symbol(last, d_query),
-            "key": by_symbol(self._symbols, d_key),
-            "value": by_symbol(self._symbols, d_value),
+            "query": by_symbol(last, d_scores @ self._key),
+            "key": by_symbol(every, d_scores.mT @ self._query),
+            "value": by_symbol(every, attention.mT @ d_state),
         }
         return {
             "embedding": by_symbol(last, d_state) + sum(slope @ weights[name].T for name, slope in projected.items()),
             **{name: weights["embedding"].T @ slope for name, slope in projected.items()},
-            "hidden": self._state.T @ d_hidden,
-            "output": self._hidden.T @ d_logits,
+            **layers,
         }
 
 

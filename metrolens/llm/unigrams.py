@@ -6,12 +6,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.llm.arrays import bounds_of, find_sorted, owners, to_lists
 from metrolens.llm.tasks import map_slices, settle
-from metrolens.llm.words import KEY, KEY_FIELDS, Words, document_key, hash_words
+from metrolens.llm.words import KEY, KEY_FIELDS, WordSpans, document_key
 
 SMOOTHING = 0.1
 
@@ -39,17 +40,15 @@ def unigram_scores(docs: DataFrame, held_out: Column, common_words: int = 1 << 2
     table = docs.sparkSession.sparkContext.broadcast((common["word"].to_numpy(), common["count"].to_numpy()))
 
     def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.of(batch["text"], lower=True)
-        numbers, distinct = words.numbered()
-        hashes, inverse = np.unique(hash_words(distinct).view(np.int64), return_inverse=True)
+        words = WordSpans.of(pc.ascii_lower(batch["text"]))
+        hashes, numbers = np.unique(words.hashes().view(np.int64), return_inverse=True)
         places, is_common = find_sorted(table.value[0], hashes)
         gains = np.zeros(len(hashes))
         gains[is_common] = np.log10(table.value[1][places[is_common]] / SMOOTHING + 1)
-        numbers = inverse[numbers]
         is_rare = ~is_common[numbers]
         gain = np.bincount(owners(words.bounds), gains[numbers], len(batch)).astype(float)
         rare = to_lists(hashes[numbers[is_rare]], bounds_of(is_rare)[words.bounds])
-        found = {"n_words": words.counts, "gain": gain, "rare": rare}
+        found = {"n_words": np.diff(words.bounds), "gain": gain, "rare": rare}
         return pa.record_batch({**{name: batch[name] for name in (*KEY, "doc_id")}, **found})
 
     # A token's gain is how much higher it scores than one that was never seen.
@@ -77,5 +76,5 @@ def unigram_scores(docs: DataFrame, held_out: Column, common_words: int = 1 << 2
 
 
 def _count(batch: pa.RecordBatch) -> pa.RecordBatch:
-    numbers, distinct = Words.of(batch["text"], lower=True).numbered()
-    return pa.record_batch({"word": hash_words(distinct).view(np.int64), "count": np.bincount(numbers)})
+    words, counts = np.unique(WordSpans.of(pc.ascii_lower(batch["text"])).hashes().view(np.int64), return_counts=True)
+    return pa.record_batch({"word": words, "count": counts})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -61,6 +62,17 @@ def test_gradient_equals_finite_differences(network):
         assert rise / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
 
 
+def test_a_gradient_step_makes_few_copies():
+    symbols = np.random.default_rng(2).integers(0, SYMBOLS, 128 * STRIDE)
+    windows = Windows.of(symbols, bounds_of([len(symbols)]))
+    forward = Pass(initial_weights(SYMBOLS, SYMBOLS, 0), np.zeros((SYMBOLS, SYMBOLS), np.float32), windows)
+    tracemalloc.start()
+    forward.gradient(windows.targets)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 << 20
+
+
 def test_attention_learns_what_pair_counts_cannot(spark):
     """A text names one animal throughout, always after the same word, so only earlier context tells which is next."""
     rng = random.Random(16)
